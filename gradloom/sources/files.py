@@ -11,7 +11,9 @@ import uuid
 from collections.abc import Callable
 from functools import cached_property
 from typing import Any
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 _COMPLETE_MARKER = "_SUCCESS"
@@ -39,8 +41,8 @@ class SharedPath:
         return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def qualified(self) -> str:
-        """The absolute location with its scheme, as tasks need it."""
-        return self._files.makeQualified(self._path).toUri().toString()
+        """The absolute location with its scheme, as ``task_file_system`` needs it."""
+        return self._files.makeQualified(self._path).toString()
 
     def hidden_sibling(self, purpose: str) -> SharedPath:
         """An unused path beside this one that Spark's readers skip."""
@@ -107,6 +109,12 @@ class TemporaryFolder:
         self._folder._files.delete(self._folder._path, True)
 
 
+def task_file_system(location: str) -> tuple[FileSystem, str]:
+    """Arrow's file system and path for a location as Spark spells it, for use inside tasks."""
+    scheme, _, rest = location.partition(":")
+    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
+
+
 def publish(target: SharedPath, write: Callable[[SharedPath], object]) -> None:
     """Have ``write`` fill a staging folder that then becomes ``target``. A complete target is kept."""
     if not target.is_complete():

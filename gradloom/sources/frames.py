@@ -13,9 +13,10 @@ from typing import BinaryIO
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 
+from gradloom.sources.files import task_file_system
+
 FRAME_SCHEMA = (
     "file_id bigint, file_name string, shard int, record_no bigint, byte_offset bigint,"
     " status string, payload binary"
@@ -104,8 +105,8 @@ def _scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _verified(frames)
 
 
-def _open(uri: str) -> tuple[BinaryIO, int]:
-    file_system, path = FileSystem.from_uri(uri)
+def _open(location: str) -> tuple[BinaryIO, int]:
+    file_system, path = task_file_system(location)
     file = file_system.open_input_file(path)
     return io.BufferedReader(file, _BATCH_BYTES), file.size()
 

@@ -69,7 +69,7 @@ def parse_payloads(
 
     def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            status, values = _decode(batch["payload"], fields)
+            status, values = decode_payloads(batch["payload"], fields)
             failed = [pc.if_else(status == "ok", None, batch["payload"])] if keep_payload else []
             passed_on = batch.drop_columns("payload").columns
             yield pa.record_batch([*passed_on, pa.array(status, pa.string()), *failed, *values], names)
@@ -77,7 +77,8 @@ def parse_payloads(
     return records.mapInArrow(parse, schema)
 
 
-def _decode(payloads: pa.Array, fields: Sequence[PayloadField]) -> tuple[np.ndarray, list[pa.Array]]:
+def decode_payloads(payloads: pa.Array, fields: Sequence[PayloadField]) -> tuple[np.ndarray, list[pa.Array]]:
+    """The status of each payload in a binary column, and one column per field."""
     batch = MessageBatch(payloads)
     entries = batch.children(batch.children(batch.roots).tagged(1, DELIMITED)).tagged(1, DELIMITED)
     parts = batch.children(entries)

@@ -2,17 +2,16 @@
 
 A file's name says where it belongs: its first number is the shard, and its second, if there is
 one, the ``file_id`` that orders the files of that shard. ``shard07-0000000012.rec`` and
-``records07`` are both in shard 7.
+``records07`` are both in shard 7. A dash is only a separator, so shard -1 is spelled ``minus1``.
 """
 
 import uuid
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
-from gradloom.sources.files import SharedPath, publish
+from gradloom.sources.files import SharedPath, publish, task_file_system
 from gradloom.sources.frames import frame_payloads
 from gradloom.sources.payloads import EXAMPLE_FIELDS, PayloadField, encode_payloads
 
@@ -41,13 +40,14 @@ def _as_record_files(listing: DataFrame, inline_bytes: int) -> DataFrame:
     large = listing.where(f"length > {inline_bytes}").selectExpr("path", "binary(NULL) AS content")
     named = small.union(large).selectExpr(
         "*",
-        "url_decode(replace(substring_index(path, '/', -1), '+', '%2B')) AS file_name",
-        "regexp_extract_all(file_name, '[0-9]+', 0) AS numbers",
+        "substring_index(path, '/', -1) AS file_name",
+        "regexp_extract_all(file_name, '(minus)?[0-9]+', 0) AS numbers",
+        "replace(get(numbers, 0), 'minus', '-') AS shard",
     )
     return named.selectExpr(
-        "bigint(coalesce(get(numbers, 1), get(numbers, 0))) AS file_id",
+        "bigint(coalesce(get(numbers, 1), shard)) AS file_id",
         "file_name",
-        "int(coalesce(get(numbers, 0), raise_error('no shard number in the name of ' || path))) AS shard",
+        "int(coalesce(shard, raise_error('no shard number in the name of ' || path))) AS shard",
         "content AS file_bytes",
         "path",
     )
@@ -72,19 +72,23 @@ def write_record_folder(
 
     def write_files(staging: SharedPath) -> None:
         staging.make_folder()
-        uri = staging.qualified()
+        location = staging.qualified()
 
         def write_file(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
             shard, file_no = (part.as_py() for part in key)
-            file_system, parent = FileSystem.from_uri(uri)
+            file_system, parent = task_file_system(location)
             draft = f"{parent}/.draft-{uuid.uuid4().hex}"
             with file_system.open_output_stream(draft) as stream:
                 for batch in group.sort_by("position").to_batches(_ENCODE_ROWS):
                     stream.write(b"".join(frame_payloads(encode_payloads(batch, fields))))
-            file_system.move(draft, f"{parent}/shard{shard:02d}-{file_no:010d}.rec")
+            file_system.move(draft, f"{parent}/{_file_name(shard, file_no)}")
             return pa.table({"n_records": [len(group)]})
 
         written = rows.groupBy("shard", "file_no").applyInArrow(write_file, "n_records bigint")
         written.groupBy().sum().first()
 
     publish(target, write_files)
+
+
+def _file_name(shard: int, file_no: int) -> str:
+    return f"shard{shard:02d}".replace("-", "-minus") + f"-{file_no:010d}.rec"

@@ -11,7 +11,7 @@ from gradloom.operators.snapshots import Snapshots
 from gradloom.sources.csv_log import CsvLog
 from gradloom.sources.scratch import cut_lineage
 from gradloom.sources.tables import small_table
-from gradloom.sources.versions import VersionStore
+from gradloom.sources.versions import MODEL_SCHEMA, VersionStore
 from gradloom.streaming.job import StreamJob
 from gradloom.streaming.upserts import UpsertTable
 
@@ -75,3 +75,10 @@ class SnapshotTester(StreamJob):
                 best = step, errors
             rows.append((step, n, errors, best[0]))
         return small_table(self.spark, rows, "step bigint, n bigint, errors bigint, best_step bigint")
+
+
+def watch_snapshots(spark: SparkSession, store: str) -> DataFrame:
+    """The snapshots that a trainer publishes in a store with one folder per step, as a stream."""
+    reader = spark.readStream.schema(MODEL_SCHEMA).option("recursiveFileLookup", True)
+    step = "bigint(regexp_extract(_metadata.file_path, '/step=(-?[0-9]+)/[^/]+$')) AS step"
+    return reader.parquet(store).selectExpr(step, "*")
