@@ -1,4 +1,4 @@
-"""The command line: ``python -m gradloom <job> ...``, or the same file under ``spark-submit``."""
+"""The command line: ``python -m gradloom <job> ...``, or ``spark-submit gradloom/__main__.py <job> ...``."""
 
 import argparse
 from collections.abc import Callable, Sequence
@@ -17,10 +17,10 @@ from gradloom.plans import graphs, ingest, local_sgd, matrices, serving, sgd_job
 from gradloom.sources.csv_log import CsvLog
 from gradloom.sources.files import SharedPath
 from gradloom.sources.record_files import RECORDS_PER_FILE, read_record_folder, watch_record_folder
-from gradloom.sources.tables import SCHEMAS, write_table
+from gradloom.sources.tables import SCHEMAS, watch_table, write_table
 from gradloom.streaming.graph import FactCounter
 from gradloom.streaming.ingest import RecordIngester
-from gradloom.streaming.job import StreamJob, watch_table
+from gradloom.streaming.job import StreamJob
 from gradloom.streaming.matrix import RunningTrace
 from gradloom.streaming.monitoring import HourlyErrors, SnapshotTester, watch_snapshots
 from gradloom.streaming.pushes import PushApplier
@@ -219,7 +219,7 @@ def _pagerank(spark: SparkSession, args: Args) -> None:
 def _stream_ingest(spark: SparkSession, args: Args) -> DataFrame:
     """Add the examples of new record files to a growing table."""
     job = RecordIngester(spark, args.output)
-    job.start(watch_record_folder(spark, args.records), args.every).awaitTermination()
+    job.run(watch_record_folder(spark, args.records), args.every)
     return job.shard_totals().orderBy("shard")
 
 
@@ -252,7 +252,7 @@ def _stream_pushes(spark: SparkSession, args: Args) -> None:
 def _stream_test(spark: SparkSession, args: Args) -> DataFrame:
     """Test each snapshot as a trainer publishes it."""
     job = SnapshotTester(spark, args.output, _holdout(spark, args))
-    job.start(watch_snapshots(spark, args.snapshots), args.every).awaitTermination()
+    job.run(watch_snapshots(spark, args.snapshots), args.every)
     return job.results()
 
 
@@ -291,7 +291,7 @@ def _given(args: Args, *names: str) -> dict:
 
 
 def _watch(job: StreamJob, table: str, args: Args) -> None:
-    job.start(watch_table(SharedPath(job.spark, args.inbox), SCHEMAS[table]), args.every).awaitTermination()
+    job.run(watch_table(SharedPath(job.spark, args.inbox), SCHEMAS[table]), args.every)
 
 
 def main(argv: Sequence[str] | None = None) -> None:

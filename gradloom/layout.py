@@ -54,6 +54,10 @@ class ShardLayout:
         """The rows of the hold-out shards."""
         return rows.where(_among(self.holdout_shards))
 
+    def used(self, rows: DataFrame) -> DataFrame:
+        """The rows of the training and hold-out shards."""
+        return rows.where(_among([*self.training_shards, *self.holdout_shards]))
+
     def _worker(self) -> str:
         cases = (f"WHEN {_among(group)} THEN {worker}" for worker, group in enumerate(self.worker_shards))
         return f"CASE {' '.join(cases)} END AS worker"

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gradloom.execution import spread_by
 from gradloom.functions.validity import is_usable_cell
 from gradloom.operators.lookup import Lookup
-from gradloom.sources.scratch import cut_lineage, spread_by
+from gradloom.sources.scratch import cut_lineage
 
 # A longer row or column is cut into pieces of about this many cells before it is multiplied.
 _PIECE_CELLS = 512
@@ -56,6 +57,7 @@ def square(cells: DataFrame, piece_cells: int = _PIECE_CELLS) -> DataFrame:
     long_lines = Lookup(cut_lineage(lengths.where("greatest(column_pieces, row_pieces) > 1")), "k")
 
     def pieces(line: DataFrame, along: str, own: str, other: str) -> DataFrame:
+        """Put each cell into one piece of its ``own`` line, once for every piece of the ``other``."""
         cut = long_lines.attach(line).selectExpr(
             *line.columns,
             f"int(pmod(xxhash64({along}), greatest({own}_pieces, 1))) AS {own}_piece",

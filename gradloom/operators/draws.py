@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gradloom.arithmetic import ceil_div
 from gradloom.functions.seeded import shuffle_key
 from gradloom.layout import ShardLayout
 from gradloom.operators.ordering import Numbered, number_rows
@@ -42,6 +43,7 @@ def cycle_to_full_batches(data: Numbered, batch_size: int) -> DataFrame:
 
 
 def _cycle(data: Numbered, n_draws: str, most_laps: int) -> DataFrame:
+    """Repeat each row once per lap in which it is drawn; ``n_draws`` is SQL for its group's draws."""
     rows = data.rows.where(f"position < {n_draws}")
     first, last = "0L", f"({n_draws} - 1 - position) div group_size"
     if most_laps > _LAPS_PER_TASK:
@@ -103,7 +105,3 @@ def times_in_window(eval_no: int | str, size: int = TEST_WINDOW) -> Column:
         return f"(bigint({window}) * {size} + group_size - 1 - position) div group_size"
 
     return F.expr(f"{draws_before(f'{eval_no} + 1')} - {draws_before(str(eval_no))}")
-
-
-def ceil_div(numerator: int, denominator: int) -> int:
-    return -(-numerator // denominator)

@@ -62,6 +62,7 @@ def calibration(scored: DataFrame, n_bins: int = 10) -> DataFrame:
         .groupBy(F.expr(f"int(least({n_bins - 1}, floor({n_bins} * p))) AS bin"))
         .agg(F.expr("count(*) AS n"), F.expr("count_if(label > 0) AS positives"), F.expr("avg(p) AS mean_probability"))
     )
+    # The windows see one row per bin.
     positives_below = "sum(positives) OVER (ORDER BY bin) - positives"
     negatives_from_here = "sum(n - positives) OVER (ORDER BY bin DESC)"
     return bins.selectExpr("*", f"{positives_below} + {negatives_from_here} AS errors_at_cut")

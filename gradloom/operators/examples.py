@@ -9,8 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gradloom.execution import spread_by
 from gradloom.functions.validity import NUM_FEATURES, VALID, example_verdict
-from gradloom.sources.scratch import spread_by
 
 EXAMPLE_COLUMNS = ("label", "feat_index", "feat_value")
 
@@ -20,16 +20,15 @@ def valid_examples(examples: DataFrame, num_features: int = NUM_FEATURES) -> Dat
     return examples.where(example_verdict(num_features) == VALID)
 
 
-def explode_entries(
-    rows: DataFrame, *columns: str, values: str = "feat_value", keep_empty: bool = False
-) -> DataFrame:
+def explode_entries(rows: DataFrame, *columns: str, values: str = "feat_value", keep_empty: bool = False) -> DataFrame:
     """One row per entry: ``columns``, ``pos``, ``feature`` and its value ``x`` as a double.
 
     With ``keep_empty``, a row without entries gives one row in which those three are null.
     """
-    explode = "posexplode_outer" if keep_empty else "posexplode"
-    exploded = rows.selectExpr("*", f"{explode}(feat_index) AS (pos, feature)")
-    return exploded.selectExpr(*columns, "pos", "feature", f"double({values}[pos]) AS x")
+    # For an inner explode Spark infers a size filter, takes it for selective, and builds Bloom filters from it.
+    exploded = rows.selectExpr("*", "posexplode_outer(feat_index) AS (pos, feature)")
+    entries = exploded.selectExpr(*columns, "pos", "feature", f"double({values}[pos]) AS x")
+    return entries if keep_empty else entries.where("pos IS NOT NULL")
 
 
 def distinct_features(examples: DataFrame, *keys: str) -> DataFrame:
@@ -40,12 +39,19 @@ def distinct_features(examples: DataFrame, *keys: str) -> DataFrame:
 def active_features(batches: DataFrame, keys: Sequence[str] = ("worker", "step")) -> DataFrame:
     """The features that each batch touches, which are the only weights it has to fetch.
 
-    Examples are told apart by ``slot``. They are shuffled whole and exploded afterwards, which
-    moves far fewer rows than shuffling their entries.
+    Examples are shuffled whole and exploded afterwards, which moves far fewer rows than shuffling
+    their entries. In a sorted list the repeats of an index are neighbours, so counting the examples
+    that hold a feature needs no second, distinct aggregation.
     """
-    entries = explode_entries(spread_by(batches, *keys), *keys, "slot")
-    return entries.groupBy(*keys, "feature").agg(
-        F.expr("count(*) AS occurrences"), F.expr("count(DISTINCT slot) AS n_examples")
+    lists = spread_by(batches.selectExpr(*keys, "sort_array(feat_index) AS features"), *keys)
+    return (
+        lists.selectExpr("*", "posexplode_outer(features) AS (pos, feature)")
+        .where("pos IS NOT NULL")
+        .groupBy(*keys, "feature")
+        .agg(
+            F.expr("count(*) AS occurrences"),
+            F.expr("count_if(feature IS DISTINCT FROM get(features, pos - 1)) AS n_examples"),
+        )
     )
 
 
@@ -80,4 +86,5 @@ def worker_load(training: DataFrame) -> DataFrame:
         F.expr("sum(n_entries) AS n_entries"),
         F.expr("count(DISTINCT feature) AS n_features"),
     )
+    # The window sees one row per worker.
     return per_worker.selectExpr("*", "max(n_examples) OVER () / n_examples AS passes")

@@ -1,23 +1,31 @@
 """Join skewed facts to a table with unique keys: entries to weights, edges to vertices."""
 
-from pyspark.sql import DataFrame
+import re
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gradloom.execution import is_single_machine
 from gradloom.sources.scratch import cut_lineage
 
 BROADCAST_BYTES_SETTING = "spark.gradloom.lookup.broadcastBytes"
-_DEFAULT_BROADCAST_BYTES = 64 << 20
+
+# Building and sending a broadcast takes a few times its size, and a loop may hold several at once.
+_SHARE_OF_MEMORY = 1 / 16
+_LARGEST_DEFAULT = 4 << 30
 
 # What a row costs in a broadcast hash table, apart from its text.
 _BYTES_PER_ROW = 32
 _BYTES_PER_COLUMN = 8
 
+_SAMPLED_SHARE = 0.01
+
 
 class Lookup:
     """A table with one row per key, measured once and then joined to facts.
 
     A table within the broadcast budget is broadcast whole. Of a larger one only the rows that the
-    facts ask for most often are broadcast, as many as the budget holds; the remaining facts go
+    facts ask for most often are broadcast, at most as many as the budget holds; the remaining facts go
     through a shuffle join. Hot keys thus never reach a shuffle, and every fact is joined either way.
 
     The table is read more than once, so it should be stored or checkpointed.
@@ -26,15 +34,15 @@ class Lookup:
     def __init__(self, table: DataFrame, key: str) -> None:
         self.table = table
         self.key = key
-        settings = table.sparkSession.conf
-        self._budget = int(settings.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+        spark = table.sparkSession
+        budget = broadcast_budget(spark)
         fixed = _BYTES_PER_ROW + _BYTES_PER_COLUMN * len(table.columns)
         texts = [f"coalesce(octet_length({name}), 0L)" for name, kind in table.dtypes if kind == "string"]
         width = " + ".join([str(fixed), *texts])
-        total, widest = table.selectExpr(f"sum({width})", f"max({width})").collect()[0]
-        self._widest = widest or fixed
-        broadcasts_allowed = not settings.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-        self.fits = broadcasts_allowed and (total or 0) <= self._budget
+        [(total, widest)] = table.selectExpr(f"sum({width})", f"max({width})").collect()
+        whole_tables_allowed = not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+        self.fits = whole_tables_allowed and (total or 0) <= budget
+        self._most_hot_rows = budget // (widest or fixed)
 
     def attach(
         self, facts: DataFrame, on: str | None = None, prefix: str = "", traffic: DataFrame | None = None
@@ -51,7 +59,8 @@ class Lookup:
         if self.fits:
             return facts.join(F.broadcast(table), on, "left")
 
-        hot_keys = _hot_keys(facts if traffic is None else traffic, on, self._budget // self._widest)
+        # A hot key without a row is broadcast too, and a null key can have none, so neither is shuffled.
+        hot_keys = _hot_keys(facts if traffic is None else traffic, on, self._most_hot_rows)
         hot_rows = cut_lineage(hot_keys.join(table, on, "left").withColumn("_hot", F.lit(True)))
         marked = facts.join(F.broadcast(hot_rows), on, "left")
         is_cold = F.expr(f"_hot IS NULL AND {on} IS NOT NULL")
@@ -59,8 +68,24 @@ class Lookup:
         return marked.where(~is_cold).drop("_hot").unionByName(cold)
 
 
-def _hot_keys(facts: DataFrame, key: str, at_most: int, fraction: float = 0.01) -> DataFrame:
+def broadcast_budget(spark: SparkSession) -> int:
+    """The most bytes that a lookup may broadcast: the setting, or else a share of the smallest JVM's memory."""
+    if (chosen := spark.conf.get(BROADCAST_BYTES_SETTING, None)) is not None:
+        return _parse_bytes(chosen)
+    heaps = ["spark.driver.memory"] if is_single_machine(spark) else ["spark.driver.memory", "spark.executor.memory"]
+    memory = min(_parse_bytes(spark.conf.get(name, "1g"), unit="m") for name in heaps)
+    largest_result = _parse_bytes(spark.conf.get("spark.driver.maxResultSize", "1g")) or _LARGEST_DEFAULT
+    return min(int(memory * _SHARE_OF_MEMORY), largest_result, _LARGEST_DEFAULT)
+
+
+def _parse_bytes(size: str, unit: str = "b") -> int:
+    """A size as Spark's settings spell it, such as ``512m``; ``unit`` applies if it has none."""
+    number, suffix = re.match(r"(\d+)([bkmgtp]?)", size.strip().lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(suffix or unit)
+
+
+def _hot_keys(facts: DataFrame, key: str, at_most: int) -> DataFrame:
     """The keys with more than a 1/``at_most`` share of a sample; there cannot be ``at_most`` of them."""
-    counts = cut_lineage(facts.select(key).sample(fraction, seed=0).groupBy(key).count())
-    total = counts.selectExpr("coalesce(sum(count), 0)").collect()[0][0]
+    counts = cut_lineage(facts.select(key).sample(_SAMPLED_SHARE, seed=0).groupBy(key).count())
+    [(total,)] = counts.selectExpr("coalesce(sum(count), 0)").collect()
     return counts.where(f"count > {total // max(at_most, 1)}").select(key)

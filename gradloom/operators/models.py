@@ -10,11 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gradloom.execution import spread_by
 from gradloom.functions.arrays import fill_gaps
 from gradloom.functions.seeded import normal
 from gradloom.functions.validity import NUM_FEATURES, is_finite
 from gradloom.operators.examples import distinct_features
-from gradloom.sources.scratch import spread_by
 
 DENSE_ROW_LENGTH = 250
 
@@ -52,9 +52,7 @@ def side_by_side(snapshots: DataFrame, steps: Sequence[int]) -> DataFrame:
     return finite_weights(chosen).groupBy("feature").agg(*weights)
 
 
-def dense_vector(
-    model: DataFrame, num_features: int = NUM_FEATURES, row_length: int = DENSE_ROW_LENGTH
-) -> DataFrame:
+def dense_vector(model: DataFrame, num_features: int = NUM_FEATURES, row_length: int = DENSE_ROW_LENGTH) -> DataFrame:
     """The whole weight vector, zeros included, as rows of ``first_feature`` and the next ``weights``."""
     stored = (
         finite_weights(model)

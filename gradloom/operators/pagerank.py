@@ -10,7 +10,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradloom.sources.scratch import cached, cut_lineage, shuffle_partitions, spread_by
+from gradloom.execution import cached, shuffle_partitions, spread_by
+from gradloom.sources.scratch import cut_lineage
 
 DAMPING = 0.85
 
@@ -19,6 +20,9 @@ _EDGES_PER_KEY = 100_000
 # Iterations between checkpoints. Six also suits the extrapolation, being a multiple of 1, 2 and 3.
 _ITERATIONS_PER_JOB = 6
 
+# Closed loops are taken to dominate once the error shrinks by no more than this share of their decay.
+_NEAR_LOOP_DECAY = 0.7
+
 
 def pagerank(
     vertices: DataFrame,
@@ -49,49 +53,53 @@ def converged_pagerank(
     """Scores that add up to 1, each within ``tolerance`` of its exact value in relative terms.
 
     Sharing the score of dead ends evenly only scales the unnormalised solution, so that is what is
-    iterated. If an iteration changes every score by between ``a`` and ``b`` times the base score
-    1 - damping, every relative error lies between ``a`` and ``b`` too, which gives the stopping rule.
+    iterated. If an iteration changes every score by between ``low`` and ``high`` times the base score
+    1 - damping, every relative error lies between those two as well, which gives the stopping rule.
 
-    Two corrections remove the slowest errors: the total is rescaled to what flows in and out, and
-    once closed loops dominate, their error is extrapolated away (Haveliwala et al., "Computing
-    PageRank using Power Extrapolation", 2003).
+    Two corrections remove the slowest errors. The total is rescaled so that as much score leaks out
+    of the graph as the base scores bring in. And once closed loops dominate, their error is extrapolated
+    away (Haveliwala et al., "Computing PageRank using Power Extrapolation", 2003).
     """
     base, loop_decay = 1 - damping, damping**_ITERATIONS_PER_JOB
     extrapolated = f"(score - {loop_decay!r}D * anchor)"
-    outflow = f"IF(out_degree = 0, 1D, {base!r}D)"
+    leaking_share = f"IF(out_degree = 0, 1D, {base!r}D)"
     with _links(vertices, edges, damping, edges_per_key) as links:
         scores, last_spread = links.start, None
         for _ in range(0, max_iterations, _ITERATIONS_PER_JOB):
             scores = links.iterate(scores, _ITERATIONS_PER_JOB)
-            n, total, low, high, plain_outflow, extrapolated_outflow = scores.selectExpr(
-                "count(*)",
-                "coalesce(sum(score), 1D)",
-                f"least(min(score - previous), 0D) / {base!r}D",
-                f"greatest(max(score - previous), 0D) / {base!r}D",
-                f"sum({outflow} * score)",
-                f"sum({outflow} * {extrapolated})",
-            ).collect()[0]
-            spread = high - low
-            if spread <= tolerance * (1 - high):
-                return scores.selectExpr("vertex_id", f"score / {total!r}D AS score")
-            if last_spread is not None and spread > 0.7 * loop_decay * last_spread:
-                corrected, last_spread = f"{extrapolated} * {base * n / extrapolated_outflow!r}D", None
+            [totals] = scores.selectExpr(
+                "coalesce(sum(score), 1D) AS total",
+                f"least(min(score - previous), 0D) / {base!r}D AS low",
+                f"greatest(max(score - previous), 0D) / {base!r}D AS high",
+                f"count(*) * {base!r}D AS inflow",
+                f"sum({leaking_share} * score) AS leak",
+                f"sum({leaking_share} * {extrapolated}) AS extrapolated_leak",
+            ).collect()
+            spread = totals.high - totals.low
+            if spread <= tolerance * (1 - totals.high):
+                return scores.selectExpr("vertex_id", f"score / {totals.total!r}D AS score")
+            if last_spread is not None and spread > _NEAR_LOOP_DECAY * loop_decay * last_spread:
+                corrected, last_spread = f"{extrapolated} * {totals.inflow / totals.extrapolated_leak!r}D", None
             else:
-                corrected, last_spread = f"score * {base * n / plain_outflow!r}D", spread
+                corrected, last_spread = f"score * {totals.inflow / totals.leak!r}D", spread
             scores = scores.withColumn("score", F.expr(corrected))
     raise RuntimeError(f"PageRank did not reach a tolerance of {tolerance} in {max_iterations} iterations")
 
 
 class _Links:
-    """Cached links with their ``n_edges``. Each vertex has one of 0 edges to itself, which carries its state."""
+    """The cached links of a graph, each with the number of parallel edges (``n_edges``) that it stands for.
+
+    Every vertex also has a link of 0 edges to itself. It carries the vertex's own columns into the next
+    iteration and keeps vertices without incoming edges, so an iteration needs no second join.
+    """
 
     def __init__(self, links: DataFrame, keys: list[str], start: DataFrame, damping: float) -> None:
         self._links, self._keys, self.start = links, keys, start
         inflow = "sum(IF(n_edges = 0, 0D, score * n_edges / out_degree))"
-        kept = {"previous": "score", "anchor": "anchor", "out_degree": "out_degree", "n_parts": "n_parts"}
+        carried = {"previous": "score", "anchor": "anchor", "out_degree": "out_degree", "n_parts": "n_parts"}
         self._next_state = [
             F.expr(f"{1 - damping!r}D + {damping!r}D * {inflow} AS score"),
-            *(F.expr(f"max(IF(n_edges = 0, {source}, NULL)) AS {name}") for name, source in kept.items()),
+            *(F.expr(f"max(IF(n_edges = 0, {source}, NULL)) AS {name}") for name, source in carried.items()),
         ]
 
     def iterate(self, scores: DataFrame, iterations: int) -> DataFrame:
@@ -109,16 +117,16 @@ class _Links:
 def _links(vertices: DataFrame, edges: DataFrame, damping: float, edges_per_key: int) -> Iterator[_Links]:
     mentions = vertices.selectExpr("vertex_id", "0 AS sent").union(edges.selectExpr("stack(2, src, 1, dst, 0)"))
     degrees = cut_lineage(mentions.groupBy("vertex_id").agg(F.expr("sum(sent) AS out_degree")))
-    n_edges, most_edges = degrees.selectExpr("sum(out_degree)", "max(out_degree)").collect()[0]
-    # A source is split only beyond a quarter of a partition's share, so at most four per partition are.
+    [(n_edges, most_edges)] = degrees.selectExpr("sum(out_degree)", "max(out_degree)").collect()
     limit = max(edges_per_key, (n_edges or 0) // (4 * shuffle_partitions(edges.sparkSession)))
     start = degrees.selectExpr("*", f"greatest(ceil(out_degree / {limit}), 1L) AS n_parts", "1D AS score")
 
     counted = edges.groupBy(F.expr("src AS vertex_id"), "dst").agg(F.expr("count(*) AS n_edges"))
     keys, part = ["vertex_id"], "0L"
     if (most_edges or 0) > limit:
-        prolific = start.where("n_parts > 1").select("vertex_id", "n_parts")
-        counted = counted.join(F.broadcast(prolific), "vertex_id", "left")
+        # A source is split only beyond a quarter of a partition's share, so at most four per partition are.
+        prolific = F.broadcast(start.where("n_parts > 1").select("vertex_id", "n_parts"))
+        counted = counted.join(prolific, "vertex_id", "left")
         keys, part = ["vertex_id", "part"], "pmod(xxhash64(dst), coalesce(n_parts, 1L))"
     own = degrees.selectExpr("vertex_id", "vertex_id AS dst", "0L AS n_edges", "0L AS part")
     links = own.union(counted.selectExpr("vertex_id", "dst", "n_edges", part))

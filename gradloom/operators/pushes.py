@@ -7,7 +7,6 @@ from gradloom.functions.validity import VALID, push_verdict
 from gradloom.operators.examples import explode_entries
 from gradloom.operators.gradients import merge_gradients
 from gradloom.operators.ordering import running_total
-from gradloom.sources.scratch import cut_lineage
 
 CHECKPOINT_INTERVAL = 2000
 
@@ -40,7 +39,7 @@ def global_iterations(pushes: DataFrame, every: int = CHECKPOINT_INTERVAL) -> Da
 
     ``is_checkpoint`` marks the one push that reaches or passes each multiple of ``every``.
     """
-    log = cut_lineage(pushes.select("push_id", "worker", "pushed_at", "n_updates"))
+    log = pushes.select("push_id", "worker", "pushed_at", "n_updates")
     counted = running_total(log, "n_updates", "iteration", _PUSH_ORDER)
     return running_total(counted, "n_updates", "worker_iteration", _PUSH_ORDER, ["worker"]).selectExpr(
         "push_id",

@@ -7,8 +7,8 @@ same however it is cut, and a cell's mirror is drawn on the spot instead of bein
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gradloom.arithmetic import ceil_div
 from gradloom.functions.seeded import FLOAT_BITS, random_bits, uniform_float
-from gradloom.operators.draws import ceil_div
 
 _CELLS_PER_TASK = 1 << 25
 
@@ -18,6 +18,8 @@ _STRIP_CELLS = 1 << 14
 
 def random_tiles(spark: SparkSession, side: int, tile_size: int, seed: int) -> DataFrame:
     """A ``side`` by ``side`` matrix of floats uniform in [0, 1). The last tiles hold the remainder."""
+    if tile_size < 1 or side < 0:
+        raise ValueError("a matrix needs tiles of at least one cell and a side that is not negative")
     grid = max(1, ceil_div(side, tile_size))
     positions = spark.range(0, grid * grid if side else 0, 1, _tasks(spark, side)).selectExpr(
         f"id div {grid} AS bi",
@@ -38,28 +40,18 @@ def block_traces(spark: SparkSession, side: int, splits: int, seed: int) -> Data
     """The trace of the square of the matrix that ``random_tiles`` draws, by blocks.
 
     One row per block of a ``splits`` by ``splits`` grid: ``block_trace`` is the trace of block
-    (bi, bj) times block (bj, bi), and ``trace`` the sum of them all. The work is cut into strips of
-    rows, so its parallelism does not depend on the grid. Products are summed as integers, which
-    makes the result exact to the last bit in any order.
+    (bi, bj) times block (bj, bi), and ``trace`` the sum of them all. Two mirrored blocks have the same
+    trace, so it is computed once. Products are summed as integers, which makes the result exact to the
+    last bit in any order.
     """
     if splits < 1 or side < 0:
         raise ValueError("a matrix needs at least one split and a side that is not negative")
-    strips_per_block = max(1, ceil_div(ceil_div(side, splits), _STRIP_CELLS))
-    # Even rows pair with the blocks at one end and odd rows with the other, which evens out the tasks.
-    strips = spark.range(0, side * splits * strips_per_block, 1, _tasks(spark, side)).selectExpr(
-        "id",
-        f"id div {splits * strips_per_block} AS turn",
-        f"IF(turn % 2 = 0, turn div 2, {side - 1} - turn div 2) AS i",
-        f"int(((i + 1) * {splits} - 1) div {max(side, 1)}) AS bi",
-        f"int(id div {strips_per_block} % {splits}) AS bj",
-        f"{side}L * bj div {splits} + id % {strips_per_block} * {_STRIP_CELLS} AS first_j",
-        f"least(first_j + {_STRIP_CELLS}, {side}L * (bj + 1) div {splits}) - 1 AS last_j",
-    )
     product = random_bits(FLOAT_BITS, seed, "i", "j") * random_bits(FLOAT_BITS, seed, "j", "i")
     strip_sums = (
-        strips.where("bi <= bj AND first_j <= last_j")
-        .selectExpr("id", "bi", "bj", "i", "explode(sequence(first_j, last_j)) AS j")
-        .groupBy("id", "bi", "bj")
+        _strips(spark, side, splits)
+        .where("bi <= bj")
+        .selectExpr("strip", "bi", "bj", "i", "explode(sequence(first_j, last_j)) AS j")
+        .groupBy("strip", "bi", "bj")
         .agg(F.sum(product).alias("total"))
     )
     every_block = spark.range(splits * splits).selectExpr(f"int(id div {splits})", f"int(id % {splits})", "0L")
@@ -70,6 +62,7 @@ def block_traces(spark: SparkSession, side: int, splits: int, seed: int) -> Data
         .agg(F.expr("sum(CAST(total AS decimal(28, 0))) AS total"))
     )
     unit = f"{2.0 ** (-2 * FLOAT_BITS)!r}D"
+    # The window sees one row per block.
     return blocks.selectExpr(
         "bi",
         "bj",
@@ -79,5 +72,25 @@ def block_traces(spark: SparkSession, side: int, splits: int, seed: int) -> Data
     )
 
 
+def _strips(spark: SparkSession, side: int, splits: int) -> DataFrame:
+    """Cut each row ``i`` into strips from ``first_j`` to ``last_j`` that lie within one block (bi, bj).
+
+    Strips are the unit of work, so the parallelism does not depend on the grid. Rows are taken from the
+    top and the bottom in turn, which gives every task an equal share of the blocks above the diagonal.
+    """
+    per_block = max(1, ceil_div(ceil_div(side, splits), _STRIP_CELLS))
+    numbered = spark.range(0, side * splits * per_block, 1, _tasks(spark, side))
+    strips = numbered.selectExpr(
+        "id AS strip",
+        f"id div {splits * per_block} AS turn",
+        f"IF(turn % 2 = 0, turn div 2, {side - 1} - turn div 2) AS i",
+        f"int(((i + 1) * {splits} - 1) div {max(side, 1)}) AS bi",
+        f"int(id div {per_block} % {splits}) AS bj",
+        f"{side}L * bj div {splits} + id % {per_block} * {_STRIP_CELLS} AS first_j",
+        f"least(first_j + {_STRIP_CELLS}, {side}L * (bj + 1) div {splits}) - 1 AS last_j",
+    )
+    return strips.where("first_j <= last_j")
+
+
 def _tasks(spark: SparkSession, side: int) -> int:
     return max(spark.sparkContext.defaultParallelism, ceil_div(side * side, _CELLS_PER_TASK))

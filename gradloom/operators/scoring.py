@@ -35,12 +35,13 @@ def margins(examples: DataFrame, model: DataFrame, keys: Sequence[str] = EXAMPLE
     The margin is the sum of weight times value over the example's entries, and ``sq_norm`` the sum
     of their squared weights. ``keys`` must tell examples apart and may carry further columns along.
     """
-    sums = []
+    # The label is no grouping column, so that the result is partitioned for a join by ``keys``.
+    sums = [F.expr("first(label) AS label")]
     for suffix in suffixes(model):
         weight = f"double(weight{suffix})"
         sums.append(F.expr(f"coalesce(sum({weight} * x), 0D) AS margin{suffix}"))
         sums.append(F.expr(f"coalesce(sum({weight} * {weight}), 0D) AS sq_norm{suffix}"))
-    return weighted_entries(examples, model, *keys, "label").groupBy(*keys, "label").agg(*sums)
+    return weighted_entries(examples, model, *keys, "label").groupBy(*keys).agg(*sums)
 
 
 def stack_models(scored: DataFrame, name: str, values: Sequence[str]) -> DataFrame:

@@ -13,7 +13,7 @@ from gradloom.operators.ordering import running_total
 from gradloom.operators.tiles import TILE_SIZE
 from gradloom.sources.scratch import cut_lineage
 
-PAIR_POSITION = ("least(bi, bj) AS low", "greatest(bi, bj) AS high")
+_PAIR_POSITION = ("least(bi, bj) AS low", "greatest(bi, bj) AS high")
 
 
 def mirror_pairs(tiles: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
@@ -25,7 +25,7 @@ def mirror_pairs(tiles: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
     tile = f"struct(n_rows, n_cols, IF(verdict = '{VALID}', cells, NULL) AS cells)"
     return (
         tiles.withColumn("verdict", tile_verdict(tile_size))
-        .selectExpr(*PAIR_POSITION, f"IF(bi <= bj, {tile}, NULL) AS upper", f"IF(bi >= bj, {tile}, NULL) AS lower")
+        .selectExpr(*_PAIR_POSITION, f"IF(bi <= bj, {tile}, NULL) AS upper", f"IF(bi >= bj, {tile}, NULL) AS lower")
         .groupBy("low", "high")
         .agg(F.expr("first(upper, true) AS upper"), F.expr("first(lower, true) AS lower"))
     )
@@ -89,27 +89,34 @@ def approx_trace_of_square(
     The sample is planned on positions and shapes alone, so only the chosen tiles' cells are shuffled.
     Its sum is scaled by overlapping area rather than by tile count, so small tiles add no variance.
     """
-    overlap = "bigint(min(IF(bi <= bj, n_rows, n_cols))) * min(IF(bi <= bj, n_cols, n_rows))"
-    diagonal_overlap = "bigint(min(least(n_rows, n_cols))) * min(least(n_rows, n_cols))"
-    plausible = f"low >= 0 AND every(least(n_rows, n_cols) >= 1 AND greatest(n_rows, n_cols) <= {tile_size})"
-    area = (
-        f"CASE WHEN NOT ({plausible}) THEN 0 WHEN low = high THEN {diagonal_overlap}"
-        f" WHEN min(bi) < max(bi) THEN 2 * {overlap} ELSE 0 END"
-    )
-    plan = cut_lineage(
-        tiles.selectExpr("bi", "bj", "n_rows", "n_cols", *PAIR_POSITION)
-        .groupBy("low", "high")
-        .agg(F.expr("IF(min(bi) < max(bi), 2, 1) AS n_tiles"), F.expr(f"{area} AS area"))
-        .withColumn("draw", shuffle_key(seed, "low", "high"))
-    )
+    plan = cut_lineage(_pair_areas(tiles, tile_size).withColumn("draw", shuffle_key(seed, "low", "high")))
     totals = ("coalesce(sum(n_tiles), 0)", "coalesce(sum(area), 0)")
-    n_tiles, whole_area = plan.selectExpr(*totals).collect()[0]
+    [(n_tiles, whole_area)] = plan.selectExpr(*totals).collect()
+
+    # Pairs are taken in the order of their draws for as long as their tiles fit the budget.
     ranked = running_total(plan.where("area > 0"), "n_tiles", "tiles_so_far", ["draw", "low", "high"])
-    chosen = cut_lineage(ranked.where(f"tiles_so_far <= {max(n_tiles // one_in, min_tiles)}"))
-    tiles_used, sampled_area, last_draw = chosen.selectExpr(*totals, "coalesce(max(draw), 0)").collect()[0]
+    chosen = ranked.where(f"tiles_so_far <= {max(n_tiles // one_in, min_tiles)}")
+    [(tiles_used, sampled_area, last_draw)] = chosen.selectExpr(*totals, "coalesce(max(draw), 0)").collect()
 
     sample = tiles.where(shuffle_key(seed, "least(bi, bj)", "greatest(bi, bj)") <= last_draw)
     scale = whole_area / sampled_area if sampled_area else 0.0
     return trace_of_square(sample, tile_size).selectExpr(
         f"{n_tiles}L AS n_tiles", f"{tiles_used}L AS tiles_used", f"trace * {scale!r}D AS trace"
     )
+
+
+def _pair_areas(tiles: DataFrame, tile_size: int) -> DataFrame:
+    """Per unordered position, its distinct tiles and the ``area``: how many terms of the trace their shapes allow."""
+    has_both = "min(bi) < max(bi)"
+    overlap = "bigint(min(IF(bi <= bj, n_rows, n_cols))) * min(IF(bi <= bj, n_cols, n_rows))"
+    diagonal_overlap = "bigint(min(least(n_rows, n_cols))) * min(least(n_rows, n_cols))"
+    plausible = f"low >= 0 AND every(least(n_rows, n_cols) >= 1 AND greatest(n_rows, n_cols) <= {tile_size})"
+    area = (
+        f"CASE WHEN NOT ({plausible}) THEN 0 WHEN low = high THEN {diagonal_overlap}"
+        f" WHEN {has_both} THEN 2 * {overlap} ELSE 0 END"
+    )
+    return (
+        tiles.selectExpr("bi", "bj", "n_rows", "n_cols", *_PAIR_POSITION)
+        .groupBy("low", "high")
+        .agg(F.expr(f"IF({has_both}, 2, 1) AS n_tiles"), F.expr(f"{area} AS area"))
+    )

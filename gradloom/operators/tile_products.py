@@ -8,24 +8,26 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from gradloom.execution import shuffle_partitions, spread_by
 from gradloom.operators.tile_pairs import with_partners
 from gradloom.operators.tiles import TILE_SIZE, sound_tiles
-from gradloom.sources.scratch import cut_lineage, shuffle_partitions, spread_by
+from gradloom.sources.buffers import running_bounds
+from gradloom.sources.scratch import cut_lineage
 
 _PRODUCT_SCHEMA = "bi bigint, bj bigint, n_rows int, n_cols int, cells array<double>"
 
 # The longest side of the square of cells that a task multiplies at once: 8 MB per factor.
 _PANEL_SIDE = 1024
-_PAIRS_AT_ONCE = 512
 
 
 def pair_products(pairs: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
     """Multiply each sound tile of ``mirror_pairs`` by its sound partner, padded with zeros if need be."""
+    at_once = max(1, _PANEL_SIDE**2 // tile_size**2)
 
     def multiply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first in range(0, len(batch), _PAIRS_AT_ONCE):
-                rows = batch.slice(first, _PAIRS_AT_ONCE)
+            for first in range(0, len(batch), at_once):
+                rows = batch.slice(first, at_once)
                 left, right = (pa.RecordBatch.from_struct_array(rows[side]) for side in ("tile", "partner"))
                 products = _padded(left, tile_size) @ _padded(right, tile_size)
                 yield _cropped(rows["bi"], rows["bj"], left["n_rows"], right["n_cols"], products)
@@ -42,9 +44,11 @@ def square(tiles: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
     the factors of a product panel in order and holds only one pair of them at a time.
     """
     sound = cut_lineage(sound_tiles(tiles, tile_size))
+    # A small matrix gets smaller panels, so that there are enough of them to keep all tasks busy.
     tiles_per_task = sound.count() // (2 * shuffle_partitions(tiles.sparkSession))
     span = max(1, min(_PANEL_SIDE // tile_size, math.isqrt(tiles_per_task)))
 
+    # Panel (pi, pj) of the product is the sum over pk of panel (pi, pk) times panel (pk, pj).
     left = sound.selectExpr(f"bi div {span} AS pi", f"bj div {span} AS pk", "true AS is_left", "*")
     right = sound.selectExpr(f"bi div {span} AS pk", f"bj div {span} AS pj", "false AS is_left", "*")
     work = left.select("pi", "pk").distinct().join(right.select("pk", "pj").distinct(), "pk")
@@ -60,6 +64,7 @@ def square(tiles: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
 
 
 def _product_panel(pi: int, pj: int, terms: Iterable[pa.RecordBatch], span: int, size: int) -> pa.RecordBatch:
+    """The tiles of one product panel. A tile exists, and is as large, as the factors that meet in it."""
     total = np.zeros((span * size, span * size))
     n_rows, n_cols = np.zeros((2, span, span), np.int32)
     for factors in terms:
@@ -99,11 +104,13 @@ def _sorted_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> It
 
 
 def _occupied(n_rows: Sequence[int], n_cols: Sequence[int], size: int) -> np.ndarray:
+    """For each tile, a mask of the cells that it holds within a full square."""
     line = np.arange(size)
     return (line[:, None] < np.asarray(n_rows)[:, None, None]) & (line < np.asarray(n_cols)[:, None, None])
 
 
 def _padded(tiles: pa.RecordBatch, size: int) -> np.ndarray:
+    """The tiles as a stack of full squares, filled up with zeros."""
     stack = np.zeros((len(tiles), size, size))
     stack[_occupied(tiles["n_rows"], tiles["n_cols"], size)] = tiles["cells"].flatten().to_numpy()
     return stack
@@ -112,6 +119,7 @@ def _padded(tiles: pa.RecordBatch, size: int) -> np.ndarray:
 def _cropped(
     bi: Sequence[int], bj: Sequence[int], n_rows: Sequence[int], n_cols: Sequence[int], stack: np.ndarray
 ) -> pa.RecordBatch:
-    offsets = np.concatenate([[0], np.cumsum(np.multiply(n_rows, n_cols))])
+    """A stack of full squares as tiles of the given positions and shapes."""
+    offsets = running_bounds(np.multiply(n_rows, n_cols))
     cells = pa.ListArray.from_arrays(offsets, stack[_occupied(n_rows, n_cols, stack.shape[-1])])
     return pa.record_batch({"bi": bi, "bj": bj, "n_rows": n_rows, "n_cols": n_cols, "cells": cells})

@@ -7,10 +7,10 @@ size, may be repeated, and may be unsound; whatever no sound tile holds is 0.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gradloom.execution import spread_by
 from gradloom.functions.arrays import fill_gaps
 from gradloom.functions.validity import VALID, is_usable_cell, tile_verdict
 from gradloom.operators.cells import summed_cells
-from gradloom.sources.scratch import spread_by
 
 TILE_SIZE = 32
 

@@ -12,6 +12,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gradloom.execution import cached, spread_by
 from gradloom.functions.logistic import loss
 from gradloom.layout import DEFAULT_LAYOUT, ShardLayout
 from gradloom.operators.evaluation import ROUNDING_MARGIN, summarize
@@ -19,7 +20,7 @@ from gradloom.operators.examples import valid_examples
 from gradloom.operators.gradients import apply_updates, entry_gradients, gradient_step, scaled_rate
 from gradloom.operators.models import repaired_weights, zero_model
 from gradloom.operators.scoring import margins, stack_models
-from gradloom.sources.scratch import cached, cut_lineage, spread_by
+from gradloom.sources.scratch import cut_lineage
 from gradloom.sources.tables import small_table, write_table
 
 SWEEP_RATES = tuple(map(Decimal, ("0.001", "0.010", "0.030", "0.100", "0.300")))
@@ -46,7 +47,7 @@ def train_until_converged(
     The margins of a step serve both its losses and its gradient. The final model is written.
     """
     spark = examples.sparkSession
-    used = layout.split(valid_examples(examples)).where("split != 'unused'")
+    used = layout.split(layout.used(valid_examples(examples)))
     model, curve = zero_model(spark), []
     with cached(spread_by(used, "example_id")) as data:
         for step in count():

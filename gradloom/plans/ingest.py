@@ -41,10 +41,10 @@ def decode_records(files: DataFrame) -> DataFrame:
     ``payload`` or the ``example`` was at fault, and whatever could be read of it is kept.
     """
     frames = scan_frames(files).withColumnRenamed("status", "frame_status")
-    spread = frames.withColumn("stretch", F.expr(f"record_no div {_FRAMES_PER_KEY}")).hint(
-        "rebalance", "shard", "stretch"
-    )
-    parsed = parse_payloads(spread.drop("stretch"), keep_payload=True).withColumn("verdict", example_verdict())
+    # Rebalancing splits a large shard and gathers small files, so tasks and written files are of even size.
+    stretches = frames.withColumn("stretch", F.expr(f"record_no div {_FRAMES_PER_KEY}"))
+    spread = stretches.hint("rebalance", "shard", "stretch").drop("stretch")
+    parsed = parse_payloads(spread, keep_payload=True).withColumn("verdict", example_verdict())
     return parsed.selectExpr(
         "* EXCEPT (frame_status, status, verdict)",
         "CASE WHEN frame_status != 'ok' THEN 'frame' WHEN status != 'ok' THEN 'payload'"
@@ -53,6 +53,21 @@ def decode_records(files: DataFrame) -> DataFrame:
     )
 
 
+def damage_report(records: DataFrame) -> DataFrame:
+    """Per shard and reason, the decoded records that were rejected, the files they lie in, and the first of them."""
+    first = "min(struct(file_id, record_no))"
+    return (
+        records.where("reason IS NOT NULL")
+        .groupBy("shard", "failed_at", "reason")
+        .agg(
+            F.expr("count(*) AS n_records"),
+            F.expr("count(DISTINCT file_id) AS n_files"),
+            F.expr(f"{first}.file_id AS first_file_id"),
+            F.expr(f"{first}.record_no AS first_record_no"),
+        )
+    )
+
+
 def write_records(records: DataFrame, folder: SharedPath) -> None:
     """Write decoded records to ``examples`` and ``quarantine`` in a new folder, each laid out by shard."""
     route = F.expr("IF(reason IS NULL, 'examples', 'quarantine')")

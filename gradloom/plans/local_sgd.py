@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from gradloom.layout import DEFAULT_LAYOUT, ShardLayout
 from gradloom.operators.draws import number_by_worker
 from gradloom.operators.examples import valid_examples
-from gradloom.operators.local_runs import RUN_LENGTH, Merge, ordered_runs, random_runs, train_runs
+from gradloom.operators.local_runs import RUN_LENGTH, Merge, Runs
 from gradloom.sources.files import SharedPath
-from gradloom.sources.scratch import cached, cut_lineage
+from gradloom.sources.scratch import cut_lineage, scratch_table
 from gradloom.sources.tables import write_table
 from gradloom.sources.versions import VersionStore
 
@@ -26,24 +26,26 @@ def train_local_sgd(
     passes: int = 1,
     merge: Merge = Merge.SUM,
     run_length: int = RUN_LENGTH,
+    pooled: bool = False,
     layout: ShardLayout = DEFAULT_LAYOUT,
 ) -> DataFrame:
     """Cut each worker's examples in order into runs, and train and merge them ``passes`` times from zero.
 
     The shared model after each pass is written to ``<output>/pass=N``, and the last is returned.
+    With ``pooled``, a batch is scored as one example under its first label.
     """
-    if passes < 1:
-        raise ValueError("training needs at least one pass")
+    _check_passes(passes)
     store = VersionStore(SharedPath(examples.sparkSession, output), key="pass")
     if store.folder.exists():
         raise FileExistsError(f"{output} already exists")
-    runs = ordered_runs(number_by_worker(layout.training(valid_examples(examples))), batch_size, run_length)
+    training = number_by_worker(layout.training(valid_examples(examples)))
+    runs = Runs.in_order(training, batch_size, run_length, pooled)
     if passes == 1:
-        return store.publish(1, train_runs(None, runs, rate, merge))
+        return store.publish(1, runs.train(None, rate, merge))
     model = None
-    with cached(runs):
+    with runs.cached() as placed:
         for number in range(1, passes + 1):
-            model = store.publish(number, train_runs(model, runs, rate, merge))
+            model = store.publish(number, placed.train(model, rate, merge))
     return model
 
 
@@ -60,9 +62,10 @@ def improve(
     The examples are dealt into runs at random, so each run sees the whole distribution whatever
     order they are stored in. Features that they do not hold keep their weight.
     """
-    with cached(random_runs(examples, examples.count(), keys, FIT_BATCH_SIZE, seed)) as runs:
+    _check_passes(passes)
+    with Runs.at_random(examples, examples.count(), keys, FIT_BATCH_SIZE, seed).cached() as runs:
         for _ in range(passes):
-            model = cut_lineage(train_runs(model, runs, rate, Merge.DAMPED))
+            model = scratch_table(runs.train(model, rate, Merge.DAMPED))
     return model
 
 
@@ -83,11 +86,14 @@ def fit_classifier(
     return write_table(improve(None, training, ["example_id"], passes, rate, seed), output)
 
 
-def refresh_model(
-    store: VersionStore, feed: DataFrame, passes: int = 2, rate: float = FIT_RATE, seed: int = 0
-) -> int:
+def refresh_model(store: VersionStore, feed: DataFrame, passes: int = 2, rate: float = FIT_RATE, seed: int = 0) -> int:
     """Train the store's latest model on the feed's messages, each counted once, into a new version."""
     messages = cut_lineage(valid_examples(feed).dropDuplicates(["message_id"]))
     version = store.next_version()
     store.publish(version, improve(store.read(store.latest()), messages, ["message_id"], passes, rate, seed))
     return version
+
+
+def _check_passes(passes: int) -> None:
+    if passes < 1:
+        raise ValueError("training needs at least one pass")

@@ -1,9 +1,8 @@
 """Large matrices, as tiles and as coordinate rows."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 
+from gradloom.arithmetic import ceil_sqrt
 from gradloom.operators import cells, random_matrix, tile_pairs, tile_products, tiles
 from gradloom.plans.matrices import checked_trace
 from gradloom.queries.inputs import SEED
@@ -84,5 +83,4 @@ def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _side_for_cells(spark: SparkSession, data_dir: str) -> int:
     """The side of the smallest square with a cell for each row of ``matrix_cells``."""
-    n_rows = read_table(spark, data_dir, "matrix_cells").count()
-    return math.isqrt(n_rows - 1) + 1 if n_rows else 0
+    return ceil_sqrt(read_table(spark, data_dir, "matrix_cells").count())

@@ -28,6 +28,11 @@ def ingest_record_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.ingest_record_files(files, new_folder(spark, "ingested")).examples
 
 
+def record_damage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each shard's record files lose records, and where to look for the first case."""
+    return ingest.damage_report(ingest.decode_records(read_table(spark, data_dir, "record_files")))
+
+
 def export_record_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the valid examples as record files, and return what a checked read of those files gives."""
     folder = new_folder(spark, "exported")

@@ -1,6 +1,7 @@
-"""The streaming jobs, backfilled from stored tables.
+"""The streaming jobs, run over stored tables until they have caught up.
 
-A table arrives in several deliveries, and the job is stopped and resumed between them. Each query
+Most read the table's files where they lie. The trainers depend on the order of arrival, so they get
+the feed in several deliveries by time of receipt, with a stop and a restart after each. Every query
 returns what the job's lasting tables hold at the end.
 """
 
@@ -9,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from gradloom.operators.scoring import predict
 from gradloom.queries.inputs import read_holdout, read_model
 from gradloom.sources.scratch import new_folder
-from gradloom.sources.tables import read_table
+from gradloom.sources.tables import read_table, stream_table
 from gradloom.streaming.graph import FactCounter
 from gradloom.streaming.ingest import RecordIngester
-from gradloom.streaming.job import deliveries_by_hash, deliveries_by_time
+from gradloom.streaming.job import StreamJob, deliveries_by_time
 from gradloom.streaming.matrix import RunningTrace
 from gradloom.streaming.monitoring import HourlyErrors, SnapshotTester
 from gradloom.streaming.pushes import PushApplier
@@ -23,9 +24,8 @@ _DELIVERIES = 3
 
 def stream_train_online(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out predictions of a model that learned from each message of the feed as it arrived."""
-    feed = read_table(spark, data_dir, "example_feed")
     job = OnlineTrainer(spark, new_folder(spark, "online"), read_holdout(spark, data_dir))
-    job.backfill(feed, deliveries_by_time(_DELIVERIES, feed, "received_at"))
+    _replay_feed(job, data_dir)
     return predict(job.holdout, job.model()).selectExpr(
         "example_id", "label", "margin", "prediction", f"{job.iteration()}L AS iteration"
     )
@@ -33,9 +33,8 @@ def stream_train_online(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_train_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights after one synchronous step per day of the feed."""
-    feed = read_table(spark, data_dir, "example_feed")
     job = DailyTrainer(spark, new_folder(spark, "daily"))
-    job.backfill(feed, deliveries_by_time(_DELIVERIES, feed, "received_at"))
+    _replay_feed(job, data_dir)
     job.close()
     return job.model()
 
@@ -43,40 +42,46 @@ def stream_train_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored model's error rate on the feed per hour, with late messages in their own hour."""
     job = HourlyErrors(spark, new_folder(spark, "hourly"), read_model(spark, data_dir))
-    job.backfill(read_table(spark, data_dir, "example_feed"), deliveries_by_hash(_DELIVERIES, "message_id"))
+    job.run(stream_table(spark, data_dir, "example_feed"))
     return job.hours()
 
 
 def stream_apply_pushes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shared model after each of the workers' pushes has been applied exactly once."""
     job = PushApplier(spark, new_folder(spark, "pushes"))
-    job.backfill(read_table(spark, data_dir, "gradient_pushes"), deliveries_by_hash(_DELIVERIES, "push_id"))
+    job.run(stream_table(spark, data_dir, "gradient_pushes"))
     return job.model()
 
 
 def stream_ingest_record_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per shard, the files, examples and rejects that streaming ingestion has written."""
     job = RecordIngester(spark, new_folder(spark, "ingested"))
-    job.backfill(read_table(spark, data_dir, "record_files"), deliveries_by_hash(_DELIVERIES, "file_id"))
+    job.run(stream_table(spark, data_dir, "record_files"))
     return job.shard_totals()
 
 
 def stream_snapshot_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hold-out errors of each snapshot, tested as it arrived, and the best step up to it."""
     job = SnapshotTester(spark, new_folder(spark, "tests"), read_holdout(spark, data_dir))
-    job.backfill(read_table(spark, data_dir, "model_snapshots"), deliveries_by_hash(_DELIVERIES, "step"))
+    # A step may lie in several files, which a bounded micro-batch could separate.
+    job.run(stream_table(spark, data_dir, "model_snapshots", bounded=False))
     return job.results()
 
 
 def stream_matrix_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trace of the tiled matrix's square after its tiles have arrived in no particular order."""
     job = RunningTrace(spark, new_folder(spark, "trace"))
-    job.backfill(read_table(spark, data_dir, "matrix_tiles"), deliveries_by_hash(_DELIVERIES, "bi", "bj"))
+    job.run(stream_table(spark, data_dir, "matrix_tiles"))
     return job.totals()
 
 
 def stream_graph_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct sentences that the arriving edges state, with their counts."""
     job = FactCounter(spark, new_folder(spark, "facts"), read_table(spark, data_dir, "graph_vertices"))
-    job.backfill(read_table(spark, data_dir, "graph_edges"), deliveries_by_hash(_DELIVERIES, "src", "dst"))
+    job.run(stream_table(spark, data_dir, "graph_edges"))
     return job.facts()
+
+
+def _replay_feed(job: StreamJob, data_dir: str) -> None:
+    feed = read_table(job.spark, data_dir, "example_feed")
+    job.backfill(feed, deliveries_by_time(_DELIVERIES, feed, "received_at"))

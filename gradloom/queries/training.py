@@ -56,6 +56,12 @@ def local_batch_sgd_round(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_sgd.train_local_sgd(examples, output, rate=0.1, batch_size=100)
 
 
+def train_pooled_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The summed weights of independent runs that score each batch of 100 as one example under its first label."""
+    examples, output = read_table(spark, data_dir, "examples"), new_folder(spark, "model")
+    return local_sgd.train_local_sgd(examples, output, rate=0.1, batch_size=100, pooled=True)
+
+
 def train_local_sgd_averaged(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights after three passes of independent runs, averaged in between so that they do not overshoot."""
     examples, output = read_table(spark, data_dir, "examples"), new_folder(spark, "model")

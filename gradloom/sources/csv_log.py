@@ -1,5 +1,6 @@
-"""An append-only, headerless CSV log for test results."""
+"""An append-only, headerless CSV log of numbers, such as test results."""
 
+import json
 import time
 import uuid
 from collections.abc import Iterable, Sequence
@@ -23,25 +24,26 @@ class CsvLog:
 
     def append(self, lines: Iterable[Line]) -> None:
         """Add lines after the earlier ones."""
-        _write(self.folder / f"at-{time.time_ns()}-{uuid.uuid4().hex[:8]}.csv", lines)
+        _write(self.folder / f"time-{time.time_ns()}-{uuid.uuid4().hex[:8]}.csv", lines)
 
     def append_once(self, step: int, lines: Iterable[Line]) -> None:
         """Add the lines of a step unless it is logged already, so that a resumed job repeats nothing."""
         if step not in self:
             _write(self._step_file(step), lines)
 
-    def lines(self, step: int | None = None) -> list[list[str]]:
-        """The fields of all lines in order, or of those logged for one step."""
+    def lines(self, step: int | None = None) -> list[Line]:
+        """All lines in order, or those logged for one step."""
         if step is None:
             files = [self.folder / name for name in self.folder.names() if name.endswith(".csv")]
         else:
             files = [self._step_file(step)]
-        return [line.split(",") for file in files for line in file.read_text().splitlines()]
+        lines = (line for file in files for line in file.read_text().splitlines())
+        return [tuple(json.loads(field) if field else None for field in line.split(",")) for line in lines]
 
     def _step_file(self, step: int) -> SharedPath:
         return self.folder / f"step-{step:019d}.csv"
 
 
 def _write(file: SharedPath, lines: Iterable[Line]) -> None:
-    fields = (["" if value is None else repr(value) for value in line] for line in lines)
+    fields = (["" if value is None else json.dumps(value) for value in line] for line in lines)
     file.write_text("".join(",".join(line) + "\n" for line in fields))

@@ -1,136 +1,61 @@
-"""Split record files into checksummed frames.
+"""Turn a table of record files into a table of their frames, verifying every checksum."""
 
-A frame is, little-endian: a uint64 payload length, a uint32 checksum of those eight bytes, the
-payload, and a uint32 checksum of the payload. The format has no sync markers, so one task walks
-each file; everything after this scan is spread by record.
-"""
-
-import io
-import struct
 from collections.abc import Iterable, Iterator
-from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from gradloom.sources.files import task_file_system
+from gradloom.sources.checksums import checksums
+from gradloom.sources.framing import FRAME_OVERHEAD, FrameReader
+from gradloom.sources.pieces import PIECE_BYTES, cut_into_pieces
 
 FRAME_SCHEMA = (
-    "file_id bigint, file_name string, shard int, record_no bigint, byte_offset bigint,"
-    " status string, payload binary"
+    "file_id bigint, file_name string, shard int, record_no bigint, byte_offset bigint, status string, payload binary"
 )
 
-# Constants of the format: the reflected CRC-32C polynomial and the offset added to a rotated CRC.
-_POLYNOMIAL = 0x82F63B78
-_MASK_OFFSET = 0xA282EAD8
-
-_HEADER_FORMAT = "<QI"
-_HEADER_BYTES = 12
-_TRAILER_BYTES = 4
+_FILE_COLUMNS = ("file_id", "file_name", "shard")
 _BATCH_BYTES = 4 << 20
-_STRIDES = (64, 8, 1)
 
 
-def scan_frames(files: DataFrame) -> DataFrame:
+def scan_frames(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """One row per frame reached, with its position in the file and a ``status``.
 
-    ``files`` has ``file_id``, ``file_name``, ``shard`` and ``file_bytes``; where the bytes are null,
-    the file is streamed from ``path``. ``truncated`` and ``bad_length`` end a file, because the
-    next frame cannot be found; after ``bad_payload`` reading goes on. Only ``ok`` frames have a payload.
-    """
-    path = "path" if "path" in files.columns else "string(NULL) AS path"
-    return files.selectExpr("file_id", "file_name", "shard", "file_bytes", path).mapInArrow(_scan, FRAME_SCHEMA)
-
-
-def frame_payloads(payloads: pa.BinaryArray) -> Iterator[bytes]:
-    """The frames that hold the given payloads."""
-    lengths = pa.array([struct.pack("<Q", length) for length in pc.binary_length(payloads).to_pylist()])
-    for payload, length_sum, payload_sum in zip(payloads.to_pylist(), checksums(lengths), checksums(payloads)):
-        yield struct.pack(_HEADER_FORMAT, len(payload), length_sum) + payload + struct.pack("<I", payload_sum)
-
-
-def byte_ranges(strings: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All bytes of a binary column, and where each row starts and ends in them."""
-    _, offsets, data = (wide := strings.cast(pa.large_binary())).buffers()
-    bounds = np.frombuffer(offsets, np.int64)[wide.offset : wide.offset + len(wide) + 1]
-    return np.frombuffer(data or b"", np.uint8), bounds[:-1], bounds[1:]
-
-
-def _crc_tables() -> np.ndarray:
-    """Row d holds what each byte value adds to a CRC when d more bytes follow it."""
-    rows = [np.arange(256, dtype=np.uint32)]
-    for _ in range(8 * _STRIDES[0]):
-        rows.append((rows[-1] >> 1) ^ ((rows[-1] & 1) * np.uint32(_POLYNOMIAL)))
-    return np.array(rows[8::8])
+    ``truncated`` and ``bad_length`` end a file, because the next frame cannot be found; after
+    ``bad_payload`` reading goes on. Only ``ok`` frames have a payload.
 
-
-_CRC_TABLES = _crc_tables()
-
-
-def checksums(strings: pa.Array) -> np.ndarray:
-    """The masked CRC-32C of every row of a binary column; all rows advance together."""
-    data, starts, ends = byte_ranges(strings)
-    cursor = starts.copy()
-    crc = np.full(len(strings), 0xFFFFFFFF, "<u4")
-    for stride in _STRIDES:
-        span = np.arange(stride)
-        rows = np.flatnonzero(ends - cursor >= stride)
-        while rows.size:
-            block = data[cursor[rows, None] + span]
-            block[:, :4] ^= crc[rows].view(np.uint8).reshape(-1, 4)[:, :stride]
-            left_over = crc[rows] >> 8 if stride == 1 else 0
-            crc[rows] = left_over ^ np.bitwise_xor.reduce(_CRC_TABLES[span[::-1], block], axis=1)
-            cursor[rows] += stride
-            rows = rows[ends[rows] - cursor[rows] >= stride]
-    crc = ~crc
-    return ((crc >> 15) | (crc << 17)) + np.uint32(_MASK_OFFSET)
+    ``files`` has ``file_id``, ``file_name``, ``shard`` and ``file_bytes``. A file too large for a row
+    has a ``path`` and a ``file_size`` instead of its bytes, and is read in parallel pieces.
+    """
+    whole = (*_FILE_COLUMNS, "file_bytes", "string(NULL) AS path", "0L AS first_offset")
+    whole += ("bigint(octet_length(file_bytes)) AS end_offset", "0L AS first_record_no")
+    if "path" in files.columns:
+        pieces = files.where("path IS NULL").selectExpr(*whole)
+        large = cut_into_pieces(files.where("path IS NOT NULL"), piece_bytes)
+        pieces = pieces.union(large.select(*pieces.columns))
+    else:
+        pieces = files.selectExpr(*whole)
+    return pieces.mapInArrow(_scan, FRAME_SCHEMA)
 
 
 def _scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    length_sums: dict[int, int] = {}
-    frames, held = [], 0
-    for batch in batches:
-        for *file, content, path in zip(*batch.to_pydict().values()):
-            stream, size = (io.BytesIO(content), len(content)) if content is not None else _open(path)
-            with stream:
-                for record_no, frame in enumerate(_walk(stream, size, length_sums)):
-                    frames.append((*file, record_no, *frame))
-                    held += _HEADER_BYTES + len(frame[2])
-                    if held >= _BATCH_BYTES:
-                        yield _verified(frames)
-                        frames, held = [], 0
+    """Gather frames across files into batches of bounded size, whose payloads are verified together."""
+    frames, held_bytes = [], 0
+    for piece in (piece for batch in batches for piece in batch.to_pylist()):
+        origin = [piece[column] for column in _FILE_COLUMNS]
+        with FrameReader.open(piece["file_bytes"], piece["path"]) as file:
+            walk = file.frames(piece["first_offset"], piece["end_offset"])
+            for record_no, (offset, status, payload, stated) in enumerate(walk, piece["first_record_no"]):
+                frames.append((*origin, record_no, offset, status, payload, stated))
+                held_bytes += FRAME_OVERHEAD + len(payload)
+                if held_bytes >= _BATCH_BYTES:
+                    yield _verified(frames)
+                    frames, held_bytes = [], 0
     if frames:
         yield _verified(frames)
 
 
-def _open(location: str) -> tuple[BinaryIO, int]:
-    file_system, path = task_file_system(location)
-    file = file_system.open_input_file(path)
-    return io.BufferedReader(file, _BATCH_BYTES), file.size()
-
-
-def _walk(stream: BinaryIO, size: int, length_sums: dict[int, int]) -> Iterator[tuple[int, str, bytes, int]]:
-    """Offset, status so far, payload and stated payload checksum of each frame of one file."""
-    offset = 0
-    while size - offset >= _HEADER_BYTES:
-        header = stream.read(_HEADER_BYTES)
-        length, stated = struct.unpack(_HEADER_FORMAT, header)
-        if length not in length_sums:
-            length_sums[length] = int(checksums(pa.array([header[:8]]))[0])
-        if stated != length_sums[length]:
-            yield offset, "bad_length", b"", 0
-            return
-        end = offset + _HEADER_BYTES + length + _TRAILER_BYTES
-        if end > size:
-            break
-        yield offset, "ok", stream.read(length), int.from_bytes(stream.read(_TRAILER_BYTES), "little")
-        offset = end
-    if offset < size:
-        yield offset, "truncated", b"", 0
-
-
 def _verified(frames: list[tuple]) -> pa.RecordBatch:
     file_ids, names, shards, record_nos, offsets, statuses, payloads, stated = zip(*frames)
     payloads, statuses = pa.array(payloads, pa.binary()), pa.array(statuses)

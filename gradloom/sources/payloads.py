@@ -13,16 +13,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from gradloom.sources.wire import (
-    DELIMITED,
-    FIXED32,
-    VARINT,
-    Fields,
-    MessageBatch,
-    binary_array,
-    encode_varints,
-    running_bounds,
-)
+from gradloom.sources.buffers import binary_array, running_bounds
+from gradloom.sources.wire import DELIMITED, FIXED32, VARINT, Fields, MessageBatch, encode_varints
 
 # For each element type: the number of its list within a feature, and the wire type of a lone element.
 _LISTS = {"binary": (1, DELIMITED), "float": (2, FIXED32), "bigint": (3, VARINT)}
@@ -80,9 +72,11 @@ def parse_payloads(
 def decode_payloads(payloads: pa.Array, fields: Sequence[PayloadField]) -> tuple[np.ndarray, list[pa.Array]]:
     """The status of each payload in a binary column, and one column per field."""
     batch = MessageBatch(payloads)
-    entries = batch.children(batch.children(batch.roots).tagged(1, DELIMITED)).tagged(1, DELIMITED)
+    feature_maps = batch.children(batch.roots).tagged(1, DELIMITED)
+    entries = batch.children(feature_maps).tagged(1, DELIMITED)
+    # A map entry is a message with the key in field 1 and the feature in field 2.
     parts = batch.children(entries)
-    keys = _last_per_parent(parts.tagged(1, DELIMITED))
+    keys = parts.tagged(1, DELIMITED).last_per_parent()
     key_names, _ = batch.strings(keys)
     # One slot beyond the entries stays an empty list without a type, and stands for an absent key.
     absent = len(entries.row)
@@ -111,7 +105,7 @@ def _read_lists(batch: MessageBatch, features: Fields, n_entries: int) -> tuple[
     lists = batch.children(features)
     lists = lists._replace(parent=features.parent[lists.parent])
     lists = lists.pick((lists.wire_type == DELIMITED) & (lists.number <= len(_LISTS)))
-    final = _last_per_parent(lists)
+    final = lists.last_per_parent()
     list_numbers = np.zeros(n_entries, np.int64)
     list_numbers[final.parent] = final.number
     # Lists of one type add up, but a list of another type replaces all that came before it.
@@ -132,10 +126,6 @@ def _read_lists(batch: MessageBatch, features: Fields, n_entries: int) -> tuple[
     return list_numbers, by_type
 
 
-def _last_per_parent(fields: Fields) -> Fields:
-    return fields.pick(np.diff(fields.parent, append=-1) != 0)
-
-
 def encode_payloads(batch: pa.RecordBatch, fields: Sequence[PayloadField] = EXAMPLE_FIELDS) -> pa.Array:
     """Serialize the declared columns of a batch, which must hold no nulls."""
     entries = []
@@ -159,5 +149,6 @@ def encode_payloads(batch: pa.RecordBatch, fields: Sequence[PayloadField] = EXAM
 
 
 def _delimited(number: int, *parts: pa.Array) -> pa.Array:
+    """Row by row, the field of that number whose value is the ``parts`` end to end."""
     length = encode_varints(sum(pc.binary_length(part).to_numpy() for part in parts))
     return pc.binary_join_element_wise(bytes([number << 3 | DELIMITED]), length, *parts, b"")

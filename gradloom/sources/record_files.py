@@ -10,13 +10,15 @@ from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gradloom.sources.files import SharedPath, publish, task_file_system
-from gradloom.sources.frames import frame_payloads
+from gradloom.sources.framing import frame_payloads
 from gradloom.sources.payloads import EXAMPLE_FIELDS, PayloadField, encode_payloads
+from gradloom.sources.tables import file_watcher
 
-# Larger files are streamed by the task that scans them instead of being held in one row.
-INLINE_BYTES = 32 << 20
+# Larger files are not held in a row, but streamed in pieces by the tasks that scan them.
+INLINE_BYTES = 16 << 20
 RECORDS_PER_FILE = 100_000
 
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -24,33 +26,38 @@ _ENCODE_ROWS = 4096
 
 
 def read_record_folder(spark: SparkSession, folder: str, inline_bytes: int = INLINE_BYTES) -> DataFrame:
-    """One row per non-empty file below ``folder``, ready for ``scan_frames``."""
+    """One row per non-empty file below ``folder``, ready for ``scan_frames``.
+
+    Records are told apart by shard, ``file_id`` and position, so two files whose names hold the
+    same numbers are refused.
+    """
     listing = spark.read.load(str(folder), "binaryFile", _LISTING_SCHEMA, recursiveFileLookup=True)
-    return _as_record_files(listing, inline_bytes)
+    files = _as_record_files(listing, inline_bytes)
+    named = files.groupBy("shard", "file_id").agg(F.expr("count(*) AS n_files"), F.expr("min(file_name) AS name"))
+    if clash := named.where("n_files > 1").first():
+        raise ValueError(f"{clash.n_files} files below {folder} have the same numbers in their names as {clash.name}")
+    return files
 
 
 def watch_record_folder(spark: SparkSession, folder: str, inline_bytes: int = INLINE_BYTES) -> DataFrame:
     """The same rows as a stream. Files must be moved into the folder complete."""
-    listing = spark.readStream.load(str(folder), "binaryFile", _LISTING_SCHEMA, recursiveFileLookup=True)
-    return _as_record_files(listing, inline_bytes)
+    return _as_record_files(file_watcher(spark).load(str(folder), "binaryFile", _LISTING_SCHEMA), inline_bytes)
 
 
 def _as_record_files(listing: DataFrame, inline_bytes: int) -> DataFrame:
-    small = listing.where(f"length <= {inline_bytes}").selectExpr("path", "content")
-    large = listing.where(f"length > {inline_bytes}").selectExpr("path", "binary(NULL) AS content")
-    named = small.union(large).selectExpr(
+    named = listing.selectExpr(
         "*",
         "substring_index(path, '/', -1) AS file_name",
         "regexp_extract_all(file_name, '(minus)?[0-9]+', 0) AS numbers",
-        "replace(get(numbers, 0), 'minus', '-') AS shard",
-    )
-    return named.selectExpr(
-        "bigint(coalesce(get(numbers, 1), shard)) AS file_id",
-        "file_name",
-        "int(coalesce(shard, raise_error('no shard number in the name of ' || path))) AS shard",
-        "content AS file_bytes",
-        "path",
+        "replace(get(numbers, 0), 'minus', '-') AS first_number",
+        "int(coalesce(first_number, raise_error('no shard number in the name of ' || path))) AS shard",
+        "bigint(coalesce(get(numbers, 1), first_number)) AS file_id",
     )
+    # Two scans, because the source loads a file's content whenever that column is selected.
+    identity = ("file_id", "file_name", "shard")
+    small = named.where(f"length <= {inline_bytes}").selectExpr(*identity, "content AS file_bytes")
+    large = named.where(f"length > {inline_bytes}").selectExpr(*identity, "path", "length AS file_size")
+    return small.unionByName(large, allowMissingColumns=True)
 
 
 def write_record_folder(
@@ -62,7 +69,7 @@ def write_record_folder(
     """Write rows with a ``shard`` and a ``position`` in it as a new folder of record files.
 
     Each task writes whole files of bounded size, and a shard's files in name order hold its rows by
-    position. A file gets its name only when it is complete, so a retried task leaves no trace.
+    position. A file is hidden until it is complete, so a retried task repeats no record.
     """
     target = SharedPath(records.sparkSession, folder)
     if target.exists():
@@ -85,10 +92,11 @@ def write_record_folder(
             return pa.table({"n_records": [len(group)]})
 
         written = rows.groupBy("shard", "file_no").applyInArrow(write_file, "n_records bigint")
-        written.groupBy().sum().first()
+        written.write.format("noop").mode("append").save()
 
     publish(target, write_files)
 
 
 def _file_name(shard: int, file_no: int) -> str:
-    return f"shard{shard:02d}".replace("-", "-minus") + f"-{file_no:010d}.rec"
+    number = f"{shard:02d}" if shard >= 0 else f"-minus{-shard}"
+    return f"shard{number}-{file_no:010d}.rec"

@@ -2,23 +2,24 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gradloom.execution import is_single_machine
 from gradloom.sources.files import SharedPath
+from gradloom.sources.tables import write_table
 
 
 def scratch_root(spark: SparkSession) -> SharedPath:
     """This application's part of the shared checkpoint folder.
 
-    Only a single-machine session may do without the setting; it gets a temporary folder.
+    Spark makes it at start-up if the setting is there by then. Only a single-machine session may do
+    without the setting; it gets a temporary folder.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None and not context.master.startswith("local"):
+        if folder is None and not is_single_machine(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="gradloom-"))
     return SharedPath(spark, context.getCheckpointDir())
@@ -30,28 +31,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and continue from a reliable copy."""
+    """Compute ``rows`` now and continue from a reliable checkpoint."""
     scratch_root(rows.sparkSession)
     return rows.checkpoint()
 
 
-def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
-    """Hash ``rows`` into all shuffle partitions, which adaptive execution will not merge again.
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` now and continue from a Parquet table.
 
-    For work that is far heavier than its input bytes suggest, and for partitionings that are reused.
+    A checkpoint keeps the size estimate of the plan behind it, which is wild after a few joins. A
+    table has its true size, so use this where Spark is to choose how to join the result.
     """
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors for the length of a loop. Lost parts are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+    return write_table(rows, new_folder(rows.sparkSession, "table"))

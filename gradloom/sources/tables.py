@@ -5,8 +5,10 @@ from collections.abc import Iterable, Sequence
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from gradloom.execution import shuffle_partitions
 from gradloom.sources.files import SharedPath
 
 _EXAMPLE = "label bigint, feat_index array<bigint>, feat_value array<float>"
@@ -26,12 +28,37 @@ SCHEMAS = {
     "graph_edges": "src bigint, dst bigint, relation string",
 }
 
+_BATCH_BYTES_PER_PARTITION = 64 << 20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<data_dir>/<name>.parquet`` under its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def stream_table(spark: SparkSession, data_dir: str, name: str, bounded: bool = True) -> DataFrame:
+    """The same table as a stream of its files, read where they lie."""
+    # As a pattern, the path may name a single file as well as a folder.
+    return watch_table(SharedPath(spark, data_dir) / f"{{{name}.parquet}}", SCHEMAS[name], bounded)
+
+
+def watch_table(folder: SharedPath, schema: StructType | str, bounded: bool = True) -> DataFrame:
+    """The Parquet files that appear anywhere below ``folder``, as a stream with a declared schema."""
+    return file_watcher(folder.spark, bounded).schema(schema).parquet(str(folder))
+
+
+def file_watcher(spark: SparkSession, bounded: bool = True) -> DataStreamReader:
+    """A reader for the files that appear below a folder, including old ones that are moved there.
+
+    If it is ``bounded``, a backlog is cut into micro-batches that suit the shuffle partitions. Otherwise a
+    micro-batch takes all new files, so those that appear together stay together.
+    """
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+    if bounded:
+        reader = reader.option("maxBytesPerTrigger", shuffle_partitions(spark) * _BATCH_BYTES_PER_PARTITION)
+    return reader
+
+
 def read_folder(folder: SharedPath, schema: StructType | str) -> DataFrame:
     """A Parquet folder, possibly empty, with partition columns in their declared place."""
     names = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).names
@@ -70,5 +97,5 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
 def fingerprint(rows: DataFrame, *columns: str) -> str:
     """A digest of some columns that ignores row order, by which a resumed job recognises its input."""
     digest = f"sum(CAST(xxhash64({', '.join(columns)}) AS decimal(28, 0)))"
-    count, total = rows.selectExpr("count(*)", digest).collect()[0]
+    [(count, total)] = rows.selectExpr("count(*)", digest).collect()
     return f"{count} rows, digest {total}"

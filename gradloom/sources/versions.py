@@ -4,6 +4,7 @@ import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from gradloom.sources.files import SharedPath, TemporaryFolder, publish
 from gradloom.sources.tables import small_table
@@ -22,6 +23,7 @@ class VersionStore:
         self.folder = folder
         self.key = key
         self.schema = schema
+        self._keyed_schema = f"{schema}, {key} bigint"
 
     def __contains__(self, version: int) -> bool:
         return self.path(version).is_complete()
@@ -51,7 +53,7 @@ class VersionStore:
 
     def read_many(self, versions: Sequence[int] | None = None) -> DataFrame:
         """The given versions, or all complete ones, with the key as a column."""
-        spark, schema = self.folder.spark, f"{self.schema}, {self.key} bigint"
+        spark, schema = self.folder.spark, self._keyed_schema
         paths = [str(self.path(version)) for version in (self.versions() if versions is None else versions)]
         if not paths:
             return small_table(spark, [], schema)
@@ -65,7 +67,7 @@ class VersionStore:
         """Store ``rows`` as ``version`` unless that exists, and return what the store holds."""
 
         def write(staging: SharedPath) -> None:
-            rows.to(self.read(None).schema).write.parquet(str(staging))
+            rows.to(StructType.fromDDL(self.schema)).write.parquet(str(staging))
             if note:
                 (staging / "_note.json").write_text(json.dumps(note))
 
@@ -86,6 +88,6 @@ class VersionStore:
         """Store all versions that the key column of ``rows`` names, in one pass over them."""
         with TemporaryFolder(self.folder / ".incoming") as temporary:
             written = temporary / "rows"
-            rows.to(self.read_many([]).schema).write.partitionBy(self.key).parquet(str(written))
+            rows.to(StructType.fromDDL(self._keyed_schema)).write.partitionBy(self.key).parquet(str(written))
             for version, part in written.partitions(self.key).items():
                 self.publish_with(version, part.rename_to)

@@ -1,4 +1,4 @@
-"""What all streaming jobs share: a folder, a checkpoint, and a way to backfill from a stored table."""
+"""What all streaming jobs share: a folder, a checkpoint, and a way to replay a stored table in order."""
 
 import uuid
 from abc import ABC, abstractmethod
@@ -6,10 +6,18 @@ from abc import ABC, abstractmethod
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
+from gradloom.execution import cached, default_settings
 from gradloom.sources.files import SharedPath
-from gradloom.sources.scratch import cached
+from gradloom.sources.tables import watch_table
+
+# Repeats may come arbitrarily late, so state never expires and must be able to outgrow memory.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class StreamJob(ABC):
@@ -42,16 +50,31 @@ class StreamJob(ABC):
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.prepare(stream).writeStream.foreachBatch(handle).trigger(**trigger)
-        return writer.option("checkpointLocation", str(self.folder / "checkpoint")).start()
+        with default_settings(self.spark, _STATE_ON_DISK):
+            return writer.option("checkpointLocation", str(self.folder / "checkpoint")).start()
+
+    def run(self, stream: DataFrame, every: str | None = None) -> None:
+        """Like ``start``, but wait until the job stops."""
+        self.start(stream, every).awaitTermination()
 
     def backfill(self, table: DataFrame, delivery: Column) -> None:
-        """Run a stored table through the job, one micro-batch per value of ``delivery``, in ascending order."""
+        """Run a stored table through the job, one micro-batch per value of ``delivery``, in ascending order.
+
+        This copies the table, because its files have no order. A job that needs none can stream them directly.
+        """
         inbox = self.folder / "inbox"
         waiting = inbox.hidden_sibling("waiting")
         table.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(str(waiting))
         for part in waiting.partitions("delivery").values():
             part.rename_to(inbox / uuid.uuid4().hex)
-            self.start(watch_table(inbox, table.schema)).awaitTermination()
+            self.run(watch_table(inbox, table.schema, bounded=False))
+
+
+def deliveries_by_time(n_deliveries: int, table: DataFrame, timestamp: str) -> Column:
+    """Cut the table's time span into equal parts that arrive in order."""
+    seconds = f"timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', {timestamp})"
+    [(first, last)] = table.selectExpr(f"coalesce(min({seconds}), 0)", f"coalesce(max({seconds}), 0)").collect()
+    return F.expr(f"({seconds} - ({first})) * {n_deliveries} div {last - first + 1}")
 
 
 def append_partitions(written: SharedPath, column: str, table: SharedPath, batch_id: int) -> None:
@@ -60,20 +83,3 @@ def append_partitions(written: SharedPath, column: str, table: SharedPath, batch
         target = table / f"{column}={value}/batch={batch_id}"
         if not target.exists():
             part.rename_to(target)
-
-
-def watch_table(folder: SharedPath, schema: StructType | str) -> DataFrame:
-    """The Parquet files that appear anywhere below ``folder``, as a stream with a declared schema."""
-    return folder.spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(str(folder))
-
-
-def deliveries_by_hash(n_deliveries: int, *columns: str) -> Column:
-    """Deal rows into deliveries in no particular order; rows equal in ``columns`` arrive together."""
-    return F.expr(f"pmod(xxhash64({', '.join(columns)}), {n_deliveries})")
-
-
-def deliveries_by_time(n_deliveries: int, table: DataFrame, timestamp: str) -> Column:
-    """Cut the table's time span into equal parts that arrive in order."""
-    seconds = f"timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', {timestamp})"
-    first, last = table.selectExpr(f"coalesce(min({seconds}), 0)", f"coalesce(max({seconds}), 0)").collect()[0]
-    return F.expr(f"({seconds} - ({first})) * {n_deliveries} div {last - first + 1}")

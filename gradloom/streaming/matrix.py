@@ -8,24 +8,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from gradloom.functions.validity import VALID, tile_verdict
-from gradloom.operators.tile_pairs import PAIR_POSITION
 from gradloom.operators.tiles import TILE_SIZE
 from gradloom.sources.versions import VersionStore
 from gradloom.streaming.job import StreamJob
+from gradloom.streaming.repeats import thin_out_copies
 
 _TOTALS = ("trace", "paired_tiles", "waiting_tiles")
 _TOTALS_SCHEMA = "trace double, paired_tiles bigint, waiting_tiles bigint"
 
-# The tile that waits for its partner. Once a pair is complete, its cells are dropped.
-_STATE_SCHEMA = "bi bigint, n_cols int, cells binary"
-_COMPLETE = (None, None, None)
+# Every tile seen so far. Only those that still wait for their partner keep their cells.
+_STATE_SCHEMA = "tiles array<struct<bi bigint, bj bigint, n_cols int, cells binary>>"
+
+# State is kept per square of this many cells and its mirror image, because a call per small tile costs too much.
+_AREA_SIDE = 256
 
 
 class RunningTrace(StreamJob):
     """Add each pair of mirrored tiles to the trace once, when its second tile arrives.
 
-    Only waiting tiles are kept as state, plus a mark per finished pair by which late repeats are
-    recognised. ``totals/batch=N`` holds the result after each batch that changed it.
+    Only waiting tiles are kept as state, plus a mark per finished tile by which late repeats are
+    recognised. ``totals/batch=N`` holds the result after each batch with a sound tile.
     """
 
     def __init__(self, spark: SparkSession, output: str, tile_size: int = TILE_SIZE) -> None:
@@ -34,9 +36,10 @@ class RunningTrace(StreamJob):
         self.history = VersionStore(self.folder / "totals", "batch", _TOTALS_SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        sound = stream.where(tile_verdict(self.tile_size) == VALID)
-        pairs = sound.selectExpr(*PAIR_POSITION, "bi", "n_cols", "cells").groupBy("low", "high")
-        return pairs.applyInPandasWithState(
+        span = max(1, _AREA_SIDE // self.tile_size)
+        sound = thin_out_copies(stream.where(tile_verdict(self.tile_size) == VALID), "bi", "bj")
+        placed = sound.selectExpr("*", f"least(bi, bj) div {span} AS low", f"greatest(bi, bj) div {span} AS high")
+        return placed.groupBy("low", "high").applyInPandasWithState(
             _pair_up, _TOTALS_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
         )
 
@@ -53,26 +56,29 @@ def _summed(changes: DataFrame) -> DataFrame:
     return changes.selectExpr(*(f"coalesce(sum({name}), 0) AS {name}" for name in _TOTALS))
 
 
-def _pair_up(position: tuple[int, int], arrivals: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What the newly arrived tiles of one pair change in the totals."""
-    tiles = {}
-    if state.exists:
-        bi, n_cols, cells = state.get
-        if cells is None:
-            return
-        tiles[bi] = np.frombuffer(cells, np.float64).reshape(-1, n_cols)
-    was_waiting = len(tiles)
+def _pair_up(_area: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """What the newly arrived tiles of one area change in the totals."""
+    seen = {(bi, bj): (n_cols, cells) for bi, bj, n_cols, cells in (state.get[0] if state.exists else [])}
+    trace, paired, waiting = 0.0, 0, 0
     for frame in arrivals:
-        for bi, n_cols, cells in zip(frame["bi"], frame["n_cols"], frame["cells"]):
-            tiles[bi] = np.asarray(cells, np.float64).reshape(-1, n_cols)
-
-    if tiles.keys() == set(position):
-        upper, lower = tiles[position[0]], tiles[position[1]].T
-        height, width = np.minimum(upper.shape, lower.shape)
-        trace = len(tiles) * np.sum(upper[:height, :width] * lower[:height, :width])
-        state.update(_COMPLETE)
-        yield pd.DataFrame([(trace, len(tiles), -was_waiting)], columns=_TOTALS)
-    elif not was_waiting:
-        ((bi, tile),) = tiles.items()
-        state.update((bi, tile.shape[1], tile.tobytes()))
-        yield pd.DataFrame([(0.0, 0, 1)], columns=_TOTALS)
+        for bi, bj, n_cols, cells in zip(frame["bi"], frame["bj"], frame["n_cols"], frame["cells"]):
+            if (bi, bj) in seen:
+                continue
+            seen[bi, bj] = n_cols, np.asarray(cells, np.float64).tobytes()
+            waiting += 1
+            if (bj, bi) in seen:
+                n_tiles = 1 if bi == bj else 2
+                trace += n_tiles * _trace_of_product(_matrix(*seen[bi, bj]), _matrix(*seen[bj, bi]))
+                paired, waiting = paired + n_tiles, waiting - n_tiles
+                seen[bi, bj] = seen[bj, bi] = None, None
+    state.update(([(*position, *tile) for position, tile in seen.items()],))
+    yield pd.DataFrame([(trace, paired, waiting)], columns=_TOTALS)
+
+
+def _matrix(n_cols: int, cells: bytes) -> np.ndarray:
+    return np.frombuffer(cells, np.float64).reshape(-1, n_cols)
+
+
+def _trace_of_product(tile: np.ndarray, partner: np.ndarray) -> float:
+    height, width = np.minimum(tile.shape, partner.T.shape)
+    return np.sum(tile[:height, :width] * partner.T[:height, :width])

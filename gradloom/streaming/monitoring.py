@@ -9,10 +9,12 @@ from gradloom.operators.models import finite_weights
 from gradloom.operators.scoring import margins
 from gradloom.operators.snapshots import Snapshots
 from gradloom.sources.csv_log import CsvLog
+from gradloom.sources.files import SharedPath
 from gradloom.sources.scratch import cut_lineage
-from gradloom.sources.tables import small_table
+from gradloom.sources.tables import small_table, watch_table
 from gradloom.sources.versions import MODEL_SCHEMA, VersionStore
 from gradloom.streaming.job import StreamJob
+from gradloom.streaming.repeats import first_deliveries
 from gradloom.streaming.upserts import UpsertTable
 
 
@@ -37,7 +39,7 @@ class HourlyErrors(StreamJob):
             "hour_start": hour_start("coalesce(logged_at, received_at)"),
             "is_late": F.expr("(received_at > logged_at + INTERVAL 1 HOUR) IS TRUE"),
         }
-        return valid_examples(stream).dropDuplicates(["message_id"]).withColumns(timing)
+        return first_deliveries(valid_examples(stream), "message_id").withColumns(timing)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         scored = margins(batch, self.model, ["message_id", "hour_start", "is_late"])
@@ -70,7 +72,7 @@ class SnapshotTester(StreamJob):
     def results(self) -> DataFrame:
         """Each tested step, with the best step up to it; of equally good steps the later is better."""
         n, rows, best = self.holdout.count(), [], None
-        for step, errors in sorted((int(step), int(errors)) for step, errors in self.log.lines()):
+        for step, errors in sorted(self.log.lines()):
             if best is None or errors <= best[1]:
                 best = step, errors
             rows.append((step, n, errors, best[0]))
@@ -79,6 +81,5 @@ class SnapshotTester(StreamJob):
 
 def watch_snapshots(spark: SparkSession, store: str) -> DataFrame:
     """The snapshots that a trainer publishes in a store with one folder per step, as a stream."""
-    reader = spark.readStream.schema(MODEL_SCHEMA).option("recursiveFileLookup", True)
     step = "bigint(regexp_extract(_metadata.file_path, '/step=(-?[0-9]+)/[^/]+$')) AS step"
-    return reader.parquet(store).selectExpr(step, "*")
+    return watch_table(SharedPath(spark, store), MODEL_SCHEMA, bounded=False).selectExpr(step, "*")

@@ -8,6 +8,7 @@ from gradloom.operators.pushes import push_deltas
 from gradloom.sources.tables import SCHEMAS
 from gradloom.sources.versions import MODEL_SCHEMA, VersionStore
 from gradloom.streaming.job import StreamJob
+from gradloom.streaming.repeats import first_deliveries
 from gradloom.streaming.upserts import UpsertTable
 
 
@@ -25,19 +26,22 @@ class PushApplier(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.dropDuplicates(["push_id"]).withColumn("verdict", push_verdict())
+        return first_deliveries(stream, "push_id").withColumn("verdict", push_verdict())
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.quarantine.publish(batch_id, batch.where(f"verdict != '{VALID}'"))
-        per_push = (
-            push_deltas(batch.where(f"verdict = '{VALID}'"), "push_id", "pushed_at")
-            .groupBy("push_id", "pushed_at", "feature")
-            .agg(F.expr("sum(-delta) AS weight"))
-        )
-        changes = per_push.groupBy("feature").agg(
-            F.expr("sum(weight) AS weight"),
-            F.expr("count(*) AS n_pushes"),
-            F.expr("max(pushed_at) AS last_pushed_at"),
+        pushes = batch.where(f"verdict = '{VALID}'")
+        # Deltas count per entry but pushes per distinct index, so each gets rows of its own.
+        deltas = push_deltas(pushes).select("feature", "delta")
+        mentions = pushes.selectExpr("explode(array_distinct(feat_index)) AS feature", "pushed_at")
+        changes = (
+            deltas.unionByName(mentions, allowMissingColumns=True)
+            .groupBy("feature")
+            .agg(
+                F.expr("sum(-delta) AS weight"),
+                F.expr("count(pushed_at) AS n_pushes"),
+                F.expr("max(pushed_at) AS last_pushed_at"),
+            )
         )
         self._model.upsert(batch_id, changes)
 

@@ -1,7 +1,7 @@
 """Train on the example feed as it arrives.
 
 The feed delivers at least once, and a repeat may come days later, so message ids are remembered
-without a watermark. Use the RocksDB state store for a feed whose ids do not fit the executors' memory.
+without a watermark.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ from gradloom.functions.validity import VALID, example_verdict
 from gradloom.operators.evaluation import summarize
 from gradloom.operators.examples import EXAMPLE_COLUMNS, valid_examples
 from gradloom.operators.gradients import logistic_gradients, scaled_rate
-from gradloom.operators.local_runs import Merge, random_runs, train_runs
+from gradloom.operators.local_runs import Merge, Runs
 from gradloom.operators.scoring import margins
 from gradloom.plans.local_sgd import FIT_BATCH_SIZE, FIT_RATE
 from gradloom.sources.csv_log import CsvLog
@@ -20,6 +20,7 @@ from gradloom.sources.scratch import cut_lineage
 from gradloom.sources.tables import SCHEMAS, read_folder
 from gradloom.sources.versions import MODEL_SCHEMA, VersionStore
 from gradloom.streaming.job import StreamJob, append_partitions
+from gradloom.streaming.repeats import first_deliveries
 
 _MESSAGE_KEY = ["message_id"]
 
@@ -45,11 +46,12 @@ class OnlineTrainer(StreamJob):
         self.rate, self.test_every, self.seed = rate, test_every, seed
         self.models = VersionStore(self.folder / "models", "batch")
         self.snapshots = VersionStore(self.folder / "snapshots")
-        self.quarantine = VersionStore(self.folder / "quarantine", "batch", f"{SCHEMAS['example_feed']}, verdict string")
+        rejects = f"{SCHEMAS['example_feed']}, verdict string"
+        self.quarantine = VersionStore(self.folder / "quarantine", "batch", rejects)
         self.log = CsvLog(self.folder / "errors")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.dropDuplicates(_MESSAGE_KEY).withColumn("verdict", example_verdict())
+        return first_deliveries(stream, *_MESSAGE_KEY).withColumn("verdict", example_verdict())
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.quarantine.publish(batch_id, batch.where(f"verdict != '{VALID}'"))
@@ -58,12 +60,12 @@ class OnlineTrainer(StreamJob):
         before = self._counter(previous)
         after = before + messages.count()
         if batch_id not in self.models:
-            runs = random_runs(messages, after - before, _MESSAGE_KEY, FIT_BATCH_SIZE, self.seed)
+            runs = Runs.at_random(messages, after - before, _MESSAGE_KEY, FIT_BATCH_SIZE, self.seed)
             start = None if previous is None else self.models.read(previous)
-            self.models.publish(batch_id, train_runs(start, runs, self.rate, Merge.DAMPED), iteration=after)
+            self.models.publish(batch_id, runs.train(start, self.rate, Merge.DAMPED), iteration=after)
         if after // self.test_every > before // self.test_every and after not in self.log:
             frozen = self.snapshots.publish(after, self.models.read(batch_id))
-            errors = summarize(margins(self.holdout, frozen)).select("errors").collect()[0][0]
+            [(errors,)] = summarize(margins(self.holdout, frozen)).select("errors").collect()
             self.log.append_once(after, [(after, errors)])
 
     def model(self) -> DataFrame:
@@ -91,7 +93,7 @@ class DailyTrainer(StreamJob):
         self._arrivals = self.folder / "arrivals"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return valid_examples(stream).dropDuplicates(_MESSAGE_KEY)
+        return first_deliveries(valid_examples(stream), *_MESSAGE_KEY)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         receipt = self.folder / f"receipts/batch-{batch_id}"

@@ -12,15 +12,21 @@ from tests import records
 Weights = dict[int, float]
 
 
-def is_valid(row: dict) -> bool:
+def verdict(row: dict) -> str:
     indices, values = row["feat_index"], row["feat_value"]
-    return (
-        row["label"] in (-1, 1)
-        and None not in (indices, values)
-        and len(indices) == len(values)
-        and all(index is not None and 0 <= index < NUM_FEATURES for index in indices)
-        and all(value is not None and math.isfinite(value) for value in values)
-    )
+    if row["label"] not in (-1, 1):
+        return "bad_label"
+    if None in (indices, values):
+        return "null_list"
+    if len(indices) != len(values):
+        return "length_mismatch"
+    if not all(index is not None and 0 <= index < NUM_FEATURES for index in indices):
+        return "bad_index"
+    return "valid" if all(value is not None and math.isfinite(value) for value in values) else "bad_value"
+
+
+def is_valid(row: dict) -> bool:
+    return verdict(row) == "valid"
 
 
 def table(data_dir: str, name: str) -> list[dict]:

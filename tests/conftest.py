@@ -8,13 +8,25 @@ from pyspark.sql import SparkSession
 from gradloom.operators.lookup import BROADCAST_BYTES_SETTING
 from tests import datasets
 
+# Thousands of tiny jobs spend their time compiling code and claiming memory, not computing.
+_MANY_SMALL_JOBS = {
+    "spark.driver.memory": "3g",
+    "spark.driver.extraJavaOptions": "-Xms3g -Xmn400m -XX:+UseParallelGC -XX:TieredStopAtLevel=1"
+    " -XX:ReservedCodeCacheSize=512m",
+    "spark.buffer.pageSize": "1m",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.retainedExecutions": "10",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     session = (
-        SparkSession.builder.master("local[*]")
+        # As on a cluster, a failed task gets another attempt.
+        SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "4g")
+        .config(map=_MANY_SMALL_JOBS)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         # A zone with daylight saving, which must not affect timestamps that have no zone.

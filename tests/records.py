@@ -2,10 +2,10 @@
 
 import struct
 from collections.abc import Iterator
+from functools import cache
 
 import pyarrow.parquet as pq
-from google.protobuf import descriptor_pb2, message_factory, text_format
-from google.protobuf.message import DecodeError
+import pytest
 
 _PROTO = """
 name: "example.proto" syntax: "proto3"
@@ -29,7 +29,16 @@ message_type {
 }
 message_type { name: "Example" field { name: "features" number: 1 type: TYPE_MESSAGE type_name: ".Features" } }
 """
-Example = message_factory.GetMessages([text_format.Parse(_PROTO, descriptor_pb2.FileDescriptorProto())])["Example"]
+
+
+def _protobuf(module: str):
+    return pytest.importorskip(f"google.protobuf.{module}")
+
+
+@cache
+def _example_type() -> type:
+    description = _protobuf("text_format").Parse(_PROTO, _protobuf("descriptor_pb2").FileDescriptorProto())
+    return _protobuf("message_factory").GetMessages([description])["Example"]
 
 
 def _crc_of_byte(value: int) -> int:
@@ -59,7 +68,7 @@ def frame(payload: bytes) -> bytes:
 
 
 def payload(**features: list) -> bytes:
-    example = Example()
+    example = _example_type()()
     for key, values in features.items():
         kind = {int: "ints", float: "floats", bytes: "bytes"}[type(values[0])] if values else None
         feature = example.features.entries.add(key=key.encode()).feature
@@ -88,8 +97,8 @@ def frames(data: bytes) -> Iterator[tuple[int, str, bytes | None]]:
 def parse(data: bytes | None) -> tuple:
     """Status, label, indices and values of a payload."""
     try:
-        features = {entry.key: entry.feature for entry in Example.FromString(data).features.entries}
-    except (DecodeError, TypeError):
+        features = {entry.key: entry.feature for entry in _example_type().FromString(data).features.entries}
+    except (_protobuf("message").DecodeError, TypeError):
         return "malformed", None, None, None
     lists = []
     for key, kind in ((b"label", "ints"), (b"index", "ints"), (b"value", "floats")):
@@ -106,7 +115,7 @@ def decoded_frames(data_dir: str) -> list[dict]:
     rows = []
     for file in sorted(files, key=lambda file: (file["shard"], file["file_id"])):
         for record_no, (_, status, body) in enumerate(frames(file["file_bytes"])):
-            _, label, indices, values = parse(body)
+            parsed = dict(zip(("payload", "label", "feat_index", "feat_value"), parse(body)))
             place = {"file_id": file["file_id"], "record_no": record_no, "shard": file["shard"]}
-            rows.append(place | {"label": label, "feat_index": indices, "feat_value": values, "frame": status})
+            rows.append(place | parsed | {"frame": status})
     return rows

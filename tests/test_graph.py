@@ -23,7 +23,8 @@ def exact_scores(data_dir):
 
 
 def test_sentences_of_a_small_graph(spark):
-    vertices = [(1, "ines", "student"), (2, "omar", "prof"), (2, "omar", "visitor"), (3, None, "prof"), (4, "uma", None)]
+    # The people are made up for the test.
+    vertices = [(1, "ines", "pupil"), (2, "omar", "prof"), (2, "omar", "visitor"), (3, None, "prof"), (4, "uma", None)]
     edges = [(2, 1, "advisor"), (2, 1, "advisor"), (1, 1, None), (2, 0, "colleague"), (3, 2, "host")]
     users = Users(small_table(spark, vertices, SCHEMAS["graph_vertices"]))
     assert sorted(row.fact for row in users.facts(small_table(spark, edges, SCHEMAS["graph_edges"])).collect()) == [

@@ -52,14 +52,16 @@ def test_an_existing_path_is_never_overwritten(spark, tmp_path):
     assert (tmp_path / "keep.txt").read_text() == "mine"
 
 
-def test_a_cluster_needs_a_shared_checkpoint_folder():
-    context = SimpleNamespace(master="spark://cluster:7077", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["spark://cluster:7077", "yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_needs_a_shared_checkpoint_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_root(SimpleNamespace(sparkContext=context, conf={}))
 
 
 def test_testing_a_model_appends_to_the_log(spark, data_dir, folder):
-    weights, holdout = brute.finite(brute.table(data_dir, "model_weights")), brute.holdout(brute.recorded_examples(data_dir))
+    weights = brute.finite(brute.table(data_dir, "model_weights"))
+    holdout = brute.holdout(brute.recorded_examples(data_dir))
     errors, sq_norm = brute.errors(weights, holdout), brute.mean(brute.sq_norm(weights, row) for row in holdout)
     rate = errors / len(holdout) if holdout else None
     assert_rows(scoring.evaluate_stored_model(spark, data_dir), [(len(holdout), errors, rate, sq_norm)])
@@ -67,7 +69,7 @@ def test_testing_a_model_appends_to_the_log(spark, data_dir, folder):
     log = CsvLog(folder)
     log.append([(123,)])
     serving.evaluate_on_records(read_table(spark, data_dir, "record_files"), read_model(spark, data_dir), log)
-    assert log.lines() == [["123"], [str(errors)]]
+    assert log.lines() == [(123,), (errors,)]
     assert_rows(spark.read.csv(str(folder), "errors int"), [(123,), (errors,)])
 
 
@@ -77,7 +79,8 @@ def test_pushes_in_overlapping_instalments_are_applied_once(spark, awkward_dir,
     start = before.collect()
     for instalment in (pushes.where("push_id % 3 = 0"), pushes, pushes):
         weights = serving.LiveModel(folder, stored).apply(instalment)
-    assert_rows(weights.drop("change_kind"), updates.apply_gradient_pushes(spark, awkward_dir).drop("change_kind").collect())
+    at_once = updates.apply_gradient_pushes(spark, awkward_dir)
+    assert_rows(weights.drop("change_kind"), at_once.drop("change_kind").collect())
     assert_rows(before, start)
     handled = spark.read.parquet(f"{folder}/*/pushes", f"{folder}/*/quarantine").select("push_id")
     assert_rows(handled, pushes.select("push_id").distinct().collect())
@@ -95,7 +98,8 @@ def test_promotion_replaces_the_published_model_whole(spark, awkward_dir, folder
 def test_many_snapshots_are_scored_in_several_joins(spark, awkward_dir):
     rows = spark.range(45).selectExpr("id * 3 AS step", "id % 30 AS feature", "double(id - 20) AS weight")
     holdout = brute.holdout(brute.examples(awkward_dir))
-    expected = {step: (len(holdout), brute.errors({feature: weight}, holdout)) for step, feature, weight in rows.collect()}
+    models = {step: {feature: weight} for step, feature, weight in rows.collect()}
+    expected = {step: (len(holdout), brute.errors(weights, holdout)) for step, weights in models.items()}
     assert Snapshots(rows).error_counts(read_holdout(spark, awkward_dir)) == expected
 
 

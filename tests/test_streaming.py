@@ -1,5 +1,6 @@
 """Streaming jobs give the same tables whatever the batch cuts, late repeats and failures."""
 
+import os
 from collections import Counter, defaultdict
 
 import pytest
@@ -8,14 +9,17 @@ from pyspark.sql import functions as F
 
 from gradloom.queries import streams, streams_sql
 from gradloom.queries.inputs import read_holdout, read_model
+from gradloom.sources import tables
 from gradloom.sources.files import SharedPath
-from gradloom.sources.tables import read_table
+from gradloom.sources.record_files import watch_record_folder
+from gradloom.sources.tables import read_table, stream_table, watch_table
 from gradloom.streaming.graph import FactCounter
 from gradloom.streaming.ingest import RecordIngester
-from gradloom.streaming.job import deliveries_by_hash, deliveries_by_time, watch_table
+from gradloom.streaming.job import deliveries_by_time
 from gradloom.streaming.matrix import RunningTrace
 from gradloom.streaming.monitoring import HourlyErrors, SnapshotTester
 from gradloom.streaming.pushes import PushApplier
+from gradloom.streaming.repeats import thin_out_copies
 from gradloom.streaming.training import DailyTrainer, OnlineTrainer
 from tests import brute_force as brute
 from tests import records
@@ -38,15 +42,19 @@ def run_with_failures(spark, tmp_path):
 
             failing.process = process_then_fail
             try:
-                failing.start(watch_table(inbox, part.schema)).awaitTermination()
+                failing.run(watch_table(inbox, part.schema))
             except StreamingQueryException as error:
                 assert "made-up failure" in str(error)
-            open_job(output).start(watch_table(inbox, part.schema)).awaitTermination()
+            open_job(output).run(watch_table(inbox, part.schema))
         return open_job(output)
 
     return run
 
 
+def deliveries_by_hash(n_deliveries, *key):
+    return F.pmod(F.xxhash64(*key), F.lit(n_deliveries))
+
+
 def halves_with_late_repeats(table, *key):
     return [table.where(deliveries_by_hash(2, *key) == 0), table]
 
@@ -100,7 +108,7 @@ def test_replayed_online_batches_neither_train_nor_log_twice(spark, awkward_dir,
     undisturbed.backfill(feed, deliveries_by_hash(2, "message_id"))
     assert_rows(job.model(), undisturbed.model().collect())
     errors = brute.errors(dict(job.snapshots.read(200).collect()), brute.holdout(brute.examples(awkward_dir)))
-    assert (job.iteration(), job.log.lines()) == (200, [["200", str(errors)]])
+    assert (job.iteration(), job.log.lines()) == (200, [(200, errors)])
     assert job.quarantine.read_many().count() == feed.select("message_id").distinct().count() - 200
 
 
@@ -171,5 +179,33 @@ def test_an_ingestion_that_fails_between_shards_loses_and_repeats_nothing(spark,
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up failure"):
         patch.setattr(SharedPath, "rename_to", fail_at_shard_seven)
         job.backfill(files, F.lit(0))
-    job.start(watch_table(job.folder / "inbox", files.schema)).awaitTermination()
+    job.run(watch_table(job.folder / "inbox", files.schema))
     assert_rows(job.shard_totals(), shard_totals(awkward_dir))
+
+
+def test_a_large_table_is_streamed_in_several_batches(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "_BATCH_BYTES_PER_PARTITION", 1)
+    read_table(spark, awkward_dir, "matrix_tiles").repartition(3).write.parquet(str(tmp_path / "matrix_tiles.parquet"))
+    job = RunningTrace(spark, str(tmp_path / "job"))
+    job.run(stream_table(spark, str(tmp_path), "matrix_tiles"))
+    assert job.history.versions() == [0, 1, 2]
+    assert_tables(job.totals().toArrow(), run_sql(streams_sql.STREAM_MATRIX_TRACE, awkward_dir))
+
+
+def test_an_old_file_that_is_moved_into_the_folder_is_ingested(spark, tmp_path):
+    inbox, job = tmp_path / "inbox", RecordIngester(spark, str(tmp_path / "job"))
+    inbox.mkdir()
+    frame = records.frame(records.payload(label=[1], index=[3], value=[1.0]))
+    (inbox / "shard00-1.rec").write_bytes(frame)
+    job.run(watch_record_folder(spark, str(inbox), inline_bytes=len(frame)))
+    (inbox / "shard00-2.rec").write_bytes(2 * frame)
+    os.utime(inbox / "shard00-2.rec", (10**9, 10**9))
+    job.run(watch_record_folder(spark, str(inbox), inline_bytes=len(frame)))
+    assert_rows(job.shard_totals(), [(0, 2, 0, 3, 0, 3)])
+
+
+def test_a_flood_of_copies_is_thinned_out_before_any_shuffle(spark):
+    rows = spark.range(0, 60_000, 1, 8).selectExpr("IF(id % 3 = 0, -1, id) AS key", "array(key) AS content")
+    thinned = thin_out_copies(rows, "key")
+    assert thinned.where("key = -1").count() == 8
+    assert_rows(thinned.distinct(), rows.distinct().collect())

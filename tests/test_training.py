@@ -9,12 +9,12 @@ from itertools import count
 import pytest
 
 from gradloom.layout import DEFAULT_LAYOUT
-from gradloom.operators.examples import valid_examples
 from gradloom.operators.gradients import logistic_gradients
 from gradloom.operators.local_runs import Merge
 from gradloom.operators.scoring import predict
-from gradloom.plans import full_batch, local_sgd
-from gradloom.plans.trainers import AsynchronousSGD, SynchronousSGD, TrainingRun
+from gradloom.plans import full_batch, local_sgd, sgd_jobs
+from gradloom.plans.trainers import AsynchronousSGD, SynchronousSGD
+from gradloom.plans.training_run import TrainingRun, TrainingSet
 from gradloom.queries import training
 from gradloom.sources.files import SharedPath
 from gradloom.sources.tables import SCHEMAS, read_table, small_table
@@ -42,7 +42,7 @@ def train(spark, tmp_path):
     folders = count()
 
     def final_model(trainer, examples):
-        rows = DEFAULT_LAYOUT.training(valid_examples(examples))
+        rows = TrainingSet(DEFAULT_LAYOUT.training(examples))
         return TrainingRun(trainer, rows, SharedPath(spark, tmp_path / str(next(folders)))).final_model()
 
     return final_model
@@ -132,6 +132,28 @@ def test_synchronous_batches(spark, data_dir):
     assert_rows(training.train_sync_batches(spark, data_dir), brute.train(batches).items())
 
 
+def test_synchronous_batches_of_one_from_a_stored_model(spark, awkward_dir, tmp_path):
+    examples, stored = (read_table(spark, awkward_dir, name) for name in ("examples", "model_weights"))
+    model = sgd_jobs.train_sync_batches(examples, str(tmp_path), steps=40, batch_size=1, rate=0.02, start=stored)
+    rows, workers = brute.table(awkward_dir, "model_weights"), brute.by_worker(brute.examples(awkward_dir)).values()
+    start = {row["feature"]: 0.0 for row in rows} | brute.finite(rows)
+    steps = ([own[step % len(own)] for own in workers] for step in range(40))
+    assert_rows(model, brute.train(steps, 0.02, start).items())
+
+
+def test_pooled_batches(spark, data_dir):
+    def pooled(batch):
+        lists = {name: [item for row in batch for item in row[name]] for name in ("feat_index", "feat_value")}
+        return {"label": batch[0]["label"], **lists}
+
+    summed = defaultdict(float)
+    for rows in brute.by_worker(brute.examples(data_dir)).values():
+        for run in brute.chunks(rows, 4000):
+            for feature, weight in brute.train(([pooled(batch)] for batch in brute.chunks(run, 100)), 0.1).items():
+                summed[feature] += weight
+    assert_rows(training.train_pooled_batches(spark, data_dir), summed.items())
+
+
 def local_sgd_weights(data_dir, rate, batch_size, passes, combine, run_length=4000):
     workers = brute.by_worker(brute.examples(data_dir)).values()
     runs, shared = [run for rows in workers for run in brute.chunks(rows, run_length)], {}
