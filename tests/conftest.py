@@ -9,7 +9,7 @@ from gradloom.operators.lookup import BROADCAST_BYTES_SETTING
 from tests import datasets
 
 # Thousands of tiny jobs spend their time compiling code and claiming memory, not computing.
-_MANY_SMALL_JOBS = {
+MANY_SMALL_JOBS = {
     "spark.driver.memory": "3g",
     "spark.driver.extraJavaOptions": "-Xms3g -Xmn400m -XX:+UseParallelGC -XX:TieredStopAtLevel=1"
     " -XX:ReservedCodeCacheSize=512m",
@@ -26,7 +26,7 @@ def spark() -> Iterator[SparkSession]:
         # As on a cluster, a failed task gets another attempt.
         SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
-        .config(map=_MANY_SMALL_JOBS)
+        .config(map=MANY_SMALL_JOBS)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         # A zone with daylight saving, which must not affect timestamps that have no zone.
