@@ -1,6 +1,7 @@
 """The command line: ``python -m gradloom <job> ...``, or ``spark-submit gradloom/__main__.py <job> ...``."""
 
 import argparse
+import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
@@ -9,15 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from gradloom.layout import DEFAULT_HOLDOUT_SHARDS, DEFAULT_WORKER_SHARDS, ShardLayout
 from gradloom.operators import cells, random_matrix, tile_products, tiles
 from gradloom.operators.examples import valid_examples
-from gradloom.operators.models import finite_weights
+from gradloom.operators.models import dense_vector, finite_weights
 from gradloom.operators.pagerank import converged_pagerank
 from gradloom.operators.scoring import predict
 from gradloom.operators.snapshots import Snapshots
 from gradloom.plans import graphs, ingest, local_sgd, matrices, serving, sgd_jobs
 from gradloom.sources.csv_log import CsvLog
 from gradloom.sources.files import SharedPath
+from gradloom.sources.frames import scan_frames
 from gradloom.sources.record_files import RECORDS_PER_FILE, read_record_folder, watch_record_folder
-from gradloom.sources.tables import SCHEMAS, watch_table, write_table
+from gradloom.sources.tables import SCHEMAS, watch_table, write_table, write_tiles
+from gradloom.sources.versions import VersionStore
 from gradloom.streaming.graph import FactCounter
 from gradloom.streaming.ingest import RecordIngester
 from gradloom.streaming.job import StreamJob
@@ -29,9 +32,12 @@ from gradloom.streaming.training import DailyTrainer, OnlineTrainer
 Args = argparse.Namespace
 Job = Callable[[SparkSession, Args], DataFrame | None]
 
-_PATHS = {
+_POSITIONALS = {
+    "name": "a function in gradloom.queries, such as graphs.vertex_degrees",
+    "tables": "folder of the standard tables",
     "records": "folder of record files",
     "examples": "Parquet table of decoded examples",
+    "feed": "Parquet table of newly arrived examples",
     "model": "Parquet table of features and weights",
     "snapshots": "snapshot store with one folder per step",
     "pushes": "Parquet table of gradient pushes",
@@ -62,13 +68,14 @@ _OPTIONS = {
     "new-size": {"type": int, "required": True, "help": "side of the new tiles"},
     "iterations": {"type": int, "default": 10},
     "tolerance": {"type": float, "help": "iterate to this relative error instead, and normalise the scores"},
+    "close": {"action": "store_true", "help": "after catching up, declare the last day over and train on it"},
     "every": {"help": "keep running and poll this often, such as '1 minute' (default: catch up and stop)"},
 }
 _JOBS: dict[str, tuple[Job, Sequence[str]]] = {}
 
 
 def _job(name: str, arguments: str) -> Callable[[Job], Job]:
-    """Register a job under ``name`` with its paths and options."""
+    """Register a job under ``name`` with the keys of its positional arguments and options."""
 
     def register(job: Job) -> Job:
         _JOBS[name] = job, arguments.split()
@@ -77,6 +84,20 @@ def _job(name: str, arguments: str) -> Callable[[Job], Job]:
     return register
 
 
+@_job("query", "name tables output")
+def _query(spark: SparkSession, args: Args) -> None:
+    """Run a ready-made query over the standard tables, and write its result."""
+    query = pkgutil.resolve_name(f"gradloom.queries.{args.name}")
+    write_table(query(spark, args.tables), args.output)
+
+
+@_job("scan", "records")
+def _scan(spark: SparkSession, args: Args) -> DataFrame:
+    """Verify the checksums of record files, and count each shard's frames by status."""
+    frames = scan_frames(read_record_folder(spark, args.records))
+    return frames.groupBy("shard", "status").count().orderBy("shard", "status")
+
+
 @_job("ingest", "records output")
 def _ingest(spark: SparkSession, args: Args) -> DataFrame:
     """Convert record files into a validated table by shard, and count the rejects."""
@@ -129,6 +150,20 @@ def _fit(spark: SparkSession, args: Args) -> None:
     local_sgd.fit_classifier(examples, args.output, layout=_layout(args), **settings)
 
 
+@_job("refresh", "model feed output passes rate seed")
+def _refresh(spark: SparkSession, args: Args) -> None:
+    """Train the latest version in the output folder, at first the given model, further into a new version."""
+    store = VersionStore(SharedPath(spark, args.output), key="version")
+    store.publish(0, finite_weights(spark.read.parquet(args.model)))
+    local_sgd.refresh_model(store, _read(spark, "example_feed", args.feed), **_given(args, "passes", "rate", "seed"))
+
+
+@_job("export-dense", "model output")
+def _export_dense(spark: SparkSession, args: Args) -> None:
+    """Write a model as the whole weight vector, zeros included."""
+    write_table(dense_vector(spark.read.parquet(args.model)), args.output)
+
+
 @_job("score", "examples model output")
 def _score(spark: SparkSession, args: Args) -> None:
     """Write the margin and prediction of every valid example."""
@@ -150,6 +185,13 @@ def _apply_pushes(spark: SparkSession, args: Args) -> DataFrame:
     return live.apply(_read(spark, "gradient_pushes", args.pushes)).groupBy("change_kind").count()
 
 
+@_job("error-curve", "examples snapshots output workers holdout")
+def _error_curve(spark: SparkSession, args: Args) -> DataFrame:
+    """Test every snapshot on the hold-out examples, and append the results to the log in the output folder."""
+    snapshots, log = Snapshots(spark.read.parquet(args.snapshots)), CsvLog(SharedPath(spark, args.output))
+    return serving.log_error_curve(_holdout(spark, args), snapshots, log)
+
+
 @_job("promote", "examples snapshots output workers holdout")
 def _promote(spark: SparkSession, args: Args) -> DataFrame:
     """Publish the snapshot with the fewest hold-out errors."""
@@ -167,7 +209,7 @@ def _random_trace(spark: SparkSession, args: Args) -> DataFrame:
 @_job("random-tiles", "output side tile-size seed")
 def _random_tiles(spark: SparkSession, args: Args) -> None:
     """Store a random matrix as tiles."""
-    write_table(random_matrix.random_tiles(spark, args.side, args.tile_size, args.seed), args.output)
+    write_tiles(random_matrix.random_tiles(spark, args.side, args.tile_size, args.seed), args.output, args.tile_size)
 
 
 @_job("tile-trace", "tiles output tile-size")
@@ -179,13 +221,14 @@ def _tile_trace(spark: SparkSession, args: Args) -> DataFrame:
 @_job("retile", "tiles output tile-size new-size")
 def _retile(spark: SparkSession, args: Args) -> None:
     """Store a tiled matrix in tiles of another size."""
-    write_table(tiles.retile(spark.read.parquet(args.tiles), args.new_size, args.tile_size), args.output)
+    retiled = tiles.retile(spark.read.parquet(args.tiles), args.new_size, args.tile_size)
+    write_tiles(retiled, args.output, args.new_size)
 
 
 @_job("square-tiles", "tiles output tile-size")
 def _square_tiles(spark: SparkSession, args: Args) -> None:
     """Multiply a tiled matrix by itself."""
-    write_table(tile_products.square(spark.read.parquet(args.tiles), args.tile_size), args.output)
+    write_tiles(tile_products.square(spark.read.parquet(args.tiles), args.tile_size), args.output, args.tile_size)
 
 
 @_job("square-cells", "cells output")
@@ -230,10 +273,13 @@ def _stream_train(spark: SparkSession, args: Args) -> None:
     _watch(OnlineTrainer(spark, args.output, _holdout(spark, args), **settings), "example_feed", args)
 
 
-@_job("stream-train-daily", "inbox output every")
+@_job("stream-train-daily", "inbox output close every")
 def _stream_train_daily(spark: SparkSession, args: Args) -> None:
     """Make one training step per finished day of the feed."""
-    _watch(DailyTrainer(spark, args.output), "example_feed", args)
+    job = DailyTrainer(spark, args.output)
+    _watch(job, "example_feed", args)
+    if args.close:
+        job.close()
 
 
 @_job("stream-hourly-errors", "inbox model output every")
@@ -301,8 +347,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     for name, (job, arguments) in _JOBS.items():
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         for argument in arguments:
-            if argument in _PATHS:
-                command.add_argument(argument, help=_PATHS[argument])
+            if argument in _POSITIONALS:
+                command.add_argument(argument, help=_POSITIONALS[argument])
             else:
                 command.add_argument(f"--{argument}", **_OPTIONS[argument])
     args = parser.parse_args(argv)

@@ -57,7 +57,7 @@ def checkpoint_weights(pushes: DataFrame, every: int = CHECKPOINT_INTERVAL) -> D
     at a checkpoint is each feature's latest row up to it. Pushes after the last checkpoint wait.
     """
     counted = running_total(pushes, "n_updates", "iteration", _PUSH_ORDER)
-    total = counted.selectExpr("coalesce(sum(n_updates), 0)").collect()[0][0]
+    [(total,)] = counted.selectExpr("coalesce(sum(n_updates), 0)").collect()
     placed = counted.selectExpr("*", f"((iteration - n_updates) div {every} + 1) * {every} AS checkpoint")
     changes = (
         push_deltas(placed.where(f"checkpoint <= {total}"), "checkpoint")

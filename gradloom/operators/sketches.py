@@ -45,7 +45,8 @@ def approx_hot_features(examples: DataFrame, share: float = 0.01, error: float =
     def count_frequent(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             features, counts = pc.value_counts(batch["features"].flatten()).flatten()
-            yield pa.record_batch([features, counts], ["feature", "count"]).filter(np.asarray(counts) > error * len(batch))
+            is_frequent = np.asarray(counts) > error * len(batch)
+            yield pa.record_batch([features, counts], ["feature", "count"]).filter(is_frequent)
             yield pa.record_batch([pa.nulls(1, pa.int64()), pa.array([len(batch)])], ["feature", "count"])
 
     counted = examples.selectExpr("array_distinct(feat_index) AS features").mapInArrow(
@@ -58,7 +59,7 @@ def approx_hot_features(examples: DataFrame, share: float = 0.01, error: float =
     return hot.selectExpr("*", f"{n}L AS n")
 
 
-def approx_margin_quantiles(scored: DataFrame, percentages: Sequence[int], accuracy: int = 10_000) -> DataFrame:
+def approx_margin_quantiles(scored: DataFrame, percentages: Sequence[int], accuracy: int = 2000) -> DataFrame:
     """Per label, margins whose ranks are within ``n / accuracy`` of the given percentiles."""
     fractions = [percentage / 100 for percentage in percentages]
     per_label = scored.groupBy("label").agg(

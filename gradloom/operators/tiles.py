@@ -36,7 +36,7 @@ def tiles_to_cells(tiles: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
 
 def cells_to_tiles(cells: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
     """Assemble coordinate rows into dense tiles. Tiles without a usable row are left out."""
-    side = cells.where(is_usable_cell()).selectExpr("max(greatest(i, j)) + 1").collect()[0][0]
+    [(side,)] = cells.where(is_usable_cell()).selectExpr("max(greatest(i, j)) + 1").collect()
     placed = summed_cells(cells).selectExpr("i", "j", "array(v) AS cells")
     return _assemble(placed, side or 0, tile_size)
 
@@ -47,7 +47,7 @@ def retile(tiles: DataFrame, new_size: int, tile_size: int = TILE_SIZE) -> DataF
     Each tile row is cut where it crosses a new tile's border, so slices travel instead of single cells.
     """
     extent = f"max(greatest({tile_size} * bi + n_rows, {tile_size} * bj + n_cols))"
-    side = tiles.where(tile_verdict(tile_size) == VALID).selectExpr(extent).collect()[0][0]
+    [(side,)] = tiles.where(tile_verdict(tile_size) == VALID).selectExpr(extent).collect()
     left, right = f"({tile_size} * bj)", f"({tile_size} * bj + n_cols)"
     slices = (
         sound_tiles(tiles, tile_size)

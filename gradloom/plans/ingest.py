@@ -23,8 +23,9 @@ REJECT_SCHEMA = (
     " failed_at string, reason string"
 )
 
-# A longer file's frames are decoded by several tasks.
-_FRAMES_PER_KEY = 8192
+# A shard's frames are dealt to this many shuffle keys, in stretches of so many consecutive frames.
+_KEYS_PER_SHARD = 16
+_FRAMES_PER_STRETCH = 1024
 
 
 class Checked(NamedTuple):
@@ -41,9 +42,10 @@ def decode_records(files: DataFrame) -> DataFrame:
     ``payload`` or the ``example`` was at fault, and whatever could be read of it is kept.
     """
     frames = scan_frames(files).withColumnRenamed("status", "frame_status")
-    # Rebalancing splits a large shard and gathers small files, so tasks and written files are of even size.
-    stretches = frames.withColumn("stretch", F.expr(f"record_no div {_FRAMES_PER_KEY}"))
-    spread = stretches.hint("rebalance", "shard", "stretch").drop("stretch")
+    # The salt spreads a large shard or file. Rebalancing splits keys that are still too large and gathers
+    # small ones, so tasks are of even size and each writes to few shards.
+    salt = F.expr(f"pmod(xxhash64(file_id, record_no div {_FRAMES_PER_STRETCH}), {_KEYS_PER_SHARD})")
+    spread = frames.withColumn("salt", salt).hint("rebalance", "shard", "salt").drop("salt")
     parsed = parse_payloads(spread, keep_payload=True).withColumn("verdict", example_verdict())
     return parsed.selectExpr(
         "* EXCEPT (frame_status, status, verdict)",

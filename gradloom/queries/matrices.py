@@ -7,7 +7,7 @@ from gradloom.operators import cells, random_matrix, tile_pairs, tile_products,
 from gradloom.plans.matrices import checked_trace
 from gradloom.queries.inputs import SEED
 from gradloom.sources.scratch import new_folder
-from gradloom.sources.tables import read_table, write_table
+from gradloom.sources.tables import read_table, write_table, write_tiles
 
 
 def random_matrix_trace_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,7 +18,7 @@ def random_matrix_trace_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def random_matrix_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored random matrix with four cells per row of ``matrix_cells``."""
     drawn = random_matrix.random_tiles(spark, 2 * _side_for_cells(spark, data_dir), tiles.TILE_SIZE, SEED)
-    return write_table(drawn, new_folder(spark, "tiles"))
+    return _store(drawn)
 
 
 def stored_matrix_trace_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def tile_pair_traces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cells_to_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sparse matrix, stored as dense tiles."""
-    return write_table(tiles.cells_to_tiles(read_table(spark, data_dir, "matrix_cells")), new_folder(spark, "tiles"))
+    return _store(tiles.cells_to_tiles(read_table(spark, data_dir, "matrix_cells")))
 
 
 def tiles_to_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def tiles_to_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retile_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tiled matrix, stored in tiles of 100 by 100."""
-    return write_table(tiles.retile(read_table(spark, data_dir, "matrix_tiles"), 100), new_folder(spark, "tiles"))
+    return _store(tiles.retile(read_table(spark, data_dir, "matrix_tiles"), new_size=100), tile_size=100)
 
 
 def sparse_matrix_trace(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,8 +68,7 @@ def sparse_matrix_trace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dense_matrix_square(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tiled matrix times itself, stored as tiles."""
-    product = tile_products.square(read_table(spark, data_dir, "matrix_tiles"))
-    return write_table(product, new_folder(spark, "square"))
+    return _store(tile_products.square(read_table(spark, data_dir, "matrix_tiles")))
 
 
 def sparse_matrix_square(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,6 +76,10 @@ def sparse_matrix_square(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(cells.square(read_table(spark, data_dir, "matrix_cells")), new_folder(spark, "square"))
 
 
+def _store(tiled: DataFrame, tile_size: int = tiles.TILE_SIZE) -> DataFrame:
+    return write_tiles(tiled, new_folder(tiled.sparkSession, "tiles"), tile_size)
+
+
 def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return tile_pairs.mirror_pairs(read_table(spark, data_dir, "matrix_tiles"))
 

@@ -29,6 +29,7 @@ SCHEMAS = {
 }
 
 _BATCH_BYTES_PER_PARTITION = 64 << 20
+_CELLS_PER_ROW_GROUP = 1 << 19
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -72,6 +73,16 @@ def write_table(rows: DataFrame, path: SharedPath | str, partition_by: Sequence[
     return read_folder(SharedPath(rows.sparkSession, path), rows.schema)
 
 
+def write_tiles(tiles: DataFrame, path: str, tile_size: int) -> DataFrame:
+    """Like ``write_table``, in row groups of few tiles, because a reader holds up to 4,096 rows of a group at once."""
+    options = {
+        "parquet.block.row.count.limit": max(1, _CELLS_PER_ROW_GROUP // tile_size**2),
+        "parquet.page.size.row.check.min": 1,
+    }
+    tiles.write.options(**options).parquet(path)
+    return read_folder(SharedPath(tiles.sparkSession, path), tiles.schema)
+
+
 def write_routed(
     rows: DataFrame,
     route: Column,

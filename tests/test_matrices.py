@@ -3,12 +3,13 @@
 import math
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from gradloom.operators import cells, random_matrix, tile_pairs, tile_products, tiles
 from gradloom.plans.matrices import checked_trace
 from gradloom.queries import matrices
-from gradloom.sources.tables import SCHEMAS, read_table, small_table
+from gradloom.sources.tables import SCHEMAS, read_table, small_table, write_tiles
 from tests import brute_force as brute
 from tests.compare import assert_rows
 
@@ -48,6 +49,15 @@ def test_retiling_keeps_the_matrix(spark, new_size):
     assert (as_array(tiles.retile(tiled, new_size, 7), 45, new_size) == as_array(tiled, 45, 7)).all()
 
 
+def test_large_tiles_are_stored_a_few_at_a_time_and_multiplied(spark, tmp_path):
+    tiled = write_tiles(random_matrix.random_tiles(spark, 1300, 500, seed=4).coalesce(1), str(tmp_path / "a"), 500)
+    [file] = (tmp_path / "a").glob("*.parquet")
+    assert pq.read_metadata(file).num_row_groups == 5
+    matrix = as_array(tiled, 1300, 500)
+    assert tile_pairs.trace_of_square(tiled, 500).first().trace == pytest.approx(np.sum(matrix * matrix.T), rel=1e-12)
+    np.testing.assert_allclose(as_array(tile_products.square(tiled, 500), 1300, 500), matrix @ matrix, rtol=1e-12)
+
+
 def test_dense_square_over_several_panels_with_gaps(spark, cluster_plans):
     tiled = random_matrix.random_tiles(spark, 70, 4, seed=2).where("(bi * 7 + bj) % 5 != 0 AND bi != 3")
     matrix = as_array(tiled, 70, 4)

@@ -2,11 +2,12 @@
 
 import random
 from collections import Counter
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from gradloom.operators.lookup import BROADCAST_BYTES_SETTING, Lookup
+from gradloom.operators.lookup import BROADCAST_BYTES_SETTING, Lookup, broadcast_budget
 from gradloom.operators.ordering import number_rows, running_total
 from gradloom.sources.tables import small_table
 from tests.compare import assert_rows
@@ -51,6 +52,21 @@ def test_a_hot_key_stays_spread_when_the_table_is_too_large_to_broadcast(spark,
     assert max(n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()) < 60_000 / 6
 
 
+@pytest.mark.parametrize(
+    ("master", "conf", "megabytes"),
+    [
+        ("local[8]", {}, 64),
+        ("local[8]", {"spark.driver.memory": "8G"}, 512),
+        ("yarn", {"spark.driver.memory": "8g", "spark.executor.memory": "2048"}, 128),
+        ("yarn", {"spark.driver.memory": "64gb", "spark.executor.memory": "64g"}, 1024),
+        ("local", {"spark.driver.memory": "1t", "spark.driver.maxResultSize": "0"}, 4096),
+        ("yarn", {BROADCAST_BYTES_SETTING: "2g"}, 2048),
+    ],
+)
+def test_the_broadcast_budget_follows_the_smallest_memory(master, conf, megabytes):
+    assert broadcast_budget(SimpleNamespace(sparkContext=SimpleNamespace(master=master), conf=conf)) == megabytes << 20
+
+
 def test_text_counts_against_the_broadcast_budget(spark, settings):
     settings(BROADCAST_BYTES_SETTING, 10_000)
     assert Lookup(spark.range(10).selectExpr("id", "repeat('x', 10) AS name"), "id").fits
