@@ -1,6 +1,7 @@
 """The command line: ``python -m gradloom <job> ...``, or ``spark-submit gradloom/__main__.py <job> ...``."""
 
 import argparse
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import replace
@@ -36,7 +37,7 @@ _POSITIONALS = {
     "name": "a function in gradloom.queries, such as graphs.vertex_degrees",
     "tables": "folder of the standard tables",
     "records": "folder of record files",
-    "examples": "Parquet table of decoded examples",
+    "examples": "Parquet table of decoded examples, such as the one that ingest writes",
     "feed": "Parquet table of newly arrived examples",
     "model": "Parquet table of features and weights",
     "snapshots": "snapshot store with one folder per step",
@@ -108,20 +109,20 @@ def _ingest(spark: SparkSession, args: Args) -> DataFrame:
 @_job("export", "examples output records-per-file")
 def _export(spark: SparkSession, args: Args) -> None:
     """Write the valid examples of a table as record files."""
-    ingest.export_record_files(_read(spark, "examples", args.examples), args.output, args.records_per_file)
+    ingest.export_record_files(_examples(spark, args), args.output, args.records_per_file)
 
 
 @_job("validate", "examples output")
 def _validate(spark: SparkSession, args: Args) -> DataFrame:
     """Separate valid examples from rejects, and count the rejects."""
-    checked = ingest.validate_examples(_read(spark, "examples", args.examples), args.output)
+    checked = ingest.validate_examples(_examples(spark, args), args.output)
     return checked.quarantine.groupBy("verdict").count()
 
 
 @_job("split", "examples output workers holdout")
 def _split(spark: SparkSession, args: Args) -> None:
     """Write training, hold-out and unused examples to separate folders."""
-    ingest.split_examples(_read(spark, "examples", args.examples), args.output, _layout(args))
+    ingest.split_examples(_examples(spark, args), args.output, _layout(args))
 
 
 @_job(
@@ -139,14 +140,14 @@ def _train(spark: SparkSession, args: Args) -> DataFrame:
 @_job("train-pass", "examples output workers holdout steps stop-after")
 def _train_pass(spark: SparkSession, args: Args) -> DataFrame:
     """Make one restartable pass over a table of examples in large synchronous steps."""
-    examples, limits = _read(spark, "examples", args.examples), _given(args, "steps", "stop_after")
+    examples, limits = _examples(spark, args), _given(args, "steps", "stop_after")
     return sgd_jobs.train_restartably(examples, args.output, layout=_layout(args), **limits)
 
 
 @_job("fit", "examples output workers holdout passes rate seed")
 def _fit(spark: SparkSession, args: Args) -> None:
     """Fit a model to all training shards by local SGD."""
-    examples, settings = _read(spark, "examples", args.examples), _given(args, "passes", "rate", "seed")
+    examples, settings = _examples(spark, args), _given(args, "passes", "rate", "seed")
     local_sgd.fit_classifier(examples, args.output, layout=_layout(args), **settings)
 
 
@@ -167,7 +168,7 @@ def _export_dense(spark: SparkSession, args: Args) -> None:
 @_job("score", "examples model output")
 def _score(spark: SparkSession, args: Args) -> None:
     """Write the margin and prediction of every valid example."""
-    examples = valid_examples(_read(spark, "examples", args.examples))
+    examples = valid_examples(_examples(spark, args))
     write_table(predict(examples, finite_weights(spark.read.parquet(args.model))), args.output)
 
 
@@ -317,7 +318,19 @@ def _stream_facts(spark: SparkSession, args: Args) -> None:
 
 
 def _read(spark: SparkSession, table: str, path: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[table]).parquet(path)
+    """A table under its declared schema. Spark would read a missing column as nulls, so that is refused."""
+    rows = spark.read.schema(SCHEMAS[table]).parquet(path)
+    if missing := set(rows.columns) - set(spark.read.parquet(path).columns):
+        raise ValueError(f"{path} is no table of {table}: it lacks {', '.join(sorted(missing))}")
+    return rows
+
+
+def _examples(spark: SparkSession, args: Args) -> DataFrame:
+    """A table of examples, or the one that ``ingest`` wrote, whose records get their ids here."""
+    columns = spark.read.parquet(args.examples).columns
+    if "example_id" not in columns and "record_no" in columns:
+        return ingest.with_example_ids(spark.read.schema(ingest.RECORD_SCHEMA).parquet(args.examples))
+    return _read(spark, "examples", args.examples)
 
 
 def _layout(args: Args) -> ShardLayout:
@@ -325,7 +338,7 @@ def _layout(args: Args) -> ShardLayout:
 
 
 def _holdout(spark: SparkSession, args: Args) -> DataFrame:
-    return _layout(args).holdout(valid_examples(_read(spark, "examples", args.examples)))
+    return _layout(args).holdout(valid_examples(_examples(spark, args)))
 
 
 def _graph(spark: SparkSession, args: Args) -> tuple[DataFrame, DataFrame]:
@@ -352,6 +365,8 @@ def main(argv: Sequence[str] | None = None) -> None:
             else:
                 command.add_argument(f"--{argument}", **_OPTIONS[argument])
     args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("gradloom").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"gradloom {args.job}").getOrCreate()
     report = _JOBS[args.job][0](spark, args)
     if report is not None:

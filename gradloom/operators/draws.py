@@ -32,7 +32,7 @@ def number_by_worker(training: DataFrame, order: Sequence[str] = EXAMPLE_ORDER)
 
 
 def cycle(data: Numbered, n_draws: int) -> DataFrame:
-    """Let every group make ``n_draws`` draws by going round its rows; adds ``epoch`` and ``seq``."""
+    """Let every group make ``n_draws`` draws by cycling through its rows; adds ``epoch`` and ``seq``."""
     return _cycle(data, str(n_draws), ceil_div(n_draws, min(data.sizes.values(), default=1)))
 
 
@@ -90,7 +90,7 @@ def shuffle_batches(draws: DataFrame, batch_size: int, seed: int, buffer_size: i
 
 
 def holdout_windows(holdout: Numbered, n_evals: int, size: int = TEST_WINDOW) -> DataFrame:
-    """Give each evaluation (``eval_no``) the next ``size`` examples (``slot``), wrapping round."""
+    """Give each evaluation (``eval_no``) the next ``size`` examples (``slot``), wrapping around."""
     draws = cycle(holdout, n_evals * size)
     return draws.selectExpr("*", f"seq div {size} AS eval_no", f"int(seq % {size}) AS slot")
 
@@ -98,7 +98,7 @@ def holdout_windows(holdout: Numbered, n_evals: int, size: int = TEST_WINDOW) ->
 def times_in_window(eval_no: int | str, size: int = TEST_WINDOW) -> Column:
     """How often ``holdout_windows`` puts a numbered example into an evaluation.
 
-    Weighting by this scores each example once, however often a short hold-out set wraps round.
+    Weighting by this scores each example once, however often a short hold-out set wraps around.
     """
 
     def draws_before(window: str) -> str:

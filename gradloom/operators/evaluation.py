@@ -1,4 +1,4 @@
-"""Judge margins against labels. An example is an error unless label times margin is positive."""
+"""Compare margins with labels. An example is an error unless label times margin is positive."""
 
 from collections.abc import Sequence
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gradloom.functions.logistic import loss, probability
 from gradloom.operators.ordering import running_total
 from gradloom.operators.scoring import EXAMPLE_KEY, weighted_entries
+from gradloom.sources.scratch import cut_lineage
 
 # Margins of freshly trained weights that cancel to about this size have no reliable sign.
 ROUNDING_MARGIN = 1e-12
@@ -37,7 +38,9 @@ def auc_and_loss(scored: DataFrame, *by: str) -> DataFrame:
 
     The positives at each margin beat all negatives below it and tie with those at it.
     """
-    levels = scored.groupBy(*by, "margin").agg(
+    # A recomputed sum may differ in its last bit, which must not send a retried row to another partition.
+    fixed = cut_lineage(scored.select(*by, "label", "margin"))
+    levels = fixed.groupBy(*by, "margin").agg(
         F.expr("count_if(label > 0) AS positives"),
         F.expr("count_if(label < 0) AS negatives"),
         F.sum(loss()).alias("loss"),

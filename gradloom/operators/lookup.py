@@ -1,5 +1,6 @@
 """Join skewed facts to a table with unique keys: entries to weights, edges to vertices."""
 
+import logging
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,8 @@ _BYTES_PER_COLUMN = 8
 
 _SAMPLED_SHARE = 0.01
 
+_logger = logging.getLogger(__name__)
+
 
 class Lookup:
     """A table with one row per key, measured once and then joined to facts.
@@ -59,6 +62,7 @@ class Lookup:
         if self.fits:
             return facts.join(F.broadcast(table), on, "left")
 
+        _logger.info("lookup by %s broadcasts only hot rows; see %s", self.key, BROADCAST_BYTES_SETTING)
         # A hot key without a row is broadcast too, and a null key can have none, so neither is shuffled.
         hot_keys = _hot_keys(facts if traffic is None else traffic, on, self._most_hot_rows)
         hot_rows = cut_lineage(hot_keys.join(table, on, "left").withColumn("_hot", F.lit(True)))

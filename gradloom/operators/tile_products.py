@@ -64,29 +64,35 @@ def square(tiles: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
 
 
 def _product_panel(pi: int, pj: int, terms: Iterable[pa.RecordBatch], span: int, size: int) -> pa.RecordBatch:
-    """The tiles of one product panel. A tile exists, and is as large, as the factors that meet in it."""
-    total = np.zeros((span * size, span * size))
+    """The tiles of one product panel. A tile exists where factors meet, and is as large as the largest of them."""
+    total = np.zeros((span, span, size, size))
     n_rows, n_cols = np.zeros((2, span, span), np.int32)
     for factors in terms:
         is_left = factors["is_left"].to_numpy(zero_copy_only=False)
-        left, heights = _panel(factors.filter(is_left), "n_rows", span, size)
-        right, widths = _panel(factors.filter(~is_left), "n_cols", span, size)
-        total += left @ right
+        lefts, rights = factors.filter(is_left), factors.filter(~is_left)
+        # Tile rows and columns without any tile are left out, so a sparse panel costs little.
+        rows, inner, columns = np.unique(lefts["bi"]), np.union1d(lefts["bj"], rights["bi"]), np.unique(rights["bj"])
+        left, heights = _panel(lefts, rows, inner, "n_rows", size)
+        right, widths = _panel(rights, inner, columns, "n_cols", size)
+
+        targets = np.ix_(rows % span, columns % span)
+        total[targets] += (left @ right).reshape(len(rows), size, len(columns), size).swapaxes(1, 2)
         meet = (heights[:, :, None] > 0) & (widths[None, :, :] > 0)
-        n_rows = np.maximum(n_rows, (meet * heights[:, :, None]).max(axis=1))
-        n_cols = np.maximum(n_cols, (meet * widths[None, :, :]).max(axis=1))
+        n_rows[targets] = np.maximum(n_rows[targets], (meet * heights[:, :, None]).max(axis=1))
+        n_cols[targets] = np.maximum(n_cols[targets], (meet * widths[None, :, :]).max(axis=1))
     a, b = np.nonzero(n_rows)
-    products = total.reshape(span, size, span, size)[a, :, b, :]
-    return _cropped(pi * span + a, pj * span + b, n_rows[a, b], n_cols[a, b], products)
+    return _cropped(pi * span + a, pj * span + b, n_rows[a, b], n_cols[a, b], total[a, b])
 
 
-def _panel(tiles: pa.RecordBatch, extent: str, span: int, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The tiles of one panel as a matrix, and their ``extent`` by position, 0 where there is no tile."""
-    a, b = tiles["bi"].to_numpy() % span, tiles["bj"].to_numpy() % span
-    matrix, extents = np.zeros((span, size, span, size)), np.zeros((span, span), np.int32)
+def _panel(
+    tiles: pa.RecordBatch, rows: np.ndarray, columns: np.ndarray, extent: str, size: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The tiles on the given tile rows and columns as one matrix, and their ``extent``, 0 where there is no tile."""
+    a, b = np.searchsorted(rows, tiles["bi"]), np.searchsorted(columns, tiles["bj"])
+    matrix, extents = np.zeros((len(rows), size, len(columns), size)), np.zeros((len(rows), len(columns)), np.int32)
     matrix[a, :, b, :] = _padded(tiles, size)
     extents[a, b] = tiles[extent].to_numpy()
-    return matrix.reshape(span * size, span * size), extents
+    return matrix.reshape(len(rows) * size, len(columns) * size), extents
 
 
 def _sorted_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[list, pa.RecordBatch]]:

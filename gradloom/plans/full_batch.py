@@ -5,6 +5,7 @@ moves no example at all: only per-task gradient sums are shuffled. Jobs that tra
 keep them side by side, so all of them share each pass over the data.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
 from decimal import Decimal
 from itertools import count
@@ -25,6 +26,8 @@ from gradloom.sources.tables import small_table, write_table
 
 SWEEP_RATES = tuple(map(Decimal, ("0.001", "0.010", "0.030", "0.100", "0.300")))
 
+_logger = logging.getLogger(__name__)
+
 
 def training_step(
     examples: DataFrame, model: DataFrame, output: str, layout: ShardLayout = DEFAULT_LAYOUT
@@ -58,6 +61,7 @@ def train_until_converged(
                     break
                 n_train, train_loss = by_split["train"]
                 curve.append((step, train_loss, by_split.get("test", (0, None))[1]))
+                _logger.info("step %d: training loss %s, hold-out loss %s", *curve[-1])
                 if step == max_steps or (step and train_loss > (1 - min_gain) * curve[-2][1]):
                     break
                 gradients = entry_gradients(data, scored.where("split = 'train'"), scaled_rate(n_train))

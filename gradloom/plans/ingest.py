@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from gradloom.functions.validity import VALID, example_verdict
 from gradloom.layout import DEFAULT_LAYOUT, ShardLayout
-from gradloom.operators.examples import valid_examples
+from gradloom.operators.draws import RECORD_ORDER
+from gradloom.operators.examples import EXAMPLE_COLUMNS, valid_examples
 from gradloom.operators.ordering import number_rows
 from gradloom.sources.files import SharedPath, claim_folder, publish
 from gradloom.sources.frames import scan_frames
@@ -92,6 +93,11 @@ def ingest_record_files(files: DataFrame, output: str) -> Checked:
     return read_records(folder / "records")
 
 
+def with_example_ids(ingested: DataFrame) -> DataFrame:
+    """Ingested records as an ``examples`` table, whose ids count them by shard, file and position."""
+    return number_rows(ingested, RECORD_ORDER).rows.selectExpr("position AS example_id", "shard", *EXAMPLE_COLUMNS)
+
+
 def validate_examples(examples: DataFrame, output: str) -> Checked:
     """Sort decoded examples, unchanged and with their ``verdict``, into ``examples`` and ``quarantine``."""
     folder = SharedPath(examples.sparkSession, output)

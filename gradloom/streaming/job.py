@@ -1,5 +1,6 @@
 """What all streaming jobs share: a folder, a checkpoint, and a way to replay a stored table in order."""
 
+import logging
 import uuid
 from abc import ABC, abstractmethod
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gradloom.execution import cached, default_settings
-from gradloom.sources.files import SharedPath
+from gradloom.sources.files import SharedPath, claim_folder
 from gradloom.sources.tables import watch_table
 
 # Repeats may come arbitrarily late, so state never expires and must be able to outgrow memory.
@@ -19,6 +20,8 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_logger = logging.getLogger(__name__)
+
 
 class StreamJob(ABC):
     """A job that folds micro-batches into tables under one folder.
@@ -27,9 +30,10 @@ class StreamJob(ABC):
     stores its work by batch id, and skips what is already stored.
     """
 
-    def __init__(self, spark: SparkSession, output: str) -> None:
+    def __init__(self, spark: SparkSession, output: str, **fixed_settings: object) -> None:
+        """Open the job's folder. It cannot be resumed by another kind of job or with other ``fixed_settings``."""
         self.spark = spark
-        self.folder = SharedPath(spark, output)
+        self.folder = claim_folder(SharedPath(spark, output), job=type(self).__name__, **fixed_settings)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The steps that run on the stream itself, with state that Spark keeps."""
@@ -45,8 +49,9 @@ class StreamJob(ABC):
         def handle(batch: DataFrame, batch_id: int) -> None:
             # Counting also commits the stream's state when a replayed batch needs no further work.
             with cached(batch):
-                if batch.count():
+                if n_rows := batch.count():
                     self.process(batch, batch_id)
+            _logger.info("batch %d with %d new rows is in %s", batch_id, n_rows, self.folder)
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.prepare(stream).writeStream.foreachBatch(handle).trigger(**trigger)

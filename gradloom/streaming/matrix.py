@@ -31,7 +31,7 @@ class RunningTrace(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, output: str, tile_size: int = TILE_SIZE) -> None:
-        super().__init__(spark, output)
+        super().__init__(spark, output, tile_size=tile_size)
         self.tile_size = tile_size
         self.history = VersionStore(self.folder / "totals", "batch", _TOTALS_SCHEMA)
 

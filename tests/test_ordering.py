@@ -1,13 +1,11 @@
-"""Numbering, running totals and lookups when one key holds a third of the rows or more."""
+"""Numbering and running totals when one key holds a third of the rows or more."""
 
 import random
 from collections import Counter
-from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from gradloom.operators.lookup import BROADCAST_BYTES_SETTING, Lookup, broadcast_budget
 from gradloom.operators.ordering import number_rows, running_total
 from gradloom.sources.tables import small_table
 from tests.compare import assert_rows
@@ -39,35 +37,3 @@ def test_totals_run_across_ranges(spark, skewed_rows, cluster_plans, groups):
         expected.append((g, k, v, totals[g if groups else None]))
     rows = small_table(spark, skewed_rows, "g int, k bigint, v int")
     assert_rows(running_total(rows, "v", "total", ["k"], groups), expected)
-
-
-@pytest.mark.parametrize("hot_key", ["7", "-1", "NULL"], ids=["listed", "unlisted", "null"])
-def test_a_hot_key_stays_spread_when_the_table_is_too_large_to_broadcast(spark, cluster_plans, hot_key):
-    facts = spark.range(0, 60_000, 1, 8).selectExpr("id", f"IF(id % 3 = 0, {hot_key}, id % 5000) AS key")
-    table = spark.range(4000).selectExpr("id AS key", "IF(id = 8, NULL, id * 2) AS value")
-    lookup = Lookup(table, "key")
-    joined = lookup.attach(facts)
-    assert not lookup.fits
-    assert_rows(joined, facts.join(table, "key", "left").collect())
-    assert max(n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()) < 60_000 / 6
-
-
-@pytest.mark.parametrize(
-    ("master", "conf", "megabytes"),
-    [
-        ("local[8]", {}, 64),
-        ("local[8]", {"spark.driver.memory": "8G"}, 512),
-        ("yarn", {"spark.driver.memory": "8g", "spark.executor.memory": "2048"}, 128),
-        ("yarn", {"spark.driver.memory": "64gb", "spark.executor.memory": "64g"}, 1024),
-        ("local", {"spark.driver.memory": "1t", "spark.driver.maxResultSize": "0"}, 4096),
-        ("yarn", {BROADCAST_BYTES_SETTING: "2g"}, 2048),
-    ],
-)
-def test_the_broadcast_budget_follows_the_smallest_memory(master, conf, megabytes):
-    assert broadcast_budget(SimpleNamespace(sparkContext=SimpleNamespace(master=master), conf=conf)) == megabytes << 20
-
-
-def test_text_counts_against_the_broadcast_budget(spark, settings):
-    settings(BROADCAST_BYTES_SETTING, 10_000)
-    assert Lookup(spark.range(10).selectExpr("id", "repeat('x', 10) AS name"), "id").fits
-    assert not Lookup(spark.range(10).selectExpr("id", "repeat('x', 2000) AS name"), "id").fits

@@ -192,6 +192,14 @@ def test_a_large_table_is_streamed_in_several_batches(spark, awkward_dir, tmp_pa
     assert_tables(job.totals().toArrow(), run_sql(streams_sql.STREAM_MATRIX_TRACE, awkward_dir))
 
 
+def test_a_folder_is_not_resumed_by_another_job_or_with_other_settings(spark, tmp_path):
+    RunningTrace(spark, str(tmp_path))
+    with pytest.raises(ValueError, match="other input or settings"):
+        RunningTrace(spark, str(tmp_path), tile_size=64)
+    with pytest.raises(ValueError, match="other input or settings"):
+        PushApplier(spark, str(tmp_path))
+
+
 def test_an_old_file_that_is_moved_into_the_folder_is_ingested(spark, tmp_path):
     inbox, job = tmp_path / "inbox", RecordIngester(spark, str(tmp_path / "job"))
     inbox.mkdir()
