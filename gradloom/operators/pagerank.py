@@ -4,10 +4,15 @@ The edges are partitioned and cached once, so an iteration shuffles only scores.
 is summed on the map side, and the edges of a prolific source are split over several keys.
 """
 
+import logging
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradloom.execution import cached, shuffle_partitions, spread_by
@@ -17,11 +22,13 @@ DAMPING = 0.85
 
 _EDGES_PER_KEY = 100_000
 
-# Iterations between checkpoints. Six also suits the extrapolation, being a multiple of 1, 2 and 3.
+# Iterations between checkpoints.
 _ITERATIONS_PER_JOB = 6
 
-# Closed loops are taken to dominate once the error shrinks by no more than this share of their decay.
-_NEAR_LOOP_DECAY = 0.7
+# Keeps the extrapolation solvable when successive changes point the same way.
+_RIDGE = 1e-10
+
+_logger = logging.getLogger(__name__)
 
 
 def pagerank(
@@ -53,82 +60,111 @@ def converged_pagerank(
     """Scores that add up to 1, each within ``tolerance`` of its exact value in relative terms.
 
     Sharing the score of dead ends evenly only scales the unnormalised solution, so that is what is
-    iterated. If an iteration changes every score by between ``low`` and ``high`` times the base score
-    1 - damping, every relative error lies between those two as well, which gives the stopping rule.
-
-    Two corrections remove the slowest errors. The total is rescaled so that as much score leaks out
-    of the graph as the base scores bring in. And once closed loops dominate, their error is extrapolated
-    away (Haveliwala et al., "Computing PageRank using Power Extrapolation", 2003).
+    iterated. After every few iterations the scores jump to the mix of those iterations whose changes
+    cancel best, which removes the slowly fading errors of closed loops (Sidi, "Vector extrapolation methods
+    with applications to solution of large systems of equations and to PageRank computations", 2008).
     """
-    base, loop_decay = 1 - damping, damping**_ITERATIONS_PER_JOB
-    extrapolated = f"(score - {loop_decay!r}D * anchor)"
-    leaking_share = f"IF(out_degree = 0, 1D, {base!r}D)"
+    history = [*(f"score_{k}" for k in range(_ITERATIONS_PER_JOB)), "score"]
+    changes = [f"({after} - {before})" for before, after in pairwise(history)]
+    # Dividing by the score keeps a few hubs from deciding the mix alone.
+    overlaps = ", ".join(f"sum({a} * {b} / ({1 - damping!r}D + abs(score)))" for a in changes for b in changes)
     with _links(vertices, edges, damping, edges_per_key) as links:
-        scores, last_spread = links.start, None
+        scores, error = links.start, _error_bound(changes[-1], links.n_vertices, damping)
         for _ in range(0, max_iterations, _ITERATIONS_PER_JOB):
-            scores = links.iterate(scores, _ITERATIONS_PER_JOB)
+            scores = links.iterate(scores, _ITERATIONS_PER_JOB, keep_history=True)
             [totals] = scores.selectExpr(
                 "coalesce(sum(score), 1D) AS total",
-                f"least(min(score - previous), 0D) / {base!r}D AS low",
-                f"greatest(max(score - previous), 0D) / {base!r}D AS high",
-                f"count(*) * {base!r}D AS inflow",
-                f"sum({leaking_share} * score) AS leak",
-                f"sum({leaking_share} * {extrapolated}) AS extrapolated_leak",
+                f"greatest(max({error}), 0D) - least(min({error}), 0D) AS error",
+                f"array({overlaps}) AS overlaps",
             ).collect()
-            spread = totals.high - totals.low
-            if spread <= tolerance * (1 - totals.high):
+            _logger.info("the relative error of the scores is at most %.2g", totals.error)
+            # The bound is relative to these scores, not the exact ones, hence the slightly stricter test.
+            if totals.error <= tolerance * (1 - 2 * totals.error):
                 return scores.selectExpr("vertex_id", f"score / {totals.total!r}D AS score")
-            if last_spread is not None and spread > _NEAR_LOOP_DECAY * loop_decay * last_spread:
-                corrected, last_spread = f"{extrapolated} * {totals.inflow / totals.extrapolated_leak!r}D", None
-            else:
-                corrected, last_spread = f"score * {totals.inflow / totals.leak!r}D", spread
-            scores = scores.withColumn("score", F.expr(corrected))
+            mix = (f"{weight!r}D * {name}" for weight, name in zip(_cancelling_weights(totals.overlaps), history[1:]))
+            scores = scores.withColumn("score", F.expr(" + ".join(mix)))
     raise RuntimeError(f"PageRank did not reach a tolerance of {tolerance} in {max_iterations} iterations")
 
 
+def _cancelling_weights(overlaps: list[float]) -> list[float]:
+    """The weights that add up to 1 and give the shortest sum of the vectors with these dot products."""
+    gram = np.reshape(overlaps, (_ITERATIONS_PER_JOB, _ITERATIONS_PER_JOB))
+    weights = np.linalg.solve(gram + _RIDGE * np.diag(gram.diagonal()), np.ones(len(gram)))
+    return (weights / weights.sum()).tolist()
+
+
+def _error_bound(change: str, n_vertices: int, damping: float) -> str:
+    """SQL for a vertex's last ``change``, scaled so that its extremes over the graph bound every relative error.
+
+    If no score changed by more than c times the base score, no relative error exceeds c. If none changed
+    by more than c times itself, none exceeds c times ``reach``: the path length beyond which the whole
+    graph together cannot pass on one base score. Half of the allowance goes to each rule. Under the
+    first alone a hub, whose score grows with the graph, would need more digits than a double has.
+    """
+    base = 1 - damping
+    reach = 1 + math.ceil(math.log(max(n_vertices, 1) / base**2) / -math.log(damping))
+    return f"2 * {change} / ({base!r}D + abs(score) / {reach})"
+
+
+@dataclass(frozen=True)
 class _Links:
-    """The cached links of a graph, each with the number of parallel edges (``n_edges``) that it stands for.
+    """The cached links of a graph, each with the ``share`` of its source's score that it passes on.
 
-    Every vertex also has a link of 0 edges to itself. It carries the vertex's own columns into the next
+    Every vertex also has a link with share 0 to itself. It carries the vertex's own columns into the next
     iteration and keeps vertices without incoming edges, so an iteration needs no second join.
     """
 
-    def __init__(self, links: DataFrame, keys: list[str], start: DataFrame, damping: float) -> None:
-        self._links, self._keys, self.start = links, keys, start
-        inflow = "sum(IF(n_edges = 0, 0D, score * n_edges / out_degree))"
-        carried = {"previous": "score", "anchor": "anchor", "out_degree": "out_degree", "n_parts": "n_parts"}
-        self._next_state = [
-            F.expr(f"{1 - damping!r}D + {damping!r}D * {inflow} AS score"),
-            *(F.expr(f"max(IF(n_edges = 0, {source}, NULL)) AS {name}") for name, source in carried.items()),
-        ]
-
-    def iterate(self, scores: DataFrame, iterations: int) -> DataFrame:
-        """The checkpointed scores after some iterations, with the ``previous`` and first (``anchor``) ones."""
-        scores = scores.withColumn("anchor", F.col("score"))
-        for _ in range(iterations):
-            if "part" in self._keys:
-                scores = scores.selectExpr("*", "explode(sequence(0L, n_parts - 1)) AS part")
-            sent = self._links.join(scores.hint("shuffle_hash"), self._keys)
-            scores = sent.groupBy(F.expr("dst AS vertex_id")).agg(*self._next_state)
+    rows: DataFrame
+    keys: list[str]
+    start: DataFrame
+    n_vertices: int
+    damping: float
+
+    def iterate(self, scores: DataFrame, iterations: int, keep_history: bool = False) -> DataFrame:
+        """The checkpointed scores after some iterations; with ``keep_history`` also ``score_k``, those after k."""
+        next_score = F.expr(f"{1 - self.damping!r}D + {self.damping!r}D * sum(score * share) AS score")
+        carried = [_own("n_parts", "n_parts")] if "part" in self.keys else []
+        for k in range(iterations):
+            sent = _join_by_source(self.rows, scores, self.keys).groupBy(F.expr("dst AS vertex_id"))
+            if keep_history:
+                scores = sent.agg(next_score, *carried, _own("score", f"score_{k}"))
+                carried.append(_own(f"score_{k}", f"score_{k}"))
+            else:
+                scores = sent.agg(next_score, *carried)
         return cut_lineage(scores)
 
 
+def _own(column: str, name: str) -> Column:
+    """Of the rows sent to a vertex, the value that came over its link to itself."""
+    return F.expr(f"max(IF(share = 0, {column}, NULL)) AS {name}")
+
+
 @contextmanager
 def _links(vertices: DataFrame, edges: DataFrame, damping: float, edges_per_key: int) -> Iterator[_Links]:
+    if not 0 < damping < 1:
+        raise ValueError("damping must lie between 0 and 1")
     mentions = vertices.selectExpr("vertex_id", "0 AS sent").union(edges.selectExpr("stack(2, src, 1, dst, 0)"))
     degrees = cut_lineage(mentions.groupBy("vertex_id").agg(F.expr("sum(sent) AS out_degree")))
-    [(n_edges, most_edges)] = degrees.selectExpr("sum(out_degree)", "max(out_degree)").collect()
+    [(n_vertices, n_edges, most_edges)] = degrees.selectExpr("count(*)", "sum(out_degree)", "max(out_degree)").collect()
     limit = max(edges_per_key, (n_edges or 0) // (4 * shuffle_partitions(edges.sparkSession)))
-    start = degrees.selectExpr("*", f"greatest(ceil(out_degree / {limit}), 1L) AS n_parts", "1D AS score")
+    sources = degrees.selectExpr("*", f"greatest(ceil(out_degree / {limit}), 1L) AS n_parts")
 
     counted = edges.groupBy(F.expr("src AS vertex_id"), "dst").agg(F.expr("count(*) AS n_edges"))
     keys, part = ["vertex_id"], "0L"
     if (most_edges or 0) > limit:
         # A source is split only beyond a quarter of a partition's share, so at most four per partition are.
-        prolific = F.broadcast(start.where("n_parts > 1").select("vertex_id", "n_parts"))
+        prolific = F.broadcast(sources.where("n_parts > 1").select("vertex_id", "n_parts"))
         counted = counted.join(prolific, "vertex_id", "left")
         keys, part = ["vertex_id", "part"], "pmod(xxhash64(dst), coalesce(n_parts, 1L))"
     own = degrees.selectExpr("vertex_id", "vertex_id AS dst", "0L AS n_edges", "0L AS part")
-    links = own.union(counted.selectExpr("vertex_id", "dst", "n_edges", part))
-    with cached(spread_by(links, *keys)) as partitioned:
-        yield _Links(partitioned, keys, start, damping)
+    placed = spread_by(own.union(counted.selectExpr("vertex_id", "dst", "n_edges", part)), *keys)
+    with_degrees = _join_by_source(placed, sources, keys)
+    with cached(with_degrees.selectExpr(*keys, "dst", "n_edges / greatest(out_degree, 1) AS share")) as rows:
+        yield _Links(rows, keys, sources.selectExpr("vertex_id", "n_parts", "1D AS score"), n_vertices, damping)
+
+
+def _join_by_source(links: DataFrame, per_vertex: DataFrame, keys: list[str]) -> DataFrame:
+    """Send each vertex's row to all parts of its links, which stay where they are."""
+    if "part" in keys:
+        per_vertex = per_vertex.selectExpr("*", "explode(sequence(0L, n_parts - 1)) AS part")
+    return links.join(per_vertex.hint("shuffle_hash"), keys)

@@ -8,6 +8,7 @@ from gradloom.operators.pagerank import converged_pagerank, pagerank
 from gradloom.queries import graphs
 from gradloom.sources.tables import SCHEMAS, read_table, small_table
 from tests import brute_force as brute
+from tests import datasets
 from tests.compare import assert_rows
 
 
@@ -44,6 +45,13 @@ def test_converged_scores_are_within_the_tolerance(spark, request, tables):
     assert sum(scores.values()) == pytest.approx(1, abs=1e-12)
 
 
+def test_the_tolerance_holds_for_a_hub_and_at_the_end_of_a_long_path_from_it(spark, tmp_path):
+    fans = [(fan, 0) for fan in range(100, 20_000)]
+    path_into_a_loop = [(k, k + 1) for k in range(40)] + [(40, 36), (0, 100)]
+    data_dir = datasets.write_tables(tmp_path, {"graph_edges": [(*edge, None) for edge in fans + path_into_a_loop]})
+    assert dict(graphs.pagerank_converged(spark, data_dir).collect()) == pytest.approx(exact_scores(data_dir), rel=1e-3)
+
+
 def test_an_empty_graph_has_no_scores(spark, empty_dir):
     assert graphs.pagerank_converged(spark, empty_dir).collect() == []
 
