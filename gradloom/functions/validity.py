@@ -63,7 +63,5 @@ def _sparse_checks(values: str, num_features: int) -> dict[str, str]:
 
 
 def _all_finite(values: str) -> str:
-    return (
-        f"size({values}) = 0 OR (NOT array_contains({values}, float('-inf'))"
-        f" AND array_max({values}) < float('inf'))"
-    )
+    # Spark sorts NaN above infinity, so the maximum finds it too.
+    return f"size({values}) = 0 OR (NOT array_contains({values}, float('-inf')) AND array_max({values}) < float('inf'))"

@@ -69,6 +69,7 @@ def reshuffled_epochs(
     starts = shards.selectExpr("*", f"explode(sequence(0, {epochs - 1})) AS epoch").select(
         "shard", "epoch", (F.sum("size").over(visits) - F.col("size")).alias("start")
     )
+    # The layout and ``epochs`` bound the size of this broadcast, whatever the amount of data.
     draws = data.rows.join(F.broadcast(starts), "shard")
     return draws.selectExpr(*examples.columns, "worker", "epoch", "start + position AS seq")
 

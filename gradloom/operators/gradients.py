@@ -23,9 +23,7 @@ def scaled_rate(n_examples: int, rate: float = 0.1, full_rate_up_to: int = 500)
     return rate * min(1.0, full_rate_up_to / max(n_examples, 1))
 
 
-def entry_gradients(
-    examples: DataFrame, scored: DataFrame, rate: Rate, keys: Sequence[str] = EXAMPLE_KEY
-) -> DataFrame:
+def entry_gradients(examples: DataFrame, scored: DataFrame, rate: Rate, keys: Sequence[str] = EXAMPLE_KEY) -> DataFrame:
     """Per entry, ``delta``: the rate times the loss gradient, which is to be subtracted from its weight.
 
     ``scored`` holds the margins of ``examples``. The example's ``margin`` and ``coef``, the slope
@@ -75,8 +73,6 @@ def apply_updates(model: DataFrame, updates: DataFrame) -> DataFrame:
     return weights.union(changes).groupBy("feature").agg(*sums)
 
 
-def gradient_step(
-    model: DataFrame, examples: DataFrame, rate: Rate, keys: Sequence[str] = EXAMPLE_KEY
-) -> DataFrame:
+def gradient_step(model: DataFrame, examples: DataFrame, rate: Rate, keys: Sequence[str] = EXAMPLE_KEY) -> DataFrame:
     """The model after one synchronous step over ``examples``."""
     return apply_updates(model, logistic_gradients(examples, model, rate, keys))

@@ -55,6 +55,7 @@ class Users:
         return self.triplets(edges).selectExpr(*edges.columns, f"{sentence} AS fact")
 
     def _with_default(self, rows: DataFrame, prefix: str = "") -> DataFrame:
+        """Give unlisted vertices the default user. A listed vertex keeps even a null name or role."""
         is_listed = F.col(f"{prefix}listed")
         defaults = zip((f"{prefix}name", f"{prefix}role"), self.default)
         return rows.withColumns({name: F.when(is_listed, F.col(name)).otherwise(value) for name, value in defaults})
@@ -77,11 +78,13 @@ def role_relation_counts(triplets: DataFrame) -> DataFrame:
 def degrees(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Per vertex: outgoing and incoming edges, distinct other ``neighbours``, and those that are unlisted."""
     listed = cut_lineage(vertices.selectExpr("vertex_id", "true AS listed").distinct())
+    # Each pair of vertices is seen from both of its ends, and a self-loop from only one.
     both_ends = "stack(2, low, high, forward, backward, high, IF(low = high, NULL, low), backward, forward)"
     ends = _vertex_pairs(edges).selectExpr(f"{both_ends} AS (vertex_id, other, sent, received)")
     ends = Lookup(listed, "vertex_id").attach(
         ends.where("other IS NOT NULL"), on="other", traffic=edges.selectExpr("stack(2, src, dst) AS other")
     )
+    # The union gives vertices without edges their row of zeros.
     return (
         ends.unionByName(listed, allowMissingColumns=True)
         .groupBy("vertex_id")

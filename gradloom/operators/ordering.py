@@ -29,24 +29,25 @@ class Numbered:
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], group: str | None = None) -> Numbered:
-    """Number rows by ``order``, overall or within each of a few groups such as workers or shards."""
+    """Number rows by the unique key ``order``, overall or within each of a few groups such as workers or shards."""
     groups = [group] if group else []
     ranged = cut_lineage(
         rows.repartitionByRange(*groups, *order)
         .sortWithinPartitions(*groups, *order)
         .selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _row")
     )
-    # The rows are sorted by group, so there are fewer spans than ranges and groups together.
-    spans = ranged.groupBy("_range", *groups).agg(F.expr("min(_row) AS _base"), F.expr("count(*) AS group_size"))
+    # A span is one group's part of one range, and its ``_row`` values are consecutive. The rows are sorted
+    # by group, so there are fewer spans than ranges and groups together.
+    spans = ranged.groupBy("_range", *groups).agg(F.min("_row"), F.count("*"))
     sizes: Counter = Counter()
-    bases = []
-    for *span, first_row, count in sorted(spans.collect()):
+    shifts = []
+    for *span, first_row, n_rows in sorted(spans.collect()):
         key = span[1] if group else None
-        bases.append((span, first_row - sizes[key], key))
-        sizes[key] += count
-    offsets = small_table(rows.sparkSession, ((*span, base, sizes[key]) for span, base, key in bases), spans.schema)
-    numbered = ranged.join(F.broadcast(offsets), ["_range", *groups])
-    return Numbered(numbered.selectExpr(*rows.columns, "_row - _base AS position", "group_size"), dict(sizes))
+        shifts.append((span, key, sizes[key] - first_row))
+        sizes[key] += n_rows
+    per_span = small_table(rows.sparkSession, ((*span, shift, sizes[key]) for span, key, shift in shifts), spans.schema)
+    numbered = ranged.join(F.broadcast(per_span.toDF("_range", *groups, "_shift", "group_size")), ["_range", *groups])
+    return Numbered(numbered.selectExpr(*rows.columns, "_row + _shift AS position", "group_size"), dict(sizes))
 
 
 def running_total(

@@ -58,6 +58,7 @@ def tile_traces(pairs: DataFrame) -> DataFrame:
 
     The sum is taken once per pair, over the cells that both tiles hold, and needs no further shuffle.
     """
+    # Cell p of the upper tile lies at (r, c) and meets cell (c, r) of the lower one, if that has it.
     r, c = "int(p div width)", "p % width"
     mirrored = f"IF({r} < lower.n_cols, get(lower.cells, {c} * lower.n_cols + {r}), NULL)"
     soundness = (f"IF({side} IS NULL, NULL, {side}.cells IS NOT NULL) AS {side}_sound" for side in ("upper", "lower"))

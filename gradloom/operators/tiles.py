@@ -48,18 +48,20 @@ def retile(tiles: DataFrame, new_size: int, tile_size: int = TILE_SIZE) -> DataF
     """
     extent = f"max(greatest({tile_size} * bi + n_rows, {tile_size} * bj + n_cols))"
     [(side,)] = tiles.where(tile_verdict(tile_size) == VALID).selectExpr(extent).collect()
-    left, right = f"({tile_size} * bj)", f"({tile_size} * bj + n_cols)"
-    slices = (
+    # A band is the columns of an old tile that fall into one column of new tiles.
+    bands = (
         sound_tiles(tiles, tile_size)
-        .selectExpr("*", f"explode(sequence({left} div {new_size}, ({right} - 1) div {new_size})) AS target")
-        .selectExpr("*", f"greatest({left}, target * {new_size}) AS j", "explode(sequence(0, n_rows - 1)) AS r")
+        .selectExpr("*", f"{tile_size} * bj AS first_j", "first_j + n_cols AS end_j")
+        .selectExpr("*", f"explode(sequence(first_j div {new_size}, (end_j - 1) div {new_size})) AS new_bj")
         .selectExpr(
-            f"{tile_size} * bi + r AS i",
-            "j",
-            f"slice(cells, int(r * n_cols + j - {left} + 1), int(least({right}, (target + 1) * {new_size}) - j))"
-            " AS cells",
+            "*",
+            f"greatest(first_j, new_bj * {new_size}) AS j",
+            f"int(least(end_j, (new_bj + 1) * {new_size}) - j) AS width",
         )
     )
+    slices = bands.selectExpr("*", "explode(sequence(0, n_rows - 1)) AS r").selectExpr(
+        f"{tile_size} * bi + r AS i", "j", "slice(cells, int(r * n_cols + j - first_j + 1), width) AS cells"
+    )
     return _assemble(slices, side or 0, new_size)
 
 

@@ -7,9 +7,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
-def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
-    """Each row once, however late its repeats come. Rows with equal ``key`` are copies."""
-    return thin_out_copies(stream, key).dropDuplicates([key])
+def first_deliveries(stream: DataFrame, *keys: str) -> DataFrame:
+    """Each row once, however late its repeats come. Rows with equal ``keys`` are copies."""
+    return thin_out_copies(stream, *keys).dropDuplicates(list(keys))
 
 
 def thin_out_copies(stream: DataFrame, *keys: str) -> DataFrame:

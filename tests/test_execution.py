@@ -1,12 +1,17 @@
 """Background work, settings, and jobs whose tasks fail or whose cached data is lost. All failures are made up."""
 
+import subprocess
+import sys
+
 import pytest
-from pyspark import TaskContext
+from pyspark import TaskContext, cloudpickle
 
 from gradloom.execution import default_settings, in_background
 from gradloom.operators.local_runs import Merge, Runs
 from gradloom.plans import ingest, local_sgd
 from gradloom.queries import records
+from gradloom.sources.framing import FrameReader
+from gradloom.sources.payloads import decode_payloads
 from gradloom.sources.record_files import read_record_folder
 from gradloom.sources.tables import read_table
 from tests.compare import assert_rows
@@ -51,6 +56,11 @@ def test_training_survives_the_loss_of_its_cached_runs(spark, awkward_dir, tmp_p
     assert_rows(train("disturbed"), expected)
 
 
+def test_task_code_loads_where_the_package_is_not_installed():
+    load = "import pickle, sys; sys.modules['gradloom'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps([FrameReader, decode_payloads]), check=True)
+
+
 def test_background_work_runs_in_order_and_keeps_the_job_properties(spark):
     context, seen = spark.sparkContext, []
     context.setLocalProperty("made.up.owner", "caller")
