@@ -1,11 +1,13 @@
 """What the corpus operators share: bounded Arrow batches, stored intermediate tables and joins back to documents."""
 
+import pickle
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -33,6 +35,11 @@ def stored(rows: DataFrame) -> DataFrame:
         return scratch_table(rows)
 
 
+def broadcast(spark: SparkSession, model: object) -> Broadcast:
+    """Send a model of bounded size to each Python worker once, with its code, as task functions are sent."""
+    return spark.sparkContext.broadcast(_WithCode(model))
+
+
 def document_key() -> Column:
     """A key that is never null, and that only rows with the same ``doc_id`` and ``text`` share."""
     return F.xxhash64(F.col("doc_id").cast("bigint"), F.isnull("doc_id"), "text", F.isnull("text"))
@@ -114,6 +121,14 @@ def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.asarray(pc.list_flatten(lists)).reshape(len(lists), -1)
 
 
+class _WithCode:
+    def __init__(self, model: object) -> None:
+        self._model = model
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self._model),)
+
+
 def _bound_batches(spark: SparkSession) -> None:
     """Spark's default suits short rows. The setting is read when a job runs, so it has to stay in the session."""
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
