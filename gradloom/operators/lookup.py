@@ -2,6 +2,7 @@
 
 import logging
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ BROADCAST_BYTES_SETTING = "spark.gradloom.lookup.broadcastBytes"
 _SHARE_OF_MEMORY = 1 / 16
 _LARGEST_DEFAULT = 4 << 30
 
-# What a row costs in a broadcast hash table, apart from its text.
+# What a row costs in a broadcast hash table, apart from its text and its lists of numbers.
 _BYTES_PER_ROW = 32
 _BYTES_PER_COLUMN = 8
 
@@ -28,8 +29,9 @@ class Lookup:
     """A table with one row per key, measured once and then joined to facts.
 
     A table within the broadcast budget is broadcast whole. Of a larger one only the rows that the
-    facts ask for most often are broadcast, at most as many as the budget holds; the remaining facts go
-    through a shuffle join. Hot keys thus never reach a shuffle, and every fact is joined either way.
+    facts ask for most often are broadcast, at most as many as the budget holds, and the rest take a
+    shuffle join. Facts that are served already pass that join under a salt, so hot keys never meet in
+    one task, and the facts are read once either way.
 
     The table is read more than once, so it should be stored or checkpointed.
     """
@@ -40,8 +42,9 @@ class Lookup:
         spark = table.sparkSession
         budget = broadcast_budget(spark)
         fixed = _BYTES_PER_ROW + _BYTES_PER_COLUMN * len(table.columns)
-        texts = [f"coalesce(octet_length({name}), 0L)" for name, kind in table.dtypes if kind == "string"]
-        width = " + ".join([str(fixed), *texts])
+        texts = [f"octet_length({name})" for name, kind in table.dtypes if kind == "string"]
+        lists = [f"{_BYTES_PER_COLUMN}L * array_size({name})" for name, kind in table.dtypes if kind.startswith("array")]
+        width = " + ".join([str(fixed), *(f"coalesce({size}, 0L)" for size in texts + lists)])
         [(total, widest)] = table.selectExpr(f"sum({width})", f"max({width})").collect()
         whole_tables_allowed = not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
         self.fits = whole_tables_allowed and (total or 0) <= budget
@@ -63,13 +66,17 @@ class Lookup:
             return facts.join(F.broadcast(table), on, "left")
 
         _logger.info("lookup by %s broadcasts only hot rows; see %s", self.key, BROADCAST_BYTES_SETTING)
-        # A hot key without a row is broadcast too, and a null key can have none, so neither is shuffled.
+        # A hot key without a row is broadcast too, and a null key can have none, so both are salted.
         hot_keys = _hot_keys(facts if traffic is None else traffic, on, self._most_hot_rows)
-        hot_rows = cut_lineage(hot_keys.join(table, on, "left").withColumn("_hot", F.lit(True)))
-        marked = facts.join(F.broadcast(hot_rows), on, "left")
-        is_cold = F.expr(f"_hot IS NULL AND {on} IS NOT NULL")
-        cold = marked.where(is_cold).select(*facts.columns).join(table, on, "left")
-        return marked.where(~is_cold).drop("_hot").unionByName(cold)
+        salt = f"_salt_{uuid.uuid4().hex[:8]}"
+        hot_rows = cut_lineage(hot_keys.join(table, on, "left").withColumn(salt, F.lit(True)))
+        served = facts.join(F.broadcast(hot_rows), on, "left")
+        salted = served.withColumn(salt, F.expr(f"IF({salt} OR {on} IS NULL, spark_partition_id() + 1, 0)"))
+        cold = {name: salt + name for name in table.columns if name != on}
+        # The table's salt is 0 for every key. As a literal, Spark would take it out of the keys that it shuffles by.
+        unsalted = table.withColumnsRenamed(cold).withColumn(salt, F.expr("spark_partition_id() * 0"))
+        joined = salted.join(unsalted, [on, salt], "left")
+        return joined.withColumns({name: F.coalesce(name, cold[name]) for name in cold}).drop(salt, *cold.values())
 
 
 def broadcast_budget(spark: SparkSession) -> int:
