@@ -1,0 +1,23 @@
+"""Connected components of a graph that stays distributed."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from gradloom.llm.frames import stored
+from gradloom.operators.lookup import Lookup
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """For edges ``(a, b)``, one row ``(node, root)`` for each node but the roots, the smallest of their components.
+
+    A node's parent is its smallest neighbour below it. Each pass hangs nodes on their grandparents and moves all other
+    edges up to the parents, so paths halve until only stars are left (Liu and Tarjan, 2019).
+    """
+    while True:
+        downward = edges.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
+        links = stored(downward.distinct())
+        parents = Lookup(stored(links.groupBy("node").agg(F.min("root").alias("parent"))), "node")
+        both = parents.attach(parents.attach(links), on="root", prefix="next_", traffic=links)
+        if both.where("root != parent OR next_parent IS NOT NULL").isEmpty():
+            return links
+        edges = both.selectExpr("IF(root = parent, node, parent) AS a", "coalesce(next_parent, root) AS b")

@@ -3,7 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gradloom.llm.frames import stored
+from gradloom.llm.jaccard_join import JaccardJoin
+from gradloom.llm.language_id import LanguageIdentifier
+from gradloom.llm.line_templates import LineTemplates
+from gradloom.llm.mixing import mix_sources, with_sizes
+from gradloom.llm.neighbours import TreeIndex
 from gradloom.llm.ngram_model import NgramModel
+from gradloom.llm.quality import flag_outliers
+from gradloom.llm.text_statistics import with_statistics
+from gradloom.operators.ordering import number_rows
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,3 +38,49 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "score",
         F.pow(10.0, -F.col("score") / F.col("n_tokens")).alias("perplexity"),
     )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's statistics, and whether it passes the base rules and is no outlier of its language and source."""
+    measured = with_statistics(read_documents(spark, data_dir).select("doc_id", "lang", "source", "text"))
+    return flag_outliers(stored(measured.drop("text"))).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance"
+    )
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language by character models learned from three quarters of the documents."""
+    docs, held_out = read_documents(spark, data_dir), in_fold(2, 4)
+    predictions = LanguageIdentifier.train(docs.where(~held_out)).predict(docs.select("doc_id", "text"))
+    return predictions.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "cross_entropy", "rejected")
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth vector, the 20 others found with the largest inner product."""
+    embeddings = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    return TreeIndex(embeddings).search(embeddings.where("vec_id % 20 = 0"), k=20)
+
+
+def without_recurring_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without the lines whose template occurs in five documents or more."""
+    return LineTemplates(read_documents(spark, data_dir).select("doc_id", "text")).drop_recurring()
+
+
+def standard_mix(sized: DataFrame) -> DataFrame:
+    """Mix to 150% of the size, repeating nothing more than twice. By name, null last, sources weigh 3, 1, 2, 3..."""
+    sources = sized.select("source", F.isnull("source").alias("is_null")).distinct()
+    weights = number_rows(sources, ["is_null", "source"]).rows.selectExpr(
+        "source", "array(3, 1, 2)[int(position % 3)] AS weight"
+    )
+    return mix_sources(sized, weights, scale=1.5, most_repeats=2)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words the standard mix takes from every document."""
+    sized = stored(with_sizes(read_documents(spark, data_dir).select("doc_id", "source", "text")).drop("text"))
+    return standard_mix(sized).select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
+
+
+def similar_document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class and number of links, at a Jaccard similarity of 0.8 or more on five-word shingles."""
+    return JaccardJoin(read_documents(spark, data_dir)).classes()
