@@ -1,8 +1,11 @@
 """Ready-made corpus queries, as functions of a session and a folder with ``documents`` and ``embeddings``."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gradloom.llm import pii_candidates
 from gradloom.llm.frames import stored
 from gradloom.llm.jaccard_join import JaccardJoin
 from gradloom.llm.language_id import LanguageIdentifier
@@ -10,7 +13,11 @@ from gradloom.llm.line_templates import LineTemplates
 from gradloom.llm.mixing import mix_sources, with_sizes
 from gradloom.llm.neighbours import TreeIndex
 from gradloom.llm.ngram_model import NgramModel
+from gradloom.llm.pii import PersonalDataDetector
+from gradloom.llm.pii_examples import labelled_examples
 from gradloom.llm.quality import flag_outliers
+from gradloom.llm.secret_scan import FORM_KINDS, common_words, find_secrets
+from gradloom.llm.sentence_pieces import SentencePieces
 from gradloom.llm.text_statistics import with_statistics
 from gradloom.operators.ordering import number_rows
 
@@ -84,3 +91,39 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class and number of links, at a Jaccard similarity of 0.8 or more on five-word shingles."""
     return JaccardJoin(read_documents(spark, data_dir)).classes()
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's personal data: counts and a digest of the proven spans, and all spans by kind and start."""
+    detector = PersonalDataDetector.train(labelled_examples(spark))
+    found = detector.find(read_documents(spark, data_dir).select("doc_id", "text"))
+    by_kind = F.concat(*(F.expr(f"filter(spans, span -> span.kind = '{kind}')") for kind in pii_candidates.KINDS))
+    kinds = [rule.kind for rule in pii_candidates.RULES]
+    return _span_report(found.withColumn("spans", by_kind), "span.proven", kinds)
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's secrets: counts and a digest of the spans found by form, and all spans by start and kind."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    return _span_report(find_secrets(docs, common_words(docs)), f"span.kind IN {FORM_KINDS}", FORM_KINDS)
+
+
+def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SentencePiece ids, their number, and whether they decode to exactly its text."""
+    pieces = SentencePieces()
+    encoded = pieces.encode(read_documents(spark, data_dir).select("doc_id", "text"))
+    return pieces.decode(encoded, into="decoded").selectExpr(
+        "doc_id", "ids", "coalesce(array_size(ids), 0L) AS n_tokens", "decoded <=> text AS round_trip"
+    )
+
+
+def _span_report(found: DataFrame, is_base: str, kinds: Sequence[str]) -> DataFrame:
+    def spelled(spans: str) -> str:
+        return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
+
+    return found.selectExpr("doc_id", "spans", f"filter(spans, span -> {is_base}) AS base").selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(base, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in kinds),
+        f"sha2({spelled('base')}, 256) AS base_sha256",
+        f"{spelled('spans')} AS spans",
+    )
