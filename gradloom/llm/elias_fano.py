@@ -1,16 +1,12 @@
-"""Elias-Fano coding of rising integers, searched without being unpacked (Vigna, "Quasi-succinct indices", 2013)."""
+"""Elias-Fano coding of rising integers, with access and successor search (Vigna, "Quasi-succinct indices", 2013)."""
+
+from functools import cached_property
 
 import numpy as np
 
 from gradloom.llm.text import eight_bytes_at
-from gradloom.sources.buffers import running_bounds
 
 _MOST_LOW_BITS = 56
-_EVERY_BYTE = np.uint64(0x0101010101010101)
-_TOP_OF_EVERY_BYTE = _EVERY_BYTE << 7
-
-# Entry 8 * b + k is the place of the k-th set bit of the byte b.
-_SET_BIT_OF_BYTE = np.argsort(1 - (np.arange(256)[:, None] >> np.arange(8) & 1), axis=1, kind="stable").ravel()
 
 
 def encode(values: np.ndarray) -> np.ndarray:
@@ -24,29 +20,31 @@ def encode(values: np.ndarray) -> np.ndarray:
     high = np.zeros(size + (largest >> width) + 1, np.uint8)
     high[(values >> width) + np.arange(size)] = 1
     low_words = _words(low)
-    return np.concatenate([np.array([size, width, len(low_words)], np.uint64), low_words, _words(high)])
+    return np.concatenate([np.array([width, len(low_words)], np.uint64), low_words, _words(high)])
 
 
 class EliasFano:
-    """A view of what ``encode`` returned, which may lie in a mapped file. Every method takes a whole array."""
+    """A view of what ``encode`` returned, which may lie in a mapped file. Every method takes a whole array.
+
+    Queries come about as many as there are values, so the view indexes every one and zero of the high vector
+    when first asked. The low bits, which are most of the file, are read where they lie.
+    """
 
     def __init__(self, words: np.ndarray) -> None:
-        self._size, self._width, low_words = words[:3].tolist()
-        self._low = words[3 : 3 + low_words].view(np.uint8)
-        self._high = words[3 + low_words :]
-        self._ones_before = running_bounds(np.bitwise_count(self._high))
-        self._zeros_before = 64 * np.arange(len(self._ones_before)) - self._ones_before
+        self._width, low_words = words[:2].tolist()
+        self._low = words[2 : 2 + low_words].view(np.uint8)
+        self._high = words[2 + low_words :].view(np.uint8)
 
     def __getitem__(self, positions: np.ndarray) -> np.ndarray:
-        return (self._select(positions, ones=True) - positions) << self._width | self._low_bits(positions)
+        return (self._ones[positions] - positions) << self._width | self._low_bits(positions)
 
     def successor(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The position of the first value at or above each target, and whether that value is the target."""
-        high = np.minimum(targets >> self._width, self._zeros_before[-1] - 1)
+        high = np.minimum(targets >> self._width, len(self._zeros) - 1)
         low = targets & ((1 << self._width) - 1)
         # The values that share the target's high bits lie between two neighbouring zeros.
-        begin = np.where(high > 0, self._select(np.maximum(high - 1, 0), ones=False) - high + 1, 0)
-        bucket_end = self._select(high, ones=False) - high
+        begin = np.where(high > 0, self._zeros[high - 1] - high + 1, 0)
+        bucket_end = self._zeros[high] - high
         end = bucket_end.copy()
         active = np.flatnonzero(begin < end)
         while len(active):
@@ -62,17 +60,13 @@ class EliasFano:
         offsets = positions * self._width
         return eight_bytes_at(self._low, offsets >> 3) >> (offsets & 7) & ((1 << self._width) - 1)
 
-    def _select(self, ranks: np.ndarray, ones: bool) -> np.ndarray:
-        """Where the high vector has its one, or zero, of each rank: first the word, then the byte, then the bit."""
-        before = self._ones_before if ones else self._zeros_before
-        index = np.searchsorted(before, ranks, side="right") - 1
-        words = self._high[index] if ones else ~self._high[index]
-        rank = (ranks - before[index]).view(np.uint64)
-        running = np.bitwise_count(words.view(np.uint8)).view(np.uint64) * _EVERY_BYTE
-        passed = ((rank * _EVERY_BYTE | _TOP_OF_EVERY_BYTE) - running) & _TOP_OF_EVERY_BYTE
-        shift = np.bitwise_count(passed).astype(np.uint64) << 3
-        entry = ((words >> shift & 0xFF) << 3) + rank - (running << 8 >> shift & 0xFF)
-        return (index << 6) + shift.view(np.int64) + _SET_BIT_OF_BYTE[entry.view(np.int64)]
+    @cached_property
+    def _ones(self) -> np.ndarray:
+        return np.flatnonzero(np.unpackbits(self._high, bitorder="little").view(bool))
+
+    @cached_property
+    def _zeros(self) -> np.ndarray:
+        return np.flatnonzero(np.unpackbits(~self._high, bitorder="little").view(bool))
 
 
 def _words(bits: np.ndarray) -> np.ndarray:

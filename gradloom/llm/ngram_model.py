@@ -14,13 +14,14 @@ import json
 import math
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
-from itertools import groupby, pairwise
+from itertools import groupby, islice, pairwise
 from operator import itemgetter
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +30,7 @@ from gradloom.llm.frames import BATCH_BYTES, broadcast, list_column, map_batches
 from gradloom.llm.ngram_trie import PROBABILITY_OF_CODE, Trie, quantise
 from gradloom.llm.packing import pack, unpack
 from gradloom.llm.text import mix, run_starts, word_hashes
-from gradloom.sources.files import SharedPath
+from gradloom.sources.files import SharedPath, task_file_system
 from gradloom.sources.scratch import new_folder
 
 SCORE_SCHEMA = "doc_id bigint, n_tokens bigint, n_known bigint, unigram_score double, score double"
@@ -38,8 +39,11 @@ SCORE_SCHEMA = "doc_id bigint, n_tokens bigint, n_known bigint, unigram_score do
 _END = 0
 _RARE = 1 << 62
 
+_FREQUENT_FILE = "frequent-words.parquet"
+
 # Whole Arrow batches make a block; they end a little beyond their limit.
 _BLOCK_BYTES = BATCH_BYTES * 5 // 4
+_PACKETS_PER_BATCH = 64
 
 
 @dataclass(frozen=True)
@@ -66,7 +70,7 @@ class NgramModel:
         docs: DataFrame,
         path: str | None = None,
         discounts: tuple[float, float] = (0.8, 0.95),
-        frequent_words: int = 1 << 18,
+        frequent_words: int = 1 << 20,
         shard_tokens: int = 1 << 20,
     ) -> NgramModel:
         """Count every n-gram of every ``text`` into a new folder, by default one in the shared checkpoint folder.
@@ -85,15 +89,16 @@ class NgramModel:
         partial = map_slices(texts, _count_words, "word bigint, n bigint", slice_bytes=_BLOCK_BYTES)
         words = stored(partial.groupBy("word").agg(F.sum("n").alias("n")))
         [(total, distinct)] = words.selectExpr("coalesce(sum(n), 0)", "count(*)").collect()
-        ranking = words.orderBy(F.col("word") != _END, F.desc("n"), "word").limit(frequent_words + 1)
-        frequent = ranking.toArrow() if total else pa.table({"word": [_END], "n": [0]})
+        frequent = _most_frequent(words, frequent_words) if total else pa.table({"word": [_END], "n": [0]})
         shards = max(math.ceil(total / shard_tokens), spark.sparkContext.defaultParallelism)
         shape = ModelShape(total, distinct, len(frequent), shards, discounts)
 
         folder.make_folder()
         fan_out = _write_shards(texts, frequent, shape, folder.qualified())
-        frequent = frequent.append_column("fan_out", [fan_out]).append_column("code", [np.arange(len(frequent))])
-        spark.createDataFrame(frequent).write.parquet(str(folder / "frequent"))
+        counts = frequent["n"].to_numpy()
+        backoff = quantise(np.where(counts > 0, discounts[0] * fan_out / np.maximum(counts, 1), 1.0))
+        files, file = task_file_system(f"{folder.qualified()}/{_FREQUENT_FILE}")
+        pq.write_table(frequent.append_column("backoff", [backoff]), file, filesystem=files)
         (folder / "shape.json").write_text(json.dumps(asdict(shape)))
         return cls(spark, str(folder))
 
@@ -105,8 +110,8 @@ class NgramModel:
         are ignored, and an empty table gives no rows.
         """
         spark, shape, location = docs.sparkSession, self.shape, self.folder.qualified()
-        frequent = spark.read.parquet(str(self.folder / "frequent")).toArrow().sort_by("code")
-        shared = broadcast(spark, _FrequentWords(frequent))
+        files, file = task_file_system(f"{location}/{_FREQUENT_FILE}")
+        shared = broadcast(spark, _FrequentWords(pq.read_table(file, filesystem=files)))
 
         def encode(batch: pa.RecordBatch) -> list:
             return [list_column(batch["doc_id"], [0, len(batch)]), [pack(shared.value.codes(batch["text"])[None])]]
@@ -117,12 +122,11 @@ class NgramModel:
                 yield [np.full(len(block.shards), row["block"]), block.shards, block.packets()]
 
         def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-            for batch in batches:
-                answers = []
-                for shard, rows in groupby(_rows([batch]), itemgetter("shard")):
-                    trie = Trie.open(_shard_file(location, shard))
-                    answers += [pack(trie.look_up(_open_packet(row["packet"]))) for row in rows]
-                yield [batch["block"], batch["shard"], answers]
+            for shard, rows in groupby(_rows(batches), itemgetter("shard")):
+                trie = Trie.open(_shard_file(location, shard))
+                while some := list(islice(rows, _PACKETS_PER_BATCH)):
+                    answers = [pack(trie.look_up(_open_packet(row["packet"]))) for row in some]
+                    yield [[row["block"] for row in some], [shard] * len(some), answers]
 
         def add_up(block: pa.Table, answers: pa.Table) -> pa.Table:
             return _score_block(block, answers, shared.value, shape)
@@ -133,7 +137,7 @@ class NgramModel:
         blocks = stored(encoded.withColumn("block", F.monotonically_increasing_id()))
         questions = map_batches(blocks.select("block", "tokens"), ask, "block bigint, shard int, packet binary")
         by_shard = questions.hint("rebalance", "shard").sortWithinPartitions("shard")
-        answers = map_batches(by_shard, answer, "asker bigint, shard int, packet binary")
+        answers = stored(map_batches(by_shard, answer, "asker bigint, shard int, packet binary"))
         by_block = spread_by(blocks, "block").groupBy("block").cogroup(spread_by(answers, "asker").groupBy("asker"))
         return by_block.applyInArrow(add_up, SCORE_SCHEMA)
 
@@ -151,36 +155,67 @@ class _FrequentWords:
         return np.where(ranks >= 0, ranks, hashes & (_RARE - 1) | _RARE)
 
 
+class _Keys:
+    """Trigrams of word numbers as single integers that sort like them."""
+
+    def __init__(self, first: np.ndarray, second: np.ndarray, third: np.ndarray, n_words: int) -> None:
+        self._bits = n_words.bit_length()
+        self._pairs, pairs = None, first << self._bits | second
+        if 3 * self._bits > 63:
+            self._pairs, pairs = np.unique(pairs, return_inverse=True)
+        self.values = pairs << self._bits | third
+
+    def trigrams(self, keys: np.ndarray) -> list[np.ndarray]:
+        mask, pairs = (1 << self._bits) - 1, keys >> self._bits
+        if self._pairs is not None:
+            pairs = self._pairs[pairs]
+        return [pairs >> self._bits, pairs & mask, keys & mask]
+
+
 class _Block:
     """The distinct trigrams that start at the tokens of some documents, sorted by shard and words."""
 
     def __init__(self, codes: np.ndarray, shape: ModelShape) -> None:
-        first, vocabulary = pd.factorize(codes, sort=True)
+        first, self._n_frequent = codes.copy(), shape.frequent_words
+        self._rare = _number_rare_words(first, self._n_frequent)
         second = np.roll(first, -1)
         third = np.where(second == _END, _END, np.roll(first, -2))
-        examples, self._distinct_of_token = _distinct_trigrams(first, second, third, len(vocabulary))
-        leading = codes[examples]
-        salt = np.where(leading < shape.frequent_words, vocabulary[second[examples]], 0)
-        shards = (mix(mix(leading) + salt) % shape.shards).astype(np.min_scalar_type(shape.shards))
+        self._keys = _Keys(first, second, third, self._n_frequent + len(self._rare))
+        self._distinct, self._counts = np.unique(self._keys.values, return_counts=True)
+        leading, following = map(self._codes, self._keys.trigrams(self._distinct)[:2])
+        route = mix(mix(leading) + following * (leading < self._n_frequent)) & 0xFFFFFFFF
+        shards = (route * shape.shards >> 32).astype(np.min_scalar_type(shape.shards))
         self._order = np.argsort(shards, kind="stable")
-        examples, shards = examples[self._order], shards[self._order]
-        self._trigrams = [vocabulary[words[examples]] for words in (first, second, third)]
-        self._starts = run_starts(shards)
-        self.shards = shards[self._starts].astype(np.int32)
+        self._starts = run_starts(shards[self._order])
+        self.shards = shards[self._order[self._starts]].astype(np.int32)
 
     def packets(self, counted: bool = False) -> list[bytes]:
         """One packet for each of ``shards``. First words are sorted, so they travel as differences."""
-        rows = self._trigrams + ([np.bincount(self._distinct_of_token)[self._order]] if counted else [])
-        return [
-            pack(np.stack([np.diff(rows[0][start:end], prepend=0), *(row[start:end] for row in rows[1:])]))
-            for start, end in pairwise([*self._starts, len(self._order)])
-        ]
+        first, *rest = map(self._codes, self._keys.trigrams(self._distinct[self._order]))
+        gaps = np.diff(first, prepend=0)
+        gaps[self._starts] = first[self._starts]
+        rows = np.stack([gaps, *rest, *([self._counts[self._order]] if counted else [])])
+        return [pack(rows[:, start:end]) for start, end in pairwise([*self._starts, len(first)])]
 
     def places(self) -> np.ndarray:
         """Where each token's trigram lies in the packets, taken together."""
-        places = np.empty_like(self._order)
-        places[self._order] = np.arange(len(places))
-        return places[self._distinct_of_token]
+        of_distinct, of_token = np.empty_like(self._order), np.empty_like(self._keys.values)
+        of_distinct[self._order] = np.arange(len(self._order))
+        of_token[np.argsort(self._keys.values)] = np.repeat(of_distinct, self._counts)
+        return of_token
+
+    def _codes(self, numbers: np.ndarray) -> np.ndarray:
+        rare = np.flatnonzero(numbers >= self._n_frequent)
+        numbers[rare] = self._rare[numbers[rare] - self._n_frequent]
+        return numbers
+
+
+def _number_rare_words(codes: np.ndarray, n_frequent: int) -> np.ndarray:
+    """Replace the codes of rare words by the numbers after the frequent ones, and return those codes in order."""
+    is_rare = codes >= n_frequent
+    rare, places = np.unique(codes[is_rare], return_inverse=True)
+    codes[is_rare] = n_frequent + places
+    return rare
 
 
 def _open_packet(packet: bytes) -> np.ndarray:
@@ -207,17 +242,15 @@ def _count_words(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(_token_hashes(batch["text"]), return_counts=True)
 
 
-def _distinct_trigrams(
-    first: np.ndarray, second: np.ndarray, third: np.ndarray, words: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """One position of each distinct trigram, in sorted order, and each position's number in that order."""
-    pairs = first * words + second
-    if words**3 >= 1 << 63:
-        pairs = np.unique(pairs, return_inverse=True)[1]
-    distinct, numbers = np.unique(pairs * words + third, return_inverse=True)
-    examples = np.empty(len(distinct), np.int64)
-    examples[numbers] = np.arange(len(numbers))
-    return examples, numbers
+def _most_frequent(words: DataFrame, at_most: int) -> pa.Table:
+    """The end token, and by falling count the words above the lowest power of two that ``at_most`` words exceed."""
+    words = words.withColumn("octave", F.ceil(F.log2("n")))
+    octaves = words.groupBy("octave").count().collect()
+    crowded = [low for low, _ in octaves if sum(size for octave, size in octaves if octave >= low) > at_most]
+    chosen = words.where((F.col("octave") > max(crowded, default=-1)) | (F.col("word") == _END))
+    table = chosen.select("word", "n").toArrow()
+    hashes, counts = table["word"].to_numpy(), table["n"].to_numpy()
+    return table.take(np.lexsort((hashes, -counts, hashes != _END)))
 
 
 def _write_shards(texts: DataFrame, frequent: pa.Table, shape: ModelShape, location: str) -> np.ndarray:
@@ -231,16 +264,16 @@ def _write_shards(texts: DataFrame, frequent: pa.Table, shape: ModelShape, locat
 
     def build(packets: pa.Table) -> pa.Table:
         rows = np.concatenate([_open_packet(packet.as_py()) for packet in packets["packet"]], axis=1)
-        vocabulary = np.union1d(pd.unique(rows[:3].ravel()), [_END])
-        index = pd.Index(vocabulary)
-        for words in rows[:3]:
-            words[:] = index.get_indexer(words)
-        examples, numbers = _distinct_trigrams(*rows[:3], len(vocabulary))
-        counts = np.bincount(numbers, rows[3]).astype(np.int64)
-        rows = rows[:3, examples]
-        trie = Trie.build(vocabulary, rows, counts, shared.value.table["n"].to_numpy(), shape.discounts)
+        rare = _number_rare_words(rows[:3], shape.frequent_words)
+        keys = _Keys(*rows[:3], shape.frequent_words + len(rare))
+        distinct, counts = np.unique(keys.values, return_counts=True)
+        repeated = np.flatnonzero(rows[3] > 1)
+        np.add.at(counts, np.searchsorted(distinct, keys.values[repeated]), rows[3][repeated] - 1)
+        first, second, _ = trigrams = keys.trigrams(distinct)
+        trie = Trie.build(rare, trigrams, counts, shared.value.table["n"].to_numpy(), shape.discounts)
         trie.save(_shard_file(location, packets["shard"][0].as_py()))
-        return pa.table(list(trie.fan_out(shape.frequent_words)), ["code", "fan_out"])
+        leading = first[run_starts(first, second)]
+        return pa.table(list(np.unique_counts(leading[leading < shape.frequent_words])), ["code", "fan_out"])
 
     packets = map_slices(texts, count, "shard int, packet binary", slice_bytes=_BLOCK_BYTES)
     # Every shard gets a file, even one that no trigram falls into.
@@ -260,8 +293,7 @@ def _score_block(block: pa.Table, answers: pa.Table, frequent: _FrequentWords, s
     values = np.concatenate([unpack(packet.as_py()) for packet in answers.sort_by("shard")["packet"]], axis=1)
     counts, word_backoff = values[0][places], values[1][places]
 
-    totals, fan_out = frequent.table["n"].to_numpy(), frequent.table["fan_out"].to_numpy()
-    backoff = quantise(np.where(totals > 0, shape.discounts[0] * fan_out / np.maximum(totals, 1), 1.0))
+    totals, backoff = frequent.table["n"].to_numpy(), frequent.table["backoff"].to_numpy()
     is_frequent = codes < shape.frequent_words
     counts[is_frequent], word_backoff[is_frequent] = totals[codes[is_frequent]], backoff[codes[is_frequent]]
 

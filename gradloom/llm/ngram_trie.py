@@ -36,11 +36,15 @@ def quantise(probabilities: np.ndarray) -> np.ndarray:
 
 
 class Trie:
-    """Counts of first words, and discounted probabilities and back-off weights of the two levels below them."""
+    """Counts of first words, and discounted probabilities and back-off weights of the two levels below them.
+
+    The number of a frequent word is its code. The shard's rare words follow, in the order of their codes.
+    """
 
     def __init__(self, arrays: Mapping[str, np.ndarray]) -> None:
         self._arrays = arrays
-        self._vocabulary = arrays["vocabulary"]
+        self._rare = arrays["rare"]
+        self._n_frequent = int(arrays["n_frequent"][0])
         self._counts = EliasFano(arrays["counts"])
         self._pointers = {order: EliasFano(arrays[f"pointers{order}"]) for order in _ORDERS}
         self._successors = {order: EliasFano(arrays[f"successors{order}"]) for order in _ORDERS}
@@ -48,32 +52,32 @@ class Trie:
     @classmethod
     def build(
         cls,
-        vocabulary: np.ndarray,
-        trigrams: np.ndarray,
+        rare: np.ndarray,
+        trigrams: Sequence[np.ndarray],
         counts: np.ndarray,
         frequent_counts: np.ndarray,
         discounts: Sequence[float],
     ) -> Trie:
-        """Build from sorted, distinct trigrams, given as three rows of positions in the sorted word codes.
+        """Build from sorted, distinct trigrams, given as three rows of word numbers.
 
-        The frequent words have the lowest codes. Their bigrams lie in many shards, so their totals are given,
-        and this shard keeps neither a count nor a back-off weight for them.
+        The bigrams of a frequent word lie in many shards. So its count is given, and this shard keeps neither that
+        nor a back-off weight for it.
         """
         first, second, third = trigrams
+        n_frequent = len(frequent_counts)
         pairs = run_starts(first, second)
         pair_counts = np.add.reduceat(counts, pairs)
         pair_of_trigram = np.repeat(np.arange(len(pairs)), np.diff(pairs, append=len(counts)))
-        word_counts = np.bincount(first, counts, len(vocabulary)).astype(np.int64)
-        frequent = vocabulary < len(frequent_counts)
-        word_counts[frequent] = frequent_counts[vocabulary[frequent]]
+        word_counts = np.bincount(first, counts, n_frequent + len(rare)).astype(np.int64)
+        word_counts[:n_frequent] = frequent_counts
         arrays = {
-            "vocabulary": vocabulary,
-            "counts": elias_fano.encode(running_bounds(word_counts * ~frequent)),
+            "n_frequent": np.array([n_frequent]),
+            "rare": rare,
+            "counts": elias_fano.encode(running_bounds(word_counts[n_frequent:])),
             **_level(2, first[pairs], second[pairs], pair_counts, word_counts, discounts[0]),
             **_level(3, pair_of_trigram, third, counts, pair_counts, discounts[1]),
         }
-        arrays["backoff2"][frequent] = 0
-        return cls(arrays)
+        return cls(arrays | {"backoff2": arrays["backoff2"][n_frequent:]})
 
     @classmethod
     def open(cls, location: str) -> Trie:
@@ -92,47 +96,42 @@ class Trie:
             writer.write_batch(row)
         files.move(draft, path)
 
-    def fan_out(self, below: int) -> tuple[np.ndarray, np.ndarray]:
-        """The word codes under ``below`` that start bigrams here, and how many each starts."""
-        fan_out = np.diff(self._pointers[2][np.arange(np.searchsorted(self._vocabulary, below) + 1)])
-        words = np.flatnonzero(fan_out)
-        return self._vocabulary[words], fan_out[words]
-
     def look_up(self, trigrams: np.ndarray) -> np.ndarray:
-        """For trigrams (a, b, c), five rows: the count of a and the codes of back-off(a), p(b | a), back-off(a b)
-        and p(c | a b). What was never seen has count 0, back-off weight 1 and probability 0.
+        """For the codes of trigrams (a, b, c), five rows: the count of a, and quantised back-off(a), p(b | a),
+        back-off(a b) and p(c | a b). What is not kept here has count 0, back-off weight 1 and probability 0.
         """
         answers = np.zeros((5, trigrams.shape[1]), np.int64)
-        answers[[2, 4]] = ZERO_CODE
+        count, word_backoff, bigram, pair_backoff, trigram = answers
+        bigram[:] = trigram[:] = ZERO_CODE
         nodes, known = self._number(trigrams[0])
-        rows, nodes = np.flatnonzero(known), nodes[known]
-        distinct, repeats = _runs(nodes)
-        answers[0, rows] = np.repeat(self._counts[distinct + 1] - self._counts[distinct], repeats)
-        for order, backoff, probability in zip(_ORDERS, answers[1::2], answers[2::2]):
-            backoff[rows] = self._arrays[f"backoff{order}"][nodes]
-            nodes, found = self._descend(order, nodes, trigrams[order - 1, rows])
-            rows, nodes = rows[found], nodes[found]
-            probability[rows] = self._arrays[f"probability{order}"][nodes]
+        rows = np.flatnonzero(known & (nodes >= self._n_frequent))
+        rare = nodes[rows] - self._n_frequent
+        count[rows], word_backoff[rows] = self._counts[rare + 1] - self._counts[rare], self._arrays["backoff2"][rare]
+
+        rows = np.flatnonzero(known)
+        nodes, found = self._descend(2, nodes[rows], trigrams[1][rows])
+        rows, nodes = rows[found], nodes[found]
+        bigram[rows], pair_backoff[rows] = self._arrays["probability2"][nodes], self._arrays["backoff3"][nodes]
+        nodes, found = self._descend(3, nodes, trigrams[2][rows])
+        trigram[rows[found]] = self._arrays["probability3"][nodes[found]]
         return answers
 
     def _number(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        numbers = np.minimum(np.searchsorted(self._vocabulary, codes), len(self._vocabulary) - 1)
-        return numbers, self._vocabulary[numbers] == codes
+        """Each word's number in this shard, and whether it has one."""
+        numbers, known = codes.copy(), codes < self._n_frequent
+        if len(self._rare):
+            rows = np.flatnonzero(~known)
+            places = np.minimum(np.searchsorted(self._rare, codes[rows]), len(self._rare) - 1)
+            numbers[rows], known[rows] = self._n_frequent + places, self._rare[places] == codes[rows]
+        return numbers * known, known
 
     def _descend(self, order: int, contexts: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The node of each word below its context, and whether there is one."""
         pointers, successors = self._pointers[order], self._successors[order]
         numbers, known = self._number(codes)
-        distinct, repeats = _runs(contexts)
         # The sequence begins with an extra 0, so position p holds the last value before node p.
-        base = np.repeat(successors[pointers[distinct]], repeats)
-        positions, exact = successors.successor(base + numbers + 1)
-        return positions - 1, known & exact & (positions <= np.repeat(pointers[distinct + 1], repeats))
-
-
-def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    starts = run_starts(values)
-    return values[starts], np.diff(starts, append=len(values))
+        positions, exact = successors.successor(successors[pointers[contexts]] + numbers + 1)
+        return positions - 1, known & exact & (positions <= pointers[contexts + 1])
 
 
 def _level(
@@ -143,9 +142,11 @@ def _level(
     gaps = np.diff(words, prepend=0)
     starts = run_starts(contexts)
     gaps[starts] = words[starts] + 1
+    used, backoff = contexts[starts], np.zeros(len(totals), np.uint8)
+    backoff[used] = quantise(discount * fan_out[used] / totals[used])
     return {
         f"pointers{order}": elias_fano.encode(running_bounds(fan_out)),
         f"successors{order}": elias_fano.encode(running_bounds(gaps)),
         f"probability{order}": quantise((counts - discount) / totals[contexts]),
-        f"backoff{order}": quantise(np.where(fan_out > 0, discount * fan_out / np.maximum(totals, 1), 1.0)),
+        f"backoff{order}": backoff,
     }
