@@ -47,7 +47,8 @@ class Lookup:
         width = " + ".join([str(fixed), *(f"coalesce({size}, 0L)" for size in texts + lists)])
         [(total, widest)] = table.selectExpr(f"sum({width})", f"max({width})").collect()
         whole_tables_allowed = not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-        self.fits = whole_tables_allowed and (total or 0) <= budget
+        self.n_bytes = total or 0
+        self.fits = whole_tables_allowed and self.n_bytes <= budget
         self._most_hot_rows = budget // (widest or fixed)
 
     def attach(
@@ -71,7 +72,9 @@ class Lookup:
         salt = f"_salt_{uuid.uuid4().hex[:8]}"
         hot_rows = cut_lineage(hot_keys.join(table, on, "left").withColumn(salt, F.lit(True)))
         served = facts.join(F.broadcast(hot_rows), on, "left")
-        salted = served.withColumn(salt, F.expr(f"IF({salt} OR {on} IS NULL, spark_partition_id() + 1, 0)"))
+        numbers = (f"`{name}`" for name, kind in facts.dtypes if kind in ("int", "bigint"))
+        spread = F.hash(F.spark_partition_id(), *numbers).bitwiseOR(1)
+        salted = served.withColumn(salt, F.when(F.col(salt) | F.isnull(on), spread).otherwise(0))
         cold = {name: salt + name for name in table.columns if name != on}
         # The table's salt is 0 for every key. As a literal, Spark would take it out of the keys that it shuffles by.
         unsalted = table.withColumnsRenamed(cold).withColumn(salt, F.expr("spark_partition_id() * 0"))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from gradloom.operators.components import relation_components
 from gradloom.operators.graph import Users, vertex_ids
 from gradloom.operators.pagerank import pagerank
 from gradloom.sources.tables import write_table
@@ -22,3 +23,8 @@ def rank_users(vertices: DataFrame, edges: DataFrame, output: str, iterations: i
     """Write every user's name and PageRank score after a fixed number of iterations."""
     scores = Users(vertices).describe(pagerank(vertices, edges, iterations))
     return write_table(scores.select("vertex_id", "user_name", "score"), output)
+
+
+def group_users(vertices: DataFrame, edges: DataFrame, output: str) -> DataFrame:
+    """Write the groups of users that each kind of relationship connects, directly or through others."""
+    return write_table(relation_components(vertices, edges), output)

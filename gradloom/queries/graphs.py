@@ -52,5 +52,10 @@ def pagerank_converged(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(converged_pagerank(*_tables(spark, data_dir)), new_folder(spark, "ranks"))
 
 
+def relation_components_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of users that each kind of relationship connects, with their sizes and missing users."""
+    return graphs.group_users(*_tables(spark, data_dir), new_folder(spark, "components"))
+
+
 def _tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "graph_vertices"), read_table(spark, data_dir, "graph_edges")
