@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradloom.execution import spread_by
-from gradloom.llm.components import connected_components
 from gradloom.llm.frames import annotate, document_key, map_batches, matrix_column, stored, unused_name, with_lookup
 from gradloom.llm.jaccard_tiles import LINK_SCHEMA, verify_tiles
 from gradloom.llm.minhash import Banding, shingles
+from gradloom.operators.components import connected_components
 from gradloom.operators.lookup import Lookup
 
 # A block holds about this many shingles per row that it may hold, so long texts come in smaller blocks.
