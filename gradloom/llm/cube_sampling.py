@@ -50,7 +50,7 @@ def balanced_sample(units: DataFrame, largest_stratum: int, seed: int = 0, cell_
     for level in count():
         cells = f"ceil(stratum_rows / {cell_rows})"
         dealt = pending.withColumn("cell", F.expr(f"pmod(xxhash64({level}, key, salt), {cells})"))
-        settled = stored(dealt.groupBy("stratum", "cell").applyInArrow(settle, dealt.schema.toNullable()))
+        settled = stored(dealt.groupBy("stratum", "cell").applyInArrow(settle, dealt.schema))
         decided.append(settled.where("probability IN (0, 1)").select(*units.columns))
         if largest_stratum <= cell_rows:
             break
