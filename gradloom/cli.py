@@ -8,6 +8,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gradloom.functions.validity import NUM_FEATURES
 from gradloom.layout import DEFAULT_HOLDOUT_SHARDS, DEFAULT_WORKER_SHARDS, ShardLayout
 from gradloom.operators import cells, random_matrix, tile_products, tiles
 from gradloom.operators.examples import valid_examples
@@ -15,11 +16,12 @@ from gradloom.operators.models import dense_vector, finite_weights
 from gradloom.operators.pagerank import converged_pagerank
 from gradloom.operators.scoring import predict
 from gradloom.operators.snapshots import Snapshots
-from gradloom.plans import graphs, ingest, local_sgd, matrices, serving, sgd_jobs
+from gradloom.plans import epoch_training, full_batch, graphs, ingest, local_sgd, matrices, serving, sgd_jobs
+from gradloom.plans.daily_predictions import predict_feed
 from gradloom.sources.csv_log import CsvLog
 from gradloom.sources.files import SharedPath
 from gradloom.sources.frames import scan_frames
-from gradloom.sources.record_files import RECORDS_PER_FILE, read_record_folder, watch_record_folder
+from gradloom.sources.record_files import RECORDS_PER_FILE, read_record_folder
 from gradloom.sources.tables import SCHEMAS, watch_table, write_table, write_tiles
 from gradloom.sources.versions import VersionStore
 from gradloom.streaming.graph import FactCounter
@@ -52,12 +54,19 @@ _POSITIONALS = {
 _OPTIONS = {
     "workers": {"default": DEFAULT_WORKER_SHARDS, "help": "shards per worker (default: %(default)s)"},
     "holdout": {"default": DEFAULT_HOLDOUT_SHARDS, "help": "hold-out shards (default: %(default)s)"},
+    "num-features": {"type": int, "default": NUM_FEATURES, "help": "length of the model (default: %(default)s)"},
+    "new-length": {"type": int, "required": True, "help": "length of the extended model"},
     "mode": {"choices": sorted(sgd_jobs.MODES), "required": True},
     "rate": {"type": float, "help": "learning rate"},
     "steps": {"type": int, "help": "updates per worker (default: enough to draw every example)"},
     "test-every": {"type": int, "help": "counter values between tests"},
     "test-size": {"type": int, "help": "examples per test"},
     "batch-size": {"type": int, "help": "examples per worker and update"},
+    "lanes": {"type": int, "help": "copies of the weights that each asynchronous worker trains at once (default: 1)"},
+    "run-length": {"type": int, "help": "examples that such a copy takes between two merges (default: 4000)"},
+    "epochs": {"type": int, "help": "passes over the files, each in a new order (default: 3)"},
+    "steps-per-epoch": {"type": int, "help": "synchronous steps in an epoch (default: 5)"},
+    "keep-models": {"type": int, "help": "how many of the per-batch models that this run writes stay (default: 10)"},
     "pooled": {"action": "store_true", "help": "score each batch as one example under its first label"},
     "stop-after": {"type": int, "help": "stop at this counter value; rerun without it to resume"},
     "passes": {"type": int, "help": "passes over the training set"},
@@ -99,27 +108,27 @@ def _scan(spark: SparkSession, args: Args) -> DataFrame:
     return frames.groupBy("shard", "status").count().orderBy("shard", "status")
 
 
-@_job("ingest", "records output")
+@_job("ingest", "records output num-features")
 def _ingest(spark: SparkSession, args: Args) -> DataFrame:
     """Convert record files into a validated table by shard, and count the rejects."""
-    checked = ingest.ingest_record_files(read_record_folder(spark, args.records), args.output)
+    checked = ingest.ingest_record_files(read_record_folder(spark, args.records), args.output, args.num_features)
     return checked.quarantine.groupBy("failed_at", "reason").count()
 
 
-@_job("export", "examples output records-per-file")
+@_job("export", "examples output records-per-file num-features")
 def _export(spark: SparkSession, args: Args) -> None:
     """Write the valid examples of a table as record files."""
-    ingest.export_record_files(_examples(spark, args), args.output, args.records_per_file)
+    ingest.export_record_files(_examples(spark, args), args.output, args.records_per_file, args.num_features)
 
 
-@_job("validate", "examples output")
+@_job("validate", "examples output num-features")
 def _validate(spark: SparkSession, args: Args) -> DataFrame:
     """Separate valid examples from rejects, and count the rejects."""
-    checked = ingest.validate_examples(_examples(spark, args), args.output)
+    checked = ingest.validate_examples(_examples(spark, args), args.output, args.num_features)
     return checked.quarantine.groupBy("verdict").count()
 
 
-@_job("split", "examples output workers holdout")
+@_job("split", "examples output workers holdout num-features")
 def _split(spark: SparkSession, args: Args) -> None:
     """Write training, hold-out and unused examples to separate folders."""
     ingest.split_examples(_examples(spark, args), args.output, _layout(args))
@@ -127,73 +136,99 @@ def _split(spark: SparkSession, args: Args) -> None:
 
 @_job(
     "train",
-    "records output mode workers holdout rate batch-size steps test-every test-size pooled seed stop-after",
+    "records output mode workers holdout num-features rate batch-size steps test-every test-size pooled seed stop-after"
+    " lanes run-length",
 )
 def _train(spark: SparkSession, args: Args) -> DataFrame:
     """Train from record files in one of the four SGD modes, logging hold-out errors."""
-    changes = _given(args, "rate", "batch_size", "steps", "test_every", "pooled", "seed")
+    changes = _given(args, "rate", "batch_size", "steps", "test_every", "pooled", "seed", "lanes", "run_length")
+    if args.mode.startswith("sync") and _given(args, "lanes", "run_length"):
+        raise ValueError("only the asynchronous modes have lanes and runs")
     trainer = replace(sgd_jobs.MODES[args.mode], cover_data=args.steps is None, **changes)
     files, limits = read_record_folder(spark, args.records), _given(args, "test_size", "stop_after")
     return sgd_jobs.train_from_records(files, args.output, trainer, _layout(args), **limits)
 
 
-@_job("train-pass", "examples output workers holdout steps stop-after")
+@_job("train-epochs", "records output workers holdout num-features rate epochs steps-per-epoch seed stop-after")
+def _train_epochs(spark: SparkSession, args: Args) -> DataFrame:
+    """Train from record files in large synchronous steps, with a new file order in every epoch."""
+    settings = _given(args, "rate", "epochs", "steps_per_epoch", "seed", "stop_after")
+    report = epoch_training.train_epochs(read_record_folder(spark, args.records), args.output, _layout(args), **settings)
+    return report.select("epoch", "step", "test_errors").distinct().orderBy("step")
+
+
+@_job("train-pass", "examples output workers holdout num-features steps stop-after")
 def _train_pass(spark: SparkSession, args: Args) -> DataFrame:
     """Make one restartable pass over a table of examples in large synchronous steps."""
     examples, limits = _examples(spark, args), _given(args, "steps", "stop_after")
     return sgd_jobs.train_restartably(examples, args.output, layout=_layout(args), **limits)
 
 
-@_job("fit", "examples output workers holdout passes rate seed")
+@_job("fit", "examples output workers holdout num-features passes rate seed")
 def _fit(spark: SparkSession, args: Args) -> None:
     """Fit a model to all training shards by local SGD."""
     examples, settings = _examples(spark, args), _given(args, "passes", "rate", "seed")
     local_sgd.fit_classifier(examples, args.output, layout=_layout(args), **settings)
 
 
-@_job("refresh", "model feed output passes rate seed")
+@_job("refresh", "model feed output passes rate seed num-features")
 def _refresh(spark: SparkSession, args: Args) -> None:
     """Train the latest version in the output folder, at first the given model, further into a new version."""
     store = VersionStore(SharedPath(spark, args.output), key="version")
     store.publish(0, finite_weights(spark.read.parquet(args.model)))
-    local_sgd.refresh_model(store, _read(spark, "example_feed", args.feed), **_given(args, "passes", "rate", "seed"))
+    settings = _given(args, "passes", "rate", "seed", "num_features")
+    local_sgd.refresh_model(store, _read(spark, "example_feed", args.feed), **settings)
+
+
+@_job("extend", "examples model output workers holdout num-features new-length steps")
+def _extend(spark: SparkSession, args: Args) -> DataFrame:
+    """Move a model to a larger feature space, train on with the examples that this admits, and count them."""
+    inputs, settings = (_examples(spark, args), spark.read.parquet(args.model)), _given(args, "new_length", "steps")
+    return full_batch.extend_model(*inputs, args.output, layout=_layout(args), **settings).groupBy("status").count()
 
 
-@_job("export-dense", "model output")
+@_job("export-dense", "model output num-features")
 def _export_dense(spark: SparkSession, args: Args) -> None:
     """Write a model as the whole weight vector, zeros included."""
-    write_table(dense_vector(spark.read.parquet(args.model)), args.output)
+    write_table(dense_vector(spark.read.parquet(args.model), args.num_features), args.output)
 
 
-@_job("score", "examples model output")
+@_job("score", "examples model output num-features")
 def _score(spark: SparkSession, args: Args) -> None:
     """Write the margin and prediction of every valid example."""
-    examples = valid_examples(_examples(spark, args))
+    examples = valid_examples(_examples(spark, args), args.num_features)
     write_table(predict(examples, finite_weights(spark.read.parquet(args.model))), args.output)
 
 
-@_job("test", "records model output workers holdout")
+@_job("predict-feed", "feed model output num-features")
+def _predict_feed(spark: SparkSession, args: Args) -> DataFrame:
+    """Predict each day of the feed from that day's slice of the model, and count the predictions."""
+    feed, model = _read(spark, "example_feed", args.feed), spark.read.parquet(args.model)
+    return predict_feed(feed, model, args.output, args.num_features).groupBy("day", "slice_size").count().orderBy("day")
+
+
+@_job("test", "records model output workers holdout num-features")
 def _test(spark: SparkSession, args: Args) -> DataFrame:
     """Test a model on the hold-out record files, and append the result to the log in the output folder."""
     files, log = read_record_folder(spark, args.records), CsvLog(SharedPath(spark, args.output))
     return serving.evaluate_on_records(files, spark.read.parquet(args.model), log, _layout(args))
 
 
-@_job("apply-pushes", "model pushes output")
+@_job("apply-pushes", "model pushes output num-features")
 def _apply_pushes(spark: SparkSession, args: Args) -> DataFrame:
     """Apply new pushes to the live model in the output folder, which starts as a copy of the given one."""
     live = serving.LiveModel(SharedPath(spark, args.output), spark.read.parquet(args.model))
-    return live.apply(_read(spark, "gradient_pushes", args.pushes)).groupBy("change_kind").count()
+    return live.apply(_read(spark, "gradient_pushes", args.pushes), args.num_features).groupBy("change_kind").count()
 
 
-@_job("error-curve", "examples snapshots output workers holdout")
+@_job("error-curve", "examples snapshots output workers holdout num-features")
 def _error_curve(spark: SparkSession, args: Args) -> DataFrame:
     """Test every snapshot on the hold-out examples, and append the results to the log in the output folder."""
     snapshots, log = Snapshots(spark.read.parquet(args.snapshots)), CsvLog(SharedPath(spark, args.output))
     return serving.log_error_curve(_holdout(spark, args), snapshots, log)
 
 
-@_job("promote", "examples snapshots output workers holdout")
+@_job("promote", "examples snapshots output workers holdout num-features")
 def _promote(spark: SparkSession, args: Args) -> DataFrame:
     """Publish the snapshot with the fewest hold-out errors."""
     snapshots = Snapshots(spark.read.parquet(args.snapshots))
@@ -250,6 +285,12 @@ def _build_graph(spark: SparkSession, args: Args) -> None:
     graphs.build_graph(*_graph(spark, args), args.output)
 
 
+@_job("components", "vertices edges output")
+def _components(spark: SparkSession, args: Args) -> None:
+    """Write the groups of users that each kind of relationship connects."""
+    graphs.group_users(*_graph(spark, args), args.output)
+
+
 @_job("pagerank", "vertices edges output iterations tolerance")
 def _pagerank(spark: SparkSession, args: Args) -> None:
     """Rank the users by PageRank."""
@@ -259,46 +300,46 @@ def _pagerank(spark: SparkSession, args: Args) -> None:
         write_table(converged_pagerank(*_graph(spark, args), args.tolerance), args.output)
 
 
-@_job("stream-ingest", "records output every")
+@_job("stream-ingest", "records output every num-features")
 def _stream_ingest(spark: SparkSession, args: Args) -> DataFrame:
     """Add the examples of new record files to a growing table."""
-    job = RecordIngester(spark, args.output)
-    job.run(watch_record_folder(spark, args.records), args.every)
+    job = RecordIngester(spark, args.output, args.num_features)
+    job.watch(args.records, args.every)
     return job.shard_totals().orderBy("shard")
 
 
-@_job("stream-train", "inbox examples output workers holdout rate test-every seed every")
+@_job("stream-train", "inbox examples output workers holdout num-features rate test-every seed keep-models every")
 def _stream_train(spark: SparkSession, args: Args) -> None:
     """Train on the feed as it arrives, testing on the hold-out examples."""
-    settings = _given(args, "rate", "test_every", "seed")
+    settings = _given(args, "rate", "test_every", "seed", "num_features", "keep_models")
     _watch(OnlineTrainer(spark, args.output, _holdout(spark, args), **settings), "example_feed", args)
 
 
-@_job("stream-train-daily", "inbox output close every")
+@_job("stream-train-daily", "inbox output close every num-features")
 def _stream_train_daily(spark: SparkSession, args: Args) -> None:
     """Make one training step per finished day of the feed."""
-    job = DailyTrainer(spark, args.output)
+    job = DailyTrainer(spark, args.output, args.num_features)
     _watch(job, "example_feed", args)
     if args.close:
         job.close()
 
 
-@_job("stream-hourly-errors", "inbox model output every")
+@_job("stream-hourly-errors", "inbox model output every num-features")
 def _stream_hourly_errors(spark: SparkSession, args: Args) -> None:
     """Keep a model's error rate on the feed per hour."""
-    _watch(HourlyErrors(spark, args.output, spark.read.parquet(args.model)), "example_feed", args)
+    _watch(HourlyErrors(spark, args.output, spark.read.parquet(args.model), args.num_features), "example_feed", args)
 
 
-@_job("stream-pushes", "inbox output every")
+@_job("stream-pushes", "inbox output every num-features")
 def _stream_pushes(spark: SparkSession, args: Args) -> None:
     """Apply each arriving gradient push to the shared model exactly once."""
-    _watch(PushApplier(spark, args.output), "gradient_pushes", args)
+    _watch(PushApplier(spark, args.output, args.num_features), "gradient_pushes", args)
 
 
-@_job("stream-test", "snapshots examples output workers holdout every")
+@_job("stream-test", "snapshots examples output workers holdout num-features every")
 def _stream_test(spark: SparkSession, args: Args) -> DataFrame:
     """Test each snapshot as a trainer publishes it."""
-    job = SnapshotTester(spark, args.output, _holdout(spark, args))
+    job = SnapshotTester(spark, args.output, _holdout(spark, args), args.snapshots)
     job.run(watch_snapshots(spark, args.snapshots), args.every)
     return job.results()
 
@@ -334,11 +375,11 @@ def _examples(spark: SparkSession, args: Args) -> DataFrame:
 
 
 def _layout(args: Args) -> ShardLayout:
-    return ShardLayout.parse(args.workers, args.holdout)
+    return ShardLayout.parse(args.workers, args.holdout, args.num_features)
 
 
 def _holdout(spark: SparkSession, args: Args) -> DataFrame:
-    return _layout(args).holdout(valid_examples(_examples(spark, args)))
+    return _layout(args).holdout(valid_examples(_examples(spark, args), args.num_features))
 
 
 def _graph(spark: SparkSession, args: Args) -> tuple[DataFrame, DataFrame]:

@@ -9,11 +9,6 @@ def loss(margin: str = "margin", label: str = "label") -> Column:
     return F.expr(f"greatest(-{label} * {margin}, 0D) + log1p(exp(-abs({margin})))")
 
 
-def slope(margin: str = "margin", label: str = "label") -> Column:
-    """The derivative of the loss by the margin. Extreme margins give 0 or minus the label."""
-    return F.expr(f"-{label} / (1D + exp({label} * {margin}))")
-
-
 def probability(margin: str = "margin") -> Column:
     """The predicted probability of label 1."""
     return F.expr(f"1D / (1D + exp(-{margin}))")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Length of the weight vector: features are the positions 0 to NUM_FEATURES - 1.
+# Default length of the weight vector: features are the positions 0 to NUM_FEATURES - 1.
 NUM_FEATURES = 33_762_578
 
 VALID = "valid"
@@ -19,6 +19,11 @@ def example_verdict(num_features: int = NUM_FEATURES) -> Column:
     return _first_failure({"bad_label": "label IN (-1, 1)", **_sparse_checks("feat_value", num_features)})
 
 
+def entries_verdict(num_features: int = NUM_FEATURES) -> Column:
+    """``'valid'``, or the first reason why an example cannot be scored, whatever its label."""
+    return _first_failure(_sparse_checks("feat_value", num_features))
+
+
 def push_verdict(num_features: int = NUM_FEATURES) -> Column:
     """``'valid'``, or the first reason why a gradient push cannot be applied."""
     return _first_failure({"no_updates": "n_updates >= 1", **_sparse_checks("delta", num_features)})

@@ -8,17 +8,21 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from gradloom.functions.validity import NUM_FEATURES
+
 
 @dataclass(frozen=True)
 class ShardLayout:
     """Disjoint groups of shards: one per worker, and one for testing. Any other shard is unused.
 
     A worker is a group of data that supplies its own gradients. It is a column, not a machine:
-    one worker's examples are spread over as many tasks as they need.
+    one worker's examples are spread over as many tasks as they need. ``num_features`` is the length
+    of the model, and so the first index that makes an example invalid.
     """
 
     worker_shards: tuple[tuple[int, ...], ...]
     holdout_shards: tuple[int, ...]
+    num_features: int = NUM_FEATURES
 
     def __post_init__(self) -> None:
         if not (self.worker_shards and all(self.worker_shards) and self.holdout_shards):
@@ -29,9 +33,9 @@ class ShardLayout:
             raise ValueError(f"shards {overlapping} belong to more than one group")
 
     @classmethod
-    def parse(cls, workers: str, holdout: str) -> ShardLayout:
+    def parse(cls, workers: str, holdout: str, num_features: int = NUM_FEATURES) -> ShardLayout:
         """Read a layout such as ``parse("0-4/5,7-9", "23")``, where a slash separates workers."""
-        return cls(tuple(_parse_shards(group) for group in workers.split("/")), _parse_shards(holdout))
+        return cls(tuple(_parse_shards(group) for group in workers.split("/")), _parse_shards(holdout), num_features)
 
     @property
     def training_shards(self) -> list[int]:

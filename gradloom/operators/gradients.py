@@ -5,8 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradloom.functions.logistic import slope
-from gradloom.operators.examples import explode_entries, pool_batches
+from gradloom.execution import spread_by
+from gradloom.functions.logistic import probability
+from gradloom.operators.examples import EXAMPLE_COLUMNS, explode_entries, pool_batches
 from gradloom.operators.models import suffixes
 from gradloom.operators.scoring import EXAMPLE_KEY, margins
 
@@ -30,21 +31,27 @@ def entry_gradients(examples: DataFrame, scored: DataFrame, rate: Rate, keys: Se
     of its loss, come along. If the examples are partitioned by ``keys``, the join moves none of them.
     """
     rates = rate if isinstance(rate, Mapping) else {"": rate}
-    per_example, carried, deltas = {}, [], []
+    misses, per_example, carried, deltas = {}, {}, [], []
     for suffix, value in rates.items():
-        per_example |= {f"coef{suffix}": slope(f"margin{suffix}"), f"rate{suffix}": F.lit(value)}
+        misses[f"miss{suffix}"] = probability(f"(-label * margin{suffix})")
+        per_example |= {f"coef{suffix}": F.expr(f"-label * miss{suffix}"), f"rate{suffix}": F.lit(value)}
         carried += [f"margin{suffix}", f"coef{suffix}", f"rate{suffix}"]
         deltas.append(f"rate{suffix} * coef{suffix} * x AS delta{suffix}")
-    lists = examples.selectExpr(*keys, "feat_index", "feat_value")
-    sloped = lists.join(scored.hint("shuffle_hash"), list(keys)).withColumns(per_example)
+    # A merge join can spill, and needs no job of its own as a broadcast does.
+    missed = scored.withColumns(misses).drop("label").hint("merge")
+    sloped = examples.select(*keys, *EXAMPLE_COLUMNS).join(missed, list(keys)).withColumns(per_example)
     return explode_entries(sloped, *keys, *carried).selectExpr("*", *deltas)
 
 
 def logistic_gradients(
-    examples: DataFrame, model: DataFrame, rate: Rate, keys: Sequence[str] = EXAMPLE_KEY
+    examples: DataFrame, model: DataFrame, rate: Rate, keys: Sequence[str] = EXAMPLE_KEY, prune: bool = False
 ) -> DataFrame:
-    """The gradients of all examples at the same model, one row per entry."""
-    return entry_gradients(examples, margins(examples, model, keys), rate, keys)
+    """The gradients of all examples at the same model, one row per entry.
+
+    The examples are read and partitioned once. Margins and gradients need the same columns, so both reuse that shuffle.
+    """
+    placed = spread_by(examples.select(*keys, *EXAMPLE_COLUMNS), *keys)
+    return entry_gradients(placed, margins(placed, model, keys, prune), rate, keys)
 
 
 def pooled_gradients(
@@ -73,6 +80,8 @@ def apply_updates(model: DataFrame, updates: DataFrame) -> DataFrame:
     return weights.union(changes).groupBy("feature").agg(*sums)
 
 
-def gradient_step(model: DataFrame, examples: DataFrame, rate: Rate, keys: Sequence[str] = EXAMPLE_KEY) -> DataFrame:
+def gradient_step(
+    model: DataFrame, examples: DataFrame, rate: Rate, keys: Sequence[str] = EXAMPLE_KEY, prune: bool = False
+) -> DataFrame:
     """The model after one synchronous step over ``examples``."""
-    return apply_updates(model, logistic_gradients(examples, model, rate, keys))
+    return apply_updates(model, logistic_gradients(examples, model, rate, keys, prune))

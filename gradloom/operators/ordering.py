@@ -6,10 +6,10 @@ checkpointed, because their sampled boundaries differ from one evaluation to the
 """
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradloom.sources.scratch import cut_lineage
@@ -57,18 +57,28 @@ def running_total(
 
     There may be any number of groups; their keys must not be null.
     """
+    parts = _running(rows, F.sum, value, order, groups, Window.currentRow)
+    return parts.selectExpr(*rows.columns, f"_within + coalesce(_carry, 0) AS {name}")
+
+
+def previous_value(rows: DataFrame, value: str, name: str, groups: Sequence[str]) -> DataFrame:
+    """Add ``name``: the next smaller ``value`` in each row's group, in which values are unique; null for the first."""
+    return _running(rows, F.max, value, [value], groups, -1).selectExpr(*rows.columns, f"nvl(_within, _carry) AS {name}")
+
+
+def _running(
+    rows: DataFrame, fold: Callable[[str], Column], value: str, order: Sequence[str], groups: Sequence[str], last: int
+) -> DataFrame:
+    """Fold ``value`` over a group's earlier ranges (``_carry``), and in its own up to ``last`` rows on (``_within``)."""
     ranged = cut_lineage(rows.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id()))
     earlier_ranges = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     # Only the first group of a range can continue an earlier range, so there is one carry per range at most.
     carries = (
         ranged.groupBy("_range", *groups)
-        .agg(F.sum(value).alias("_carry"))
-        .withColumn("_carry", F.sum("_carry").over(earlier_ranges))
+        .agg(fold(value).alias("_carry"))
+        .withColumn("_carry", fold("_carry").over(earlier_ranges))
         .where("_carry IS NOT NULL")
     )
-    within_range = Window.partitionBy("_range", *groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        ranged.withColumn("_within", F.sum(value).over(within_range))
-        .join(F.broadcast(carries), ["_range", *groups], "left")
-        .selectExpr(*rows.columns, f"_within + coalesce(_carry, 0) AS {name}")
-    )
+    within_range = Window.partitionBy("_range", *groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, last)
+    folded = ranged.withColumn("_within", fold(value).over(within_range))
+    return folded.join(F.broadcast(carries), ["_range", *groups], "left")

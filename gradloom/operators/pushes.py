@@ -3,24 +3,25 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradloom.functions.validity import VALID, push_verdict
+from gradloom.functions.validity import NUM_FEATURES, VALID, push_verdict
 from gradloom.operators.examples import explode_entries
 from gradloom.operators.gradients import merge_gradients
-from gradloom.operators.ordering import running_total
+from gradloom.operators.ordering import previous_value, running_total
 
 CHECKPOINT_INTERVAL = 2000
 
 _PUSH_ORDER = ("pushed_at", "push_id")
 
 
-def usable_pushes(pushes: DataFrame) -> DataFrame:
+def usable_pushes(pushes: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
     """Each valid push once, however often it was retried. An invalid push is left out whole."""
-    return pushes.where(push_verdict() == VALID).dropDuplicates(["push_id"])
+    return pushes.where(push_verdict(num_features) == VALID).dropDuplicates(["push_id"])
 
 
-def rejected_pushes(pushes: DataFrame) -> DataFrame:
+def rejected_pushes(pushes: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
     """Each invalid push once, with its ``verdict``."""
-    return pushes.withColumn("verdict", push_verdict()).where(f"verdict != '{VALID}'").dropDuplicates(["push_id"])
+    judged = pushes.withColumn("verdict", push_verdict(num_features))
+    return judged.where(f"verdict != '{VALID}'").dropDuplicates(["push_id"])
 
 
 def push_deltas(pushes: DataFrame, *columns: str) -> DataFrame:
@@ -65,3 +66,25 @@ def checkpoint_weights(pushes: DataFrame, every: int = CHECKPOINT_INTERVAL) -> D
         .agg(F.expr("sum(-delta) AS change"))
     )
     return running_total(changes, "change", "weight", ["checkpoint"], ["feature"]).drop("change")
+
+
+def staleness_report(pushes: DataFrame) -> DataFrame:
+    """Per worker, how many foreign updates its pushes missed, and how often those touched the same weights.
+
+    A push misses what was pushed since its worker's previous push. One of its distinct features is a conflict if the
+    last write to it is among those, so no push is ever paired with all that it missed.
+    """
+    log = pushes.selectExpr("worker", *_PUSH_ORDER, "n_updates", "array_distinct(feat_index) AS features")
+    counted = running_total(log, "n_updates", "iteration", _PUSH_ORDER)
+    synced = previous_value(counted, "iteration", "last_seen", ["worker"]).fillna({"last_seen": 0})
+    staleness = "iteration - n_updates - last_seen"
+    totals = synced.groupBy("worker").agg(
+        F.expr("count(*) AS n_pushes"),
+        F.expr(f"avg({staleness}) AS mean_staleness"),
+        F.expr(f"max({staleness}) AS max_staleness"),
+        F.expr("sum(size(features)) AS n_writes"),
+    )
+    writes = synced.selectExpr("worker", "iteration", "last_seen", "explode(features) AS feature")
+    clashes = previous_value(writes, "iteration", "last_write", ["feature"]).where("last_write > last_seen")
+    conflicts = clashes.groupBy("worker").agg(F.expr("count(*) AS n_conflicts"))
+    return totals.join(conflicts, "worker", "left").fillna({"n_conflicts": 0})

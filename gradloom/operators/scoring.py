@@ -5,16 +5,33 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradloom.operators.examples import explode_entries
+from gradloom.operators.examples import distinct_features, explode_entries
 from gradloom.operators.lookup import Lookup
 from gradloom.operators.models import suffixes
+from gradloom.sources.scratch import scratch_table
 
 EXAMPLE_KEY = ("example_id",)
 
+# Sending this much costs less than the job that would find the active weights.
+_NOT_WORTH_PRUNING_BYTES = 4 << 20
 
-def weighted_entries(examples: DataFrame, model: DataFrame, *columns: str) -> DataFrame:
+
+def weight_lookup(model: DataFrame, examples: DataFrame, prune: bool) -> Lookup:
+    """The weights to send. With ``prune``, for examples that touch a small part of the model, only the active ones."""
+    whole = Lookup(model, "feature")
+    if not prune or whole.n_bytes <= _NOT_WORTH_PRUNING_BYTES:
+        return whole
+    return Lookup(scratch_table(active_weights(model, examples)), "feature")
+
+
+def active_weights(model: DataFrame, examples: DataFrame) -> DataFrame:
+    """The rows of a model, or of several snapshots, whose feature the examples use."""
+    return model.join(distinct_features(examples), "feature", "left_semi")
+
+
+def weighted_entries(examples: DataFrame, model: DataFrame, *columns: str, prune: bool = False) -> DataFrame:
     """Every entry with its weight, null if the model has none. An empty example keeps one row."""
-    return Lookup(model, "feature").attach(explode_entries(examples, *columns, keep_empty=True))
+    return weight_lookup(model, examples, prune).attach(explode_entries(examples, *columns, keep_empty=True))
 
 
 def gather_weights(examples: DataFrame, model: DataFrame, keys: Sequence[str] = EXAMPLE_KEY) -> DataFrame:
@@ -29,11 +46,12 @@ def gather_weights(examples: DataFrame, model: DataFrame, keys: Sequence[str] =
     )
 
 
-def margins(examples: DataFrame, model: DataFrame, keys: Sequence[str] = EXAMPLE_KEY) -> DataFrame:
+def margins(examples: DataFrame, model: DataFrame, keys: Sequence[str] = EXAMPLE_KEY, prune: bool = False) -> DataFrame:
     """Per example: ``keys``, ``label``, ``margin`` and ``sq_norm``.
 
     The margin is the sum of weight times value over the example's entries, and ``sq_norm`` the sum
     of their squared weights. ``keys`` must tell examples apart and may carry further columns along.
+    Test sets, samples and batches should ``prune`` the model to their active weights.
     """
     # The label is no grouping column, so that the result is partitioned for a join by ``keys``.
     sums = [F.expr("first(label) AS label")]
@@ -41,7 +59,7 @@ def margins(examples: DataFrame, model: DataFrame, keys: Sequence[str] = EXAMPLE
         weight = f"double(weight{suffix})"
         sums.append(F.expr(f"coalesce(sum({weight} * x), 0D) AS margin{suffix}"))
         sums.append(F.expr(f"coalesce(sum({weight} * {weight}), 0D) AS sq_norm{suffix}"))
-    return weighted_entries(examples, model, *keys, "label").groupBy(*keys).agg(*sums)
+    return weighted_entries(examples, model, *keys, "label", prune=prune).groupBy(*keys).agg(*sums)
 
 
 def stack_models(scored: DataFrame, name: str, values: Sequence[str]) -> DataFrame:

@@ -89,20 +89,21 @@ def approx_trace_of_square(
 
     The sample is planned on positions and shapes alone, so only the chosen tiles' cells are shuffled.
     Its sum is scaled by overlapping area rather than by tile count, so small tiles add no variance.
+    ``tiles_used`` counts the chosen tiles whose cells enter the sum: sound ones with a sound partner.
     """
     plan = cut_lineage(_pair_areas(tiles, tile_size).withColumn("draw", shuffle_key(seed, "low", "high")))
-    totals = ("coalesce(sum(n_tiles), 0)", "coalesce(sum(area), 0)")
-    [(n_tiles, whole_area)] = plan.selectExpr(*totals).collect()
+    [(n_tiles, whole_area)] = plan.selectExpr("coalesce(sum(n_tiles), 0)", "coalesce(sum(area), 0)").collect()
 
     # Pairs are taken in the order of their draws for as long as their tiles fit the budget.
     ranked = running_total(plan.where("area > 0"), "n_tiles", "tiles_so_far", ["draw", "low", "high"])
     chosen = ranked.where(f"tiles_so_far <= {max(n_tiles // one_in, min_tiles)}")
-    [(tiles_used, sampled_area, last_draw)] = chosen.selectExpr(*totals, "coalesce(max(draw), 0)").collect()
+    [(sampled_area, last_draw)] = chosen.selectExpr("coalesce(sum(area), 0)", "coalesce(max(draw), 0)").collect()
 
     sample = tiles.where(shuffle_key(seed, "least(bi, bj)", "greatest(bi, bj)") <= last_draw)
     scale = whole_area / sampled_area if sampled_area else 0.0
-    return trace_of_square(sample, tile_size).selectExpr(
-        f"{n_tiles}L AS n_tiles", f"{tiles_used}L AS tiles_used", f"trace * {scale!r}D AS trace"
+    sound_pairs = mirror_pairs(sample, tile_size).where("upper.cells IS NOT NULL AND lower.cells IS NOT NULL")
+    return tile_traces(sound_pairs).selectExpr(
+        f"{n_tiles}L AS n_tiles", "count(*) AS tiles_used", f"coalesce(sum(trace), 0D) * {scale!r}D AS trace"
     )
 
 

@@ -15,14 +15,17 @@ from pyspark.sql import functions as F
 
 from gradloom.execution import cached, spread_by
 from gradloom.functions.logistic import loss
+from gradloom.functions.validity import VALID, example_verdict
 from gradloom.layout import DEFAULT_LAYOUT, ShardLayout
 from gradloom.operators.evaluation import ROUNDING_MARGIN, summarize
 from gradloom.operators.examples import valid_examples
 from gradloom.operators.gradients import apply_updates, entry_gradients, gradient_step, scaled_rate
 from gradloom.operators.models import repaired_weights, zero_model
 from gradloom.operators.scoring import margins, stack_models
+from gradloom.sources.files import SharedPath, claim_folder
 from gradloom.sources.scratch import cut_lineage
-from gradloom.sources.tables import small_table, write_table
+from gradloom.sources.tables import SCHEMAS, fingerprint, small_table, write_table
+from gradloom.sources.versions import VersionStore
 
 SWEEP_RATES = tuple(map(Decimal, ("0.001", "0.010", "0.030", "0.100", "0.300")))
 
@@ -33,11 +36,44 @@ def training_step(
     examples: DataFrame, model: DataFrame, output: str, layout: ShardLayout = DEFAULT_LAYOUT
 ) -> DataFrame:
     """Advance a stored model by one step, and write and return the new one."""
-    training = layout.training(valid_examples(examples))
+    training = layout.training(valid_examples(examples, layout.num_features))
     rate = scaled_rate(training.count())
     return write_table(gradient_step(repaired_weights(model), training, rate), output)
 
 
+def extend_model(
+    examples: DataFrame,
+    model: DataFrame,
+    output: str,
+    new_length: int,
+    steps: int = 5,
+    layout: ShardLayout = DEFAULT_LAYOUT,
+) -> DataFrame:
+    """Move a model from the layout's length to a larger one, train on with the examples that this admits, and score.
+
+    ``models`` gets the old and the new weights as versions 0 and 1, each with its length, and ``quarantine`` the
+    examples that are still invalid. Every example is returned with its ``status``: ``valid`` under both lengths,
+    ``recovered`` by the new one, or ``rejected`` and without a ``margin``.
+    """
+    if new_length < layout.num_features:
+        raise ValueError(f"the new length must be at least {layout.num_features}")
+    inputs = {"examples": fingerprint(examples, "*"), "model": fingerprint(model, "feature", "weight")}
+    folder = claim_folder(SharedPath(examples.sparkSession, output), settings=(layout, new_length, steps), **inputs)
+    judged = examples.withColumn("verdict", example_verdict(new_length))
+    admitted, rejected = judged.where(f"verdict = '{VALID}'"), judged.where(f"verdict != '{VALID}'")
+    quarantine = VersionStore(folder / "quarantine", "version", f"{SCHEMAS['examples']}, verdict string")
+    versions = VersionStore(folder / "models", "version")
+    weights = versions.publish(0, repaired_weights(model), length=layout.num_features)
+    if 1 not in versions:
+        with cached(spread_by(layout.training(admitted), "example_id")) as training:
+            trained = _train_side_by_side(training, {"": scaled_rate(training.count())}, steps, start=weights)
+            versions.publish(1, trained, length=new_length)
+    status = F.when(example_verdict(layout.num_features) == VALID, VALID).otherwise("recovered")
+    scored = margins(admitted.withColumn("status", status), versions.read(1), ["example_id", "shard", "status"])
+    unscored = quarantine.publish(1, rejected).selectExpr("example_id", "shard", "'rejected'", "double(NULL)")
+    return scored.select("example_id", "shard", "status", "margin").union(unscored)
+
+
 def train_until_converged(
     examples: DataFrame,
     output: str,
@@ -50,7 +86,7 @@ def train_until_converged(
     The margins of a step serve both its losses and its gradient. The final model is written.
     """
     spark = examples.sparkSession
-    used = layout.split(layout.used(valid_examples(examples)))
+    used = layout.split(layout.used(valid_examples(examples, layout.num_features)))
     model, curve = zero_model(spark), []
     with cached(spread_by(used, "example_id")) as data:
         for step in count():
@@ -78,7 +114,7 @@ def sweep_learning_rates(
     layout: ShardLayout = DEFAULT_LAYOUT,
 ) -> DataFrame:
     """Train at several rates of up to three decimals, and write the model with the lowest hold-out loss."""
-    valid = valid_examples(examples)
+    valid = valid_examples(examples, layout.num_features)
     with cached(spread_by(layout.training(valid), "example_id")) as training:
         n_train = training.count()
         scaled = {f"_{k}": scaled_rate(n_train, float(rate)) for k, rate in enumerate(rates)}
@@ -95,7 +131,7 @@ def sweep_learning_rates(
 
 def cross_validate_by_worker(examples: DataFrame, steps: int = 5, layout: ShardLayout = DEFAULT_LAYOUT) -> DataFrame:
     """Hold out each worker's examples (a ``fold``) in turn, train on the others, and test on the fold."""
-    with cached(spread_by(layout.training(valid_examples(examples)), "example_id")) as training:
+    with cached(spread_by(layout.training(valid_examples(examples, layout.num_features)), "example_id")) as training:
         sizes = dict(training.groupBy("worker").count().collect())
         n_train = {fold: sum(sizes.values()) - size for fold, size in sizes.items()}
         # An example has rate 0 in the one model that is to be tested on it.
@@ -115,9 +151,13 @@ def cross_validate_by_worker(examples: DataFrame, steps: int = 5, layout: ShardL
 
 
 def _train_side_by_side(
-    training: DataFrame, rates: Mapping[str, float | Column], steps: int, keys: Sequence[str] = ("example_id",)
+    training: DataFrame,
+    rates: Mapping[str, float | Column],
+    steps: int,
+    keys: Sequence[str] = ("example_id",),
+    start: DataFrame | None = None,
 ) -> DataFrame:
-    models = zero_model(training.sparkSession, list(rates))
+    models = zero_model(training.sparkSession, list(rates)) if start is None else start
     for _ in range(steps):
         gradients = entry_gradients(training, margins(training, models, keys), rates)
         models = cut_lineage(apply_updates(models, gradients))

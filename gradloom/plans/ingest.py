@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradloom.functions.validity import VALID, example_verdict
+from gradloom.functions.validity import NUM_FEATURES, VALID, example_verdict
 from gradloom.layout import DEFAULT_LAYOUT, ShardLayout
 from gradloom.operators.draws import RECORD_ORDER
 from gradloom.operators.examples import EXAMPLE_COLUMNS, valid_examples
@@ -36,7 +36,7 @@ class Checked(NamedTuple):
     quarantine: DataFrame
 
 
-def decode_records(files: DataFrame) -> DataFrame:
+def decode_records(files: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
     """One row per frame reached, decoded and validated.
 
     A valid example has a null ``reason``. Otherwise ``failed_at`` says whether the ``frame``, its
@@ -47,7 +47,7 @@ def decode_records(files: DataFrame) -> DataFrame:
     # small ones, so tasks are of even size and each writes to few shards.
     salt = F.expr(f"pmod(xxhash64(file_id, record_no div {_FRAMES_PER_STRETCH}), {_KEYS_PER_SHARD})")
     spread = frames.withColumn("salt", salt).hint("rebalance", "shard", "salt").drop("salt")
-    parsed = parse_payloads(spread, keep_payload=True).withColumn("verdict", example_verdict())
+    parsed = parse_payloads(spread, keep_payload=True).withColumn("verdict", example_verdict(num_features))
     return parsed.selectExpr(
         "* EXCEPT (frame_status, status, verdict)",
         "CASE WHEN frame_status != 'ok' THEN 'frame' WHEN status != 'ok' THEN 'payload'"
@@ -81,15 +81,17 @@ def read_records(folder: SharedPath) -> Checked:
     return Checked(read_folder(folder / "examples", RECORD_SCHEMA), read_folder(folder / "quarantine", REJECT_SCHEMA))
 
 
-def ingest_record_files(files: DataFrame, output: str) -> Checked:
+def ingest_record_files(files: DataFrame, output: str, num_features: int = NUM_FEATURES) -> Checked:
     """Convert record files into ``<output>/records/examples``, with ``quarantine`` beside it.
 
     Every frame reached ends up in exactly one of the two, and they appear together or not at all.
-    A rerun with the same files leaves them as they are; other files need another folder.
+    A rerun with the same files leaves them as they are; other files need another folder. Files from a
+    folder are recognised by length and time of change, and those from a table by their bytes.
     """
     folder = SharedPath(files.sparkSession, output)
-    claim_folder(folder, job="ingest", files=fingerprint(files, "file_id", "file_name", "shard"))
-    publish(folder / "records", lambda staging: write_records(decode_records(files), staging))
+    digest = fingerprint(files, "file_id", "file_name", "shard", "stamp" if "stamp" in files.columns else "file_bytes")
+    claim_folder(folder, job="ingest", files=digest, num_features=num_features)
+    publish(folder / "records", lambda staging: write_records(decode_records(files, num_features), staging))
     return read_records(folder / "records")
 
 
@@ -98,10 +100,10 @@ def with_example_ids(ingested: DataFrame) -> DataFrame:
     return number_rows(ingested, RECORD_ORDER).rows.selectExpr("position AS example_id", "shard", *EXAMPLE_COLUMNS)
 
 
-def validate_examples(examples: DataFrame, output: str) -> Checked:
+def validate_examples(examples: DataFrame, output: str, num_features: int = NUM_FEATURES) -> Checked:
     """Sort decoded examples, unchanged and with their ``verdict``, into ``examples`` and ``quarantine``."""
     folder = SharedPath(examples.sparkSession, output)
-    judged = examples.withColumn("verdict", example_verdict())
+    judged = examples.withColumn("verdict", example_verdict(num_features))
     write_routed(judged, F.expr(f"IF(verdict = '{VALID}', 'examples', 'quarantine')"), Checked._fields, folder)
     return Checked(*(read_folder(folder / table, judged.schema) for table in Checked._fields))
 
@@ -111,7 +113,9 @@ def split_examples(examples: DataFrame, output: str, layout: ShardLayout = DEFAU
     return write_table(layout.split(examples), output, partition_by=["split"])
 
 
-def export_record_files(examples: DataFrame, output: str, records_per_file: int = RECORDS_PER_FILE) -> None:
+def export_record_files(
+    examples: DataFrame, output: str, records_per_file: int = RECORDS_PER_FILE, num_features: int = NUM_FEATURES
+) -> None:
     """Write the valid examples as record files, each shard's by ascending ``example_id``."""
-    numbered = number_rows(valid_examples(examples), ["example_id"], "shard")
+    numbered = number_rows(valid_examples(examples, num_features), ["example_id"], "shard")
     write_record_folder(numbered.rows, output, records_per_file)

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from gradloom.functions.validity import NUM_FEATURES
 from gradloom.layout import DEFAULT_LAYOUT, ShardLayout
 from gradloom.operators.draws import number_by_worker
 from gradloom.operators.examples import valid_examples
@@ -13,7 +14,7 @@ from gradloom.sources.scratch import cut_lineage, scratch_table
 from gradloom.sources.tables import write_table
 from gradloom.sources.versions import VersionStore
 
-# These suit examples of about unit length: a batch then moves no margin beyond its optimum.
+# With the rate divided by the examples' mean squared length, a batch moves no margin beyond its optimum.
 FIT_RATE = 0.8
 FIT_BATCH_SIZE = 10
 
@@ -38,7 +39,7 @@ def train_local_sgd(
     store = VersionStore(SharedPath(examples.sparkSession, output), key="pass")
     if store.folder.exists():
         raise FileExistsError(f"{output} already exists")
-    training = number_by_worker(layout.training(valid_examples(examples)))
+    training = number_by_worker(layout.training(valid_examples(examples, layout.num_features)))
     runs = Runs.in_order(training, batch_size, run_length, pooled)
     if passes == 1:
         return store.publish(1, runs.train(None, rate, merge))
@@ -49,6 +50,13 @@ def train_local_sgd(
     return model
 
 
+def size_and_rate(examples: DataFrame, rate: float) -> tuple[int, float]:
+    """The number of examples, and ``rate`` over their mean squared length, so that their unit does not matter."""
+    sq_length = "aggregate(feat_value, 0D, (total, x) -> total + double(x) * x)"
+    [(size, mean)] = examples.selectExpr("count(*)", f"avg({sq_length})").collect()
+    return size, rate / (mean or 1.0)
+
+
 def improve(
     model: DataFrame | None,
     examples: DataFrame,
@@ -63,7 +71,8 @@ def improve(
     order they are stored in. Features that they do not hold keep their weight.
     """
     _check_passes(passes)
-    with Runs.at_random(examples, examples.count(), keys, FIT_BATCH_SIZE, seed).cached() as runs:
+    size, rate = size_and_rate(examples, rate)
+    with Runs.at_random(examples, size, keys, FIT_BATCH_SIZE, seed).cached() as runs:
         for _ in range(passes):
             model = scratch_table(runs.train(model, rate, Merge.DAMPED))
     return model
@@ -82,13 +91,20 @@ def fit_classifier(
     A few passes of local SGD reach the hold-out loss of dozens of full-batch steps, and stopping
     there keeps rare features from overfitting.
     """
-    training = layout.training(valid_examples(examples))
+    training = layout.training(valid_examples(examples, layout.num_features))
     return write_table(improve(None, training, ["example_id"], passes, rate, seed), output)
 
 
-def refresh_model(store: VersionStore, feed: DataFrame, passes: int = 2, rate: float = FIT_RATE, seed: int = 0) -> int:
+def refresh_model(
+    store: VersionStore,
+    feed: DataFrame,
+    passes: int = 2,
+    rate: float = FIT_RATE,
+    seed: int = 0,
+    num_features: int = NUM_FEATURES,
+) -> int:
     """Train the store's latest model on the feed's messages, each counted once, into a new version."""
-    messages = cut_lineage(valid_examples(feed).dropDuplicates(["message_id"]))
+    messages = cut_lineage(valid_examples(feed, num_features).dropDuplicates(["message_id"]))
     version = store.next_version()
     store.publish(version, improve(store.read(store.latest()), messages, ["message_id"], passes, rate, seed))
     return version

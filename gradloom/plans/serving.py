@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gradloom.functions.validity import NUM_FEATURES
 from gradloom.layout import DEFAULT_LAYOUT, ShardLayout
 from gradloom.operators.draws import RECORD_ORDER
 from gradloom.operators.evaluation import summarize
@@ -35,7 +36,7 @@ class LiveModel:
         """The latest weights, and whether the last merge ``inserted``, ``updated`` or ``kept`` each."""
         return read_folder(self._store.path(self._store.latest()) / "weights", f"{MODEL_SCHEMA}, change_kind string")
 
-    def apply(self, pushes: DataFrame) -> DataFrame:
+    def apply(self, pushes: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
         """Subtract the valid pushes that no earlier version holds, and return the new weights."""
         _, *merges = self._store.versions()
         if merges:
@@ -44,8 +45,8 @@ class LiveModel:
             pushes = pushes.dropDuplicates(["push_id"]).join(seen, "push_id", "left_anti")
 
         def write(staging: SharedPath) -> None:
-            write_table(rejected_pushes(pushes), staging / "quarantine")
-            deltas = push_deltas(write_table(usable_pushes(pushes), staging / "pushes"))
+            write_table(rejected_pushes(pushes, num_features), staging / "quarantine")
+            deltas = push_deltas(write_table(usable_pushes(pushes, num_features), staging / "pushes"))
             rows = self.weights().drop("change_kind").unionByName(deltas, allowMissingColumns=True)
             kind = "CASE WHEN count(weight) = 0 THEN 'inserted' WHEN count(delta) > 0 THEN 'updated' ELSE 'kept' END"
             merged = rows.groupBy("feature").agg(
@@ -66,8 +67,8 @@ def evaluate_on_records(
     files: DataFrame, model: DataFrame, log: CsvLog, layout: ShardLayout = DEFAULT_LAYOUT
 ) -> DataFrame:
     """Test a stored model on the hold-out record files, and append its error count to the log."""
-    holdout = decode_records(layout.holdout(files)).where("reason IS NULL")
-    summary = summarize(margins(holdout, finite_weights(model), RECORD_ORDER))
+    holdout = decode_records(layout.holdout(files), layout.num_features).where("reason IS NULL")
+    summary = summarize(margins(holdout, finite_weights(model), RECORD_ORDER, prune=True))
     report = summary.select("n", "errors", "error_rate", "mean_sq_norm")
     return _logged(report, log, "errors")
 

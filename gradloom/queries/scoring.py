@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gradloom.operators import evaluation, models, scoring, sketches
+from gradloom.plans.daily_predictions import predict_feed
 from gradloom.plans.serving import evaluate_on_records
 from gradloom.queries.inputs import SEED, read_holdout, read_model, read_valid
 from gradloom.sources.csv_log import CsvLog
@@ -61,3 +62,9 @@ def approx_margin_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the margins of each label are spread, which shows how well the model separates them."""
     scored = scoring.margins(read_valid(spark, data_dir), read_model(spark, data_dir))
     return sketches.approx_margin_quantiles(scored, [1, 5, 25, 50, 75, 95, 99])
+
+
+def predict_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each usable message's prediction from its day's slice of the stored model."""
+    feed, stored = read_table(spark, data_dir, "example_feed"), read_table(spark, data_dir, "model_weights")
+    return predict_feed(feed, stored, new_folder(spark, "predictions"))

@@ -1,7 +1,7 @@
 """The streaming jobs, run over stored tables until they have caught up.
 
 Most read the table's files where they lie. The trainers depend on the order of arrival, so they get
-the feed in several deliveries by time of receipt, with a stop and a restart after each. Every query
+the feed in several deliveries by time of receipt, the more the larger it is. Every query
 returns what the job's lasting tables hold at the end.
 """
 
@@ -9,18 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gradloom.operators.scoring import predict
 from gradloom.queries.inputs import read_holdout, read_model
+from gradloom.sources.files import SharedPath
 from gradloom.sources.scratch import new_folder
 from gradloom.sources.tables import read_table, stream_table
 from gradloom.streaming.graph import FactCounter
 from gradloom.streaming.ingest import RecordIngester
-from gradloom.streaming.job import StreamJob, deliveries_by_time
+from gradloom.streaming.job import StreamJob, count_deliveries, deliveries_by_time
 from gradloom.streaming.matrix import RunningTrace
 from gradloom.streaming.monitoring import HourlyErrors, SnapshotTester
 from gradloom.streaming.pushes import PushApplier
 from gradloom.streaming.training import DailyTrainer, OnlineTrainer
 
-_DELIVERIES = 3
-
 
 def stream_train_online(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out predictions of a model that learned from each message of the feed as it arrived."""
@@ -62,9 +61,9 @@ def stream_ingest_record_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_snapshot_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hold-out errors of each snapshot, tested as it arrived, and the best step up to it."""
-    job = SnapshotTester(spark, new_folder(spark, "tests"), read_holdout(spark, data_dir))
-    # A step may lie in several files, which a bounded micro-batch could separate.
-    job.run(stream_table(spark, data_dir, "model_snapshots", bounded=False))
+    store = f"{data_dir}/model_snapshots.parquet"
+    job = SnapshotTester(spark, new_folder(spark, "tests"), read_holdout(spark, data_dir), store)
+    job.run(stream_table(spark, data_dir, "model_snapshots"))
     return job.results()
 
 
@@ -84,4 +83,5 @@ def stream_graph_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _replay_feed(job: StreamJob, data_dir: str) -> None:
     feed = read_table(job.spark, data_dir, "example_feed")
-    job.backfill(feed, deliveries_by_time(_DELIVERIES, feed, "received_at"))
+    n_deliveries = count_deliveries(SharedPath(job.spark, data_dir) / "example_feed.parquet")
+    job.backfill(feed, deliveries_by_time(n_deliveries, feed, "received_at"))

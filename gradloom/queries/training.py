@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gradloom.operators.local_runs import Merge
 from gradloom.operators.models import side_by_side
 from gradloom.operators.scoring import margins, predict
-from gradloom.plans import full_batch, local_sgd, sgd_jobs
+from gradloom.plans import epoch_training, full_batch, local_sgd, sgd_jobs
 from gradloom.queries.inputs import read_holdout, read_model
 from gradloom.sources.files import SharedPath
 from gradloom.sources.scratch import cut_lineage, new_folder
@@ -33,6 +33,17 @@ def async_batch_sgd_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _train_from_records(spark, data_dir, "async_batch")
 
 
+def epoch_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record file's place, step and loss in three reshuffled epochs of five large synchronous steps."""
+    return epoch_training.train_epochs(read_table(spark, data_dir, "record_files"), new_folder(spark, "training"))
+
+
+def extend_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every example's status and margin after the stored model has grown to 40 million weights and trained on."""
+    examples, stored = read_table(spark, data_dir, "examples"), read_table(spark, data_dir, "model_weights")
+    return full_batch.extend_model(examples, stored, new_folder(spark, "model"), new_length=40_000_000)
+
+
 def restartable_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out scores along ten large synchronous steps, from a run that is stopped halfway and resumed."""
     examples, output = read_table(spark, data_dir, "examples"), new_folder(spark, "training")

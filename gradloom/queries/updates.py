@@ -51,3 +51,8 @@ def global_iterations(spark: SparkSession, data_dir: str) -> DataFrame:
 def checkpoint_weights_from_pushes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights that changed at each checkpoint, recovered from the log of pushes."""
     return pushes.checkpoint_weights(read_pushes(spark, data_dir))
+
+
+def push_staleness_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per worker, how many foreign updates its gradients missed, and how often those touched the same weights."""
+    return pushes.staleness_report(read_pushes(spark, data_dir))

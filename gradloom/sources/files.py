@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import deque
 from collections.abc import Callable
 from functools import cached_property
 from typing import Any
@@ -67,6 +68,10 @@ class SharedPath:
         values = sorted(int(name.removeprefix(prefix)) for name in self.names() if name.startswith(prefix))
         return {value: self / f"{prefix}{value}" for value in values}
 
+    def n_bytes(self) -> int:
+        """The size of this file, or of all files below this folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
@@ -109,6 +114,22 @@ class TemporaryFolder:
         self._folder._files.delete(self._folder._path, True)
 
 
+class RecentFolders:
+    """Publishes folders, and removes each again once ``keep`` later ones are there. It removes only what it wrote."""
+
+    def __init__(self, keep: int) -> None:
+        self._keep = keep
+        self._written: deque[SharedPath] = deque()
+
+    def publish(self, target: SharedPath, write: Callable[[SharedPath], object]) -> None:
+        if not target.is_complete():
+            publish(target, write)
+            self._written.append(target)
+        while len(self._written) > self._keep:
+            oldest = self._written.popleft()
+            oldest._files.delete(oldest._path, True)
+
+
 def task_file_system(location: str) -> tuple[FileSystem, str]:
     """Arrow's file system and path for a location as Spark spells it, for use inside tasks."""
     scheme, _, rest = location.partition(":")
@@ -130,6 +151,12 @@ def move_into_place(staging: SharedPath, target: SharedPath) -> None:
     staging.rename_to(target)
 
 
+def set_aside(folder: SharedPath) -> None:
+    """Make way for a folder's successor. What was there is kept, under a hidden name that readers skip."""
+    if folder.exists():
+        folder.rename_to(folder.hidden_sibling(f"former-{folder._path.getName().replace('=', '-')}"))
+
+
 def claim_folder(folder: SharedPath, **settings: object) -> SharedPath:
     """Record which job a folder belongs to, and refuse to resume there with other settings."""
     manifest = folder / "_job.json"

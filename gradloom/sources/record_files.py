@@ -7,6 +7,7 @@ one, the ``file_id`` that orders the files of that shard. ``shard07-0000000012.r
 
 import uuid
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -15,13 +16,14 @@ from pyspark.sql import functions as F
 from gradloom.sources.files import SharedPath, publish, task_file_system
 from gradloom.sources.framing import frame_payloads
 from gradloom.sources.payloads import EXAMPLE_FIELDS, PayloadField, encode_payloads
-from gradloom.sources.tables import file_watcher
+from gradloom.sources.tables import file_watcher, small_table
 
 # Larger files are not held in a row, but streamed in pieces by the tasks that scan them.
 INLINE_BYTES = 16 << 20
 RECORDS_PER_FILE = 100_000
 
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_IDENTITY = ("file_id", "file_name", "shard")
 _ENCODE_ROWS = 4096
 
 
@@ -31,8 +33,7 @@ def read_record_folder(spark: SparkSession, folder: str, inline_bytes: int = INL
     Records are told apart by shard, ``file_id`` and position, so two files whose names hold the
     same numbers are refused.
     """
-    listing = spark.read.load(str(folder), "binaryFile", _LISTING_SCHEMA, recursiveFileLookup=True)
-    files = _as_record_files(listing, inline_bytes)
+    files = _as_record_files(_listing(spark, folder), inline_bytes)
     named = files.groupBy("shard", "file_id").agg(F.expr("count(*) AS n_files"), F.expr("min(file_name) AS name"))
     if clash := named.where("n_files > 1").first():
         raise ValueError(f"{clash.n_files} files below {folder} have the same numbers in their names as {clash.name}")
@@ -44,8 +45,19 @@ def watch_record_folder(spark: SparkSession, folder: str, inline_bytes: int = IN
     return _as_record_files(file_watcher(spark).load(str(folder), "binaryFile", _LISTING_SCHEMA), inline_bytes)
 
 
-def _as_record_files(listing: DataFrame, inline_bytes: int) -> DataFrame:
-    named = listing.selectExpr(
+def empty_record_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_id``, ``file_name`` and ``shard`` of the empty files, which Spark lists but makes no rows of."""
+    listing = _listing(spark, folder)
+    listed = small_table(spark, ((unquote(path),) for path in listing.inputFiles()), "path string")
+    return _named(listed).select(*_IDENTITY).subtract(_named(listing).select(*_IDENTITY))
+
+
+def _listing(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.load(str(folder), "binaryFile", _LISTING_SCHEMA, recursiveFileLookup=True)
+
+
+def _named(listing: DataFrame) -> DataFrame:
+    return listing.selectExpr(
         "*",
         "substring_index(path, '/', -1) AS file_name",
         "regexp_extract_all(file_name, '(minus)?[0-9]+', 0) AS numbers",
@@ -53,8 +65,12 @@ def _as_record_files(listing: DataFrame, inline_bytes: int) -> DataFrame:
         "int(coalesce(first_number, raise_error('no shard number in the name of ' || path))) AS shard",
         "bigint(coalesce(get(numbers, 1), first_number)) AS file_id",
     )
+
+
+def _as_record_files(listing: DataFrame, inline_bytes: int) -> DataFrame:
+    """A file's ``stamp`` changes when it is rewritten, and takes no reading of its content."""
+    named, identity = _named(listing), (*_IDENTITY, "xxhash64(length, modificationTime) AS stamp")
     # Two scans, because the source loads a file's content whenever that column is selected.
-    identity = ("file_id", "file_name", "shard")
     small = named.where(f"length <= {inline_bytes}").selectExpr(*identity, "content AS file_bytes")
     large = named.where(f"length > {inline_bytes}").selectExpr(*identity, "path", "length AS file_size")
     return small.unionByName(large, allowMissingColumns=True)

@@ -37,27 +37,28 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, bounded: bool = True) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The same table as a stream of its files, read where they lie."""
     # As a pattern, the path may name a single file as well as a folder.
-    return watch_table(SharedPath(spark, data_dir) / f"{{{name}.parquet}}", SCHEMAS[name], bounded)
+    return watch_table(SharedPath(spark, data_dir) / f"{{{name}.parquet}}", SCHEMAS[name])
 
 
-def watch_table(folder: SharedPath, schema: StructType | str, bounded: bool = True) -> DataFrame:
+def watch_table(folder: SharedPath, schema: StructType | str) -> DataFrame:
     """The Parquet files that appear anywhere below ``folder``, as a stream with a declared schema."""
-    return file_watcher(folder.spark, bounded).schema(schema).parquet(str(folder))
+    return file_watcher(folder.spark).schema(schema).parquet(str(folder))
 
 
-def file_watcher(spark: SparkSession, bounded: bool = True) -> DataStreamReader:
+def file_watcher(spark: SparkSession) -> DataStreamReader:
     """A reader for the files that appear below a folder, including old ones that are moved there.
 
-    If it is ``bounded``, a backlog is cut into micro-batches that suit the shuffle partitions. Otherwise a
-    micro-batch takes all new files, so those that appear together stay together.
+    A backlog is cut into micro-batches of ``batch_bytes``.
     """
-    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
-    if bounded:
-        reader = reader.option("maxBytesPerTrigger", shuffle_partitions(spark) * _BATCH_BYTES_PER_PARTITION)
-    return reader
+    return spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d", maxBytesPerTrigger=batch_bytes(spark))
+
+
+def batch_bytes(spark: SparkSession) -> int:
+    """The size of a micro-batch that suits the shuffle partitions."""
+    return shuffle_partitions(spark) * _BATCH_BYTES_PER_PARTITION
 
 
 def read_folder(folder: SharedPath, schema: StructType | str) -> DataFrame:

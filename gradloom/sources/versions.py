@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from gradloom.sources.files import SharedPath, TemporaryFolder, publish
+from gradloom.sources.files import RecentFolders, SharedPath, TemporaryFolder, publish
 from gradloom.sources.tables import small_table
 
 MODEL_SCHEMA = "feature bigint, weight double"
@@ -16,10 +16,14 @@ class VersionStore:
     """A Parquet table with one ``<key>=N`` folder per version.
 
     A version appears whole or not at all and never changes afterwards, so readers need no locks
-    and a replayed write is harmless.
+    and a replayed write is harmless. With ``keep``, this object retains only so many of the versions
+    that it writes itself; those that it finds in the folder always stay.
     """
 
-    def __init__(self, folder: SharedPath, key: str = "step", schema: str = MODEL_SCHEMA) -> None:
+    def __init__(
+        self, folder: SharedPath, key: str = "step", schema: str = MODEL_SCHEMA, keep: int | None = None
+    ) -> None:
+        self._publish = publish if keep is None else RecentFolders(keep).publish
         self.folder = folder
         self.key = key
         self.schema = schema
@@ -82,7 +86,7 @@ class VersionStore:
         target = self.path(version)
         if target.exists() and not target.is_complete():
             target.rename_to(target.hidden_sibling(f"unfinished-{version}"))
-        publish(target, write)
+        self._publish(target, write)
 
     def publish_many(self, rows: DataFrame) -> None:
         """Store all versions that the key column of ``rows`` names, in one pass over them."""

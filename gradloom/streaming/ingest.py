@@ -3,11 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gradloom.functions.validity import NUM_FEATURES
 from gradloom.plans.ingest import Checked, decode_records, read_records, write_records
 from gradloom.sources.files import TemporaryFolder
+from gradloom.sources.record_files import empty_record_files, watch_record_folder
 from gradloom.sources.versions import VersionStore
 from gradloom.streaming.job import StreamJob, append_partitions
 
+_FILE_SCHEMA = "file_id bigint, file_name string, shard int"
+
 
 class RecordIngester(StreamJob):
     """Append each file's records once to ``examples`` or ``quarantine``, in ``shard=S/batch=N`` folders.
@@ -16,18 +20,32 @@ class RecordIngester(StreamJob):
     after a failure in between adds only the folders that are still missing.
     """
 
-    def __init__(self, spark: SparkSession, output: str) -> None:
-        super().__init__(spark, output)
-        self.files = VersionStore(self.folder / "files", "batch", "file_id bigint, file_name string, shard int")
+    def __init__(self, spark: SparkSession, output: str, num_features: int = NUM_FEATURES) -> None:
+        super().__init__(spark, output, num_features=num_features)
+        self.num_features = num_features
+        self.files = VersionStore(self.folder / "files", "batch", _FILE_SCHEMA)
+        self.empty_files = VersionStore(self.folder / "empty_files", "listing", _FILE_SCHEMA)
+        self._watched: str | None = None
         for table in Checked._fields:
             (self.folder / table).make_folder()
 
+    def watch(self, folder: str, every: str | None = None) -> None:
+        """Run over a folder of record files. Empty ones never reach the stream, so a listing finds ``empty_files``."""
+        self._watched = folder
+        self.run(watch_record_folder(self.spark, folder), every)
+
+    def caught_up(self) -> None:
+        if self._watched is not None:
+            new = empty_record_files(self.spark, self._watched).subtract(self.empty_files.read_many().drop("listing"))
+            if not new.isEmpty():
+                self.empty_files.publish(self.empty_files.next_version(), new)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id in self.files:
             return
         with TemporaryFolder(self.folder / ".incoming") as temporary:
             written = temporary / "records"
-            write_records(decode_records(batch), written)
+            write_records(decode_records(batch, self.num_features), written)
             for table in Checked._fields:
                 append_partitions(written / table, "shard", self.folder / table, batch_id)
         self.files.publish(batch_id, batch)
@@ -40,6 +58,7 @@ class RecordIngester(StreamJob):
         examples, quarantine = self.records()
         items = (
             self.files.read_many()
+            .union(self.empty_files.read_many())
             .selectExpr("shard", "'file' AS kind", "0 AS n_entries")
             .union(examples.selectExpr("shard", "'valid'", "size(feat_index)"))
             .union(quarantine.selectExpr("shard", "failed_at", "0"))

@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from gradloom.arithmetic import ceil_div
 from gradloom.execution import cached, default_settings
 from gradloom.sources.files import SharedPath, claim_folder
-from gradloom.sources.tables import watch_table
+from gradloom.sources.tables import batch_bytes, watch_table
 
 # Repeats may come arbitrarily late, so state never expires and must be able to outgrow memory.
 _STATE_ON_DISK = {
@@ -43,36 +44,53 @@ class StreamJob(ABC):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Fold one non-empty batch of the prepared stream into the job's tables."""
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start or resume the job. It stops once it has caught up, unless told to poll ``every`` so often."""
+    def caught_up(self) -> None:
+        """Do what has to wait until all that has arrived is processed. This may be called any number of times."""
 
+    def run(self, stream: DataFrame, every: str | None = None) -> None:
+        """Start or resume the job. It returns once it has caught up, unless told to poll ``every`` so often."""
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        self._start(stream, trigger, polling=bool(every)).awaitTermination()
+        self.caught_up()
+
+    def backfill(self, table: DataFrame, delivery: Column) -> None:
+        """Feed a stored table to one running query, by ascending ``delivery``, in micro-batches of bounded size.
+
+        This copies the table, because its files have no order. A job that needs none can stream them directly.
+        """
+        inbox = self.folder / "inbox"
+        waiting = inbox.hidden_sibling("waiting")
+        table.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(str(waiting))
+        inbox.make_folder()
+        query = self._start(watch_table(inbox, table.schema), {"processingTime": "50 milliseconds"})
+        try:
+            for part in waiting.partitions("delivery").values():
+                part.rename_to(inbox / uuid.uuid4().hex)
+                # The first call may be answered by a look at the inbox that began before the delivery.
+                query.processAllAvailable()
+                query.processAllAvailable()
+                self.caught_up()
+        finally:
+            query.stop()
+
+    def _start(self, stream: DataFrame, trigger: dict, polling: bool = False) -> StreamingQuery:
         def handle(batch: DataFrame, batch_id: int) -> None:
             # Counting also commits the stream's state when a replayed batch needs no further work.
             with cached(batch):
                 if n_rows := batch.count():
                     self.process(batch, batch_id)
             _logger.info("batch %d with %d new rows is in %s", batch_id, n_rows, self.folder)
+            if polling:
+                self.caught_up()
 
-        trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.prepare(stream).writeStream.foreachBatch(handle).trigger(**trigger)
         with default_settings(self.spark, _STATE_ON_DISK):
             return writer.option("checkpointLocation", str(self.folder / "checkpoint")).start()
 
-    def run(self, stream: DataFrame, every: str | None = None) -> None:
-        """Like ``start``, but wait until the job stops."""
-        self.start(stream, every).awaitTermination()
 
-    def backfill(self, table: DataFrame, delivery: Column) -> None:
-        """Run a stored table through the job, one micro-batch per value of ``delivery``, in ascending order.
-
-        This copies the table, because its files have no order. A job that needs none can stream them directly.
-        """
-        inbox = self.folder / "inbox"
-        waiting = inbox.hidden_sibling("waiting")
-        table.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(str(waiting))
-        for part in waiting.partitions("delivery").values():
-            part.rename_to(inbox / uuid.uuid4().hex)
-            self.run(watch_table(inbox, table.schema, bounded=False))
+def count_deliveries(table: SharedPath) -> int:
+    """Into how many deliveries to cut a stored table: one per micro-batch that it fills, and at least two."""
+    return max(2, ceil_div(table.n_bytes(), batch_bytes(table.spark)))
 
 
 def deliveries_by_time(n_deliveries: int, table: DataFrame, timestamp: str) -> Column:

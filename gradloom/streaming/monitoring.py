@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradloom.functions.clock import hour_start
+from gradloom.functions.validity import NUM_FEATURES
 from gradloom.operators.examples import valid_examples
 from gradloom.operators.models import finite_weights
 from gradloom.operators.scoring import margins
@@ -25,8 +26,9 @@ class HourlyErrors(StreamJob):
     own hour. The model is copied at the first start, so that a restart scores with the same weights.
     """
 
-    def __init__(self, spark: SparkSession, output: str, model: DataFrame) -> None:
-        super().__init__(spark, output)
+    def __init__(self, spark: SparkSession, output: str, model: DataFrame, num_features: int = NUM_FEATURES) -> None:
+        super().__init__(spark, output, num_features=num_features)
+        self.num_features = num_features
         self.model = VersionStore(self.folder / "model").publish(0, finite_weights(model))
         self._hours = UpsertTable(
             self.folder / "hours",
@@ -39,10 +41,10 @@ class HourlyErrors(StreamJob):
             "hour_start": hour_start("coalesce(logged_at, received_at)"),
             "is_late": F.expr("(received_at > logged_at + INTERVAL 1 HOUR) IS TRUE"),
         }
-        return first_deliveries(valid_examples(stream), "message_id").withColumns(timing)
+        return first_deliveries(valid_examples(stream, self.num_features), "message_id").withColumns(timing)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        scored = margins(batch, self.model, ["message_id", "hour_start", "is_late"])
+        scored = margins(batch, self.model, ["message_id", "hour_start", "is_late"], prune=True)
         hours = scored.groupBy("hour_start").agg(
             F.expr("count(*) AS n"),
             F.expr("count_if(label * margin <= 0) AS errors"),
@@ -57,16 +59,23 @@ class HourlyErrors(StreamJob):
 class SnapshotTester(StreamJob):
     """Test each snapshot as a trainer publishes it, apart from the training job, and log its errors.
 
-    The rows of a step must arrive together, as they do when its folder is renamed into place.
+    The rows of a step must appear in the table ``store`` together, as they do when its folder is renamed into
+    place. A micro-batch may hold only some of them, so it just announces steps, which are then read whole.
     """
 
-    def __init__(self, spark: SparkSession, output: str, holdout: DataFrame) -> None:
+    def __init__(self, spark: SparkSession, output: str, holdout: DataFrame, store: str) -> None:
         super().__init__(spark, output)
+        self.store = store
         self.holdout = cut_lineage(holdout)
         self.log = CsvLog(self.folder / "errors")
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.select("step")
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        for step, result in Snapshots(batch).error_counts(self.holdout).items():
+        untested = [step for (step,) in batch.distinct().collect() if step not in self.log]
+        snapshots = Snapshots(self.spark.read.parquet(self.store).where(F.col("step").isin(untested)))
+        for step, result in snapshots.error_counts(self.holdout).items():
             self.log.append_once(step, [(step, result.errors)])
 
     def results(self) -> DataFrame:
@@ -82,4 +91,4 @@ class SnapshotTester(StreamJob):
 def watch_snapshots(spark: SparkSession, store: str) -> DataFrame:
     """The snapshots that a trainer publishes in a store with one folder per step, as a stream."""
     step = "bigint(regexp_extract(_metadata.file_path, '/step=(-?[0-9]+)/[^/]+$')) AS step"
-    return watch_table(SharedPath(spark, store), MODEL_SCHEMA, bounded=False).selectExpr(step, "*")
+    return watch_table(SharedPath(spark, store), MODEL_SCHEMA).selectExpr(step, "*")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradloom.functions.validity import VALID, push_verdict
+from gradloom.functions.validity import NUM_FEATURES, VALID, push_verdict
 from gradloom.operators.pushes import push_deltas
 from gradloom.sources.tables import SCHEMAS
 from gradloom.sources.versions import MODEL_SCHEMA, VersionStore
@@ -15,8 +15,9 @@ from gradloom.streaming.upserts import UpsertTable
 class PushApplier(StreamJob):
     """Subtract each valid push exactly once, however late it or its retry comes; quarantine the others."""
 
-    def __init__(self, spark: SparkSession, output: str) -> None:
-        super().__init__(spark, output)
+    def __init__(self, spark: SparkSession, output: str, num_features: int = NUM_FEATURES) -> None:
+        super().__init__(spark, output, num_features=num_features)
+        self.num_features = num_features
         rejects = f"{SCHEMAS['gradient_pushes']}, verdict string"
         self.quarantine = VersionStore(self.folder / "quarantine", "batch", rejects)
         self._model = UpsertTable(
@@ -26,7 +27,7 @@ class PushApplier(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return first_deliveries(stream, "push_id").withColumn("verdict", push_verdict())
+        return first_deliveries(stream, "push_id").withColumn("verdict", push_verdict(self.num_features))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.quarantine.publish(batch_id, batch.where(f"verdict != '{VALID}'"))

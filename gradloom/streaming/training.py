@@ -7,15 +7,15 @@ without a watermark.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradloom.functions.validity import VALID, example_verdict
+from gradloom.functions.validity import NUM_FEATURES, VALID, example_verdict
 from gradloom.operators.evaluation import summarize
 from gradloom.operators.examples import EXAMPLE_COLUMNS, valid_examples
 from gradloom.operators.gradients import logistic_gradients, scaled_rate
 from gradloom.operators.local_runs import Merge, Runs
 from gradloom.operators.scoring import margins
-from gradloom.plans.local_sgd import FIT_BATCH_SIZE, FIT_RATE
+from gradloom.plans.local_sgd import FIT_BATCH_SIZE, FIT_RATE, size_and_rate
 from gradloom.sources.csv_log import CsvLog
-from gradloom.sources.files import TemporaryFolder
+from gradloom.sources.files import TemporaryFolder, set_aside
 from gradloom.sources.scratch import cut_lineage
 from gradloom.sources.tables import SCHEMAS, read_folder
 from gradloom.sources.versions import MODEL_SCHEMA, VersionStore
@@ -28,8 +28,9 @@ _MESSAGE_KEY = ["message_id"]
 class OnlineTrainer(StreamJob):
     """Use each valid message in exactly one update, and test a frozen copy every ``test_every`` messages.
 
-    ``models/batch=N`` holds the weights and the update counter after each batch. ``snapshots``,
-    ``errors`` and ``quarantine`` hold the tested models, their log and the invalid messages.
+    ``models/batch=N`` holds the weights and the update counter after each batch; a run retains the
+    last ``keep_models`` that it wrote. ``snapshots``, ``errors`` and ``quarantine`` hold the tested
+    models, their log and the invalid messages.
     """
 
     def __init__(
@@ -40,32 +41,37 @@ class OnlineTrainer(StreamJob):
         rate: float = FIT_RATE,
         test_every: int = 2000,
         seed: int = 0,
+        num_features: int = NUM_FEATURES,
+        keep_models: int = 10,
     ) -> None:
-        super().__init__(spark, output)
+        if keep_models < 2:
+            raise ValueError("a replayed batch needs the model before it, so keep_models must be at least 2")
+        super().__init__(spark, output, rate=rate, test_every=test_every, seed=seed, num_features=num_features)
         self.holdout = cut_lineage(holdout)
-        self.rate, self.test_every, self.seed = rate, test_every, seed
-        self.models = VersionStore(self.folder / "models", "batch")
+        self.rate, self.test_every, self.seed, self.num_features = rate, test_every, seed, num_features
+        self.models = VersionStore(self.folder / "models", "batch", keep=keep_models)
         self.snapshots = VersionStore(self.folder / "snapshots")
         rejects = f"{SCHEMAS['example_feed']}, verdict string"
         self.quarantine = VersionStore(self.folder / "quarantine", "batch", rejects)
         self.log = CsvLog(self.folder / "errors")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return first_deliveries(stream, *_MESSAGE_KEY).withColumn("verdict", example_verdict())
+        return first_deliveries(stream, *_MESSAGE_KEY).withColumn("verdict", example_verdict(self.num_features))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.quarantine.publish(batch_id, batch.where(f"verdict != '{VALID}'"))
         messages = batch.where(f"verdict = '{VALID}'")
         previous = self.models.latest(before=batch_id)
         before = self._counter(previous)
-        after = before + messages.count()
+        size, rate = size_and_rate(messages, self.rate)
+        after = before + size
         if batch_id not in self.models:
-            runs = Runs.at_random(messages, after - before, _MESSAGE_KEY, FIT_BATCH_SIZE, self.seed)
+            runs = Runs.at_random(messages, size, _MESSAGE_KEY, FIT_BATCH_SIZE, self.seed)
             start = None if previous is None else self.models.read(previous)
-            self.models.publish(batch_id, runs.train(start, self.rate, Merge.DAMPED), iteration=after)
+            self.models.publish(batch_id, runs.train(start, rate, Merge.DAMPED), iteration=after)
         if after // self.test_every > before // self.test_every and after not in self.log:
             frozen = self.snapshots.publish(after, self.models.read(batch_id))
-            [(errors,)] = summarize(margins(self.holdout, frozen)).select("errors").collect()
+            [(errors,)] = summarize(margins(self.holdout, frozen, prune=True)).select("errors").collect()
             self.log.append_once(after, [(after, errors)])
 
     def model(self) -> DataFrame:
@@ -82,29 +88,34 @@ class OnlineTrainer(StreamJob):
 class DailyTrainer(StreamJob):
     """Make one synchronous step per calendar day of receipt, however the stream is cut into batches.
 
-    Messages wait in ``arrivals`` until a later day shows that theirs is over; ``close`` ends the last
-    day. Each step is written to ``snapshots/day=N``, with days counted from 1970. The feed should
-    arrive in order of receipt; a new message for a day that is already trained joins the next step.
+    Messages are filed in ``arrivals`` under their own day, in whatever order they come. Once the backlog
+    is in, every day but the last is trained; ``close`` ends that one too. Each step is written to
+    ``snapshots/day=N``, with days counted from 1970. A new message for a trained day sets the snapshots
+    from that day on aside, and those days are trained again.
     """
 
-    def __init__(self, spark: SparkSession, output: str) -> None:
-        super().__init__(spark, output)
+    def __init__(self, spark: SparkSession, output: str, num_features: int = NUM_FEATURES) -> None:
+        super().__init__(spark, output, num_features=num_features)
+        self.num_features = num_features
         self.snapshots = VersionStore(self.folder / "snapshots", "day", f"{MODEL_SCHEMA}, last_day date")
         self._arrivals = self.folder / "arrivals"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return first_deliveries(valid_examples(stream), *_MESSAGE_KEY)
+        return first_deliveries(valid_examples(stream, self.num_features), *_MESSAGE_KEY)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         receipt = self.folder / f"receipts/batch-{batch_id}"
         if not receipt.exists():
-            day, trained = "unix_date(date(received_at))", self.snapshots.latest()
-            open_day = day if trained is None else f"greatest({day}, {trained + 1})"
-            dated = batch.selectExpr(*_MESSAGE_KEY, *EXAMPLE_COLUMNS, f"{open_day} AS day")
+            dated = batch.selectExpr(*_MESSAGE_KEY, *EXAMPLE_COLUMNS, "unix_date(date(received_at)) AS day")
             with TemporaryFolder(self.folder / ".incoming") as temporary:
-                dated.write.partitionBy("day").parquet(str(temporary / "messages"))
-                append_partitions(temporary / "messages", "day", self._arrivals, batch_id)
+                written = temporary / "messages"
+                dated.write.partitionBy("day").parquet(str(written))
+                for day in reversed(self.snapshots.versions(after=min(written.partitions("day")) - 1)):
+                    set_aside(self.snapshots.path(day))
+                append_partitions(written, "day", self._arrivals, batch_id)
             receipt.write_text("")
+
+    def caught_up(self) -> None:
         for day in self._waiting_days()[:-1]:
             self._train(day)
 
@@ -123,7 +134,8 @@ class DailyTrainer(StreamJob):
 
     def _train(self, day: int) -> None:
         messages, model = read_folder(self._arrivals / f"day={day}", SCHEMAS["example_feed"]), self.model()
-        gradients = logistic_gradients(messages, model.drop("last_day"), scaled_rate(messages.count()), _MESSAGE_KEY)
+        rate = scaled_rate(messages.count())
+        gradients = logistic_gradients(messages, model.drop("last_day"), rate, _MESSAGE_KEY, prune=True)
         changes = gradients.selectExpr("feature", "-delta", f"date_from_unix_date({day})")
         totals = F.expr("sum(weight) AS weight"), F.expr("max(last_day) AS last_day")
         self.snapshots.publish(day, model.union(changes).groupBy("feature").agg(*totals))

@@ -2,7 +2,7 @@
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 import pyarrow.parquet as pq
 
@@ -12,7 +12,7 @@ from tests import records
 Weights = dict[int, float]
 
 
-def verdict(row: dict) -> str:
+def verdict(row: dict, num_features: int = NUM_FEATURES) -> str:
     indices, values = row["feat_index"], row["feat_value"]
     if row["label"] not in (-1, 1):
         return "bad_label"
@@ -20,7 +20,7 @@ def verdict(row: dict) -> str:
         return "null_list"
     if len(indices) != len(values):
         return "length_mismatch"
-    if not all(index is not None and 0 <= index < NUM_FEATURES for index in indices):
+    if not all(index is not None and 0 <= index < num_features for index in indices):
         return "bad_index"
     return "valid" if all(value is not None and math.isfinite(value) for value in values) else "bad_value"
 
@@ -45,6 +45,20 @@ def messages(data_dir: str) -> list[dict]:
     return list({row["message_id"]: row for row in filter(is_valid, table(data_dir, "example_feed"))}.values())
 
 
+def pushes(data_dir: str) -> list[dict]:
+    """The valid pushes, each once, in the order in which they were sent."""
+    distinct = {row["push_id"]: row for row in table(data_dir, "gradient_pushes") if row["n_updates"] >= 1}
+    valid = (row for row in distinct.values() if is_valid(row | {"label": 1, "feat_value": row["delta"]}))
+    return sorted(valid, key=lambda row: (row["pushed_at"], row["push_id"]))
+
+
+def grouped(rows: Iterable, key: Callable) -> dict[object, list]:
+    groups = defaultdict(list)
+    for row in rows:
+        groups[key(row)].append(row)
+    return dict(groups)
+
+
 def finite(rows: Iterable[dict]) -> Weights:
     return {row["feature"]: row["weight"] for row in rows if row["weight"] is not None and math.isfinite(row["weight"])}
 

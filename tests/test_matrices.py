@@ -114,14 +114,17 @@ def test_the_random_trace_is_near_its_expectation(spark, large_dir):
 
 
 def test_few_tiles_are_not_sampled(spark, data_dir):
-    exact = matrices.stored_matrix_trace_job(spark, data_dir).selectExpr("sound_tiles + unsound_tiles", "trace")
-    assert_rows(matrices.approx_matrix_trace(spark, data_dir).drop("tiles_used"), exact.collect())
+    exact = matrices.stored_matrix_trace_job(spark, data_dir).first()
+    with_sound_partner = matrices.pair_tiles(spark, data_dir).where("status IN ('paired', 'shape_mismatch')").count()
+    expected = (exact.sound_tiles + exact.unsound_tiles, with_sound_partner, exact.trace)
+    assert_rows(matrices.approx_matrix_trace(spark, data_dir), [expected])
 
 
 @pytest.mark.parametrize("seed", range(3))
 def test_a_sample_of_tiles_estimates_the_trace(spark, large_dir, seed):
     tiled = read_table(spark, large_dir, "matrix_tiles")
     estimate = tile_pairs.approx_trace_of_square(tiled, seed).first()
-    assert 149 <= estimate.tiles_used <= 150 < estimate.n_tiles
+    # 149 or 150 tiles are drawn, and the few that turn out unsound are not used, nor are their partners.
+    assert 135 <= estimate.tiles_used <= 150 < estimate.n_tiles
     assert estimate.trace == pytest.approx(tile_pairs.trace_of_square(tiled).first().trace, rel=0.15)
     assert_rows(tile_pairs.approx_trace_of_square(tiled.repartition(3), seed), [estimate])

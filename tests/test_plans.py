@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from gradloom.operators.scoring import predict, weight_lookup
 from gradloom.queries import batching, graphs, matrices, records, scoring, updates
+from gradloom.queries.inputs import read_holdout, read_model, read_valid
 
 
 @pytest.fixture
@@ -54,3 +56,33 @@ def test_the_holdout_filter_reaches_the_scan(plan_of):
 def test_degrees_read_no_text(plan_of):
     schemas = re.findall(r"ReadSchema: (.*)", plan_of(graphs.vertex_degrees))
     assert schemas == ["struct<src:bigint,dst:bigint>"]
+
+
+def executed_plan(result):
+    """The plan as it ran, in which a reused shuffle has no operators of its own."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+def test_gradients_take_one_scan_several_tasks_and_no_forced_hash_join(spark, standard_dir):
+    gradients = updates.logistic_gradients(spark, standard_dir).selectExpr("spark_partition_id() AS task", "delta")
+    per_task = gradients.groupBy("task").sum("delta")
+    plan = executed_plan(per_task)
+    assert len(re.findall("FileScan.*feat_index", plan)) == 1
+    assert "ShuffledHashJoin" not in plan
+    assert len(per_task.collect()) > 1
+
+
+def predictions(spark, data_dir):
+    return predict(read_valid(spark, data_dir), read_model(spark, data_dir))
+
+
+@pytest.mark.parametrize(("query", "column"), [(predictions, "feat_index"), (graphs.graph_triplets, "dst")])
+def test_facts_are_scanned_once_beyond_the_broadcast_budget(spark, standard_dir, cluster_plans, query, column):
+    assert len(re.findall(f"FileScan.*{column}", executed_plan(query(spark, standard_dir)))) == 1
+
+
+def test_a_million_unused_weights_do_not_enlarge_the_broadcast(spark, standard_dir):
+    holdout, model = read_holdout(spark, standard_dir), read_model(spark, standard_dir)
+    padded = model.union(spark.range(-1_000_000, 0).selectExpr("id", "1F"))
+    assert 0 < weight_lookup(padded, holdout, prune=True).n_bytes <= weight_lookup(model, holdout, prune=True).n_bytes

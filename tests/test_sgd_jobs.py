@@ -46,6 +46,14 @@ def test_every_row_can_be_recounted_from_its_snapshot(spark, request, tmp_path,
         assert rows[-1].error_rate <= 0.9 * brute.rarer_share(holdout)
 
 
+@pytest.mark.parametrize(("mode", "steps"), [("async", 9000), ("async_batch", 90)])
+def test_asynchronous_workers_stay_accurate_over_several_runs_between_tests(spark, large_dir, tmp_path, mode, steps):
+    trainer = replace(MODES[mode], steps=steps, test_every=5 * steps)
+    rows = train_from_records(read_table(spark, large_dir, "record_files"), str(tmp_path), trainer).collect()
+    labels = spark.read.parquet(str(tmp_path / "ingested/records/examples/shard=23")).select("label").collect()
+    assert rows[-1].error_rate <= 0.9 * brute.rarer_share(labels)
+
+
 def test_twenty_thousand_synchronous_steps_are_exact(spark, awkward_dir, tmp_path):
     trainer = replace(MODES["sync"], test_every=20_000, seed=3)
     train_from_records(read_table(spark, awkward_dir, "record_files"), str(tmp_path), trainer)

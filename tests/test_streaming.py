@@ -15,7 +15,7 @@ from gradloom.sources.record_files import watch_record_folder
 from gradloom.sources.tables import read_table, stream_table, watch_table
 from gradloom.streaming.graph import FactCounter
 from gradloom.streaming.ingest import RecordIngester
-from gradloom.streaming.job import deliveries_by_time
+from gradloom.streaming.job import count_deliveries, deliveries_by_time
 from gradloom.streaming.matrix import RunningTrace
 from gradloom.streaming.monitoring import HourlyErrors, SnapshotTester
 from gradloom.streaming.pushes import PushApplier
@@ -122,13 +122,31 @@ def test_replayed_days_are_not_applied_twice(spark, awkward_dir, run_with_failur
     assert len(job.snapshots.versions()) == 3
 
 
-def test_a_message_for_a_trained_day_joins_the_next_step(spark, awkward_dir, tmp_path):
+def test_messages_for_trained_days_have_those_days_trained_again(spark, awkward_dir, tmp_path):
     feed, job = read_table(spark, awkward_dir, "example_feed"), DailyTrainer(spark, str(tmp_path))
-    job.backfill(feed, F.lit(0))
-    straggler = "9999L, NULL, TIMESTAMP_NTZ '2025-03-01 12:00:00', 1L, array(555L), array(1F)"
-    job.backfill(feed.limit(0).union(spark.sql(f"SELECT {straggler}")), F.lit(0))
+    job.backfill(feed, deliveries_by_hash(2, "message_id"))
     job.close()
-    assert job.model().where("feature = 555").first().weight == pytest.approx(0.05)
+    assert_rows(job.model(), daily_weights(awkward_dir))
+
+
+def test_unordered_files_in_several_batches_give_the_daily_model(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "_BATCH_BYTES_PER_PARTITION", 1)
+    read_table(spark, awkward_dir, "example_feed").repartition(2).write.parquet(str(tmp_path / "example_feed.parquet"))
+    job = DailyTrainer(spark, str(tmp_path / "job"))
+    job.run(stream_table(spark, str(tmp_path), "example_feed"))
+    job.close()
+    assert len(list(tmp_path.glob("job/receipts/batch-*"))) == 2
+    assert_rows(job.model(), daily_weights(awkward_dir))
+
+
+def test_a_feed_that_fills_more_batches_gets_more_and_old_models_go(spark, awkward_dir, tmp_path, monkeypatch):
+    feed, stored = read_table(spark, awkward_dir, "example_feed"), SharedPath(spark, awkward_dir) / "example_feed.parquet"
+    monkeypatch.setattr("gradloom.streaming.job.batch_bytes", lambda _: stored.n_bytes() // 3 + 1)
+    job = OnlineTrainer(spark, str(tmp_path), read_holdout(spark, awkward_dir), keep_models=2)
+    job.backfill(feed, deliveries_by_hash(count_deliveries(stored), "message_id"))
+    assert (job.models.versions(), job.iteration()) == ([1, 2], 200)
+    with pytest.raises(ValueError, match="other input or settings"):
+        OnlineTrainer(spark, str(tmp_path), job.holdout, rate=0.1)
 
 
 def test_replayed_hours_count_no_message_twice(spark, awkward_dir, run_with_failures):
@@ -154,10 +172,20 @@ def test_replayed_tiles_add_no_pair_twice(spark, awkward_dir, run_with_failures)
     assert job.history.read(0).drop("trace").collect() == [(3, 5)]
 
 
-def test_replayed_snapshots_are_logged_once(spark, awkward_dir, run_with_failures):
+def test_replayed_snapshots_are_logged_once(spark, awkward_dir, tmp_path, run_with_failures):
     snapshots = read_table(spark, awkward_dir, "model_snapshots")
     parts = [snapshots.where("step > 10"), snapshots.where("step <= 10")]
-    job = run_with_failures(lambda output: SnapshotTester(spark, output, read_holdout(spark, awkward_dir)), parts)
+    holdout = read_holdout(spark, awkward_dir)
+    job = run_with_failures(lambda output: SnapshotTester(spark, output, holdout, str(tmp_path / "inbox")), parts)
+    assert_tables(job.results().toArrow(), run_sql(streams_sql.STREAM_SNAPSHOT_ERRORS, awkward_dir))
+
+
+def test_a_step_that_is_cut_over_batches_is_tested_whole(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "_BATCH_BYTES_PER_PARTITION", 1)
+    store = str(tmp_path / "model_snapshots.parquet")
+    read_table(spark, awkward_dir, "model_snapshots").repartition(2).write.parquet(store)
+    job = SnapshotTester(spark, str(tmp_path / "job"), read_holdout(spark, awkward_dir), store)
+    job.run(stream_table(spark, str(tmp_path), "model_snapshots"))
     assert_tables(job.results().toArrow(), run_sql(streams_sql.STREAM_SNAPSHOT_ERRORS, awkward_dir))
 
 
@@ -212,6 +240,17 @@ def test_an_old_file_that_is_moved_into_the_folder_is_ingested(spark, tmp_path):
     assert_rows(job.shard_totals(), [(0, 2, 0, 3, 0, 3)])
 
 
+def test_empty_files_in_a_watched_folder_are_counted_once(spark, tmp_path):
+    inbox, job = tmp_path / "inbox", RecordIngester(spark, str(tmp_path / "job"))
+    inbox.mkdir()
+    (inbox / "shard00 1.rec").write_bytes(records.frame(records.payload(label=[1], index=[3], value=[1.0])))
+    (inbox / "shard00 2.rec").touch()
+    job.watch(str(inbox))
+    (inbox / "shard05 1.rec").touch()
+    job.watch(str(inbox))
+    assert_rows(job.shard_totals(), [(0, 2, 0, 1, 0, 1), (5, 1, 0, 0, 0, 0)])
+
+
 def test_a_flood_of_copies_is_thinned_out_before_any_shuffle(spark):
     rows = spark.range(0, 60_000, 1, 8).selectExpr("IF(id % 3 = 0, -1, id) AS key", "array(key) AS content")
     thinned = thin_out_copies(rows, "key")

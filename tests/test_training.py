@@ -2,8 +2,9 @@
 
 import math
 from collections import defaultdict
-from dataclasses import replace
+from dataclasses import asdict, replace
 from decimal import Decimal
+from functools import partial
 from itertools import count
 
 import pytest
@@ -13,7 +14,7 @@ from gradloom.operators.gradients import logistic_gradients
 from gradloom.operators.local_runs import Merge
 from gradloom.operators.scoring import predict
 from gradloom.plans import full_batch, local_sgd, sgd_jobs
-from gradloom.plans.trainers import AsynchronousSGD, SynchronousSGD
+from gradloom.plans.trainers import AsynchronousSGD, SerialSGD, SynchronousSGD
 from gradloom.plans.training_run import TrainingRun, TrainingSet
 from gradloom.queries import training
 from gradloom.sources.files import SharedPath
@@ -53,10 +54,10 @@ def train(spark, tmp_path):
     [
         (replace(TWO_STEPS, steps=1), [0.05, -0.05, 0.05]),
         (TWO_STEPS, [0.024687516, -0.05, 0.098750260, -0.050624967, 0.146250781]),
-        (replace(TWO_STEPS, wide_step=0), [0.024687516, -0.05, 0.098750260, -0.050624967, 0.146250781]),
+        (SerialSGD(**asdict(TWO_STEPS)), [0.024687516, -0.05, 0.098750260, -0.050624967, 0.146250781]),
         (ONE_BATCH, [0.025, -0.05, 0.1, -0.05, 0.15]),
         (replace(ONE_BATCH, pooled=True), [0.075, -0.05, 0.0, 0.05, -0.15]),
-        (replace(ONE_BATCH, pooled=True, wide_step=0), [0.075, -0.05, 0.0, 0.05, -0.15]),
+        (SerialSGD(**asdict(ONE_BATCH) | {"pooled": True}), [0.075, -0.05, 0.0, 0.05, -0.15]),
         (
             AsynchronousSGD(rate=0.1, steps=2, test_every=2, merge=Merge.SUM),
             [0.024687516, -0.05, 0.101249740, -0.050624967, 0.153749219],
@@ -90,9 +91,9 @@ def test_gradient_is_the_finite_difference_of_the_loss(spark):
         assert gradient == pytest.approx((up - down) / (2 * nudge), rel=1e-6)
 
 
-@pytest.mark.parametrize("execution", [{}, {"wide_step": 0}, {"fused_draws": 60}], ids=["fused", "wide", "staged"])
+@pytest.mark.parametrize("execution", [SynchronousSGD, SerialSGD, partial(SerialSGD, task_draws=60)])
 def test_synchronous_steps_do_not_depend_on_how_they_are_executed(spark, awkward_dir, train, execution):
-    trainer = SynchronousSGD(rate=0.05, steps=5, test_every=3, batch_size=7, **execution)
+    trainer = execution(rate=0.05, steps=5, test_every=3, batch_size=7)
     workers = brute.by_worker(brute.examples(awkward_dir)).values()
     batches = ([row for rows in workers for row in brute.drawn(rows, 7 * step, 7)] for step in range(5))
     assert_rows(train(trainer, read_table(spark, awkward_dir, "examples")), brute.train(batches, 0.05).items())
@@ -107,8 +108,43 @@ def test_workers_that_merge_after_every_update_are_synchronous(spark, awkward_di
 def test_one_asynchronous_worker_is_serial_sgd(spark, awkward_dir, train):
     examples = read_table(spark, awkward_dir, "examples").where("shard = 7")
     rows = [row for row in brute.examples(awkward_dir) if row["shard"] == 7]
-    model = train(AsynchronousSGD(rate=0.1, steps=500, test_every=200, shared_counter=True), examples)
-    assert_rows(model, brute.train(brute.chunks(brute.drawn(rows, 0, 500), 1), 0.1).items())
+    model = train(AsynchronousSGD(rate=0.1, steps=12_000, test_every=9000, shared_counter=True), examples)
+    assert_rows(model, brute.train(brute.chunks(brute.drawn(rows, 0, 12_000), 1), 0.1).items())
+
+
+def test_each_lane_goes_on_from_the_merged_model(spark, awkward_dir, train):
+    trainer = AsynchronousSGD(rate=0.1, steps=40, test_every=40, lanes=2, run_length=10, merge=Merge.SUM)
+    rows, shared = [row for row in brute.examples(awkward_dir) if row["shard"] == 7], defaultdict(float)
+    for stage in brute.chunks(rows[:40], 20):
+        start = dict(shared)
+        for lane in range(2):
+            for feature, weight in brute.train(brute.chunks(stage[lane::2], 1), 0.1, start).items():
+                shared[feature] += weight - start.get(feature, 0.0)
+    assert_rows(train(trainer, read_table(spark, awkward_dir, "examples").where("shard = 7")), shared.items())
+
+
+def test_a_rerun_on_other_labels_or_from_another_model_is_refused(spark, tmp_path):
+    examples = small_table(spark, SMALL_CASE, SCHEMAS["examples"])
+    run = partial(sgd_jobs.train_sync_batches, output=str(tmp_path), steps=1)
+    assert_rows(run(examples), run(examples).collect())
+    with pytest.raises(ValueError, match="other input or settings"):
+        run(examples.withColumn("label", -examples.label))
+    with pytest.raises(ValueError, match="other input or settings"):
+        run(examples, start=small_table(spark, [(2, 1.0)], MODEL_SCHEMA))
+
+
+def test_a_longer_model_trains_indices_beyond_the_default(spark, tmp_path):
+    examples = small_table(spark, [(0, 0, 1, [40_000_000], [1.0])], SCHEMAS["examples"])
+    layout = replace(DEFAULT_LAYOUT, num_features=40_000_001)
+    assert_rows(sgd_jobs.train_sync_batches(examples, str(tmp_path), steps=1, layout=layout), [(40_000_000, 0.05)])
+
+
+def test_the_fitted_model_does_not_depend_on_the_unit_of_the_values(spark, standard_dir, tmp_path):
+    examples = read_table(spark, standard_dir, "examples")
+    tenfold = examples.selectExpr("* EXCEPT (feat_value)", "transform(feat_value, x -> float(10 * x)) AS feat_value")
+    model = local_sgd.fit_classifier(tenfold, str(tmp_path / "model"), passes=2)
+    weights = {feature: 10 * weight for feature, weight in model.collect()}
+    assert brute.loss(weights, brute.holdout(brute.examples(standard_dir))) < 0.8 * math.log(2)
 
 
 def test_restartable_training(spark, data_dir):
