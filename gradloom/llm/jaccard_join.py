@@ -5,6 +5,7 @@ after its smallest member, its anchor. The buckets of one anchor are verified to
 rather than once per band. A large neighbourhood is cut into blocks, and each pair of blocks is a tile for any task.
 """
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -79,7 +80,7 @@ class JaccardJoin:
 def _sign(docs: DataFrame, banding: Banding, width: int) -> DataFrame:
     """Each row's band hashes and its ``member``, a digest that only texts with the same shingles share."""
 
-    def sign(texts):
+    def sign(texts: pa.Array) -> list:
         sets = shingles(texts, width)
         return [sets.totals(sets.values), sets.sizes, matrix_column(banding.band_hashes(sets))]
 
@@ -128,5 +129,5 @@ def _classify(members: DataFrame, links: DataFrame) -> DataFrame:
         .where("n_links > 0")
     )
     leaders = linked.groupBy("root").agg(F.min("first").alias("first"))
-    named = Lookup(stored(leaders.selectExpr("root", "first.doc_id AS class_id", "first.document AS representative")), "root")
-    return named.attach(linked.drop("first")).drop("root")
+    named = stored(leaders.selectExpr("root", "first.doc_id AS class_id", "first.document AS representative"))
+    return Lookup(named, "root").attach(linked.drop("first")).drop("root")

@@ -91,7 +91,7 @@ def _candidates(seats: Sequence[_Seat]) -> tuple[np.ndarray, np.ndarray]:
 def _jaccard(seats: Sequence[_Seat], first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """Intersections are products of 0/1 matrices over the shingles that more than one text holds."""
     is_left, is_right = (np.bincount(side, minlength=len(seats)) > 0 for side in (first, second))
-    sets = [np.unique_counts(seat.shingles[: None if used else 0]).values for seat, used in zip(seats, is_left | is_right)]
+    sets = [np.unique_counts(seat.shingles).values for seat in seats]
     sizes = np.array([len(values) for values in sets])
     _, numbers, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     is_shared = (holders > 1)[numbers]

@@ -43,7 +43,7 @@ class LanguageIdentifier:
         sample_documents: int = 5000,
         most_ngrams: int = 100_000,
         false_rejections: float = 0.005,
-        least_tolerance: float = 0.6,
+        least_tolerance: float = 0.4,
     ) -> LanguageIdentifier:
         """Learn from ``text`` and ``lang`` alone; rows in which either is null are ignored.
 
@@ -110,8 +110,8 @@ def _sample(labelled: DataFrame, per_language: int) -> DataFrame:
     sizes = labelled.groupBy("lang").count().take(MOST_LANGUAGES + 1)
     if len(sizes) > MOST_LANGUAGES:
         raise ValueError(f"lang has more than {MOST_LANGUAGES} values")
-    rates = small_table(labelled.sparkSession, ((lang, per_language / n) for lang, n in sizes), "lang string, rate double")
-    chosen = labelled.join(F.broadcast(rates), "lang").where(uniform(0, F.xxhash64("text")) < F.col("rate"))
+    sized = labelled.join(F.broadcast(small_table(labelled.sparkSession, sizes, "lang string, n bigint")), "lang")
+    chosen = sized.where(uniform(0, F.xxhash64("text")) < per_language / F.col("n"))
     distinct = chosen.select("lang", "text").distinct()
     return distinct.withColumn("calibrates", uniform(1, F.xxhash64("text")) < _CALIBRATION_SHARE)
 

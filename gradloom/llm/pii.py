@@ -41,10 +41,11 @@ class PersonalDataDetector:
         calibrate their probabilities, and give each kind the lowest threshold from one half up that reaches
         ``precision``. A kind without such evidence is left to the strict rules.
         """
-        proposed = labelled.selectExpr("xxhash64(text) AS draw", "spans", f"explode_outer({candidates(GENERATORS)}) AS span")
+        proposed = labelled.selectExpr("text", "spans", f"explode_outer({candidates(GENERATORS)}) AS span")
         is_true = "exists(spans, truth -> truth.kind = span.kind AND truth.start = span.start AND truth.end = span.end)"
         sample = (
             proposed.where("span IS NOT NULL")
+            .withColumn("draw", F.xxhash64("text"))
             .selectExpr("draw", "span.start", "span.kind", f"{FEATURE_VECTOR} AS x", f"{is_true} IS TRUE AS y")
             .orderBy("draw", "start", "kind", "x")
             .take(sample_candidates)

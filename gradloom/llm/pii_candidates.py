@@ -83,6 +83,7 @@ GENERATORS = (
     Generator("ip", "digit", r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}+:){2,7}[0-9A-Fa-f]{1,4}(?![\w:])"),
     Generator("card", "digit", r"(?<![\w.-])[0-9](?:[ .-]?[0-9]){12,18}(?!\w)"),
     Generator("phone", "digit", r"(?<![\w+./-])\+?\(?[0-9](?:[ ()./-]{0,2}+[0-9]){6,14}(?!\w|[ .-][0-9]{4})"),
+    Generator("phone", "digit", r"(?<![\w+./-])(?:\+?1[ .-])?\(?[0-9]{3}\)?[ .-][0-9]{3}[.-][0-9]{4}(?![\w-])"),
     Generator("ssn", "digit", r"(?<![\w-])[0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4}(?![\w-])"),
     Generator("iban", "digit", r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)"),
 )
@@ -116,7 +117,7 @@ FEATURE_VECTOR = f"array({', '.join(FEATURES)})"
 
 
 def candidates(generators: tuple[Generator, ...]) -> str:
-    """SQL for all spans that the generators propose in ``text``, with their ``kind`` and whether they are ``proven``."""
+    """SQL for the spans that the generators propose in ``text``, each with its ``kind`` and if it is ``proven``."""
 
     def proposals(generator: Generator) -> str:
         found = f"filter({matches('text', generator.pattern, _CONTEXT)}, span -> {generator.proof or 'true'})"

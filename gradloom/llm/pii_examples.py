@@ -69,15 +69,17 @@ def labelled_examples(spark: SparkSession, size: int = 6000, seed: int = 0) -> D
     with_luhn = f"filter(transform(sequence(0, 9), n -> replace(draft, '?', string(n))), v -> {passes_luhn('v')})[0]"
     accounts = "transform(sequence(2, 98), n -> replace(draft, '!!', lpad(string(n), 2, '0')))"
     with_check = f"filter({accounts}, v -> {passes_mod_97('v')})[0]"
+    checked = f"CASE WHEN draft LIKE '%?' THEN {with_luhn} WHEN draft LIKE '%!!%' THEN {with_check} ELSE draft END"
+    group = F.expr(f"least({draw(-1, 2 * len(personal))}, {len(personal)}) + 1")
     cue, filler, unit = one_of("cue", "cues"), one_of("filler", repr(_FILLERS)), one_of("unit", repr(_UNITS))
     return (
         spark.range(size)
-        .select("id", F.inline(F.slice(groups, F.expr(f"least({draw(-1, 2 * len(personal))}, {len(personal)}) + 1"), 1)))
+        .select("id", F.inline(F.slice(groups, group, 1)))
         .selectExpr("*", f"{one_of('format', 'formats')} AS format")
         .selectExpr("*", f"{filled} AS draft")
         .selectExpr(
             "kind",
-            f"CASE WHEN draft LIKE '%?' THEN {with_luhn} WHEN draft LIKE '%!!%' THEN {with_check} ELSE draft END AS value",
+            f"{checked} AS value",
             f"{filler} || ' ' || IF({draw(-2, 3)} > 0, {cue} || ' ', '') AS before",
             f"' ' || IF(kind IS NULL AND {draw(-3, 5)} = 0, {unit}, {filler}) AS after",
         )

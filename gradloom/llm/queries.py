@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradloom.llm import pii_candidates
-from gradloom.llm.frames import stored
+from gradloom.llm.frames import BATCH_BYTES, stored
 from gradloom.llm.jaccard_join import JaccardJoin
 from gradloom.llm.language_id import LanguageIdentifier
 from gradloom.llm.line_templates import LineTemplates
@@ -20,10 +20,18 @@ from gradloom.llm.secret_scan import FORM_KINDS, common_words, find_secrets
 from gradloom.llm.sentence_pieces import SentencePieces
 from gradloom.llm.text_statistics import with_statistics
 from gradloom.operators.ordering import number_rows
+from gradloom.sources.files import SharedPath
+
+# Parquet's usual unit, which a single task has to read.
+_ROW_GROUP_BYTES = 128 << 20
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/documents.parquet")
+    """The documents. Text takes far more work than its bytes suggest, so one small file is dealt to all cores."""
+    docs = spark.read.parquet(path := f"{data_dir}/documents.parquet")
+    if len(docs.inputFiles()) == 1 and BATCH_BYTES < SharedPath(spark, path).n_bytes() <= _ROW_GROUP_BYTES:
+        return docs.repartition(spark.sparkContext.defaultParallelism, "doc_id")
+    return docs
 
 
 def in_fold(fold: int, folds: int) -> Column:
@@ -48,11 +56,10 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's statistics, and whether it passes the base rules and is no outlier of its language and source."""
+    """Every document's statistics, and whether it passes the base rules and is usual for its language and source."""
     measured = with_statistics(read_documents(spark, data_dir).select("doc_id", "lang", "source", "text"))
-    return flag_outliers(stored(measured.drop("text"))).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance"
-    )
+    counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    return flag_outliers(stored(measured.drop("text"))).select("doc_id", *counts, "base_failed", "kept", "distance")
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

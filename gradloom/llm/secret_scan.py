@@ -21,9 +21,10 @@ FORM_KINDS = tuple(_FORMS)
 KINDS = (*FORM_KINDS, "strong", "weak")
 
 # Where a credential is given: settings, sentences, options, addresses and headers. The last group is the value.
+_SETTING = "pass(?:word|wd|phrase|code|wort)|pwd|secret|token|(?:api|access|secret|private)[_-]?key"
 _VALUE = r"""(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"'`]*[^\s"'`,;.)]))"""
 _CONTEXTS = (
-    rf"""(?i)(?:pass(?:word|wd|phrase|code|wort)|pwd|secret|token|(?:api|access|secret|private)[_-]?key)["']? *[:=]>? *{_VALUE}""",
+    rf"""(?i)(?:{_SETTING})["']? *[:=]>? *{_VALUE}""",
     rf"(?i)\bpass(?:word|phrase|code) (?:is|was):? +{_VALUE}",
     rf"(?i)--(?:password|token|secret) +{_VALUE}",
     r"://[^\s:/@]+:([^\s@/]+)@",

@@ -54,6 +54,7 @@ def redacted(text: str, spans: str) -> str:
     resume = "coalesce(get(covers, k - 1).end, 0)"
     piece = f"array_join(slice(letters, {resume} + 1, cover.start - {resume}), '') || '[' || upper(cover.kind) || ']'"
     rest = f"substring({text}, array_max(covers.end) + 1)"
-    rebuilt = let("letters", f"split({text}, '')", f"array_join(transform(covers, (cover, k) -> {piece}), '') || {rest}")
+    pieces = let("letters", f"split({text}, '')", f"transform(covers, (cover, k) -> {piece})")
+    rebuilt = f"array_join({pieces}, '') || {rest}"
     covered = let("covers", f"transform({clusters(spans)}, members -> {cover})", rebuilt)
     return f"IF(size({spans}) > 0, {covered}, {text})"

@@ -30,7 +30,7 @@ class _Boundary:
 
 
 class StreamingViterbi:
-    """``ids`` and ``scores`` are by piece. Other characters become the ``byte_ids`` of their bytes, or ``unknown_id``."""
+    """``ids`` and ``scores`` are by piece. Other characters become their ``byte_ids``, or else ``unknown_id``."""
 
     def __init__(
         self,

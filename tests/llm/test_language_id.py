@@ -20,14 +20,17 @@ def kneser_ney(counts, ngram):
         return 2.0**-14
     lower = kneser_ney(Counter(seen[1:] for seen in counts), ngram[1:])
     followers = [count for seen, count in counts.items() if seen[:-1] == ngram[:-1]]
+    if not followers:
+        return lower
     once, twice = (list(counts.values()).count(times) for times in (1, 2))
     discount = min(max(once / max(once + 2 * twice, 1), 0.3), 0.9)
-    return (max(counts[ngram] - discount, 0) + discount * len(followers) * lower) / sum(followers) if followers else lower
+    return (max(counts[ngram] - discount, 0) + discount * len(followers) * lower) / sum(followers)
 
 
 def test_ngrams_ignore_case_and_signs_and_never_cross_texts():
     ngrams, sequences = character_ngrams(pa.array(["1. Ab, É!", None, "?", "c"]), 3)
-    assert ["".join(map(chr, row)) for row in ngrams[sequences.values]] == ["  a", " ab", "ab ", "b é", " é ", "  c", " c "]
+    spelled = ["".join(map(chr, row)) for row in ngrams[sequences.values]]
+    assert spelled == ["  a", " ab", "ab ", "b é", " é ", "  c", " c "]
     assert sequences.sizes.tolist() == [5, 0, 0, 2]
 
 
@@ -66,4 +69,5 @@ def test_equal_models_tie_to_the_first_language(spark):
 def test_without_labels_nothing_is_named_or_rejected(spark):
     identifier = LanguageIdentifier.train(documents(spark, []))
     assert identifier.predict(documents(spark, [])).collect() == []
-    assert identifier.predict(texts_table(spark, ["word"])).select("lang_pred", "rejected").collect() == [("und", False)]
+    [row] = identifier.predict(texts_table(spark, ["word"])).collect()
+    assert (row.lang_pred, row.rejected) == ("und", False)

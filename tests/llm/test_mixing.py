@@ -18,7 +18,8 @@ def targets(sizes):
     full = {}
     while True:
         left = 1.5 * sum(sizes.values()) - sum(full.values())
-        shares = {s: left * w / sum(weights[s] for s in weights.keys() - full) for s, w in weights.items() if s not in full}
+        still_open = {source: weight for source, weight in weights.items() if source not in full}
+        shares = {source: left * weight / sum(still_open.values()) for source, weight in still_open.items()}
         if not (over := {source: 2 * sizes[source] for source in shares if shares[source] > 2 * sizes[source]}):
             return full | shares
         full |= over

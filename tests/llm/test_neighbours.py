@@ -16,8 +16,9 @@ SCHEMA = "vec_id bigint, embedding array<float>"
 
 
 def exact_neighbours(vectors, query_id, k):
-    scores = {key: sum(a * b for a, b in zip(vectors[query_id], own)) for key, own in vectors.items() if key != query_id}
-    return [(query_id, rank, key, scores[key]) for rank, key in enumerate(sorted(scores, key=lambda i: (-scores[i], i)), 1)][:k]
+    scores = {key: sum(a * b for a, b in zip(vectors[query_id], own)) for key, own in vectors.items()}
+    best = sorted(scores.keys() - {query_id}, key=lambda key: (-scores[key], key))[:k]
+    return [(query_id, rank, key, scores[key]) for rank, key in enumerate(best, 1)]
 
 
 def recall(vectors, rows, k):
@@ -51,7 +52,8 @@ def test_recall_with_a_sampled_tree_unequal_lengths_and_a_third_of_copies(spark)
     points[::3] = 4
     vectors = dict(enumerate(points.tolist()))
     table = small_table(spark, vectors.items(), SCHEMA)
-    rows = TreeIndex(table, sample_values=4000, block_rows=200).search(table.where("vec_id < 90"), 5, lane_queries=50).collect()
+    index = TreeIndex(table, sample_values=4000, block_rows=200)
+    rows = index.search(table.where("vec_id < 90"), 5, lane_queries=50).collect()
     assert recall(vectors, rows, 5) >= 0.9
     assert [row.vec_id for row in sorted(rows) if row.query_id == 3] == [0, 6, 9, 12, 15]
 

@@ -112,8 +112,9 @@ def test_sharding_changes_no_score_and_context_helps_on_new_texts(spark, tmp_pat
     rows, path = list(chains(300)), str(tmp_path / "model")
     NgramModel.train(documents(spark, rows[:250]), path, frequent_words=20, shard_tokens=300)
     plain = PlainModel(row[1] for row in rows[:250])
-    expected = [(row[0], *plain.score(row[1])) for row in [*rows[250:], (300, "W1 never seen W4 W13")]]
-    assert_rows(NgramModel(spark, path).score(documents(spark, [*rows[250:], (300, "W1 never seen W4 W13", "", "")])), expected)
+    new = [*rows[250:], (300, "W1 never seen W4 W13", None, None)]
+    expected = [(row[0], *plain.score(row[1])) for row in new]
+    assert_rows(NgramModel(spark, path).score(documents(spark, new)), expected)
     assert sum(row[4] for row in expected) > 0.7 * sum(row[3] for row in expected)
     with pytest.raises(FileExistsError):
         NgramModel.train(documents(spark, rows), path)

@@ -72,6 +72,7 @@ def test_format_and_context_decide_what_is_redacted(spark, detector):
         "Write to pat [at] example [dot] com soon": "Write to [EMAIL] soon",
         "SSN 078-05-1120, IBAN DE89 3704 0044 0532 0130 00.": "SSN [SSN], IBAN [IBAN].",
         "Amex 3782 822463 10005 from 2001:db8::ff00:42:8329 and 192.0.2.7": "Amex [CARD] from [IP] and [IP]",
+        "+1 (415) 555-0132 192.0.2.170": "[PHONE] [IP]",
         "phone: 9125550132; order 9125550132": "phone: [PHONE]; order 9125550132",
     }
     harmless = ["On 2021-03-14 at 12:30:05, 1 250 000 people saw 3.1415926", "ISBN 978-3-161-48410-0", "", None]

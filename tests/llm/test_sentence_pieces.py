@@ -21,7 +21,8 @@ def model_file():
 
 
 def mixed_texts():
-    rng, parts = random.Random(0), [" ", " " * 7, "\n", "the", "ing", "é", "末", "🦑", "12", "--", "<s>", "aaa", "\t", "."]
+    rng = random.Random(0)
+    parts = [" ", " " * 7, "\n", "the", "ing", "é", "末", "🦑", "12", "--", "<s>", "aaa", "\t", "."]
     return ["".join(rng.choices(parts, k=rng.randint(1, 40))) for _ in range(300)] + ["a" * 3000, " " * 500]
 
 
@@ -41,7 +42,8 @@ def test_a_unigram_model_gets_its_best_path(model_file, tmp_path):
     for piece in model.pieces:
         piece.score = -rng.randrange(256, 1024) / 64
     (tmp_path / "unigram.model").write_bytes(model.SerializeToString())
-    library, ours = SentencePieceProcessor(model_proto=model.SerializeToString()), SentencePieces(tmp_path / "unigram.model")
+    library = SentencePieceProcessor(model_proto=model.SerializeToString())
+    ours = SentencePieces(tmp_path / "unigram.model")
     for text in mixed_texts():
         assert list(ours.viterbi.encode(" " + text)) == library.encode(text)
 
@@ -56,7 +58,8 @@ def test_ids_are_committed_while_an_endless_text_is_still_being_read(model_file)
 
 def test_decoding_odd_ids_and_empty_tables(spark, model_file):
     pieces = SentencePieces(model_file)
-    lists = small_table(spark, enumerate([[1, 272, 2], [None, -1, 10**6], [3 + 0xC3], [], None]), "k int, ids array<int>")
+    marked, unknown, half_a_character = [1, 272, 2], [None, -1, 10**6], [3 + 0xC3]
+    lists = small_table(spark, enumerate([marked, unknown, half_a_character, [], None]), "k int, ids array<int>")
     assert [row.text for row in pieces.decode(lists).orderBy("k").collect()] == ["the", "⁇  ⁇  ⁇ ", "�", "", None]
     assert pieces.decode(pieces.encode(texts_table(spark, []))).collect() == []
     assert [row.ids for row in pieces.encode(texts_table(spark, [None, ""], "ids")).collect()] == [None, []]
