@@ -75,6 +75,7 @@ _OPTIONS = {
     "side": {"type": int, "default": 100_000, "help": "rows and columns (default: %(default)s)"},
     "splits": {"type": int, "default": 10, "help": "blocks along each side (default: %(default)s)"},
     "tile-size": {"type": int, "default": tiles.TILE_SIZE, "help": "side of a full tile (default: %(default)s)"},
+    "panel-side": {"type": int, "default": tile_products.PANEL_SIDE, "help": "side of what a task multiplies at once"},
     "new-size": {"type": int, "required": True, "help": "side of the new tiles"},
     "iterations": {"type": int, "default": 10},
     "tolerance": {"type": float, "help": "iterate to this relative error instead, and normalise the scores"},
@@ -153,7 +154,8 @@ def _train(spark: SparkSession, args: Args) -> DataFrame:
 def _train_epochs(spark: SparkSession, args: Args) -> DataFrame:
     """Train from record files in large synchronous steps, with a new file order in every epoch."""
     settings = _given(args, "rate", "epochs", "steps_per_epoch", "seed", "stop_after")
-    report = epoch_training.train_epochs(read_record_folder(spark, args.records), args.output, _layout(args), **settings)
+    files = read_record_folder(spark, args.records)
+    report = epoch_training.train_epochs(files, args.output, _layout(args), **settings)
     return report.select("epoch", "step", "test_errors").distinct().orderBy("step")
 
 
@@ -261,10 +263,11 @@ def _retile(spark: SparkSession, args: Args) -> None:
     write_tiles(retiled, args.output, args.new_size)
 
 
-@_job("square-tiles", "tiles output tile-size")
+@_job("square-tiles", "tiles output tile-size panel-side")
 def _square_tiles(spark: SparkSession, args: Args) -> None:
     """Multiply a tiled matrix by itself."""
-    write_tiles(tile_products.square(spark.read.parquet(args.tiles), args.tile_size), args.output, args.tile_size)
+    product = tile_products.square(spark.read.parquet(args.tiles), args.tile_size, args.panel_side)
+    write_tiles(product, args.output, args.tile_size)
 
 
 @_job("square-cells", "cells output")

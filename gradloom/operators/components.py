@@ -48,6 +48,6 @@ def relation_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
         .selectExpr("*", "coalesce(root, vertex_id) AS component")
         .selectExpr("relation", "vertex_id", "listed", "struct(graph, component) AS group")
     )
-    sizes = members.groupBy("group").agg(F.expr("count(*) AS n_members"), F.expr("count_if(listed IS NULL) AS n_missing"))
-    counted = Lookup(scratch_table(sizes), "group").attach(members)
+    counts = F.expr("count(*) AS n_members"), F.expr("count_if(listed IS NULL) AS n_missing")
+    counted = Lookup(scratch_table(members.groupBy("group").agg(*counts)), "group").attach(members)
     return counted.select("relation", "vertex_id", "group.component", "n_members", "n_missing")

@@ -43,7 +43,7 @@ class Lookup:
         budget = broadcast_budget(spark)
         fixed = _BYTES_PER_ROW + _BYTES_PER_COLUMN * len(table.columns)
         texts = [f"octet_length({name})" for name, kind in table.dtypes if kind == "string"]
-        lists = [f"{_BYTES_PER_COLUMN}L * array_size({name})" for name, kind in table.dtypes if kind.startswith("array")]
+        lists = [f"{_BYTES_PER_COLUMN}L * array_size({name})" for name, kind in table.dtypes if kind[:5] == "array"]
         width = " + ".join([str(fixed), *(f"coalesce({size}, 0L)" for size in texts + lists)])
         [(total, widest)] = table.selectExpr(f"sum({width})", f"max({width})").collect()
         whole_tables_allowed = not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")

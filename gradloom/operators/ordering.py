@@ -63,13 +63,14 @@ def running_total(
 
 def previous_value(rows: DataFrame, value: str, name: str, groups: Sequence[str]) -> DataFrame:
     """Add ``name``: the next smaller ``value`` in each row's group, in which values are unique; null for the first."""
-    return _running(rows, F.max, value, [value], groups, -1).selectExpr(*rows.columns, f"nvl(_within, _carry) AS {name}")
+    parts = _running(rows, F.max, value, [value], groups, -1)
+    return parts.selectExpr(*rows.columns, f"coalesce(_within, _carry) AS {name}")
 
 
 def _running(
     rows: DataFrame, fold: Callable[[str], Column], value: str, order: Sequence[str], groups: Sequence[str], last: int
 ) -> DataFrame:
-    """Fold ``value`` over a group's earlier ranges (``_carry``), and in its own up to ``last`` rows on (``_within``)."""
+    """Fold ``value`` over a group's earlier ranges (``_carry``) and its own, up to row ``last`` (``_within``)."""
     ranged = cut_lineage(rows.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id()))
     earlier_ranges = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     # Only the first group of a range can continue an earlier range, so there is one carry per range at most.

@@ -17,12 +17,12 @@ from gradloom.sources.scratch import cut_lineage
 _PRODUCT_SCHEMA = "bi bigint, bj bigint, n_rows int, n_cols int, cells array<double>"
 
 # The longest side of the square of cells that a task multiplies at once: 8 MB per factor.
-_PANEL_SIDE = 1024
+PANEL_SIDE = 1024
 
 
 def pair_products(pairs: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
     """Multiply each sound tile of ``mirror_pairs`` by its sound partner, padded with zeros if need be."""
-    at_once = max(1, _PANEL_SIDE**2 // tile_size**2)
+    at_once = max(1, PANEL_SIDE**2 // tile_size**2)
 
     def multiply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -36,17 +36,18 @@ def pair_products(pairs: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
     return with_partners(sound).mapInArrow(multiply, _PRODUCT_SCHEMA)
 
 
-def square(tiles: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
+def square(tiles: DataFrame, tile_size: int = TILE_SIZE, panel_side: int = PANEL_SIDE) -> DataFrame:
     """The matrix times itself, as tiles of doubles.
 
     Tiles are grouped into square panels, and each is copied once per product panel that needs it
     instead of once per product tile, which cuts the shuffle by up to the panel's side. A task reads
-    the factors of a product panel in order and holds only one pair of them at a time.
+    the factors of a product panel in order and holds only one pair of them at a time. Doubling
+    ``panel_side`` halves the shuffle and takes four times the memory.
     """
     sound = cut_lineage(sound_tiles(tiles, tile_size))
     # A small matrix gets smaller panels, so that there are enough of them to keep all tasks busy.
     tiles_per_task = sound.count() // (2 * shuffle_partitions(tiles.sparkSession))
-    span = max(1, min(_PANEL_SIDE // tile_size, math.isqrt(tiles_per_task)))
+    span = max(1, min(panel_side // tile_size, math.isqrt(tiles_per_task)))
 
     # Panel (pi, pj) of the product is the sum over pk of panel (pi, pk) times panel (pk, pj).
     left = sound.selectExpr(f"bi div {span} AS pi", f"bj div {span} AS pk", "true AS is_left", "*")

@@ -53,7 +53,8 @@ def file_watcher(spark: SparkSession) -> DataStreamReader:
 
     A backlog is cut into micro-batches of ``batch_bytes``.
     """
-    return spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d", maxBytesPerTrigger=batch_bytes(spark))
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+    return reader.option("maxBytesPerTrigger", batch_bytes(spark))
 
 
 def batch_bytes(spark: SparkSession) -> int:

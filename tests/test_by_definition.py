@@ -240,7 +240,8 @@ def graph(data):
     users = {end: ("John Doe", "Missing", True) for edge in edges for end in edge[:2]}
     for vertex, rows in brute.grouped(brute.table(data, "graph_vertices"), lambda row: row["vertex_id"]).items():
         choices = [(row["user_name"], row["user_role"]) for row in rows]
-        users[vertex] = *min(choices, key=lambda user: [() if text is None else (text.encode(),) for text in user]), False
+        least = min(choices, key=lambda user: [() if text is None else (text.encode(),) for text in user])
+        users[vertex] = *least, False
     return users, edges
 
 

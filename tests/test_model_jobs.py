@@ -49,7 +49,10 @@ def test_an_extended_model_trains_on_the_recovered_examples(spark, awkward_dir):
     rows = brute.table(awkward_dir, "examples")
     admitted = [row for row in rows if brute.verdict(row, 40_000_000) == "valid"]
     weights = brute.train([brute.training(admitted)] * 5, start=brute.finite(brute.table(awkward_dir, "model_weights")))
-    scored = {r["example_id"]: ("valid" if brute.is_valid(r) else "recovered", brute.margin(weights, r)) for r in admitted}
+    scored = {
+        row["example_id"]: ("valid" if brute.is_valid(row) else "recovered", brute.margin(weights, row))
+        for row in admitted
+    }
     expected = [(row["example_id"], row["shard"], *scored.get(row["example_id"], ("rejected", None))) for row in rows]
     assert {row[2] for row in expected} == {"valid", "recovered", "rejected"}
     assert_rows(training.extend_model_job(spark, awkward_dir), expected)

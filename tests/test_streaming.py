@@ -140,7 +140,8 @@ def test_unordered_files_in_several_batches_give_the_daily_model(spark, awkward_
 
 
 def test_a_feed_that_fills_more_batches_gets_more_and_old_models_go(spark, awkward_dir, tmp_path, monkeypatch):
-    feed, stored = read_table(spark, awkward_dir, "example_feed"), SharedPath(spark, awkward_dir) / "example_feed.parquet"
+    feed = read_table(spark, awkward_dir, "example_feed")
+    stored = SharedPath(spark, awkward_dir) / "example_feed.parquet"
     monkeypatch.setattr("gradloom.streaming.job.batch_bytes", lambda _: stored.n_bytes() // 3 + 1)
     job = OnlineTrainer(spark, str(tmp_path), read_holdout(spark, awkward_dir), keep_models=2)
     job.backfill(feed, deliveries_by_hash(count_deliveries(stored), "message_id"))
