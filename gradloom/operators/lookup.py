@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gradloom.execution import is_single_machine
 from gradloom.sources.scratch import cut_lineage
+from gradloom.sources.tables import stored_rows_bound
 
 BROADCAST_BYTES_SETTING = "spark.gradloom.lookup.broadcastBytes"
 
@@ -44,8 +45,11 @@ class Lookup:
         fixed = _BYTES_PER_ROW + _BYTES_PER_COLUMN * len(table.columns)
         texts = [f"octet_length({name})" for name, kind in table.dtypes if kind == "string"]
         lists = [f"{_BYTES_PER_COLUMN}L * array_size({name})" for name, kind in table.dtypes if kind[:5] == "array"]
-        width = " + ".join([str(fixed), *(f"coalesce({size}, 0L)" for size in texts + lists)])
-        [(total, widest)] = table.selectExpr(f"sum({width})", f"max({width})").collect()
+        if not (texts or lists) and (n_rows := stored_rows_bound(table)) is not None:
+            total, widest = n_rows * fixed, fixed
+        else:
+            width = " + ".join([str(fixed), *(f"coalesce({size}, 0L)" for size in texts + lists)])
+            [(total, widest)] = table.selectExpr(f"sum({width})", f"max({width})").collect()
         whole_tables_allowed = not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
         self.n_bytes = total or 0
         self.fits = whole_tables_allowed and self.n_bytes <= budget

@@ -72,6 +72,16 @@ class SharedPath:
         """The size of this file, or of all files below this folder."""
         return self._files.getContentSummary(self._path).getLength()
 
+    def n_parquet_rows(self) -> int:
+        """The rows of this Parquet file, as its footer states them."""
+        jvm, settings = self.spark._jvm, self.spark._jsc.hadoopConfiguration()
+        source = getattr(jvm, "org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(self._path, settings)
+        reader = getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader").open(source)
+        try:
+            return reader.getRecordCount()
+        finally:
+            reader.close()
+
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 

@@ -1,6 +1,7 @@
 """The input tables with their declared schemas, and Parquet tables in general."""
 
 from collections.abc import Iterable, Sequence
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,6 +31,7 @@ SCHEMAS = {
 
 _BATCH_BYTES_PER_PARTITION = 64 << 20
 _CELLS_PER_ROW_GROUP = 1 << 19
+_FEW_FILES = 4
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -107,6 +109,17 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def stored_rows_bound(rows: DataFrame) -> int | None:
+    """At most how many rows a plain read of a few Parquet files has, which takes no job; None for any other plan."""
+    plan = rows._jdf.queryExecution().analyzed()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    files = rows.inputFiles() if plan.nodeName() == "LogicalRelation" else []
+    if not 0 < len(files) <= _FEW_FILES or not all(file.endswith(".parquet") for file in files):
+        return None
+    return sum(SharedPath(rows.sparkSession, unquote(file)).n_parquet_rows() for file in files)
+
+
 def fingerprint(rows: DataFrame, *columns: str) -> str:
     """A digest of some columns that ignores row order, by which a resumed job recognises its input."""
     digest = f"sum(CAST(xxhash64({', '.join(columns)}) AS decimal(28, 0)))"

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gradloom.operators.lookup import BROADCAST_BYTES_SETTING, Lookup, broadcast_budget
+from gradloom.sources.tables import stored_rows_bound, write_table
 from tests.compare import assert_rows
 
 
@@ -39,3 +40,10 @@ def test_text_counts_against_the_broadcast_budget(spark, settings):
     settings(BROADCAST_BYTES_SETTING, 10_000)
     assert Lookup(spark.range(10).selectExpr("id", "repeat('x', 10) AS name"), "id").fits
     assert not Lookup(spark.range(10).selectExpr("id", "repeat('x', 2000) AS name"), "id").fits
+
+
+def test_a_stored_table_is_measured_by_its_footers_unless_its_plan_adds_rows(spark, tmp_path):
+    table = write_table(spark.range(0, 100, 1, 2), tmp_path / "a table")
+    assert Lookup(table, "id").n_bytes == Lookup(spark.range(100), "id").n_bytes
+    assert stored_rows_bound(table.where("id > 9")) == 100
+    assert stored_rows_bound(table.selectExpr("explode(array(id, -id))")) is None
