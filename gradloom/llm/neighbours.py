@@ -146,7 +146,8 @@ class TreeIndex:
 
         schema = "vec_id bigint, vector array<double>, for_block int, leaves array<int>"
         # A query is copied for each block that it visits, so the more blocks, the fewer queries at a time.
-        return map_slices(queries, route, schema, "vector", slice_bytes=(1 << 18) // self._blocks[-1].stop + 1)
+        at_a_time = (1 << 18) // self._blocks[-1].stop + 1
+        return map_slices(spread_by(queries, "vec_id"), route, schema, "vector", at_a_time)
 
     def _merge(self, hits: DataFrame, k: int) -> DataFrame:
         """Each query's best ``k`` hits as a sorted list, merged in two steps so that no group is large."""
