@@ -14,6 +14,7 @@ import json
 import math
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
+from functools import reduce
 from itertools import groupby, islice, pairwise
 from operator import itemgetter
 
@@ -102,12 +103,13 @@ class NgramModel:
         (folder / "shape.json").write_text(json.dumps(asdict(shape)))
         return cls(spark, str(folder))
 
-    def score(self, docs: DataFrame) -> DataFrame:
+    def score(self, docs: DataFrame, waves: int = 2) -> DataFrame:
         """One row of ``SCORE_SCHEMA`` for each row of ``docs``, over its whole text.
 
         ``score`` and ``unigram_score`` are log10 probabilities, and ``n_known`` counts tokens seen in training.
         A null or empty text is its end token alone. Null and repeated ids are carried as they are, other columns
-        are ignored, and an empty table gives no rows.
+        are ignored, and an empty table gives no rows. The documents are scored in ``waves``, each of which releases its
+        shuffles before the next begins, so more waves need less disk and read the model more often.
         """
         spark, shape, location = docs.sparkSession, self.shape, self.folder.qualified()
         files, file = task_file_system(f"{location}/{_FREQUENT_FILE}")
@@ -131,15 +133,19 @@ class NgramModel:
         def add_up(block: pa.Table, answers: pa.Table) -> pa.Table:
             return _score_block(block, answers, shared.value, shape)
 
+        def score_wave(some: DataFrame) -> DataFrame:
+            questions = map_batches(some.select("block", "tokens"), ask, "block bigint, shard int, packet binary")
+            by_shard = questions.hint("rebalance", "shard").sortWithinPartitions("shard")
+            answers = stored(map_batches(by_shard, answer, "asker bigint, shard int, packet binary"))
+            by_block = spread_by(some, "block").groupBy("block").cogroup(spread_by(answers, "asker").groupBy("asker"))
+            return stored(by_block.applyInArrow(add_up, SCORE_SCHEMA))
+
         inputs = docs.select(F.col("doc_id").cast("bigint"), "text")
         encoded = map_slices(inputs, encode, "doc_ids array<bigint>, tokens binary", slice_bytes=_BLOCK_BYTES)
         # Stored, so that a block keeps its number and content when a later task is repeated.
         blocks = stored(encoded.withColumn("block", F.monotonically_increasing_id()))
-        questions = map_batches(blocks.select("block", "tokens"), ask, "block bigint, shard int, packet binary")
-        by_shard = questions.hint("rebalance", "shard").sortWithinPartitions("shard")
-        answers = stored(map_batches(by_shard, answer, "asker bigint, shard int, packet binary"))
-        by_block = spread_by(blocks, "block").groupBy("block").cogroup(spread_by(answers, "asker").groupBy("asker"))
-        return by_block.applyInArrow(add_up, SCORE_SCHEMA)
+        wave = F.pmod(F.xxhash64("block"), F.lit(waves))
+        return reduce(DataFrame.union, (score_wave(blocks.where(wave == number)) for number in range(waves)))
 
 
 class _FrequentWords:
