@@ -55,9 +55,15 @@ class FrameReader:
 
         A ``truncated`` or ``bad_length`` frame is the last, because the next one cannot be found.
         """
-        self._stream.seek(offset)
         read = self._stream.read
+        for start, status, length in self.headers(offset, end):
+            yield start, status, read(length), int.from_bytes(read(_TRAILER_BYTES), "little")
+
+    def headers(self, offset: int, end: int) -> Iterator[tuple[int, str, int]]:
+        """Offset, status and payload length of the same frames, found by seeking past their payloads."""
+        seek, read = self._stream.seek, self._stream.read
         while offset < end:
+            seek(offset)
             if offset + _HEADER_BYTES > self._size:
                 status = "truncated"
             elif (length := self._payload_length(read(_HEADER_BYTES))) is None:
@@ -65,10 +71,10 @@ class FrameReader:
             elif offset + FRAME_OVERHEAD + length > self._size:
                 status = "truncated"
             else:
-                yield offset, "ok", read(length), int.from_bytes(read(_TRAILER_BYTES), "little")
+                yield offset, "ok", length
                 offset += FRAME_OVERHEAD + length
                 continue
-            yield offset, status, b"", 0
+            yield offset, status, 0
             return
 
     def guess_frame_start(self, offset: int, end: int) -> int:

@@ -70,7 +70,7 @@ def _walk(file: FrameReader, piece: dict, first_offset: int) -> dict:
     if piece["end_offset"] == piece["file_size"]:
         return piece | {"first_offset": first_offset, "n_frames": 0, "next_offset": None}
     n_frames, next_offset = 0, first_offset
-    for offset, status, payload, _ in file.frames(first_offset, piece["end_offset"]):
+    for offset, status, length in file.headers(first_offset, piece["end_offset"]):
         n_frames += 1
-        next_offset = offset + FRAME_OVERHEAD + len(payload) if status == "ok" else None
+        next_offset = offset + FRAME_OVERHEAD + length if status == "ok" else None
     return piece | {"first_offset": first_offset, "n_frames": n_frames, "next_offset": next_offset}
