@@ -67,6 +67,7 @@ _OPTIONS = {
     "epochs": {"type": int, "help": "passes over the files, each in a new order (default: 3)"},
     "steps-per-epoch": {"type": int, "help": "synchronous steps in an epoch (default: 5)"},
     "keep-models": {"type": int, "help": "how many of the per-batch models that this run writes stay (default: 10)"},
+    "reshuffle-files": {"action": "store_true", "help": "visit the files in a new random order in every epoch"},
     "pooled": {"action": "store_true", "help": "score each batch as one example under its first label"},
     "stop-after": {"type": int, "help": "stop at this counter value; rerun without it to resume"},
     "passes": {"type": int, "help": "passes over the training set"},
@@ -138,14 +139,15 @@ def _split(spark: SparkSession, args: Args) -> None:
 @_job(
     "train",
     "records output mode workers holdout num-features rate batch-size steps test-every test-size pooled seed stop-after"
-    " lanes run-length",
+    " lanes run-length reshuffle-files",
 )
 def _train(spark: SparkSession, args: Args) -> DataFrame:
     """Train from record files in one of the four SGD modes, logging hold-out errors."""
     changes = _given(args, "rate", "batch_size", "steps", "test_every", "pooled", "seed", "lanes", "run_length")
     if args.mode.startswith("sync") and _given(args, "lanes", "run_length"):
         raise ValueError("only the asynchronous modes have lanes and runs")
-    trainer = replace(sgd_jobs.MODES[args.mode], cover_data=args.steps is None, **changes)
+    changes |= {"cover_data": args.steps is None, "reshuffle_files": args.reshuffle_files}
+    trainer = replace(sgd_jobs.MODES[args.mode], **changes)
     files, limits = read_record_folder(spark, args.records), _given(args, "test_size", "stop_after")
     return sgd_jobs.train_from_records(files, args.output, trainer, _layout(args), **limits)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gradloom.arithmetic import ceil_div
 from gradloom.functions.seeded import shuffle_key
 from gradloom.layout import ShardLayout
-from gradloom.operators.ordering import Numbered, number_rows
+from gradloom.operators.ordering import Numbered, number_rows, running_total
 from gradloom.sources.tables import small_table
 
 EXAMPLE_ORDER = ("shard", "example_id")
@@ -25,6 +25,9 @@ TEST_WINDOW = 10_000
 # Beyond this many laps, the copies of a small group are spread over tasks before they are made.
 _LAPS_PER_TASK = 64
 
+# A file moves in stretches of this many examples, so that a large one is no hot key.
+_STRETCH = 4096
+
 
 def number_by_worker(training: DataFrame, order: Sequence[str] = EXAMPLE_ORDER) -> Numbered:
     """Number each worker's examples in the order in which they are stored."""
@@ -42,6 +45,25 @@ def cycle_to_full_batches(data: Numbered, batch_size: int) -> DataFrame:
     return _cycle(data, n_draws, 1 + ceil_div(batch_size, min(data.sizes.values(), default=1)))
 
 
+def reshuffled_cycle(data: Numbered, n_draws: int, seed: int) -> DataFrame:
+    """Like ``cycle``, but every worker visits its files in a new random order in each epoch.
+
+    The order inside a file is kept. Of examples without a ``file_id``, each shard is one file.
+    """
+    file = [name for name in ("shard", "file_id") if name in data.rows.columns]
+    visit = ["worker", "epoch", *file, "stretch"]
+    whole_laps = f"({n_draws} + group_size - 1) div group_size * group_size"
+    draws = _cycle(data, whole_laps, ceil_div(n_draws, min(data.sizes.values(), default=1)))
+    draws = draws.withColumn("stretch", F.expr(f"position div {_STRETCH}"))
+    visits = draws.groupBy(*visit).agg(F.expr("count(*) AS size"), F.expr("max(seq) + 1 AS stored_end"))
+    turns = visits.withColumn("turn", shuffle_key(seed, "epoch", *file))
+    ends = running_total(turns, "size", "shuffled_end", ["epoch", "turn", *file, "stretch"], ["worker"])
+    moved = draws.join(ends.selectExpr(*visit, "shuffled_end - stored_end AS shift"), visit)
+    placed = moved.withColumn("seq", F.expr("seq + shift")).where(f"seq < {n_draws}").drop("stretch", "shift")
+    # Consecutive draws are gathered again, or every task would write a file for every stage of a run.
+    return placed.repartition("worker", F.expr(f"seq div {SHUFFLE_BUFFER}"))
+
+
 def _cycle(data: Numbered, n_draws: str, most_laps: int) -> DataFrame:
     """Repeat each row once per lap in which it is drawn; ``n_draws`` is SQL for its group's draws."""
     rows = data.rows.where(f"position < {n_draws}")

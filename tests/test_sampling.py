@@ -14,10 +14,34 @@ from gradloom.operators.models import normal_model
 from gradloom.operators.ordering import number_rows
 from gradloom.queries import batching, scoring, snapshots
 from gradloom.queries.inputs import read_training, read_valid
+from gradloom.sources.tables import small_table
 from tests import brute_force as brute
 from tests.compare import assert_rows
 
 
+def test_a_reshuffled_cycle_visits_whole_files_in_a_new_order_in_each_epoch(spark):
+    sizes = {0: [5000, 1, 2, 3, 4, 5, 6, 7], 1: [9, 8, 7, 6, 5]}
+    stored = [(w, w, file, k) for w in sizes for file, size in enumerate(sizes[w]) for k in range(size)]
+    records = small_table(spark, stored, "worker int, shard int, file_id bigint, record_no bigint")
+    data = draws.number_by_worker(records, draws.RECORD_ORDER)
+
+    def drawn(seed):
+        rows = draws.reshuffled_cycle(data, 17_000, seed)
+        return sorted(rows.select("worker", "seq", "epoch", "file_id", "record_no").collect())
+
+    rows = drawn(seed=0)
+    assert rows == drawn(seed=0) != drawn(seed=1)
+    assert [(row.worker, row.seq) for row in rows] == [(w, seq) for w in sizes for seq in range(17_000)]
+    orders = defaultdict(set)
+    for (worker, epoch), lap in groupby(rows, lambda row: (row.worker, row.epoch)):
+        visited, n_stored = [(row.file_id, row.record_no) for row in lap], sum(sizes[worker])
+        order = tuple(dict.fromkeys(file for file, _ in visited))
+        assert len(visited) == min(n_stored, 17_000 - epoch * n_stored)
+        assert visited == [(file, k) for file in order for k in range(sizes[worker][file])][: len(visited)]
+        orders[worker].add(order)
+    assert len(orders[0]) == 4 and len(orders[1]) > 100
+
+
 def test_shuffled_batches_use_every_place_once(spark, data_dir):
     rows = sorted(batching.shuffle_batches(spark, data_dir).collect())
     workers = brute.by_worker(brute.examples(data_dir))
