@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradloom.operators.lookup import Lookup
+from gradloom.operators.lookup import Lookup, Traffic
 from gradloom.sources.scratch import scratch_table
 
 
@@ -26,7 +26,7 @@ def connected_components(edges: DataFrame, graphs: Sequence[str] = ()) -> DataFr
         lowest = links.groupBy(*graphs, "node").agg(F.min("root").alias("parent"))
         parents = Lookup(scratch_table(lowest.selectExpr(f"{key('node')} AS upper", "parent")), "upper")
         keyed = links.selectExpr("*", f"{key('node')} AS upper", f"{key('root')} AS lower")
-        both = parents.attach(parents.attach(keyed), on="lower", prefix="next_", traffic=keyed)
+        both = parents.attach(parents.attach(keyed), on="lower", prefix="next_", traffic=Traffic(keyed, "lower"))
         if both.where("root != parent OR next_parent IS NOT NULL").isEmpty():
             return links
         edges = both.selectExpr(*graphs, "IF(root = parent, node, parent) AS a", "coalesce(next_parent, root) AS b")

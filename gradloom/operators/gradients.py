@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gradloom.execution import spread_by
 from gradloom.functions.logistic import probability
 from gradloom.operators.examples import EXAMPLE_COLUMNS, explode_entries, pool_batches
+from gradloom.operators.lookup import Traffic
 from gradloom.operators.models import suffixes
 from gradloom.operators.scoring import EXAMPLE_KEY, margins
 
@@ -44,14 +45,19 @@ def entry_gradients(examples: DataFrame, scored: DataFrame, rate: Rate, keys: Se
 
 
 def logistic_gradients(
-    examples: DataFrame, model: DataFrame, rate: Rate, keys: Sequence[str] = EXAMPLE_KEY, prune: bool = False
+    examples: DataFrame,
+    model: DataFrame,
+    rate: Rate,
+    keys: Sequence[str] = EXAMPLE_KEY,
+    prune: bool = False,
+    traffic: Traffic | None = None,
 ) -> DataFrame:
     """The gradients of all examples at the same model, one row per entry.
 
     The examples are read and partitioned once. Margins and gradients need the same columns, so both reuse that shuffle.
     """
     placed = spread_by(examples.select(*keys, *EXAMPLE_COLUMNS), *keys)
-    return entry_gradients(placed, margins(placed, model, keys, prune), rate, keys)
+    return entry_gradients(placed, margins(placed, model, keys, prune, traffic), rate, keys)
 
 
 def pooled_gradients(
@@ -81,7 +87,12 @@ def apply_updates(model: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def gradient_step(
-    model: DataFrame, examples: DataFrame, rate: Rate, keys: Sequence[str] = EXAMPLE_KEY, prune: bool = False
+    model: DataFrame,
+    examples: DataFrame,
+    rate: Rate,
+    keys: Sequence[str] = EXAMPLE_KEY,
+    prune: bool = False,
+    traffic: Traffic | None = None,
 ) -> DataFrame:
     """The model after one synchronous step over ``examples``."""
-    return apply_updates(model, logistic_gradients(examples, model, rate, keys, prune))
+    return apply_updates(model, logistic_gradients(examples, model, rate, keys, prune, traffic))

@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradloom.operators.lookup import Lookup
+from gradloom.operators.lookup import Lookup, Traffic
 from gradloom.sources.scratch import cut_lineage
 
 # The name and role of an endpoint that has no vertex row.
@@ -44,7 +44,7 @@ class Users:
         """Add ``src_name``, ``src_role``, ``dst_name`` and ``dst_role`` to every edge."""
         triplets = edges
         for end in ("src", "dst"):
-            attached = self._lookup.attach(triplets, on=end, prefix=f"{end}_", traffic=edges)
+            attached = self._lookup.attach(triplets, on=end, prefix=f"{end}_", traffic=Traffic(edges, end))
             triplets = self._with_default(attached, f"{end}_").drop(f"{end}_listed")
         return triplets
 
@@ -81,9 +81,8 @@ def degrees(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     # Each pair of vertices is seen from both of its ends, and a self-loop from only one.
     both_ends = "stack(2, low, high, forward, backward, high, IF(low = high, NULL, low), backward, forward)"
     ends = _vertex_pairs(edges).selectExpr(f"{both_ends} AS (vertex_id, other, sent, received)")
-    ends = Lookup(listed, "vertex_id").attach(
-        ends.where("other IS NOT NULL"), on="other", traffic=edges.selectExpr("stack(2, src, dst) AS other")
-    )
+    traffic = Traffic(edges.selectExpr("stack(2, src, dst) AS other"), "other")
+    ends = Lookup(listed, "vertex_id").attach(ends.where("other IS NOT NULL"), on="other", traffic=traffic)
     # The union gives vertices without edges their row of zeros.
     return (
         ends.unionByName(listed, allowMissingColumns=True)

@@ -3,6 +3,7 @@
 import logging
 import re
 import uuid
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,28 @@ _SAMPLED_SHARE = 0.01
 _logger = logging.getLogger(__name__)
 
 
+class Traffic:
+    """How often facts ask for each key. The sample is drawn when a lookup first needs it, and serves all later ones.
+
+    It only chooses a plan, so facts that are merely like those of the join give the same result.
+    """
+
+    def __init__(self, facts: DataFrame, key: str) -> None:
+        self._facts = facts
+        self._key = key
+
+    def hot_keys(self, at_most: int) -> DataFrame:
+        """The keys with more than a 1/``at_most`` share of the sample; there cannot be ``at_most`` of them."""
+        counts, total = self._sample
+        return counts.where(f"count > {total // max(at_most, 1)}").select(self._key)
+
+    @cached_property
+    def _sample(self) -> tuple[DataFrame, int]:
+        counts = cut_lineage(self._facts.select(self._key).sample(_SAMPLED_SHARE, seed=0).groupBy(self._key).count())
+        [(total,)] = counts.selectExpr("coalesce(sum(count), 0)").collect()
+        return counts, total
+
+
 class Lookup:
     """A table with one row per key, measured once and then joined to facts.
 
@@ -56,12 +79,12 @@ class Lookup:
         self._most_hot_rows = budget // (widest or fixed)
 
     def attach(
-        self, facts: DataFrame, on: str | None = None, prefix: str = "", traffic: DataFrame | None = None
+        self, facts: DataFrame, on: str | None = None, prefix: str = "", traffic: Traffic | None = None
     ) -> DataFrame:
         """Add the table's columns to each fact, null where its key has no row.
 
         ``on`` is the facts' key column and ``prefix`` is put before the added names. ``traffic``
-        is a cheaper frame with the same keys as the facts, from which to tell which are hot.
+        tells which keys are hot, where that is known already or cheaper to sample from another frame.
         """
         on = on or self.key
         table = self.table
@@ -72,7 +95,7 @@ class Lookup:
 
         _logger.info("lookup by %s broadcasts only hot rows; see %s", self.key, BROADCAST_BYTES_SETTING)
         # A hot key without a row is broadcast too, and a null key can have none, so both are salted.
-        hot_keys = _hot_keys(facts if traffic is None else traffic, on, self._most_hot_rows)
+        hot_keys = (traffic or Traffic(facts, on)).hot_keys(self._most_hot_rows).toDF(on)
         salt = f"_salt_{uuid.uuid4().hex[:8]}"
         hot_rows = cut_lineage(hot_keys.join(table, on, "left").withColumn(salt, F.lit(True)))
         served = facts.join(F.broadcast(hot_rows), on, "left")
@@ -100,10 +123,3 @@ def _parse_bytes(size: str, unit: str = "b") -> int:
     """A size as Spark's settings spell it, such as ``512m``; ``unit`` applies if it has none."""
     number, suffix = re.match(r"(\d+)([bkmgtp]?)", size.strip().lower()).groups()
     return int(number) * 1024 ** "bkmgtp".index(suffix or unit)
-
-
-def _hot_keys(facts: DataFrame, key: str, at_most: int) -> DataFrame:
-    """The keys with more than a 1/``at_most`` share of a sample; there cannot be ``at_most`` of them."""
-    counts = cut_lineage(facts.select(key).sample(_SAMPLED_SHARE, seed=0).groupBy(key).count())
-    [(total,)] = counts.selectExpr("coalesce(sum(count), 0)").collect()
-    return counts.where(f"count > {total // max(at_most, 1)}").select(key)

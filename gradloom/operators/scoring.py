@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradloom.operators.examples import distinct_features, explode_entries
-from gradloom.operators.lookup import Lookup
+from gradloom.operators.lookup import Lookup, Traffic
 from gradloom.operators.models import suffixes
 from gradloom.sources.scratch import scratch_table
 
@@ -29,9 +29,17 @@ def active_weights(model: DataFrame, examples: DataFrame) -> DataFrame:
     return model.join(distinct_features(examples), "feature", "left_semi")
 
 
-def weighted_entries(examples: DataFrame, model: DataFrame, *columns: str, prune: bool = False) -> DataFrame:
+def feature_traffic(examples: DataFrame) -> Traffic:
+    """The features that the examples ask for. A loop passes this to all its steps, so they are sampled at most once."""
+    return Traffic(explode_entries(examples), "feature")
+
+
+def weighted_entries(
+    examples: DataFrame, model: DataFrame, *columns: str, prune: bool = False, traffic: Traffic | None = None
+) -> DataFrame:
     """Every entry with its weight, null if the model has none. An empty example keeps one row."""
-    return weight_lookup(model, examples, prune).attach(explode_entries(examples, *columns, keep_empty=True))
+    entries = explode_entries(examples, *columns, keep_empty=True)
+    return weight_lookup(model, examples, prune).attach(entries, traffic=traffic)
 
 
 def gather_weights(examples: DataFrame, model: DataFrame, keys: Sequence[str] = EXAMPLE_KEY) -> DataFrame:
@@ -46,7 +54,13 @@ def gather_weights(examples: DataFrame, model: DataFrame, keys: Sequence[str] =
     )
 
 
-def margins(examples: DataFrame, model: DataFrame, keys: Sequence[str] = EXAMPLE_KEY, prune: bool = False) -> DataFrame:
+def margins(
+    examples: DataFrame,
+    model: DataFrame,
+    keys: Sequence[str] = EXAMPLE_KEY,
+    prune: bool = False,
+    traffic: Traffic | None = None,
+) -> DataFrame:
     """Per example: ``keys``, ``label``, ``margin`` and ``sq_norm``.
 
     The margin is the sum of weight times value over the example's entries, and ``sq_norm`` the sum
@@ -59,7 +73,7 @@ def margins(examples: DataFrame, model: DataFrame, keys: Sequence[str] = EXAMPLE
         weight = f"double(weight{suffix})"
         sums.append(F.expr(f"coalesce(sum({weight} * x), 0D) AS margin{suffix}"))
         sums.append(F.expr(f"coalesce(sum({weight} * {weight}), 0D) AS sq_norm{suffix}"))
-    return weighted_entries(examples, model, *keys, "label", prune=prune).groupBy(*keys).agg(*sums)
+    return weighted_entries(examples, model, *keys, "label", prune=prune, traffic=traffic).groupBy(*keys).agg(*sums)
 
 
 def stack_models(scored: DataFrame, name: str, values: Sequence[str]) -> DataFrame:

@@ -16,7 +16,7 @@ from gradloom.operators.evaluation import ROUNDING_MARGIN, summarize
 from gradloom.operators.gradients import gradient_step, scaled_rate
 from gradloom.operators.models import zero_model
 from gradloom.operators.ordering import number_rows
-from gradloom.operators.scoring import margins
+from gradloom.operators.scoring import feature_traffic, margins
 from gradloom.plans.ingest import RECORD_SCHEMA, ingest_record_files
 from gradloom.sources.csv_log import CsvLog
 from gradloom.sources.files import SharedPath, claim_folder, publish
@@ -70,11 +70,12 @@ def train_epochs(
     sizes = dict(orders.groupBy("step").sum("n_examples").collect())
     snapshots, log = VersionStore(folder / "snapshots"), CsvLog(folder / "errors")
     losses = VersionStore(folder / "losses", schema="shard int, file_id bigint, train_loss double")
+    traffic = feature_traffic(examples)
 
     def report(step: int, batch: DataFrame, before: DataFrame, after: DataFrame) -> None:
-        scored = margins(batch, before, RECORD_ORDER, prune=True)
+        scored = margins(batch, before, RECORD_ORDER, prune=True, traffic=traffic)
         losses.publish(step, scored.groupBy(*_FILE_KEY).agg(F.avg(loss()).alias("train_loss")))
-        tested = margins(layout.holdout(examples), after, RECORD_ORDER, prune=True)
+        tested = margins(layout.holdout(examples), after, RECORD_ORDER, prune=True, traffic=traffic)
         [(errors,)] = summarize(tested, tolerance=ROUNDING_MARGIN).select("errors").collect()
         log.append_once(step, [(step, errors)])
 
@@ -84,7 +85,8 @@ def train_epochs(
             batch, before = draws.where(f"step = {step}"), model
             if step not in snapshots:
                 step_rate = scaled_rate(sizes.get(step, 0), rate)
-                snapshots.publish(step, gradient_step(before, batch, step_rate, RECORD_ORDER, prune=True))
+                stepped = gradient_step(before, batch, step_rate, RECORD_ORDER, prune=True, traffic=traffic)
+                snapshots.publish(step, stepped)
             model = snapshots.read(step)
             if step not in log:
                 submit(report, step, batch, before, model)

@@ -21,7 +21,7 @@ from gradloom.operators.evaluation import ROUNDING_MARGIN, summarize
 from gradloom.operators.examples import valid_examples
 from gradloom.operators.gradients import apply_updates, entry_gradients, gradient_step, scaled_rate
 from gradloom.operators.models import repaired_weights, zero_model
-from gradloom.operators.scoring import margins, stack_models
+from gradloom.operators.scoring import feature_traffic, margins, stack_models
 from gradloom.sources.files import SharedPath, claim_folder
 from gradloom.sources.scratch import cut_lineage
 from gradloom.sources.tables import SCHEMAS, fingerprint, small_table, write_table
@@ -89,8 +89,9 @@ def train_until_converged(
     used = layout.split(layout.used(valid_examples(examples, layout.num_features)))
     model, curve = zero_model(spark), []
     with cached(spread_by(used, "example_id")) as data:
+        traffic = feature_traffic(data)
         for step in count():
-            with cached(margins(data, model, ["example_id", "split"])) as scored:
+            with cached(margins(data, model, ["example_id", "split"], traffic=traffic)) as scored:
                 totals = scored.groupBy("split").agg(F.count("*"), F.avg(loss())).collect()
                 by_split = {split: (n, mean) for split, n, mean in totals}
                 if "train" not in by_split:
@@ -158,7 +159,8 @@ def _train_side_by_side(
     start: DataFrame | None = None,
 ) -> DataFrame:
     models = zero_model(training.sparkSession, list(rates)) if start is None else start
+    traffic = feature_traffic(training)
     for _ in range(steps):
-        gradients = entry_gradients(training, margins(training, models, keys), rates)
+        gradients = entry_gradients(training, margins(training, models, keys, traffic=traffic), rates)
         models = cut_lineage(apply_updates(models, gradients))
     return models

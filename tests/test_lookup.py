@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from gradloom.operators.lookup import BROADCAST_BYTES_SETTING, Lookup, broadcast_budget
-from gradloom.sources.tables import stored_rows_bound, write_table
+from gradloom.plans.full_batch import train_until_converged
+from gradloom.sources.tables import read_table, stored_rows_bound, write_table
 from tests.compare import assert_rows
 
 
@@ -21,6 +22,24 @@ def test_a_hot_key_stays_spread_when_the_table_is_too_large_to_broadcast(spark,
     assert max(n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()) < 60_000 / 6
 
 
+def test_a_training_loop_samples_its_hot_features_once(spark, awkward_dir, tmp_path, monkeypatch, request):
+    examples, samples = read_table(spark, awkward_dir, "examples"), []
+
+    def counted(rows, *args, sample=type(examples).sample, **options):
+        samples.append(rows)
+        return sample(rows, *args, **options)
+
+    def curve(name):
+        return train_until_converged(examples, str(tmp_path / name), min_gain=float("-inf"), max_steps=2)
+
+    monkeypatch.setattr(type(examples), "sample", counted)
+    expected = curve("broadcast").collect()
+    assert (len(expected), len(samples)) == (3, 0)
+    request.getfixturevalue("cluster_plans")
+    assert_rows(curve("shuffled"), expected)
+    assert len(samples) == 1
+
+
 @pytest.mark.parametrize(
     ("master", "conf", "megabytes"),
     [
