@@ -4,7 +4,7 @@ import subprocess
 import sys
 
 import pytest
-from pyspark import TaskContext, cloudpickle
+from pyspark import cloudpickle
 
 from gradloom.execution import default_settings, in_background
 from gradloom.operators.local_runs import Merge, Runs
@@ -15,17 +15,7 @@ from gradloom.sources.payloads import decode_payloads
 from gradloom.sources.record_files import read_record_folder
 from gradloom.sources.tables import read_table
 from tests.compare import assert_rows
-
-
-def failing_once(rows):
-    """The same rows, but every task's first attempt dies after it has delivered them."""
-
-    def deliver_then_die(batches):
-        yield from batches
-        if TaskContext.get().attemptNumber() == 0:
-            raise ConnectionError("made-up loss of an executor")
-
-    return rows.mapInArrow(deliver_then_die, rows.schema)
+from tests.failures import failing_once
 
 
 def test_retried_tasks_ingest_each_record_once(spark, awkward_dir, tmp_path):
