@@ -64,7 +64,13 @@ def unused_name() -> str:
     return f"_{uuid.uuid4().hex[:12]}"
 
 
-def annotate(docs: DataFrame, compute: Callable[[pa.Array], Sequence], schema: str, column: str = "text") -> DataFrame:
+def annotate(
+    docs: DataFrame,
+    compute: Callable[[pa.Array], Sequence],
+    schema: str,
+    column: str = "text",
+    slice_bytes: int = SLICE_BYTES,
+) -> DataFrame:
     """Add the columns of ``schema``, which ``compute`` derives from slices of one column, row for row.
 
     Only that column travels to Python. Input columns with the names of new ones are replaced.
@@ -74,7 +80,7 @@ def annotate(docs: DataFrame, compute: Callable[[pa.Array], Sequence], schema: s
     arrow_schema = to_arrow_schema(fields)
 
     def run(values: pa.Array) -> pa.Array:
-        parts = [_record_batch(compute(values[rows]), arrow_schema) for rows in _slices(values, SLICE_BYTES)]
+        parts = [_record_batch(compute(values[rows]), arrow_schema) for rows in _slices(values, slice_bytes)]
         return pa.concat_batches(parts).to_struct_array()
 
     # Spark would evaluate a deterministic function again for each filter on its result.

@@ -10,15 +10,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece import sentencepiece_model_pb2
 
-from gradloom.llm.frames import annotate, broadcast, list_column
+from gradloom.llm.frames import BATCH_BYTES, annotate, broadcast, list_column
+from gradloom.llm.lockstep_viterbi import LockstepViterbi
 from gradloom.llm.viterbi import StreamingViterbi
 from gradloom.sources.buffers import binary_array, byte_ranges, running_bounds
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 _SPACE_SIGN = "\u2581"
-_MOST_REMEMBERED_STRETCHES = 600_000
-_LONGEST_REMEMBERED_STRETCH = 48
+
+# The more text at once, the more stretches repeat, while the search is fastest on few enough for the processor's cache.
+_TEXT_AT_ONCE = BATCH_BYTES * 5 // 4
+_STRETCHES_AT_ONCE = 8192
 
 
 class SentencePieces:
@@ -39,7 +42,7 @@ class SentencePieces:
         A null text gives null and an empty one no ids. Rows are treated each for itself; an empty table stays empty.
         """
         encoder = broadcast(docs.sparkSession, self._encoder)
-        return annotate(docs, lambda texts: [encoder.value.encode(texts)], f"{into} array<int>", column)
+        return annotate(docs, lambda texts: [encoder.value.encode(texts)], f"{into} array<int>", column, _TEXT_AT_ONCE)
 
     def decode(self, docs: DataFrame, column: str = "ids", into: str = "text") -> DataFrame:
         """Add or replace ``into``: the text of each list of ids, null for a null list.
@@ -52,13 +55,14 @@ class SentencePieces:
 
 class _Encoder:
     """Cuts texts between any two bytes that no piece holds side by side. All paths converge at such a cut, so the
-    search runs on the stretches between, and a worker runs it only once for a stretch that it meets again.
+    search runs on a batch's distinct stretches between: side by side on those that fit its window, and one by one,
+    with commits along the way, on longer ones.
     """
 
     def __init__(self, viterbi: StreamingViterbi, pieces: list[str], prefix: str) -> None:
         self.viterbi = viterbi
         self._prefix = prefix
-        self._known: dict[str, bytes] = {}
+        self._lockstep = LockstepViterbi(viterbi)
         self._is_cut = np.ones((256, 256), bool)
         self._is_cut[:, 0x80:0xC0] = False
         pairs = {pair for piece in map(str.encode, pieces) for pair in zip(piece, piece[1:])}
@@ -74,20 +78,21 @@ class _Encoder:
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         stretches = binary_array(data, cuts).dictionary_encode()
-        distinct = stretches.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False)
-        encoded = pa.array([self._known.get(stretch) or self._search(stretch) for stretch in distinct], pa.binary())
+        distinct = stretches.dictionary.cast(pa.string())
+        groups = (distinct.slice(start, _STRETCHES_AT_ONCE) for start in range(0, len(distinct), _STRETCHES_AT_ONCE))
+        encoded = pa.chunked_array(map(self._search, groups), pa.binary()).combine_chunks()
         ids, _, id_ends = byte_ranges(encoded.take(stretches.indices))
         id_bounds = np.append(0, id_ends)[np.searchsorted(cuts, bounds)]
         lists = list_column(ids[: id_bounds[-1]].view(np.int32), id_bounds // 4)
         return pc.if_else(texts.is_valid(), lists, pa.scalar(None, lists.type)) if texts.null_count else lists
 
-    def _search(self, stretch: str) -> bytes:
-        ids = array("i", self.viterbi.encode(stretch)).tobytes()
-        if len(self._known) >= _MOST_REMEMBERED_STRETCHES:
-            self._known.clear()
-        if len(stretch) <= _LONGEST_REMEMBERED_STRETCH:
-            self._known[stretch] = ids
-        return ids
+    def _search(self, stretches: pa.Array) -> pa.Array:
+        """The ids of each stretch as bytes, which Arrow copies faster than lists."""
+        is_long = pc.greater(pc.utf8_length(stretches), self._lockstep.window)
+        ids = self._lockstep.encode(pc.if_else(is_long, "", stretches))
+        streamed = [array("i", self.viterbi.encode(text)).tobytes() for text in stretches.filter(is_long).to_pylist()]
+        packed = binary_array(ids.values.view(np.uint8), 4 * ids.bounds)
+        return pc.replace_with_mask(packed, is_long, pa.array(streamed, pa.binary()))
 
 
 class _Decoder:

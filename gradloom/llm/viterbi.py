@@ -40,13 +40,13 @@ class StreamingViterbi:
         unknown_id: int,
         byte_ids: Sequence[int] = (),
     ) -> None:
-        self._ids = {piece: (number,) for piece, number in ids.items()}
-        self._scores = scores
-        self._is_bpe = is_bpe
-        self._unknown_id = unknown_id
-        self._byte_ids = byte_ids
-        self._unknown_score = min(scores.values()) - _UNKNOWN_PENALTY
-        self._prefixes = {piece[:length] for piece in ids for length in range(1, len(piece) + 1)}
+        self.ids = {piece: (number,) for piece, number in ids.items()}
+        self.scores = scores
+        self.is_bpe = is_bpe
+        self.unknown_id = unknown_id
+        self.byte_ids = byte_ids
+        self.unknown_score = min(scores.values()) - _UNKNOWN_PENALTY
+        self.prefixes = {piece[:length] for piece in ids for length in range(1, len(piece) + 1)}
         self._allowed_steps: dict[int, bool] = {}
         self.longest_piece = max(map(len, ids))
 
@@ -54,43 +54,47 @@ class StreamingViterbi:
         """The ids of the best path, each soon after it is certain. The characters may never end."""
         here = _Boundary(0, 0.0, "", (), None)
         survivors: list[tuple[str, _Boundary]] = []
-        best_step = self._merge_step if self._is_bpe else self._unigram_step
-        prefixes = self._prefixes
+        best_step = self._merge_step if self.is_bpe else self._unigram_step
+        prefixes = self.prefixes
         for position, character in enumerate(characters, 1):
             survivors.append(("", here))
             survivors = [(longer, start) for text, start in survivors if (longer := text + character) in prefixes]
             best = best_step(survivors, position)
-            if character not in self._ids and (best is None or here.score + self._unknown_score > best.score):
-                best = _Boundary(position, here.score + self._unknown_score, "", self._spell(character), here)
+            if character not in self.ids and (best is None or here.score + self.unknown_score > best.score):
+                best = _Boundary(position, here.score + self.unknown_score, "", self._spell(character), here)
             here = best
             if position % self.longest_piece == 0:
                 yield from _commit(_meeting_point({here, *(start for _, start in survivors)}))
         yield from _commit(here)
 
+    def stays_apart(self, left: str, right: str) -> bool:
+        """Whether BPE ends the text of two pieces with the ``right`` one. The ``left`` one may be empty."""
+        return self._merge(left + right)[-1] == right
+
     def _unigram_step(self, survivors: list[tuple[str, _Boundary]], position: int) -> _Boundary | None:
         """The best path that ends in a piece here; of equal ones, that with the longest last piece."""
         best = None
         for piece, start in survivors:
-            if (score := start.score + self._scores.get(piece, _NO_PIECE)) > (best.score if best else _NO_PIECE):
-                best = _Boundary(position, score, piece, self._ids[piece], start)
+            if (score := start.score + self.scores.get(piece, _NO_PIECE)) > (best.score if best else _NO_PIECE):
+                best = _Boundary(position, score, piece, self.ids[piece], start)
         return best
 
     def _merge_step(self, survivors: list[tuple[str, _Boundary]], position: int) -> _Boundary | None:
         """The one path that ends here in an allowed step."""
         for piece, start in survivors:
-            if ids := self._ids.get(piece):
+            if ids := self.ids.get(piece):
                 step = (start.ids[0] + 1 if start.piece else 0) << 32 | ids[0]
                 if (allowed := self._allowed_steps.get(step)) is None:
                     if len(self._allowed_steps) >= _MOST_REMEMBERED_STEPS:
                         self._allowed_steps.clear()
-                    allowed = self._allowed_steps[step] = self._merge(start.piece + piece)[-1] == piece
+                    allowed = self._allowed_steps[step] = self.stays_apart(start.piece, piece)
                 if allowed:
                     return _Boundary(position, 0.0, piece, ids, start)
         return None
 
     def _merge(self, text: str) -> list[str]:
         """BPE on the text of two pieces: join the neighbours with the best score, the leftmost first, while any can."""
-        score_of, parts = self._scores.get, list(text)
+        score_of, parts = self.scores.get, list(text)
         scores = [score_of(left + right, _NO_PIECE) for left, right in zip(text, text[1:])]
         while scores and (best := max(scores)) > _NO_PIECE:
             at = scores.index(best)
@@ -103,7 +107,7 @@ class StreamingViterbi:
         return parts
 
     def _spell(self, character: str) -> list[int]:
-        return [self._byte_ids[byte] for byte in character.encode()] if self._byte_ids else [self._unknown_id]
+        return [self.byte_ids[byte] for byte in character.encode()] if self.byte_ids else [self.unknown_id]
 
 
 def _meeting_point(paths: set[_Boundary]) -> _Boundary:

@@ -6,11 +6,14 @@ from collections import Counter
 from itertools import count, cycle, islice
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
-from gradloom.llm import queries
+from gradloom.llm import lockstep_viterbi, queries
 from gradloom.llm.sentence_pieces import DEFAULT_MODEL, SentencePieces
+from gradloom.llm.viterbi import StreamingViterbi
 from gradloom.sources.tables import small_table
 from tests.llm.corpus import odd_rows, prose, texts_table
 
@@ -26,6 +29,11 @@ def mixed_texts():
     return ["".join(rng.choices(parts, k=rng.randint(1, 40))) for _ in range(300)] + ["a" * 3000, " " * 500]
 
 
+def side_by_side(viterbi, texts):
+    ids = lockstep_viterbi.LockstepViterbi(viterbi).encode(pa.array([" " + text for text in texts]))
+    return [own.tolist() for own in np.split(ids.values, ids.bounds[1:-1])]
+
+
 def test_ids_are_the_librarys_and_every_text_comes_back(spark, folder_of, model_file):
     library = SentencePieceProcessor(model_file=str(model_file))
     rows = [(k, text, None, None) for k, text in enumerate(mixed_texts())] + odd_rows()
@@ -46,6 +54,22 @@ def test_a_unigram_model_gets_its_best_path(model_file, tmp_path):
     ours = SentencePieces(tmp_path / "unigram.model")
     for text in mixed_texts():
         assert list(ours.viterbi.encode(" " + text)) == library.encode(text)
+    assert side_by_side(ours.viterbi, mixed_texts()) == library.encode(mixed_texts())
+
+
+@pytest.mark.parametrize("slots", [4, 1 << 16])
+def test_any_neighbouring_pieces_get_the_librarys_ids_however_little_is_remembered(model_file, monkeypatch, slots):
+    monkeypatch.setattr(lockstep_viterbi, "_REMEMBERED_STEPS", slots)
+    viterbi, library = SentencePieces(model_file).viterbi, SentencePieceProcessor(model_file=str(model_file))
+    pieces, rng = list(viterbi.ids), random.Random(0)
+    texts = pieces + ["".join(rng.choices(pieces, k=3)) for _ in range(5000)]
+    assert side_by_side(viterbi, texts) == library.encode(texts)
+
+
+def test_without_byte_fallback_a_foreign_character_is_one_unknown_id():
+    viterbi = StreamingViterbi({" ": 1, "a": 2, "aa": 3}, {" ": -1.0, "a": -2.0, "aa": -3.0}, False, unknown_id=0)
+    assert side_by_side(viterbi, ["aa🦑a", ""]) == [[1, 3, 0, 2], [1]]
+    assert list(viterbi.encode(" aa🦑a")) == [1, 3, 0, 2]
 
 
 def test_ids_are_committed_while_an_endless_text_is_still_being_read(model_file):
