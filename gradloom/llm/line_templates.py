@@ -48,11 +48,10 @@ class LineTemplates:
         # A leaf with fewer lines than a template needs documents cannot hold a recurring one.
         leaves = lines.groupBy("leaf").agg(F.expr("count(*) AS n"), F.expr("min(shape) < max(shape) AS varied"))
         busy = Lookup(stored(leaves.where(F.col("n") >= tree.min_documents).drop("n")), "leaf")
-        shapes = busy.attach(lines.select("leaf", "shape", "masked")).where("varied IS NOT NULL").distinct()
-        self._templates = stored(_generalise(stored(shapes), tree).withColumn("template_id", F.xxhash64("template")))
-
-        ids = Lookup(self._templates.select("shape", "template_id"), "shape")
-        self._uses = ids.attach(lines.drop("leaf", "masked")).where("template_id IS NOT NULL")
+        candidates = busy.attach(lines).where("varied IS NOT NULL")
+        shapes = stored(candidates.where("varied").select("leaf", "shape", "masked").distinct())
+        templates = Lookup(stored(_generalise(shapes, tree)), "shape")
+        self._uses = templates.attach(candidates).withColumn("template_id", F.coalesce("template_id", "shape"))
         counts = (
             self._uses.select("template_id", "doc_id", "document")
             .distinct()
@@ -66,8 +65,9 @@ class LineTemplates:
 
     def recurring(self) -> DataFrame:
         """Each recurring ``template``, with ``<*>`` for its variable fields, and its ``n_documents``."""
-        spelled = self._templates.select("template_id", "template").distinct()
-        return self._recurring.join(spelled, "template_id").select("template", "n_documents")
+        field = f"IF(constant IS NULL OR array_contains(constant, place), token, '{WILDCARD}')"
+        template = f"array_join(transform(split(masked, ' '), (token, place) -> {field}), ' ') AS template"
+        return self._recurring_uses().selectExpr(template, "n_documents").distinct()
 
     def drop_recurring(self, keep_first: bool = False) -> DataFrame:
         """Every input row, its ``text`` without the recurring lines, with its former ``n_lines`` and ``n_dropped``.
@@ -76,7 +76,7 @@ class LineTemplates:
         Other lines stay exactly as they are, however long. A null text stays null and has no lines; a text that loses
         all lines is empty. Input columns with the new names are replaced, and an empty table stays empty.
         """
-        doomed = Lookup(self._recurring, "template_id").attach(self._uses).where("n_documents IS NOT NULL")
+        doomed = self._recurring_uses()
         if keep_first:
             doomed = doomed.where("document != first_document")
         numbers = unused_name()
@@ -90,6 +90,9 @@ class LineTemplates:
         }
         return with_lookup(self._docs, document_key(), by_document, "document").withColumns(results).drop(numbers)
 
+    def _recurring_uses(self) -> DataFrame:
+        return Lookup(self._recurring, "template_id").attach(self._uses).where("n_documents IS NOT NULL")
+
 
 def _parse(docs: DataFrame, depth: int) -> DataFrame:
     """One row per line with a token: its ``masked`` form, the hash of that (``shape``) and its ``leaf``."""
@@ -111,19 +114,28 @@ def _single_spaced(line: Column) -> Column:
 
 
 def _generalise(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The ``template`` of each distinct masked line."""
-    fields = shapes.where("varied").selectExpr("leaf", "shape", "posexplode(split(masked, ' ')) AS (place, token)")
-    fields = fields.selectExpr("shape", "place", "token", "xxhash64(leaf, place, token) AS field")
+    """The ``template_id`` and the ``constant`` places of each distinct masked line whose support is above one.
+
+    Any other line is its own template. Fields travel as hashes, and only those that several lines share come back.
+    """
+    tokens = shapes.selectExpr("leaf", "shape", "split(masked, ' ') AS tokens")
+    fields = tokens.selectExpr("leaf", "shape", "size(tokens) AS width", "posexplode(tokens) AS (place, token)")
+    # A masked token votes like any other, but is no constant part of the template.
+    constant_place = f"IF(token = '{WILDCARD}', NULL, place) AS place"
+    fields = fields.selectExpr("shape", "width", "xxhash64(leaf, place, token) AS field", constant_place)
     votes = stored(fields.groupBy("field").agg(F.expr("count(*) AS votes")).where("votes > 1"))
-    further = f"greatest(size(fields) - {tree.depth}, 0)"
-    may_vary = f"{further} - ceil({tree.similarity} * {further})"
-    voted = (
+    further = f"greatest(width - {tree.depth}, 0)"
+    must_agree = f"int(width - {further} + ceil({tree.similarity} * {further}))"
+    supported = (
         Lookup(votes, "field")
         .attach(fields)
-        .groupBy("shape")
-        .agg(F.expr("sort_array(collect_list(struct(place, token, coalesce(votes, 1L) AS votes))) AS fields"))
-        .selectExpr("*", f"explode(slice(sort_array(fields.votes), int({may_vary}) + 1, 1)) AS support")
+        .where("votes IS NOT NULL")
+        .groupBy("shape", "width")
+        .agg(F.expr("collect_list(struct(place, field, votes)) AS shared"))
+        .where(f"size(shared) >= {must_agree}")
+        .selectExpr("*", f"explode(slice(sort_array(shared.votes, false), {must_agree}, 1)) AS support")
+    )
+    kept = "sort_array(filter(shared, one -> one.place IS NOT NULL AND 2 * one.votes > support)) AS kept"
+    return supported.selectExpr("shape", "width", kept).selectExpr(
+        "shape", "xxhash64(width, kept.field) AS template_id", "kept.place AS constant"
     )
-    template = f"array_join(transform(fields, field -> IF(2 * field.votes > support, field.token, '{WILDCARD}')), ' ')"
-    alone = shapes.where("NOT varied").select("shape", "masked")
-    return voted.selectExpr("shape", f"{template} AS template").union(alone)

@@ -1,5 +1,7 @@
 """Recurring templates go, and every other line stays as it is."""
 
+import math
+import random
 from collections import Counter
 
 from gradloom.llm import queries
@@ -11,6 +13,35 @@ from tests.llm.corpus import documents, odd_rows, prose, texts_table
 NAMES = "Ada Bo Cy Di Ed Flo".split()
 
 
+def templates_by_definition(lines, tree):
+    masked = {line: tuple("<*>" if token.isdigit() else token for token in line.split()) for line in lines}
+    templates = {}
+    for line, tokens in masked.items():
+        leaf = {own for own in masked.values() if (len(own), own[: tree.depth]) == (len(tokens), tokens[: tree.depth])}
+        votes = [sum(own[place] == token for own in leaf) for place, token in enumerate(tokens)]
+        further = sorted(votes[tree.depth :], reverse=True)
+        support = further[math.ceil(tree.similarity * len(further)) - 1] if further else 0
+        templates[line] = " ".join(token if 2 * count > support else "<*>" for token, count in zip(tokens, votes))
+    return templates
+
+
+def test_random_lines_get_the_templates_that_the_definition_gives(spark):
+    rng, tree = random.Random(0), TemplateTree(min_documents=3)
+    tokens, weights = [*"abcdefghij", "7", "42"], [12, 4, *[1] * 10]
+
+    def line():
+        return " ".join([rng.choice("xy"), *rng.choices(tokens, weights, k=rng.randint(0, 7))])
+
+    texts = [[line() for _ in range(6)] for _ in range(150)]
+    template_of = templates_by_definition({line for lines in texts for line in lines}, tree)
+    n_documents = Counter(template for lines in texts for template in {template_of[line] for line in lines})
+    recurring = {template: n for template, n in n_documents.items() if n >= tree.min_documents}
+    found = LineTemplates(texts_table(spark, ["\n".join(lines) for lines in texts]), tree)
+    assert_rows(found.recurring(), list(recurring.items()))
+    remaining = ["\n".join(line for line in lines if template_of[line] not in recurring) for lines in texts]
+    assert_rows(found.drop_recurring().select("doc_id", "text"), list(enumerate(remaining)))
+
+
 def test_templates_generalise_variable_fields_and_odd_rows_pass(spark):
     def noise(k):
         return [f"Posted by {NAMES[k]} in the news section", f" Page {k}/9\t of  results\r", "All rights reserved."]
