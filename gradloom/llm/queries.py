@@ -117,11 +117,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SentencePiece ids, their number, and whether they decode to exactly its text."""
-    pieces = SentencePieces()
-    encoded = pieces.encode(read_documents(spark, data_dir).select("doc_id", "text"))
-    return pieces.decode(encoded, into="decoded").selectExpr(
-        "doc_id", "ids", "coalesce(array_size(ids), 0L) AS n_tokens", "decoded <=> text AS round_trip"
-    )
+    encoded = SentencePieces().encode_verified(read_documents(spark, data_dir).select("doc_id", "text"))
+    return encoded.selectExpr("doc_id", "ids", "coalesce(array_size(ids), 0L) AS n_tokens", "round_trip")
 
 
 def _span_report(found: DataFrame, is_base: str, kinds: Sequence[str]) -> DataFrame:

@@ -52,6 +52,20 @@ class SentencePieces:
         decoder = broadcast(docs.sparkSession, self._decoder)
         return annotate(docs, lambda ids: [decoder.value.decode(ids)], f"{into} string", column)
 
+    def encode_verified(self, docs: DataFrame, column: str = "text") -> DataFrame:
+        """Add or replace ``ids``, as ``encode`` does, and ``round_trip``: whether they decode to exactly the text.
+
+        A null text counts as coming back. Both directions run in one Python worker, so the ids travel only once.
+        """
+        shared = broadcast(docs.sparkSession, (self._encoder, self._decoder))
+
+        def there_and_back(texts: pa.Array) -> list:
+            encoder, decoder = shared.value
+            ids = encoder.encode(texts)
+            return [ids, [decoded == text for decoded, text in zip(decoder.decode(ids), texts.to_pylist())]]
+
+        return annotate(docs, there_and_back, "ids array<int>, round_trip boolean", column, _TEXT_AT_ONCE)
+
 
 class _Encoder:
     """Cuts texts between any two bytes that no piece holds side by side. All paths converge at such a cut, so the

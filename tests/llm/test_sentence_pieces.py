@@ -44,6 +44,17 @@ def test_ids_are_the_librarys_and_every_text_comes_back(spark, folder_of, model_
     assert Counter((row.doc_id, row.ids is None, *(row.ids or [])) for row in encoded if row.doc_id != 9004) == expected
 
 
+def test_verification_tells_a_text_that_does_not_come_back(spark, model_file, tmp_path):
+    model = sentencepiece_model_pb2.ModelProto.FromString(model_file.read_bytes())
+    for piece in model.pieces:
+        if piece.type == piece.BYTE:
+            piece.type = piece.CONTROL
+    (tmp_path / "no-bytes.model").write_bytes(model.SerializeToString())
+    texts = texts_table(spark, ["a squid", "a 🦑", "", None], "ids round_trip")
+    verified = SentencePieces(tmp_path / "no-bytes.model").encode_verified(texts)
+    assert [row.round_trip for row in sorted(verified.collect())] == [True, False, True, True]
+
+
 def test_a_unigram_model_gets_its_best_path(model_file, tmp_path):
     model, rng = sentencepiece_model_pb2.ModelProto.FromString(model_file.read_bytes()), random.Random(0)
     model.trainer_spec.model_type = model.trainer_spec.UNIGRAM
