@@ -21,6 +21,7 @@ from gradloom.execution import spread_by
 from gradloom.llm.frames import as_matrix, broadcast, list_column, map_batches, map_slices, stored
 from gradloom.llm.kmeans_tree import KMeansTree
 from gradloom.llm.text import run_starts
+from gradloom.operators.lookup import Lookup
 from gradloom.sources.tables import small_table
 
 NEIGHBOUR_SCHEMA = "query_id bigint, rank int, vec_id bigint, score double"
@@ -88,12 +89,10 @@ class TreeIndex:
         search. A task meets about ``lane_queries`` queries at a time. An empty table on either side gives no rows.
         """
         asked = stored(_usable(queries).where(F.size("vector") == F.lit(self.dimension)))
-        lanes = math.ceil(asked.count() / lane_queries)
-        if not lanes:
+        if asked.isEmpty():
             return small_table(self._spark, [], NEIGHBOUR_SCHEMA)
         visits = self._calibrate(_hash_sample(asked, calibration_queries, seed=1), k, recall)
-        requests = self._route(asked, k, visits).withColumn("for_lane", F.expr(f"int(pmod(xxhash64(vec_id), {lanes}))"))
-        vectors = self._vectors.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+        requests, vectors = self._deal_to_lanes(stored(self._route(asked, k, visits)), lane_queries)
         hits = (
             spread_by(requests, "for_block", "for_lane")
             .groupBy("for_block", "for_lane")
@@ -149,6 +148,14 @@ class TreeIndex:
         at_a_time = (1 << 18) // self._blocks[-1].stop + 1
         return map_slices(spread_by(queries, "vec_id"), route, schema, "vector", at_a_time)
 
+    def _deal_to_lanes(self, requests: DataFrame, lane_queries: int) -> tuple[DataFrame, DataFrame]:
+        """Split each block's visitors into lanes and copy the block to each. A block without visitors stays put."""
+        demand = requests.groupBy("for_block").agg(F.expr(f"int(ceil(count(*) / {lane_queries})) AS lanes"))
+        lanes = Lookup(stored(demand), "for_block")
+        dealt = lanes.attach(requests).withColumn("for_lane", F.expr("int(pmod(xxhash64(vec_id), lanes))"))
+        copied = lanes.attach(self._vectors, on="block").withColumn("lane", F.expr("explode(sequence(0, lanes - 1))"))
+        return dealt.drop("lanes"), copied.drop("lanes")
+
     def _merge(self, hits: DataFrame, k: int) -> DataFrame:
         """Each query's best ``k`` hits as a sorted list, merged in two steps so that no group is large."""
         parts = math.ceil(self._blocks[-1].stop / _LISTS_MERGED_AT_ONCE)
