@@ -107,7 +107,8 @@ def _excess(cross_entropy: np.ndarray, usual: np.ndarray | float, sizes: np.ndar
 
 
 def _sample(labelled: DataFrame, per_language: int) -> DataFrame:
-    sizes = labelled.groupBy("lang").count().take(MOST_LANGUAGES + 1)
+    """Copies of a text share one draw, so a language's rate follows from its different texts and not from its rows."""
+    sizes = labelled.select("lang", F.xxhash64("text")).distinct().groupBy("lang").count().take(MOST_LANGUAGES + 1)
     if len(sizes) > MOST_LANGUAGES:
         raise ValueError(f"lang has more than {MOST_LANGUAGES} values")
     sized = labelled.join(F.broadcast(small_table(labelled.sparkSession, sizes, "lang string, n bigint")), "lang")

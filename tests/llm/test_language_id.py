@@ -61,6 +61,18 @@ def test_foreign_text_is_rejected_by_a_model_of_a_small_sample(spark):
     assert [(row.rejected, row.score > 0.5) for row in rows] == [(False, True)] * 2 + [(True, False)] * 2
 
 
+def test_a_large_group_of_copies_changes_nothing_that_a_small_language_learns(spark):
+    docs = documents(spark, LABELLED)
+    copies = spark.range(300_000).selectExpr("id", f"'{LABELLED[1][1]}'", "'bb'", "'web'")
+    plain, crowded = LanguageIdentifier.train(docs), LanguageIdentifier.train(docs.union(copies))
+    assert crowded.languages == ["aa", "bb"]
+    assert np.isfinite(crowded.tolerated).all()
+    assert (crowded.usual, crowded.tolerated) == (pytest.approx(plain.usual), pytest.approx(plain.tolerated))
+    texts = pa.array([prose("new", 50), prose("new", 50, "bb")])
+    assert crowded.identify(texts)[0].tolist() == ["aa", "bb"]
+    assert crowded.identify(texts)[2].to_pylist() == pytest.approx(plain.identify(texts)[2].to_pylist())
+
+
 def test_equal_models_tie_to_the_first_language(spark):
     identifier = LanguageIdentifier.train(documents(spark, [(0, "same", "yy", ""), (1, "same", "xx", "")]))
     assert identifier.identify(pa.array(["same"]))[0].tolist() == ["xx"]
