@@ -27,11 +27,15 @@ class TemplateTree:
     A leaf holds the lines with the same number of tokens and the same first ``depth`` ones. A field's votes are the
     leaf's distinct lines that have this token in this place. A line's support is the most votes that a ``similarity``
     share of its further fields all reach, and its fields with at most half of that are variable.
+
+    Short lines coincide by chance, so a template recurs from ``min_documents`` documents on. Lines with ``long_words``
+    unmasked tokens or more do not, and their template recurs as soon as two different texts have it.
     """
 
     depth: int = 2
     similarity: float = 0.6
     min_documents: int = 5
+    long_words: int = 10
 
 
 class LineTemplates:
@@ -43,25 +47,28 @@ class LineTemplates:
     """
 
     def __init__(self, docs: DataFrame, tree: TemplateTree = TemplateTree()) -> None:
-        self._docs = docs
-        lines = stored(_parse(docs, tree.depth))
-        # A leaf with fewer lines than a template needs documents cannot hold a recurring one.
-        leaves = lines.groupBy("leaf").agg(F.expr("count(*) AS n"), F.expr("min(shape) < max(shape) AS varied"))
-        busy = Lookup(stored(leaves.where(F.col("n") >= tree.min_documents).drop("n")), "leaf")
+        self._docs, self._tree = docs, tree
+        lines = stored(_parse(docs, tree))
+        recurs = F.expr(f"count(*) >= {tree.min_documents} OR min(long_in) < max(long_in) AS recurs")
+        # A leaf whose lines would not recur even as one template cannot hold a recurring one.
+        leaves = lines.groupBy("leaf").agg(recurs, F.expr("min(shape) < max(shape) AS varied"))
+        busy = Lookup(stored(leaves.where("recurs").drop("recurs")), "leaf")
         candidates = busy.attach(lines).where("varied IS NOT NULL")
         shapes = stored(candidates.where("varied").select("leaf", "shape", "masked").distinct())
         templates = Lookup(stored(_generalise(shapes, tree)), "shape")
         self._uses = templates.attach(candidates).withColumn("template_id", F.coalesce("template_id", "shape"))
         counts = (
-            self._uses.select("template_id", "doc_id", "document")
-            .distinct()
+            self._uses.groupBy("template_id", "doc_id", "document")
+            .agg(F.expr("max(long_in) AS long_in"))
             .groupBy("template_id")
             .agg(
+                recurs,
                 F.expr("count(*) AS n_documents"),
                 F.expr("min(struct(doc_id IS NULL, doc_id, document)).document AS first_document"),
+                F.expr("min(struct(long_in IS NULL, doc_id IS NULL, doc_id, document, long_in)).long_in AS first_text"),
             )
         )
-        self._recurring = stored(counts.where(F.col("n_documents") >= tree.min_documents))
+        self._recurring = stored(counts.where("recurs").drop("recurs"))
 
     def recurring(self) -> DataFrame:
         """Each recurring ``template``, with ``<*>`` for its variable fields, and its ``n_documents``."""
@@ -73,12 +80,15 @@ class LineTemplates:
         """Every input row, its ``text`` without the recurring lines, with its former ``n_lines`` and ``n_dropped``.
 
         With ``keep_first``, the document with the smallest id keeps a template's lines, so the corpus loses no content.
+        A long line of fewer than ``min_documents`` documents is content rather than boilerplate, so it always stays in
+        the first of them, and in that one's exact copies, which thus remain copies.
+
         Other lines stay exactly as they are, however long. A null text stays null and has no lines; a text that loses
         all lines is empty. Input columns with the new names are replaced, and an empty table stays empty.
         """
-        doomed = self._recurring_uses()
-        if keep_first:
-            doomed = doomed.where("document != first_document")
+        is_common = f"n_documents >= {self._tree.min_documents}"
+        common_goes = "document != first_document" if keep_first else "true"
+        doomed = self._recurring_uses().where(f"IF({is_common}, {common_goes}, long_in != first_text)")
         numbers = unused_name()
         by_document = stored(doomed.groupBy("document").agg(F.collect_set("line_no").alias(numbers)))
         remaining = f"transform(array_except(sequence(0, size(lines) - 1), {numbers}), number -> lines[number])"
@@ -94,17 +104,23 @@ class LineTemplates:
         return Lookup(self._recurring, "template_id").attach(self._uses).where("n_documents IS NOT NULL")
 
 
-def _parse(docs: DataFrame, depth: int) -> DataFrame:
-    """One row per line with a token: its ``masked`` form, the hash of that (``shape``) and its ``leaf``."""
+def _parse(docs: DataFrame, tree: TemplateTree) -> DataFrame:
+    """One row per line with a token: its ``masked`` form, the hash of that (``shape``) and its ``leaf``.
+
+    ``long_in`` is the hash of the text in which a long line stands, and null for a short line.
+    """
     split = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
-    lines = docs.select(document_key().alias("document"), "doc_id", "text").select("document", "doc_id", split)
+    keyed = docs.select(document_key().alias("document"), "doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    lines = keyed.select("document", "doc_id", "text_hash", split)
     spaced = lines.where(F.col("line").rlike(r"\S")).withColumn("line", F.trim(_single_spaced(F.col("line"))))
     has_digit = F.col("line").rlike(r"\A[^0-9]*+[0-9]")
     masked = spaced.withColumn("masked", F.when(has_digit, F.regexp_replace("line", _TOKEN_WITH_DIGIT, WILDCARD)))
     chosen = masked.withColumn("masked", F.expr(r"IF(masked RLIKE r'\p{L}', masked, line)")).drop("line")
     gaps = "octet_length(masked) - octet_length(replace(masked, ' ', ''))"
-    leaf = f"xxhash64({gaps}, substring_index(masked, ' ', {depth})) AS leaf"
-    return chosen.selectExpr("*", "xxhash64(masked) AS shape", leaf)
+    leaf = f"xxhash64({gaps}, substring_index(masked, ' ', {tree.depth})) AS leaf"
+    masks = f"(octet_length(masked) - octet_length(replace(masked, '{WILDCARD}', ''))) div {len(WILDCARD)}"
+    long_in = f"IF({gaps} + 1 - {masks} >= {tree.long_words}, text_hash, NULL) AS long_in"
+    return chosen.selectExpr("*", "xxhash64(masked) AS shape", leaf, long_in).drop("text_hash")
 
 
 def _single_spaced(line: Column) -> Column:

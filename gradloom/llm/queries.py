@@ -76,7 +76,10 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_recurring_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's text without the lines whose template occurs in five documents or more."""
+    """Every document's text without the lines whose template occurs in five documents or more.
+
+    Lines of ten words or more already go if two different texts share their template, but then stay in the first.
+    """
     return LineTemplates(read_documents(spark, data_dir).select("doc_id", "text")).drop_recurring()
 
 

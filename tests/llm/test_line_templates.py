@@ -4,6 +4,8 @@ import math
 import random
 from collections import Counter
 
+import pytest
+
 from gradloom.llm import queries
 from gradloom.llm.line_templates import LineTemplates, TemplateTree
 from tests.compare import assert_rows
@@ -69,5 +71,24 @@ def test_the_first_document_can_keep_a_template_of_a_crowded_leaf(spark, cluster
     assert_rows(cleaned.select("doc_id", "text"), [(k, prose(k, 9) if k else texts[0]) for k in range(1500)])
 
 
+@pytest.mark.parametrize("keep_first", [False, True])
+def test_a_long_line_of_two_different_texts_stays_in_the_first_only(spark, keep_first):
+    passage, edge, short, copied = prose("passage", 60), prose("edge", 10), prose("short", 9), prose("copied", 30)
+    notices = [f"{prose('notice', 20)} {name}" for name in NAMES[:3]]
+    figures = ["Total " + " ".join(str(k * n) for n in range(20)) for k in (1, 2)]
+    first = [passage, short, notices[0], figures[0]]
+    cases = [
+        (first, first),
+        (first, first),
+        ([edge, passage, short, figures[1]], [edge, short, figures[1]]),
+        ([notices[1], "own", edge], ["own"]),
+        ([notices[2]], []),
+        ([copied], [copied]),
+        ([copied], [copied]),
+    ]
+    cleaned = LineTemplates(texts_table(spark, ["\n".join(lines) for lines, _ in cases])).drop_recurring(keep_first)
+    assert_rows(cleaned.select("doc_id", "text"), [(k, "\n".join(left)) for k, (_, left) in enumerate(cases)])
+
+
 def test_an_empty_table_stays_empty(spark, folder_of):
     assert queries.without_recurring_lines(spark, folder_of([])).collect() == []
