@@ -43,7 +43,7 @@ class Generator(NamedTuple):
 # Quick tests of a text, one of which a pattern needs before it is worth searching for.
 _TRIGGERS = {
     "at": "contains(text, '@')",
-    "spelled": " OR ".join(f"contains(text, '{sign}')" for sign in (" dot ", " DOT ", "[at]", "(at)", "[AT]", "(AT)")),
+    "spelled": r"text RLIKE r'(?i) at |[\[(]at[\])]'",
     "digit": r"text RLIKE r'\A[^0-9]*+[0-9]'",
 }
 
@@ -107,6 +107,7 @@ FEATURES = (
     r"int(span.value RLIKE r'^\D*0')",
     r"int(span.value RLIKE r'^\D*[2-6]')",
     r"int(span.value RLIKE r'(?i)(\.|dot\W+)[a-z]{2,4}$')",
+    r"int(span.value RLIKE r'(?i)^\S++ at [^\s(\[]++$')",
     r"int(span.value RLIKE r'\b(25[6-9]|2[6-9]\d|[3-9]\d\d)\b')",
     f"int({passes_luhn('span.value')})",
     f"int(span.kind = 'iban' AND {passes_mod_97('span.value')})",

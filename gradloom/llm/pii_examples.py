@@ -11,7 +11,7 @@ _FORMATS = {
     "email": (
         "Email:|contact|mail me at|write to",
         "*****@****.com|**é*.##@****.***.org|***ü*@*****.de|**** [at] ***** [dot] com|****(at)****.net"
-        "|***.**** at ***** dot org",
+        "|***.**** at ***** dot org|**** at ******[dot]com|***** at **** (dot) net",
     ),
     "ip": (
         "IP|from host|ip address|seen at",
@@ -42,6 +42,9 @@ _FORMATS = {
     ),
 }
 
+# Ordinary prose that looks like a spelled address. It makes up a tenth of the harmless sentences.
+_PLAIN_AT = "******* at *****.com|** at www.****.org|**** at ##.##|*** at ****.*****"
+
 _FILLERS = "and then|see also|as it says,|the|this was|here:|und dann|pour le|y luego|"
 _UNITS = "people|USD|bytes|%"
 
@@ -72,10 +75,11 @@ def labelled_examples(spark: SparkSession, size: int = 6000, seed: int = 0) -> D
     checked = f"CASE WHEN draft LIKE '%?' THEN {with_luhn} WHEN draft LIKE '%!!%' THEN {with_check} ELSE draft END"
     group = F.expr(f"least({draw(-1, 2 * len(personal))}, {len(personal)}) + 1")
     cue, filler, unit = one_of("cue", "cues"), one_of("filler", repr(_FILLERS)), one_of("unit", repr(_UNITS))
+    plain_at, own_format = one_of("format", repr(_PLAIN_AT)), one_of("format", "formats")
     return (
         spark.range(size)
         .select("id", F.inline(F.slice(groups, group, 1)))
-        .selectExpr("*", f"{one_of('format', 'formats')} AS format")
+        .selectExpr("*", f"IF(kind IS NULL AND {draw(-4, 10)} = 0, {plain_at}, {own_format}) AS format")
         .selectExpr("*", f"{filled} AS draft")
         .selectExpr(
             "kind",

@@ -82,6 +82,32 @@ def test_format_and_context_decide_what_is_redacted(spark, detector):
     assert redact(detector.find(texts_table(spark, []))).collect() == []
 
 
+def test_every_spelling_of_an_address_is_redacted(spark, detector):
+    # Made-up addresses, each alone in its text.
+    addresses = [
+        "pat at example[dot]com",
+        "pat at example (dot) com",
+        "Pat [At] example.com",
+        "pat AT example Dot org",
+        "pat(at]example.net",
+    ]
+    redacted = redact(detector.find(texts_table(spark, [f"Write to {address} soon" for address in addresses])))
+    assert [row.text for row in redacted.collect()] == ["Write to [EMAIL] soon"] * len(addresses)
+
+
+def test_a_plain_at_before_a_site_or_a_number_is_no_address(spark, detector):
+    # Made-up sentences that the pattern for spelled addresses matches.
+    texts = [
+        "The slides are available at example.com now",
+        "Have a look at www.example.org",
+        "We meet at 10.30 in the hall",
+        "It sold at 3.50 each",
+        "They left at noon.Then it rained",
+        "It failed at main.py again",
+    ]
+    assert_rows(redact(detector.find(texts_table(spark, texts))).select("doc_id", "text"), enumerate(texts))
+
+
 def test_held_out_sentences_are_found_precisely(spark, detector):
     rows = detector.find(labelled_examples(spark, 1500, seed=1).withColumnRenamed("spans", "truth")).collect()
     hits = sum(any(s.start <= t.start and t.end <= s.end for s in row.spans for t in row.truth) for row in rows)
