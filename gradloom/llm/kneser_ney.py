@@ -1,5 +1,8 @@
 """Interpolated Kneser-Ney character models in sorted hash arrays (Chen and Goodman, 1999)."""
 
+from collections.abc import Iterable
+from typing import NamedTuple
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -36,6 +39,20 @@ def character_ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, Ragged]:
     return ngrams[examples], Ragged(numbers, symbols.bounds)
 
 
+class Level(NamedTuple):
+    """Some or all n-grams of one order, with their ``counts``.
+
+    The other fields cover all n-grams of that order: the ``totals`` of the counts in each one's context, and how many
+    are counted ``once`` and ``twice``.
+    """
+
+    ngrams: np.ndarray
+    counts: np.ndarray
+    totals: np.ndarray
+    once: int
+    twice: int
+
+
 class CharacterModel:
     """Built from the counts of distinct n-grams. Lower orders count the different characters that precede them."""
 
@@ -43,11 +60,9 @@ class CharacterModel:
         self._levels: list[tuple[_HashArray, _HashArray]] = []
         while ngrams.size:
             once, twice = np.count_nonzero(counts == 1), np.count_nonzero(counts == 2)
-            discount = np.clip(once / max(once + 2 * twice, 1), 0.3, 0.9)
-            contexts, context_of, fan_out = np.unique(_hash(ngrams[:, :-1]), return_inverse=True, return_counts=True)
-            totals = np.bincount(context_of, counts)
-            probabilities = _HashArray(_hash(ngrams), (counts - discount) / totals[context_of])
-            self._levels.insert(0, (probabilities, _HashArray(contexts, discount * fan_out / totals)))
+            _, context_of = np.unique(_hash(ngrams[:, :-1]), return_inverse=True)
+            totals = np.bincount(context_of, counts)[context_of]
+            self._levels.insert(0, _smoothed(Level(ngrams, counts, totals, once, twice)))
             _, examples, counts = np.unique(_hash(ngrams[:, 1:]), return_index=True, return_counts=True)
             ngrams = ngrams[examples, 1:]
 
@@ -60,6 +75,13 @@ class CharacterModel:
         return -np.log2(probability)
 
 
+class PrunedCharacterModel(CharacterModel):
+    """Built from a part of each order, lowest first. The mass of the n-grams left out goes to the order below."""
+
+    def __init__(self, levels: Iterable[Level]) -> None:
+        self._levels = [_smoothed(level) for level in levels]
+
+
 class _HashArray:
     """Values in the order of their hashes, found by binary search."""
 
@@ -68,10 +90,20 @@ class _HashArray:
         self._hashes, self._values = hashes[order], values[order].astype(np.float32)
 
     def get(self, hashes: np.ndarray, default: float) -> np.ndarray:
+        if not len(self._hashes):
+            return np.full(len(hashes), default)
         places = np.minimum(np.searchsorted(self._hashes, hashes), len(self._hashes) - 1)
         return np.where(self._hashes[places] == hashes, self._values[places], default)
 
 
+def _smoothed(level: Level) -> tuple[_HashArray, _HashArray]:
+    """The discounted probability of each n-gram, and all that these leave over as each context's back-off weight."""
+    discount = np.clip(level.once / max(level.once + 2 * level.twice, 1), 0.3, 0.9)
+    shares = (level.counts - discount) / level.totals
+    contexts, context_of = np.unique(_hash(level.ngrams[:, :-1]), return_inverse=True)
+    return _HashArray(_hash(level.ngrams), shares), _HashArray(contexts, 1 - np.bincount(context_of, shares))
+
+
 def _hash(ngrams: np.ndarray) -> np.ndarray:
     hashes = np.zeros(len(ngrams), np.int64)
     for characters in ngrams.T:

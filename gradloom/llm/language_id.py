@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gradloom.functions.seeded import uniform
 from gradloom.llm.frames import annotate, broadcast, map_slices, stored
-from gradloom.llm.kneser_ney import CharacterModel, character_ngrams
+from gradloom.llm.kneser_ney import CharacterModel, Level, PrunedCharacterModel, character_ngrams
 from gradloom.sources.tables import small_table
 
 UNDETERMINED = "und"
@@ -47,13 +47,14 @@ class LanguageIdentifier:
     ) -> LanguageIdentifier:
         """Learn from ``text`` and ``lang`` alone; rows in which either is null are ignored.
 
-        Each language gives a hash sample of about ``sample_documents`` whole texts at most, copies counted once,
-        and keeps its ``most_ngrams`` commonest n-grams, which bounds what is collected and broadcast. Rejection is
+        Each language gives a hash sample of about ``sample_documents`` whole texts at most, copies counted once.
+        Its model is estimated from all n-grams of these. It then lists every character and the ``most_ngrams``
+        commonest n-grams of each higher order, and backs off for the others, which bounds the broadcast. Rejection is
         calibrated on a fifth of the sample under models of the rest: it spares all but ``false_rejections`` of a
         language's texts, and any text within ``least_tolerance`` bits per character of their median.
         """
         sample = stored(_sample(docs.select("lang", "text").dropna(), sample_documents))
-        counts = _count_ngrams(sample, order, most_ngrams).toArrow()
+        counts = _prune(_count_ngrams(sample, order), most_ngrams).toArrow()
         languages = sorted(set(counts["lang"].to_pylist()))
         usual, tolerated = np.zeros(len(languages)), np.full(len(languages), np.inf)
         trial = cls(order, languages, [_model(counts, name, "n_trial", order) for name in languages], usual, tolerated)
@@ -117,8 +118,11 @@ def _sample(labelled: DataFrame, per_language: int) -> DataFrame:
     return distinct.withColumn("calibrates", uniform(1, F.xxhash64("text")) < _CALIBRATION_SHARE)
 
 
-def _count_ngrams(sample: DataFrame, order: int, most_ngrams: int) -> DataFrame:
-    """Each language's commonest n-grams, counted in all of the sample (``n``) and without the calibration texts."""
+def _count_ngrams(sample: DataFrame, order: int) -> DataFrame:
+    """Each language's n-grams up to ``order``, counted in all of the sample (``n``) and without the calibration texts.
+
+    Lower orders count the different characters that precede them.
+    """
 
     def count(batch: pa.RecordBatch) -> list:
         ngrams, sequences = character_ngrams(batch["text"], order)
@@ -133,12 +137,35 @@ def _count_ngrams(sample: DataFrame, order: int, most_ngrams: int) -> DataFrame:
         return [languages.dictionary.take(seen % width), spelled, counts[seen], trial_counts[seen]]
 
     partial = map_slices(sample, count, "lang string, ngram string, n bigint, n_trial bigint")
-    totals = partial.groupBy("lang", "ngram").agg(F.sum("n").alias("n"), F.sum("n_trial").alias("n_trial"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "ngram"))
-    return totals.withColumn("rank", rank).where(F.col("rank") <= most_ngrams).drop("rank")
+    level = stored(partial.groupBy("lang", "ngram").agg(F.sum("n").alias("n"), F.sum("n_trial").alias("n_trial")))
+    counts = level
+    for _ in range(order - 1):
+        endings = level.groupBy("lang", F.expr("substring(ngram, 2) AS ngram"))
+        level = endings.agg(F.expr("count(*) AS n"), F.expr("count_if(n_trial > 0) AS n_trial"))
+        counts = counts.union(level)
+    return counts
+
+
+def _prune(counts: DataFrame, most_ngrams: int) -> DataFrame:
+    """All characters and each order's commonest n-grams, with context totals and counts of counts from before that."""
+    level = Window.partitionBy("lang", "size")
+    context = Window.partitionBy("lang", "size", F.expr("left(ngram, size - 1)"))
+    statistics = {"rank": F.row_number().over(level.orderBy(F.desc("n"), "ngram"))}
+    for column in ("n", "n_trial"):
+        statistics[f"{column}_total"] = F.sum(column).over(context)
+        statistics[f"{column}_once"] = F.count_if(F.col(column) == 1).over(level)
+        statistics[f"{column}_twice"] = F.count_if(F.col(column) == 2).over(level)
+    measured = counts.withColumn("size", F.length("ngram")).withColumns(statistics)
+    return measured.where(f"size = 1 OR rank <= {most_ngrams}").drop("rank")
 
 
 def _model(counts: pa.Table, language: str, column: str, order: int) -> CharacterModel:
     own = counts.filter((pc.field("lang") == language) & (pc.field(column) > 0))
-    ngrams = np.array(own["ngram"].to_pylist(), f"U{order}").view(np.int32).reshape(-1, order)
-    return CharacterModel(ngrams, own[column].to_numpy())
+
+    def level(size: int) -> Level:
+        rows = own.filter(pc.field("size") == size)
+        ngrams = np.array(rows["ngram"].to_pylist(), f"U{size}").view(np.int32).reshape(-1, size)
+        once, twice = (pc.max(rows[f"{column}_{times}"]).as_py() or 0 for times in ("once", "twice"))
+        return Level(ngrams, rows[column].to_numpy(), rows[f"{column}_total"].to_numpy(), once, twice)
+
+    return PrunedCharacterModel(map(level, range(1, order + 1)))

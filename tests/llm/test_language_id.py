@@ -27,6 +27,18 @@ def kneser_ney(counts, ngram):
     return (max(counts[ngram] - discount, 0) + discount * len(followers) * lower) / sum(followers)
 
 
+def pruned_kneser_ney(counts, ngram, most):
+    if len(ngram) == 1:
+        return kneser_ney(counts, ngram)
+    lower = pruned_kneser_ney(Counter(seen[1:] for seen in counts), ngram[1:], most)
+    total = sum(count for seen, count in counts.items() if seen[:-1] == ngram[:-1])
+    once, twice = (list(counts.values()).count(times) for times in (1, 2))
+    discount = min(max(once / max(once + 2 * twice, 1), 0.3), 0.9)
+    listed = sorted(counts, key=lambda seen: (-counts[seen], seen))[:most]
+    shares = {seen: (counts[seen] - discount) / total for seen in listed if seen[:-1] == ngram[:-1]}
+    return shares.get(ngram, 0) + (1 - sum(shares.values())) * lower
+
+
 def test_ngrams_ignore_case_and_signs_and_never_cross_texts():
     ngrams, sequences = character_ngrams(pa.array(["1. Ab, É!", None, "?", "c"]), 3)
     spelled = ["".join(map(chr, row)) for row in ngrams[sequences.values]]
@@ -43,6 +55,27 @@ def test_probabilities_follow_the_interpolated_recursion():
     assert CharacterModel(ngrams, counts).bits(asked) == pytest.approx(expected, abs=1e-5)
 
 
+def test_pruning_keeps_rare_characters_and_all_probability_mass(spark):
+    # A made-up text whose last characters occur in rare n-grams only.
+    text = prose(0, 300) + " 末尾𠀀"
+    docs = documents(spark, [(0, text, "aa", "web")])
+    [model] = LanguageIdentifier.train(docs, most_ngrams=20).models
+
+    def chances(context, characters):
+        return np.exp2(-model.bits(np.array([list(map(ord, context + last)) for last in characters])))
+
+    assert (chances("the ", "末尾𠀀") > chances("the ", "龍")).all()
+    ngrams, sequences = character_ngrams(pa.array([text]), 4)
+    plain, seen = Counter(map(tuple, ngrams[sequences.values])), set(text)
+    for context in {"".join(map(chr, ngram[:-1])) for ngram in plain}:
+        unseen = (2**14 - len(seen)) * chances(context, "龍")[0]
+        assert chances(context, seen).sum() + unseen == pytest.approx(1, abs=1e-5)
+    alone = [kneser_ney(plain, tuple(map(ord, "龍龍龍" + last))) for last in seen]
+    assert chances("龍龍龍", seen) == pytest.approx(alone, rel=1e-5)
+    expected = [-math.log2(pruned_kneser_ney(plain, ngram, 20)) for ngram in plain]
+    assert model.bits(np.array(list(plain))) == pytest.approx(expected, abs=1e-5)
+
+
 def test_held_out_and_odd_rows(spark, folder_of):
     rows = LABELLED + odd_rows()
     predicted = queries.language_predictions(spark, folder_of(rows, "score rate calibrates")).collect()
