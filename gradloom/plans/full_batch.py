@@ -1,29 +1,28 @@
 """Training in which every step uses all training examples.
 
-The examples are partitioned by id and cached once. While the model fits a broadcast, a step then
-moves no example at all: only per-task gradient sums are shuffled. Jobs that train several models
-keep them side by side, so all of them share each pass over the data.
+The examples are placed and cached once, and a step moves none of them, whatever the size of the model.
+Jobs that train several models keep them side by side, so all of them share each pass over the data.
 """
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from decimal import Decimal
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradloom.execution import cached, spread_by
+from gradloom.execution import cached
 from gradloom.functions.logistic import loss
 from gradloom.functions.validity import VALID, example_verdict
 from gradloom.layout import DEFAULT_LAYOUT, ShardLayout
+from gradloom.operators.descent import Descent, Rates, descend
 from gradloom.operators.evaluation import ROUNDING_MARGIN, summarize
 from gradloom.operators.examples import valid_examples
-from gradloom.operators.gradients import apply_updates, entry_gradients, gradient_step, scaled_rate
+from gradloom.operators.gradients import gradient_step, scaled_rate
 from gradloom.operators.models import repaired_weights, zero_model
-from gradloom.operators.scoring import feature_traffic, margins, stack_models
+from gradloom.operators.scoring import EXAMPLE_KEY, margins, stack_models
 from gradloom.sources.files import SharedPath, claim_folder
-from gradloom.sources.scratch import cut_lineage
 from gradloom.sources.tables import SCHEMAS, fingerprint, small_table, write_table
 from gradloom.sources.versions import VersionStore
 
@@ -65,9 +64,10 @@ def extend_model(
     versions = VersionStore(folder / "models", "version")
     weights = versions.publish(0, repaired_weights(model), length=layout.num_features)
     if 1 not in versions:
-        with cached(spread_by(layout.training(admitted), "example_id")) as training:
-            trained = _train_side_by_side(training, {"": scaled_rate(training.count())}, steps, start=weights)
-            versions.publish(1, trained, length=new_length)
+        training = layout.training(admitted)
+        with descend(training, weights, EXAMPLE_KEY, steps) as descent:
+            _train_side_by_side(descent, {"": scaled_rate(training.count())}, steps)
+            versions.publish(1, descent.model(), length=new_length)
     status = F.when(example_verdict(layout.num_features) == VALID, VALID).otherwise("recovered")
     scored = margins(admitted.withColumn("status", status), versions.read(1), ["example_id", "shard", "status"])
     unscored = quarantine.publish(1, rejected).selectExpr("example_id", "shard", "'rejected'", "double(NULL)")
@@ -87,12 +87,11 @@ def train_until_converged(
     """
     spark = examples.sparkSession
     used = layout.split(layout.used(valid_examples(examples, layout.num_features)))
-    model, curve = zero_model(spark), []
-    with cached(spread_by(used, "example_id")) as data:
-        traffic = feature_traffic(data)
+    curve = []
+    with descend(used, zero_model(spark), ["example_id", "split"], max_steps) as descent:
         for step in count():
-            with cached(margins(data, model, ["example_id", "split"], traffic=traffic)) as scored:
-                totals = scored.groupBy("split").agg(F.count("*"), F.avg(loss())).collect()
+            with cached(descent.fetch()) as fetched:
+                totals = descent.margins(fetched).groupBy("split").agg(F.count("*"), F.avg(loss())).collect()
                 by_split = {split: (n, mean) for split, n, mean in totals}
                 if "train" not in by_split:
                     break
@@ -101,9 +100,8 @@ def train_until_converged(
                 _logger.info("step %d: training loss %s, hold-out loss %s", *curve[-1])
                 if step == max_steps or (step and train_loss > (1 - min_gain) * curve[-2][1]):
                     break
-                gradients = entry_gradients(data, scored.where("split = 'train'"), scaled_rate(n_train))
-                model = cut_lineage(apply_updates(model, gradients))
-    write_table(model, output)
+                descent.step(fetched, {"": scaled_rate(n_train)}, "split = 'train'")
+        write_table(descent.model(), output)
     return small_table(spark, curve, "step int, train_loss double, test_loss double")
 
 
@@ -116,10 +114,12 @@ def sweep_learning_rates(
 ) -> DataFrame:
     """Train at several rates of up to three decimals, and write the model with the lowest hold-out loss."""
     valid = valid_examples(examples, layout.num_features)
-    with cached(spread_by(layout.training(valid), "example_id")) as training:
-        n_train = training.count()
-        scaled = {f"_{k}": scaled_rate(n_train, float(rate)) for k, rate in enumerate(rates)}
-        models = _train_side_by_side(training, scaled, steps)
+    training = layout.training(valid)
+    n_train = training.count()
+    scaled = {f"_{k}": scaled_rate(n_train, float(rate)) for k, rate in enumerate(rates)}
+    with descend(training, zero_model(examples.sparkSession, list(scaled)), EXAMPLE_KEY, steps) as descent:
+        _train_side_by_side(descent, scaled, steps)
+        models = descent.model()
     scored = stack_models(margins(layout.holdout(valid), models), "k", [str(k) for k in range(len(rates))])
     tested = summarize(scored, "k", tolerance=ROUNDING_MARGIN).select("k", "n", "errors", "log_loss")
     results = sorted(tested.collect() if n_train else [], key=lambda row: (row.log_loss, rates[row.k]))
@@ -132,35 +132,25 @@ def sweep_learning_rates(
 
 def cross_validate_by_worker(examples: DataFrame, steps: int = 5, layout: ShardLayout = DEFAULT_LAYOUT) -> DataFrame:
     """Hold out each worker's examples (a ``fold``) in turn, train on the others, and test on the fold."""
-    with cached(spread_by(layout.training(valid_examples(examples, layout.num_features)), "example_id")) as training:
-        sizes = dict(training.groupBy("worker").count().collect())
-        n_train = {fold: sum(sizes.values()) - size for fold, size in sizes.items()}
-        # An example has rate 0 in the one model that is to be tested on it.
-        rates = {
-            f"_{k}": F.expr(f"IF(worker = {fold}, 0D, {scaled_rate(n_train[fold])!r}D)")
-            for k, fold in enumerate(sizes)
-        }
-        rows = []
-        if sizes:
-            keys = ["example_id", "worker"]
-            models = _train_side_by_side(training, rates, steps, keys)
-            scored = stack_models(margins(training, models, keys), "fold", [str(fold) for fold in sizes])
+    training = layout.training(valid_examples(examples, layout.num_features))
+    sizes = dict(training.groupBy("worker").count().collect())
+    n_train = {fold: sum(sizes.values()) - size for fold, size in sizes.items()}
+    # An example has rate 0 in the one model that is to be tested on it.
+    rates = {
+        f"_{k}": F.expr(f"IF(worker = {fold}, 0D, {scaled_rate(n_train[fold])!r}D)") for k, fold in enumerate(sizes)
+    }
+    rows = []
+    if sizes:
+        start = zero_model(examples.sparkSession, list(rates))
+        with descend(training, start, ["example_id", "worker"], steps) as descent:
+            _train_side_by_side(descent, rates, steps)
+            scored = stack_models(descent.margins(descent.fetch()), "fold", [str(fold) for fold in sizes])
             tested = summarize(scored.where("worker = fold"), "fold", tolerance=ROUNDING_MARGIN)
             rows = tested.select("fold", "n", "errors", "log_loss").collect()
     schema = "fold int, n_train bigint, n_test bigint, errors bigint, log_loss double"
     return small_table(examples.sparkSession, sorted((fold, n_train[fold], *rest) for fold, *rest in rows), schema)
 
 
-def _train_side_by_side(
-    training: DataFrame,
-    rates: Mapping[str, float | Column],
-    steps: int,
-    keys: Sequence[str] = ("example_id",),
-    start: DataFrame | None = None,
-) -> DataFrame:
-    models = zero_model(training.sparkSession, list(rates)) if start is None else start
-    traffic = feature_traffic(training)
+def _train_side_by_side(descent: Descent, rates: Rates, steps: int) -> None:
     for _ in range(steps):
-        gradients = entry_gradients(training, margins(training, models, keys, traffic=traffic), rates)
-        models = cut_lineage(apply_updates(models, gradients))
-    return models
+        descent.step(descent.fetch(), rates)
