@@ -18,6 +18,7 @@ def extended(examples, output):
 
 JOBS = {
     "converged": lambda examples, output: full_batch.train_until_converged(examples, output, 0.0, max_steps=2),
+    "folds": lambda examples, _: full_batch.cross_validate_by_worker(examples, steps=2),
 }
 
 
