@@ -20,6 +20,7 @@ JOBS = {
     "converged": lambda examples, output: full_batch.train_until_converged(examples, output, 0.0, max_steps=2),
     "folds": lambda examples, _: full_batch.cross_validate_by_worker(examples, steps=2),
     "sweep": lambda examples, output: full_batch.sweep_learning_rates(examples, output, steps=2),
+    "extended": extended,
 }
 
 
