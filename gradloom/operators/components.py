@@ -2,34 +2,57 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradloom.operators.lookup import Lookup, Traffic
 from gradloom.sources.scratch import scratch_table
 
+# The tables shrink from pass to pass, so all lookups together cost about as much as this many of the largest.
+_LOOKUPS = 8
+
 
 def connected_components(edges: DataFrame, graphs: Sequence[str] = ()) -> DataFrame:
     """For edges ``(a, b)``, one row ``(node, root)`` for each node but the roots, the smallest of their components.
 
-    The numeric columns ``graphs`` tell separate graphs apart. A node's parent is its smallest neighbour below it. Each
-    pass hangs nodes on their grandparents and moves all other edges up to the parents, so paths halve until only stars
-    are left (Liu and Tarjan, 2019).
+    The numeric columns ``graphs`` tell separate graphs apart. In each pass, every node picks among itself and its
+    neighbours the one with the least hash, and nodes with the same pick merge. The graph thus shrinks by a constant
+    factor, and finished components leave it (Bögeholz et al., "In-database connected component analysis", 2020).
     """
 
-    def key(node: str) -> str:
-        return f"struct({', '.join(graphs)}, {node} AS id)" if graphs else node
+    def key(node: str) -> Column:
+        return F.struct(*graphs, F.col(node).alias("id")) if graphs else F.col(node)
+
+    def keyed(table: DataFrame, node: str, value: str) -> Lookup:
+        return Lookup(table.select(key(node).alias("key"), F.col(value).alias("found")), "key", _LOOKUPS)
 
+    def renamed(rows: DataFrame, node: str, names: Lookup, like: DataFrame) -> DataFrame:
+        traffic = Traffic(like.withColumn("key", key(node)), "key")
+        found = names.attach(rows.withColumn("key", key(node)).drop(*graphs, node), traffic=traffic)
+        restored = {name: F.col("key")[name] for name in graphs}
+        return found.withColumns({**restored, node: F.coalesce("found", "key.id" if graphs else "key")})[rows.columns]
+
+    passes = []
     while True:
-        downward = edges.where("a != b").selectExpr(*graphs, "greatest(a, b) AS node", "least(a, b) AS root")
-        links = scratch_table(downward.distinct())
-        lowest = links.groupBy(*graphs, "node").agg(F.min("root").alias("parent"))
-        parents = Lookup(scratch_table(lowest.selectExpr(f"{key('node')} AS upper", "parent")), "upper")
-        keyed = links.selectExpr("*", f"{key('node')} AS upper", f"{key('root')} AS lower")
-        both = parents.attach(parents.attach(keyed), on="lower", prefix="next_", traffic=Traffic(keyed, "lower"))
-        if both.where("root != parent OR next_parent IS NOT NULL").isEmpty():
-            return links
-        edges = both.selectExpr(*graphs, "IF(root = parent, node, parent) AS a", "coalesce(next_parent, root) AS b")
+        ordered = edges.where("a != b").selectExpr(*graphs, "least(a, b) AS low", "greatest(a, b) AS high")
+        links = scratch_table(ordered.distinct().toDF(*graphs, "a", "b"))
+        if links.isEmpty():
+            break
+        ends = links.selectExpr(*graphs, "stack(2, a, b, b, a) AS (node, other)")
+        lower = f"IF(xxhash64({len(passes)}, node) < xxhash64({len(passes)}, other), node, other)"
+        pick = F.expr(f"min_by({lower}, xxhash64({len(passes)}, {lower})) AS pick")
+        passes.append(scratch_table(ends.groupBy(*graphs, "node").agg(pick)))
+        picks = keyed(passes[-1], "node", "pick")
+        edges = renamed(renamed(links, "a", picks, links), "b", picks, links)
+    if not passes:
+        return links.toDF(*graphs, "node", "root")
+
+    merged = passes.pop()
+    for earlier in reversed(passes):
+        merged = scratch_table(renamed(earlier, "pick", keyed(merged, "node", "pick"), earlier))
+    least = scratch_table(merged.groupBy(*graphs, "pick").agg(F.min("node").alias("root")))
+    rooted = renamed(merged, "pick", keyed(least, "pick", "root"), merged).withColumnRenamed("pick", "root")
+    return scratch_table(rooted.where("node != root"))
 
 
 def relation_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
