@@ -15,6 +15,7 @@ BATCHES = ("*", "shard AS worker", "example_id div 100 AS step", "example_id AS
 OPERATIONS = {
     "predictions": predict,
     "errors": lambda examples, model: summarize(margins(examples, model, ["example_id", "shard"]), "shard"),
+    "quantiles": lambda examples, model: approx_margin_quantiles(margins(examples, model), [5, 50, 95]),
 }
 
 
