@@ -16,6 +16,7 @@ OPERATIONS = {
     "predictions": predict,
     "errors": lambda examples, model: summarize(margins(examples, model, ["example_id", "shard"]), "shard"),
     "quantiles": lambda examples, model: approx_margin_quantiles(margins(examples, model), [5, 50, 95]),
+    "gradients": lambda examples, model: logistic_gradients(examples, model, 0.1),
 }
 
 
