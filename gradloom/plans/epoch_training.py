@@ -70,12 +70,13 @@ def train_epochs(
     sizes = dict(orders.groupBy("step").sum("n_examples").collect())
     snapshots, log = VersionStore(folder / "snapshots"), CsvLog(folder / "errors")
     losses = VersionStore(folder / "losses", schema="shard int, file_id bigint, train_loss double")
-    traffic = feature_traffic(examples)
+    # Each step looks weights up three times: to train, for its losses and for its test.
+    traffic = feature_traffic(examples, n_lookups=3 * epochs * steps_per_epoch)
 
     def report(step: int, batch: DataFrame, before: DataFrame, after: DataFrame) -> None:
-        scored = margins(batch, before, RECORD_ORDER, prune=True, traffic=traffic)
+        scored = margins(batch, before, RECORD_ORDER, traffic=traffic)
         losses.publish(step, scored.groupBy(*_FILE_KEY).agg(F.avg(loss()).alias("train_loss")))
-        tested = margins(layout.holdout(examples), after, RECORD_ORDER, prune=True, traffic=traffic)
+        tested = margins(layout.holdout(examples), after, RECORD_ORDER, traffic=traffic)
         [(errors,)] = summarize(tested, tolerance=ROUNDING_MARGIN).select("errors").collect()
         log.append_once(step, [(step, errors)])
 
@@ -85,7 +86,7 @@ def train_epochs(
             batch, before = draws.where(f"step = {step}"), model
             if step not in snapshots:
                 step_rate = scaled_rate(sizes.get(step, 0), rate)
-                stepped = gradient_step(before, batch, step_rate, RECORD_ORDER, prune=True, traffic=traffic)
+                stepped = gradient_step(before, batch, step_rate, RECORD_ORDER, traffic=traffic)
                 snapshots.publish(step, stepped)
             model = snapshots.read(step)
             if step not in log:

@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from gradloom.operators.lookup import BROADCAST_BYTES_SETTING, Lookup, broadcast_budget
+from gradloom.operators.scoring import feature_traffic, margins
 from gradloom.plans.full_batch import train_until_converged
 from gradloom.sources.tables import read_table, stored_rows_bound, write_table
 from tests.compare import assert_rows
+from tests.costs import long_examples
 
 
 @pytest.mark.parametrize("hot_key", ["7", "-1", "NULL"], ids=["listed", "unlisted", "null"])
@@ -55,6 +57,14 @@ def test_the_broadcast_budget_follows_the_smallest_memory(master, conf, megabyte
     assert broadcast_budget(SimpleNamespace(sparkContext=SimpleNamespace(master=master), conf=conf)) == megabytes << 20
 
 
+@pytest.mark.parametrize(("n_lookups", "is_broadcast"), [(2, True), (45, False)])
+def test_the_lookups_of_a_loop_share_one_budget(spark, settings, capsys, n_lookups, is_broadcast):
+    settings(BROADCAST_BYTES_SETTING, 100_000)
+    examples, model = long_examples(spark, 50), spark.range(1000).selectExpr("id AS feature", "1D AS weight")
+    margins(examples, model, traffic=feature_traffic(examples, n_lookups)).explain()
+    assert ("BroadcastExchange" in capsys.readouterr().out) == is_broadcast
+
+
 def test_text_counts_against_the_broadcast_budget(spark, settings):
     settings(BROADCAST_BYTES_SETTING, 10_000)
     assert Lookup(spark.range(10).selectExpr("id", "repeat('x', 10) AS name"), "id").fits
