@@ -42,7 +42,7 @@ def scan_frames(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
 def _scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Gather frames across files into batches of bounded size, whose payloads are verified together."""
     frames, held_bytes = [], 0
-    for piece in (piece for batch in batches for piece in batch.to_pylist()):
+    for [piece] in (batch.slice(row, 1).to_pylist() for batch in batches for row in range(len(batch))):
         origin = [piece[column] for column in _FILE_COLUMNS]
         with FrameReader.open(piece["file_bytes"], piece["path"]) as file:
             walk = file.frames(piece["first_offset"], piece["end_offset"])
