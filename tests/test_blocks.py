@@ -18,6 +18,7 @@ OPERATIONS = {
     "quantiles": lambda examples, model: approx_margin_quantiles(margins(examples, model), [5, 50, 95]),
     "gradients": lambda examples, model: logistic_gradients(examples, model, 0.1),
     "step": lambda examples, model: gradient_step(model, examples, 0.1),
+    "weights": gather_weights,
 }
 
 
