@@ -19,6 +19,7 @@ OPERATIONS = {
     "gradients": lambda examples, model: logistic_gradients(examples, model, 0.1),
     "step": lambda examples, model: gradient_step(model, examples, 0.1),
     "weights": gather_weights,
+    "pooled": lambda examples, model: pooled_gradients(examples.selectExpr(*BATCHES), model, 0.1),
 }
 
 
