@@ -8,12 +8,16 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gradloom.arithmetic import ceil_div
+from gradloom.execution import shuffle_partitions
 from gradloom.operators.lookup import Lookup, Traffic
-from gradloom.sources.scratch import cut_lineage
+from gradloom.sources.scratch import cut_lineage, scratch_table
 
 # The name and role of an endpoint that has no vertex row.
 DEFAULT_USER = ("John Doe", "Missing")
 
+_ENDS_PER_TASK = 1 << 20
+
 
 class Users:
     """The vertex list with one row per id, ready to be joined to any number of edge tables.
@@ -67,11 +71,31 @@ def vertex_ids(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def role_relation_counts(triplets: DataFrame) -> DataFrame:
-    """Edges, distinct sources and distinct targets per source role, relation and target role."""
-    return triplets.groupBy("src_role", "relation", "dst_role").agg(
-        F.expr("count(*) AS n_edges"),
-        F.expr("count(DISTINCT src) AS n_sources"),
-        F.expr("count(DISTINCT dst) AS n_targets"),
+    """Edges, distinct sources and distinct targets per source role, relation and target role.
+
+    The edges' ends are dealt by vertex to as many tasks as keep each small, and are told apart there. The few vertices
+    that would crowd a task are dealt at random instead, and are told apart afterwards.
+    """
+    group = ["src_role", "relation", "dst_role"]
+    edges = scratch_table(triplets.select(*group, "src", "dst"))
+    ends = edges.selectExpr(*group, "stack(2, true, src, dst, false, dst, src) AS (is_source, vertex, other)")
+    n_tasks = max(shuffle_partitions(edges.sparkSession), ceil_div(2 * edges.count(), _ENDS_PER_TASK))
+    hubs = Traffic(ends, "vertex").hot_keys(4 * n_tasks).selectExpr("vertex", "vertex AS hub")
+    salt = f"IF(hub IS NULL, 0, pmod(hash(other, spark_partition_id()), {n_tasks})) AS salt"
+    return (
+        ends.join(F.broadcast(hubs), "vertex", "left")
+        .selectExpr(*group, "is_source", "vertex", "hub", salt)
+        .repartition(n_tasks, "vertex", "salt")
+        .groupBy(*group, "is_source", "vertex", "hub", "salt")
+        .agg(F.expr("count(*) AS n_ends"))
+        .groupBy(*group, "is_source", "hub")
+        .agg(F.expr("sum(n_ends) AS n_ends"), F.expr("IF(hub IS NULL, count(vertex), 1) AS n_vertices"))
+        .groupBy(*group)
+        .agg(
+            F.expr("sum(IF(is_source, n_ends, 0)) AS n_edges"),
+            F.expr("sum(IF(is_source, n_vertices, 0)) AS n_sources"),
+            F.expr("sum(IF(is_source, 0, n_vertices)) AS n_targets"),
+        )
     )
 
 
