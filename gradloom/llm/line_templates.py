@@ -2,8 +2,8 @@
 
 As in the Drain log parser (He et al., 2017), tokens with a digit are masked, and a tree of fixed depth sends a line
 by its number of tokens and its leading tokens to a leaf. Drain then merges a leaf's lines in order of arrival. Here
-the leaf's distinct lines vote on each field instead, which needs no order, so that a leaf of any size is an
-aggregation and never a group in one task.
+the leaf's distinct lines vote on each field instead, which needs no order. Small leaves vote inside the task that
+their lines are sent to, and a crowded leaf is an aggregation and never a group in one task.
 """
 
 from dataclasses import dataclass
@@ -11,10 +11,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradloom.llm.frames import document_key, stored, unused_name, with_lookup
+from gradloom.execution import spread_by
+from gradloom.llm.frames import document_key, map_batches, stored, unused_name, with_lookup
+from gradloom.llm.leaf_votes import WILDCARD, vote_by_leaf
 from gradloom.operators.lookup import Lookup
 
-WILDCARD = "<*>"
+# A leaf with more text or more lines than a batch holds is crowded.
+_LEAF_BYTES = 4 << 20
+_LEAF_LINES = 10_000
 
 _ODD_BLANKS = r"[\x09-\x0D]\s*+|\x20\s++"
 _TOKEN_WITH_DIGIT = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
@@ -50,15 +54,21 @@ class LineTemplates:
         self._docs, self._tree = docs, tree
         lines = stored(_parse(docs, tree))
         recurs = F.expr(f"count(*) >= {tree.min_documents} OR min(long_in) < max(long_in) AS recurs")
-        # A leaf whose lines would not recur even as one template cannot hold a recurring one.
-        leaves = lines.groupBy("leaf").agg(recurs, F.expr("min(shape) < max(shape) AS varied"))
-        busy = Lookup(stored(leaves.where("recurs").drop("recurs")), "leaf")
-        candidates = busy.attach(lines).where("varied IS NOT NULL")
-        shapes = stored(candidates.where("varied").select("leaf", "shape", "masked").distinct())
-        templates = Lookup(stored(_generalise(shapes, tree)), "shape")
-        self._uses = templates.attach(candidates).withColumn("template_id", F.coalesce("template_id", "shape"))
+        varied = F.expr("min(shape) < max(shape) AS varied")
+        is_crowded = F.expr(f"sum(n_bytes) > {_LEAF_BYTES} OR count(*) > {_LEAF_LINES} AS is_crowded")
+        leaves = stored(lines.groupBy("leaf").agg(varied, is_crowded).where("is_crowded").drop("is_crowded"))
+        sized = Lookup(leaves, "leaf").attach(lines)
+        crowded = stored(sized.where("varied").select("leaf", "shape", "masked").distinct())
+        voted = _generalise_small(sized.where("varied IS NULL"), tree).union(_generalise(crowded, tree))
+        self._voted = stored(voted)
+        templates = Lookup(self._voted.drop("constant"), "shape")
+        self._uses = templates.attach(lines).withColumn("template_id", F.coalesce("template_id", "shape"))
+        # Most templates have one line, which a count shows more cheaply than telling their documents apart.
+        repeated = Lookup(stored(self._uses.groupBy("template_id").agg(recurs).where("recurs")), "template_id")
         counts = (
-            self._uses.groupBy("template_id", "doc_id", "document")
+            repeated.attach(self._uses)
+            .where("recurs")
+            .groupBy("template_id", "doc_id", "document")
             .agg(F.expr("max(long_in) AS long_in"))
             .groupBy("template_id")
             .agg(
@@ -74,7 +84,8 @@ class LineTemplates:
         """Each recurring ``template``, with ``<*>`` for its variable fields, and its ``n_documents``."""
         field = f"IF(constant IS NULL OR array_contains(constant, place), token, '{WILDCARD}')"
         template = f"array_join(transform(split(masked, ' '), (token, place) -> {field}), ' ') AS template"
-        return self._recurring_uses().selectExpr(template, "n_documents").distinct()
+        uses = Lookup(self._voted.drop("template_id"), "shape").attach(self._recurring_uses())
+        return uses.selectExpr(template, "n_documents").distinct()
 
     def drop_recurring(self, keep_first: bool = False) -> DataFrame:
         """Every input row, its ``text`` without the recurring lines, with its former ``n_lines`` and ``n_dropped``.
@@ -120,7 +131,8 @@ def _parse(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     leaf = f"xxhash64({gaps}, substring_index(masked, ' ', {tree.depth})) AS leaf"
     masks = f"(octet_length(masked) - octet_length(replace(masked, '{WILDCARD}', ''))) div {len(WILDCARD)}"
     long_in = f"IF({gaps} + 1 - {masks} >= {tree.long_words}, text_hash, NULL) AS long_in"
-    return chosen.selectExpr("*", "xxhash64(masked) AS shape", leaf, long_in).drop("text_hash")
+    sizes = f"{gaps} + 1 AS width", "octet_length(masked) AS n_bytes"
+    return chosen.selectExpr("*", "xxhash64(masked) AS shape", leaf, long_in, *sizes).drop("text_hash")
 
 
 def _single_spaced(line: Column) -> Column:
@@ -129,6 +141,20 @@ def _single_spaced(line: Column) -> Column:
     return F.when(is_odd, F.regexp_replace(line, _ODD_BLANKS, " ")).otherwise(line)
 
 
+def _must_agree(tree: TemplateTree) -> str:
+    """SQL for how many fields of a line of ``width`` tokens must reach its support."""
+    further = f"greatest(width - {tree.depth}, 0)"
+    return f"int(width - {further} + ceil({tree.similarity} * {further}))"
+
+
+def _generalise_small(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Like ``_generalise``, for leaves of bounded size: each line travels once, whole, and no field becomes a row."""
+    ballots = lines.selectExpr("leaf", "shape", "masked", f"{_must_agree(tree)} AS must_agree")
+    in_order = spread_by(ballots, "leaf").sortWithinPartitions("leaf", "shape")
+    voted = map_batches(in_order, vote_by_leaf, "leaf bigint, shape bigint, constant array<int>, kept array<string>")
+    return voted.selectExpr("shape", "xxhash64(leaf, constant, kept) AS template_id", "constant")
+
+
 def _generalise(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
     """The ``template_id`` and the ``constant`` places of each distinct masked line whose support is above one.
 
@@ -140,8 +166,7 @@ def _generalise(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
     constant_place = f"IF(token = '{WILDCARD}', NULL, place) AS place"
     fields = fields.selectExpr("shape", "width", "xxhash64(leaf, place, token) AS field", constant_place)
     votes = stored(fields.groupBy("field").agg(F.expr("count(*) AS votes")).where("votes > 1"))
-    further = f"greatest(width - {tree.depth}, 0)"
-    must_agree = f"int(width - {further} + ceil({tree.similarity} * {further}))"
+    must_agree = _must_agree(tree)
     supported = (
         Lookup(votes, "field")
         .attach(fields)

@@ -6,9 +6,10 @@ from collections import Counter
 
 import pytest
 
-from gradloom.llm import queries
+from gradloom.llm import line_templates, queries
 from gradloom.llm.line_templates import LineTemplates, TemplateTree
 from tests.compare import assert_rows
+from tests.costs import costs
 from tests.llm.corpus import documents, odd_rows, prose, texts_table
 
 # Made-up names for the variable field of a notice.
@@ -90,5 +91,25 @@ def test_a_long_line_of_two_different_texts_stays_in_the_first_only(spark, keep_
     assert_rows(cleaned.select("doc_id", "text"), [(k, "\n".join(left)) for k, (_, left) in enumerate(cases)])
 
 
+def test_unrelated_lines_that_share_a_small_leaf_are_not_shuffled_field_by_field(spark):
+    texts = [f"{prose(f'start {k // 2}', 2)} {prose(k, 98)}" for k in range(200)]
+    with costs(spark) as cost:
+        cleaned = LineTemplates(texts_table(spark, texts)).drop_recurring()
+        assert_rows(cleaned.select("doc_id", "text"), list(enumerate(texts)))
+    assert cost["shuffled"] < 10 * len(texts)
+
+
+@pytest.mark.parametrize("leaf_bytes", [0, 300, 1 << 20])
+def test_small_and_crowded_leaves_vote_alike(spark, settings, monkeypatch, leaf_bytes):
+    monkeypatch.setattr(line_templates, "_LEAF_BYTES", leaf_bytes)
+    settings("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    rng, tree = random.Random(1), TemplateTree(min_documents=2)
+    tokens, weights = [*"abcdefghié", "7"], [12, 4, *[1] * 9]
+    lines = [" ".join([rng.choice("xy"), *rng.choices(tokens, weights, k=rng.randint(0, 7))]) for _ in range(900)]
+    template_of = templates_by_definition(set(lines), tree)
+    recurring = [(template, n) for template, n in Counter(map(template_of.get, lines)).items() if n > 1]
+    assert_rows(LineTemplates(texts_table(spark, lines), tree).recurring(), recurring)
+
+
 def test_an_empty_table_stays_empty(spark, folder_of):
     assert queries.without_recurring_lines(spark, folder_of([])).collect() == []
