@@ -20,7 +20,9 @@ def costs(spark: SparkSession) -> Iterator[Counter]:
     driver = context._jsc.sc()
     driver.listenerBus().waitUntilEmpty()
     jobs = map(context.statusTracker().getJobInfo, driver.statusTracker().getJobIdsForTag(tag))
-    for stage in map(driver.statusStore().lastStageAttempt, {stage for job in jobs for stage in job.stageIds}):
+    # A long session forgets skipped stages first, and they cost nothing.
+    known = filter(context.statusTracker().getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    for stage in map(driver.statusStore().lastStageAttempt, known):
         totals.update(shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords())
 
 
