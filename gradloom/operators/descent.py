@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -117,7 +118,7 @@ class _BlockDescent(Descent):
             _, places = np.unique(flat(asked["features"]), return_inverse=True)
             return reply(asked, {name: flat(held[name]).take(places) for name in names})
 
-        return self._blocks.deliver(self._at_parts(self._weights, answer, self._lists))
+        return self._blocks.deliver(self._at_parts(answer, self._lists))
 
     def margins(self, fetched: DataFrame) -> DataFrame:
         models, n_parts, kept = suffixes(self._start), self._exchange.n_parts, [*self._keys, "label"]
@@ -161,7 +162,7 @@ class _BlockDescent(Descent):
         per_example = {f"rate{suffix}": F.lit(rate).cast("double") for suffix, rate in rates.items()}
         rated = self._blocks.rows.withColumns({**per_example, "trains": F.expr(f"({where}) IS TRUE")})
         changes = rated.groupBy("block").cogroup(fetched.groupBy("for_block")).applyInArrow(differentiate, self._lists)
-        self._weights = cut_lineage(self._at_parts(self._weights.union(changes), update, self._lists))
+        self._weights = cut_lineage(self._at_parts(update, self._lists, changes))
 
     def model(self) -> DataFrame:
         names = self._names
@@ -171,11 +172,16 @@ class _BlockDescent(Descent):
             return pa.table({"feature": np.unique(flat(asked["features"])), **weights}).drop_null()
 
         schema = ", ".join(["feature bigint", *(f"{name} double" for name in names)])
-        active = cut_lineage(self._at_parts(self._weights, unpack, schema))
+        active = cut_lineage(self._at_parts(unpack, schema))
         return active.union(self._start.join(active, "feature", "left_anti").select(*active.columns))
 
-    def _at_parts(self, lists: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
-        arrived = spread_by(lists.withColumnRenamed("part", "in_part"), "in_part")
+    def _at_parts(self, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str, *sent: DataFrame) -> DataFrame:
+        """Give ``work`` each part's requests, and its weights together with any lists that are ``sent`` to it.
+
+        The weights are shuffled on their own, so that a step's fetch and its update share that shuffle.
+        """
+        dealt = (spread_by(lists.withColumnRenamed("part", "in_part"), "in_part") for lists in (self._weights, *sent))
+        arrived = reduce(DataFrame.union, dealt)
         return self._exchange.requests.groupBy("part").cogroup(arrived.groupBy("in_part")).applyInArrow(work, schema)
 
 

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gradloom.operators.descent import descend
+from gradloom.operators.models import zero_model
 from gradloom.plans import full_batch
 from tests.compare import assert_rows
 from tests.costs import costs, long_examples
@@ -45,3 +46,18 @@ def test_blocks_keep_unused_start_weights_and_add_none_for_examples_left_out(spa
     expected = trained().collect()
     request.getfixturevalue("cluster_plans")
     assert_rows(trained(), expected)
+
+
+RATES = {
+    "folds": lambda k: F.expr(f"IF(shard div 5 = {k}, 0D, 0.1D)"),
+}
+
+
+@pytest.mark.parametrize("job", RATES)
+def test_a_step_shuffles_the_weights_of_each_part_once(spark, cluster_plans, job):
+    rates = {f"_{k}": RATES[job](k) for k in range(5)}
+    with descend(long_examples(spark, 60), zero_model(spark, list(rates)), ["example_id", "shard"], 1) as descent:
+        parts = [part for (part,) in descent.fetch().select("part").collect()]
+        with costs(spark) as cost:
+            descent.step(descent.fetch(), rates)
+    assert cost["shuffled"] == 2 * len(parts) + len(set(parts))
