@@ -50,6 +50,7 @@ def test_blocks_keep_unused_start_weights_and_add_none_for_examples_left_out(spa
 
 RATES = {
     "folds": lambda k: F.expr(f"IF(shard div 5 = {k}, 0D, 0.1D)"),
+    "sweep": lambda k: 0.1**k,
 }
 
 
