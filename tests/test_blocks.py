@@ -33,7 +33,7 @@ def test_far_fewer_rows_are_shuffled_than_there_are_entries(spark, request, oper
     assert cost["shuffled"] < N_ENTRIES / 3
 
 
-@pytest.mark.parametrize("operation", ["gradients", "step"])
+@pytest.mark.parametrize("operation", ["gradients", "step", "pooled"])
 def test_sizing_the_blocks_shuffles_no_examples(spark, cluster_plans, operation):
     model = spark.range(0, 4000, 3).selectExpr("id AS feature", "float(sin(id)) AS weight")
     with costs(spark) as cost:
