@@ -3,7 +3,8 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from functools import reduce
+from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +26,12 @@ from gradloom.sources.scratch import cut_lineage
 # One learning rate per suffix of models side by side. A column may use the examples' keys.
 Rates = Mapping[str, float | Column]
 
-# The larger a block, the more of its entries share a weight. NumPy needs some tens of bytes for each.
-_ENTRIES_PER_BLOCK = 1 << 23
+# Per weight column, the column that travels in its place and the factor that restores it.
+_Sources = Mapping[str, tuple[str, float]]
+
+# The larger a block, the more of its entries share a weight. A task needs some tens of bytes for each.
+_ENTRIES_PER_BLOCK = 13_000_000
+_ENTRIES_PER_SLICE = 1 << 16
 
 
 class Descent(ABC):
@@ -96,12 +101,15 @@ class _BlockDescent(Descent):
     """Blocks and their requests both stay in place, so a step moves one number each way per block and feature.
 
     A part holds the weights of the features asked of it as one ascending list, with null where there is none yet.
+    Models that start at 0 with constant rates are multiples of each other until their second step, so only one travels.
     """
 
     def __init__(self, blocks: Blocks, exchange: Exchange, start: DataFrame, keys: Sequence[str]) -> None:
         self._blocks, self._exchange, self._start, self._keys = blocks, exchange, start, keys
         self._names = names = [f"weight{suffix}" for suffix in suffixes(start)]
         self._lists = lists_schema(dict.fromkeys(names, "double"))
+        self._all_zero = len(names) > 1 and start.isEmpty()
+        self._sources = {name: (names[0] if self._all_zero else name, 1.0) for name in names}
 
         def take_up(asked: pa.Table, rows: pa.Table) -> pa.Table:
             features = pa.array(np.unique(flat(asked["features"])))
@@ -112,21 +120,22 @@ class _BlockDescent(Descent):
         self._weights = cut_lineage(parts.applyInArrow(take_up, self._lists))
 
     def fetch(self) -> DataFrame:
-        names = self._names
+        sent = _sent(self._sources)
 
         def answer(asked: pa.Table, held: pa.Table) -> pa.Table:
             _, places = np.unique(flat(asked["features"]), return_inverse=True)
-            return reply(asked, {name: flat(held[name]).take(places) for name in names})
+            return reply(asked, {name: flat(held[name]).take(places) for name in sent})
 
-        return self._blocks.deliver(self._at_parts(answer, self._lists))
+        return self._blocks.deliver(self._at_parts(answer, lists_schema(sent)))
 
     def margins(self, fetched: DataFrame) -> DataFrame:
         models, n_parts, kept = suffixes(self._start), self._exchange.n_parts, [*self._keys, "label"]
+        sources = self._sources
 
         def score(rows: pa.Table, lists: pa.Table) -> pa.Table:
             entries, result = _Entries(rows, n_parts), rows.select(kept)
             for suffix in models:
-                weights = entries.weights(lists, f"weight{suffix}")
+                weights = entries.weights(lists, *sources[f"weight{suffix}"])
                 result = result.append_column(f"margin{suffix}", [entries.per_example(weights, entries.values)])
                 result = result.append_column(f"sq_norm{suffix}", [entries.per_example(weights * weights)])
             return result
@@ -136,14 +145,17 @@ class _BlockDescent(Descent):
         return together.applyInArrow(score, StructType([*self._blocks.rows.select(*kept).schema, *sums]))
 
     def step(self, fetched: DataFrame, rates: Rates, where: str = "true") -> None:
-        models, names, n_parts = suffixes(self._start), self._names, self._exchange.n_parts
+        before, n_parts = self._sources, self._exchange.n_parts
+        after = (self._all_zero and _as_multiples(rates)) or {name: (name, 1.0) for name in self._names}
+        names, sent = self._names, _sent(after)
 
         def differentiate(rows: pa.Table, lists: pa.Table) -> pa.Table:
             entries, changes = _Entries(rows, n_parts), {}
             labels, trains = rows["label"].to_numpy(), rows["trains"].to_numpy()
             untouched = entries.per_feature(trains.astype(np.float64)) == 0
-            for suffix, name in zip(models, names):
-                margin = entries.per_example(entries.weights(lists, name), entries.values)
+            for name in sent:
+                suffix = name.removeprefix("weight")
+                margin = entries.per_example(entries.weights(lists, *before[name]), entries.values)
                 with np.errstate(over="ignore"):
                     pull = rows[f"rate{suffix}"].to_numpy() * (labels / (1.0 + np.exp(labels * margin)))
                 change = entries.per_feature(np.where(trains, pull, 0.0), entries.values)
@@ -154,15 +166,18 @@ class _BlockDescent(Descent):
             features, places = np.unique(flat(asked.sort_by("for_block")["features"]), return_inverse=True)
             places, lists, sums = np.append(np.arange(len(features)), places), lists.sort_by("for_block"), {}
             for name in names:
-                terms = flat(lists[name])
+                source, factor = after[name]
+                terms = pa.concat_arrays([flat(lists[name][:1]), pc.multiply(flat(lists[source][1:]), factor)])
                 absent = np.bincount(places, np.asarray(terms.is_valid())) == 0
                 sums[name] = pa.array(np.bincount(places, terms.fill_null(0)), mask=absent)
             return _held(asked, sums)
 
         per_example = {f"rate{suffix}": F.lit(rate).cast("double") for suffix, rate in rates.items()}
         rated = self._blocks.rows.withColumns({**per_example, "trains": F.expr(f"({where}) IS TRUE")})
-        changes = rated.groupBy("block").cogroup(fetched.groupBy("for_block")).applyInArrow(differentiate, self._lists)
+        together = rated.groupBy("block").cogroup(fetched.groupBy("for_block"))
+        changes = together.applyInArrow(differentiate, lists_schema(sent))
         self._weights = cut_lineage(self._at_parts(update, self._lists, changes))
+        self._sources, self._all_zero = after, False
 
     def model(self) -> DataFrame:
         names = self._names
@@ -181,35 +196,59 @@ class _BlockDescent(Descent):
         The weights are shuffled on their own, so that a step's fetch and its update share that shuffle.
         """
         dealt = (spread_by(lists.withColumnRenamed("part", "in_part"), "in_part") for lists in (self._weights, *sent))
-        arrived = reduce(DataFrame.union, dealt)
+        arrived = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), dealt)
         return self._exchange.requests.groupBy("part").cogroup(arrived.groupBy("in_part")).applyInArrow(work, schema)
 
 
 class _Entries:
-    """The entries of one block as flat arrays."""
+    """The entries of one block as flat arrays. Their products are formed for one slice of examples at a time."""
 
     def __init__(self, rows: pa.Table, n_parts: int) -> None:
         self.features, self._places = number_features(rows, n_parts)
+        # Arrow would keep the memory that numbering took, where NumPy cannot use it.
+        pa.default_memory_pool().release_unused()
         self.values = flat(rows["feat_value"]).to_numpy()
         self._lengths = pc.list_value_length(rows["feat_index"]).to_numpy()
+        self._bounds = bounds = running_bounds(self._lengths)
+        cuts = [*np.flatnonzero(np.diff(bounds[:-1] // _ENTRIES_PER_SLICE, prepend=-1)), len(rows)]
+        self._slices = [(slice(first, end), slice(bounds[first], bounds[end])) for first, end in pairwise(cuts)]
 
-    def weights(self, lists: pa.Table, name: str) -> np.ndarray:
-        """One model's weight for each of ``features``."""
-        return flat(lists.select(["part", name]).sort_by("part")[name]).fill_null(0).to_numpy()
+    def weights(self, lists: pa.Table, name: str, factor: float) -> np.ndarray:
+        """A multiple of one model's weight for each of ``features``."""
+        return factor * flat(lists.select(["part", name]).sort_by("part")[name]).fill_null(0).to_numpy()
 
-    def per_example(self, by_feature: np.ndarray, by_entry: np.ndarray | float = 1.0) -> np.ndarray:
+    def per_example(self, by_feature: np.ndarray, by_entry: np.ndarray | None = None) -> np.ndarray:
         """Each example's sum, over its entries, of the product of the two."""
-        terms = by_feature[self._places]
-        terms *= by_entry
-        sums, filled = np.zeros(len(self._lengths)), self._lengths > 0
-        sums[filled] = np.add.reduceat(terms, running_bounds(self._lengths)[:-1][filled])
+        sums = np.zeros(len(self._lengths))
+        for examples, entries in self._slices:
+            terms, filled = by_feature.take(self._places[entries]), self._lengths[examples] > 0
+            if by_entry is not None:
+                terms *= by_entry[entries]
+            sums[examples][filled] = np.add.reduceat(terms, self._bounds[examples][filled] - entries.start)
         return sums
 
-    def per_feature(self, by_example: np.ndarray, by_entry: np.ndarray | float = 1.0) -> np.ndarray:
+    def per_feature(self, by_example: np.ndarray, by_entry: np.ndarray | None = None) -> np.ndarray:
         """Each feature's sum, over its entries, of the product of the two."""
-        terms = by_example.repeat(self._lengths)
-        terms *= by_entry
-        return np.bincount(self._places, terms, len(self.features))
+        sums = np.zeros(len(self.features))
+        for examples, entries in self._slices:
+            terms = by_example[examples].repeat(self._lengths[examples])
+            if by_entry is not None:
+                terms *= by_entry[entries]
+            np.add.at(sums, self._places[entries], terms)
+        return sums
+
+
+def _as_multiples(rates: Rates) -> _Sources | None:
+    """The models after one step from 0 as multiples of that with the largest rate; ``None`` if they are not."""
+    if any(isinstance(rate, Column) for rate in rates.values()) or not any(rates.values()):
+        return None
+    lead = max(rates, key=lambda suffix: abs(rates[suffix]))
+    return {f"weight{suffix}": (f"weight{lead}", rate / rates[lead]) for suffix, rate in rates.items()}
+
+
+def _sent(sources: _Sources) -> dict[str, str]:
+    """The columns that travel, with their type."""
+    return {source: "double" for source, _ in sources.values()}
 
 
 def _held(asked: pa.Table, weights: Mapping[str, pa.Array]) -> pa.Table:

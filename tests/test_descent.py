@@ -1,9 +1,13 @@
 """Beyond the broadcast budget, repeated steps give the same weights and shuffle no row per entry."""
 
+import tracemalloc
+
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from gradloom.operators.descent import descend
+from gradloom.operators.descent import _Entries, descend
 from gradloom.operators.models import zero_model
 from gradloom.plans import full_batch
 from tests.compare import assert_rows
@@ -62,3 +66,52 @@ def test_a_step_shuffles_the_weights_of_each_part_once(spark, cluster_plans, job
         with costs(spark) as cost:
             descent.step(descent.fetch(), rates)
     assert cost["shuffled"] == 2 * len(parts) + len(set(parts))
+
+
+def test_five_rates_share_the_lists_of_their_first_step(spark, cluster_plans):
+    def shuffled_bytes(n_rates):
+        rates = {f"_{k}": 0.3**k for k in range(n_rates)}
+        with descend(long_examples(spark), zero_model(spark, list(rates)), ["example_id"], 2) as descent:
+            with costs(spark) as cost:
+                descent.step(descent.fetch(), rates)
+                descent.fetch().collect()
+        return cost["shuffled_bytes"]
+
+    assert shuffled_bytes(5) < 2 * shuffled_bytes(1)
+
+
+@pytest.mark.parametrize(("values", "steps"), [((0.0, 0.01, -0.3), 1), ((0.0, 0.01, -0.3), 3), ((0.0, 0.0), 1)])
+def test_models_that_travel_as_one_keep_their_own_weights_and_margins(spark, request, values, steps):
+    rates = {f"_{k}": rate for k, rate in enumerate(values)}
+
+    def check_against(expected):
+        with descend(long_examples(spark, 60, 9), zero_model(spark, list(rates)), ["example_id"], steps) as descent:
+            for _ in range(steps):
+                descent.step(descent.fetch(), rates)
+            results = descent.model(), descent.margins(descent.fetch())
+            for result, rows in zip(results, expected):
+                assert_rows(result, rows)
+            return [result.collect() for result in results]
+
+    broadcast = check_against([])
+    request.getfixturevalue("cluster_plans")
+    check_against(broadcast)
+
+
+def test_a_block_forms_its_products_a_slice_at_a_time():
+    random = np.random.default_rng(0)
+    lengths = np.append(random.integers(0, 50, 40_000), [100_000, 0, 0])
+    bounds, owners = np.append(0, lengths.cumsum()), np.arange(len(lengths)).repeat(lengths)
+    indices, values = random.integers(0, 500, len(owners)), random.random(len(owners), np.float32)
+    columns = {"feat_index": indices, "feat_value": values}
+    entries = _Entries(pa.table({name: pa.ListArray.from_arrays(bounds, cells) for name, cells in columns.items()}), 4)
+    tracemalloc.start()
+    try:
+        margins = entries.per_example(np.sin(entries.features), entries.values)
+        changes = entries.per_feature(margins, entries.values)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    np.testing.assert_allclose(margins, np.bincount(owners, np.sin(indices) * values, len(lengths)), atol=1e-10)
+    np.testing.assert_allclose(changes, np.bincount(indices, margins[owners] * values)[entries.features])
+    assert peak < 4 * len(owners)
