@@ -7,6 +7,7 @@ Jobs that train several models keep them side by side, so all of them share each
 import logging
 from collections.abc import Sequence
 from decimal import Decimal
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -21,8 +22,9 @@ from gradloom.operators.evaluation import ROUNDING_MARGIN, summarize
 from gradloom.operators.examples import valid_examples
 from gradloom.operators.gradients import gradient_step, scaled_rate
 from gradloom.operators.models import repaired_weights, zero_model
-from gradloom.operators.scoring import EXAMPLE_KEY, margins, stack_models
+from gradloom.operators.scoring import EXAMPLE_KEY, ModelRoute, margins, stack_models
 from gradloom.sources.files import SharedPath, claim_folder
+from gradloom.sources.scratch import scratch_table
 from gradloom.sources.tables import SCHEMAS, fingerprint, small_table, write_table
 from gradloom.sources.versions import VersionStore
 
@@ -63,15 +65,20 @@ def extend_model(
     quarantine = VersionStore(folder / "quarantine", "version", f"{SCHEMAS['examples']}, verdict string")
     versions = VersionStore(folder / "models", "version")
     weights = versions.publish(0, repaired_weights(model), length=layout.num_features)
+    status = F.when(example_verdict(layout.num_features) == VALID, VALID).otherwise("recovered")
+    to_score, keys, scored = admitted.withColumn("status", status), ["example_id", "shard", "status"], []
     if 1 not in versions:
-        training = layout.training(admitted)
-        with descend(training, weights, EXAMPLE_KEY, steps) as descent:
+        training = layout.training(to_score)
+        with descend(training, weights, keys, steps) as descent:
             _train_side_by_side(descent, {"": scaled_rate(training.count())}, steps)
-            versions.publish(1, descent.model(), length=new_length)
-    status = F.when(example_verdict(layout.num_features) == VALID, VALID).otherwise("recovered")
-    scored = margins(admitted.withColumn("status", status), versions.read(1), ["example_id", "shard", "status"])
+            extended = versions.publish(1, descent.model(), length=new_length)
+            # Examples must be in blocks to meet a model this large, and those for training are in theirs already.
+            if not ModelRoute(extended, to_score).is_broadcast:
+                scored.append(scratch_table(descent.margins(descent.fetch()).select(*keys, "margin")))
+                to_score = layout.split(to_score).where("split != 'train'")
+    scored.append(margins(to_score, versions.read(1), keys).select(*keys, "margin"))
     unscored = quarantine.publish(1, rejected).selectExpr("example_id", "shard", "'rejected'", "double(NULL)")
-    return scored.select("example_id", "shard", "status", "margin").union(unscored)
+    return reduce(DataFrame.union, [*scored, unscored])
 
 
 def train_until_converged(

@@ -115,3 +115,13 @@ def test_a_block_forms_its_products_a_slice_at_a_time():
     np.testing.assert_allclose(margins, np.bincount(owners, np.sin(indices) * values, len(lengths)), atol=1e-10)
     np.testing.assert_allclose(changes, np.bincount(indices, margins[owners] * values)[entries.features])
     assert peak < 4 * len(owners)
+
+
+def test_a_model_too_large_to_broadcast_scores_its_training_examples_in_their_blocks(spark, tmp_path, cluster_plans):
+    examples = long_examples(spark, length=2000)
+    with costs(spark) as one_shuffle:
+        examples.repartition(8, "example_id").write.format("noop").mode("append").save()
+    with costs(spark) as cost:
+        first = extended(examples, str(tmp_path / "model")).collect()
+    assert cost["shuffled_bytes"] < 1.6 * one_shuffle["shuffled_bytes"]
+    assert_rows(extended(examples, str(tmp_path / "model")), first)
