@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 @contextmanager
 def costs(spark: SparkSession) -> Iterator[Counter]:
-    """After the block, holds the rows that it ``shuffled`` and has ``written``, and its ``shuffled_bytes``."""
+    """After the block, holds its rows ``shuffled`` and ``written``, its ``shuffled_bytes`` and ``result_bytes``."""
     context, tag, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
     context.addJobTag(tag)
     try:
@@ -24,7 +24,7 @@ def costs(spark: SparkSession) -> Iterator[Counter]:
     known = filter(context.statusTracker().getStageInfo, {stage for job in jobs for stage in job.stageIds})
     for stage in map(driver.statusStore().lastStageAttempt, known):
         totals.update(shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords())
-        totals.update(shuffled_bytes=stage.shuffleWriteBytes())
+        totals.update(shuffled_bytes=stage.shuffleWriteBytes(), result_bytes=stage.resultSize())
 
 
 def long_examples(spark: SparkSession, n_examples: int = 600, length: int = 200) -> DataFrame:
