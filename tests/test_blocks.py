@@ -39,3 +39,16 @@ def test_sizing_the_blocks_shuffles_no_examples(spark, cluster_plans, operation)
     with costs(spark) as cost:
         OPERATIONS[operation](long_examples(spark), model)
     assert cost["shuffled_bytes"] < N_ENTRIES / 2
+
+
+@pytest.mark.parametrize("operation", ["gradients", "step"])
+def test_gradients_shuffle_the_examples_only_into_their_blocks(spark, cluster_plans, operation):
+    def shuffled_bytes(rows):
+        with costs(spark) as cost:
+            rows.write.format("noop").mode("append").save()
+        return cost["shuffled_bytes"]
+
+    examples = long_examples(spark, length=2000)
+    model = spark.range(0, 4000, 3).selectExpr("id AS feature", "float(sin(id)) AS weight")
+    one_shuffle = shuffled_bytes(examples.repartition(8, "example_id"))
+    assert shuffled_bytes(OPERATIONS[operation](examples, model)) < 1.5 * one_shuffle
