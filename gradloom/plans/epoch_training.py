@@ -7,13 +7,13 @@ and the CSV log ``errors``. Running the job again resumes it; other input or set
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradloom.execution import in_background
+from gradloom.execution import cached, in_background
 from gradloom.functions.logistic import loss
 from gradloom.functions.seeded import shuffle_key
 from gradloom.layout import DEFAULT_LAYOUT, ShardLayout
 from gradloom.operators.draws import RECORD_ORDER
 from gradloom.operators.evaluation import ROUNDING_MARGIN, summarize
-from gradloom.operators.gradients import gradient_step, scaled_rate
+from gradloom.operators.gradients import apply_updates, gradients_of, scaled_rate, scored_examples
 from gradloom.operators.models import zero_model
 from gradloom.operators.ordering import number_rows
 from gradloom.operators.scoring import feature_traffic, margins
@@ -70,27 +70,30 @@ def train_epochs(
     sizes = dict(orders.groupBy("step").sum("n_examples").collect())
     snapshots, log = VersionStore(folder / "snapshots"), CsvLog(folder / "errors")
     losses = VersionStore(folder / "losses", schema="shard int, file_id bigint, train_loss double")
-    # Each step looks weights up three times: to train, for its losses and for its test.
-    traffic = feature_traffic(examples, n_lookups=3 * epochs * steps_per_epoch)
+    # Each step looks weights up twice: for its batch, whose margins give both losses and gradients, and for its test.
+    n_lookups, holdout = 2 * epochs * steps_per_epoch, layout.holdout(examples)
+    largest_batch = draws.where(f"step = {max(sizes, key=sizes.get, default=1)}")
+    traffic, test_traffic = feature_traffic(largest_batch, n_lookups), feature_traffic(holdout, n_lookups)
 
-    def report(step: int, batch: DataFrame, before: DataFrame, after: DataFrame) -> None:
-        scored = margins(batch, before, RECORD_ORDER, traffic=traffic)
-        losses.publish(step, scored.groupBy(*_FILE_KEY).agg(F.avg(loss()).alias("train_loss")))
-        tested = margins(layout.holdout(examples), after, RECORD_ORDER, traffic=traffic)
+    def train(step: int, before: DataFrame) -> None:
+        with cached(scored_examples(draws.where(f"step = {step}"), before, RECORD_ORDER, traffic=traffic)) as scored:
+            losses.publish(step, scored.groupBy(*_FILE_KEY).agg(F.avg(loss()).alias("train_loss")))
+            gradients = gradients_of(scored, scaled_rate(sizes.get(step, 0), rate), RECORD_ORDER)
+            snapshots.publish(step, apply_updates(before, gradients))
+
+    def test(step: int, after: DataFrame) -> None:
+        tested = margins(holdout, after, RECORD_ORDER, traffic=test_traffic)
         [(errors,)] = summarize(tested, tolerance=ROUNDING_MARGIN).select("errors").collect()
         log.append_once(step, [(step, errors)])
 
     model = zero_model(spark)
     with in_background(spark) as submit:
         for step in range(1, epochs * steps_per_epoch + 1 if sizes else 1):
-            batch, before = draws.where(f"step = {step}"), model
-            if step not in snapshots:
-                step_rate = scaled_rate(sizes.get(step, 0), rate)
-                stepped = gradient_step(before, batch, step_rate, RECORD_ORDER, traffic=traffic)
-                snapshots.publish(step, stepped)
+            if step not in snapshots or step not in losses:
+                train(step, model)
             model = snapshots.read(step)
             if step not in log:
-                submit(report, step, batch, before, model)
+                submit(test, step, model)
             if step == stop_after:
                 break
     tests = small_table(spark, log.lines(), "step bigint, test_errors bigint")
