@@ -76,7 +76,7 @@ _OPTIONS = {
     "side": {"type": int, "default": 100_000, "help": "rows and columns (default: %(default)s)"},
     "splits": {"type": int, "default": 10, "help": "blocks along each side (default: %(default)s)"},
     "tile-size": {"type": int, "default": tiles.TILE_SIZE, "help": "side of a full tile (default: %(default)s)"},
-    "panel-side": {"type": int, "default": tile_products.PANEL_SIDE, "help": "side of what a task multiplies at once"},
+    "panel-side": {"type": int, "default": tile_products.PANEL_SIDE, "help": "side of the squares a task has room for"},
     "new-size": {"type": int, "required": True, "help": "side of the new tiles"},
     "iterations": {"type": int, "default": 10},
     "tolerance": {"type": float, "help": "iterate to this relative error instead, and normalise the scores"},

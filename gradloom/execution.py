dense_matrix_square: shuffle fewer copies of each tile

Symptom: Squaring a tiled matrix of 17 MB wrote 200 MB of shuffle and read 216 MB.
Evidence: 167 MB were twelve copies of every tile, one per product panel that needs it. The tiles passed two more shuffles, 32 MB read, only to learn which panels those are.
Fix: Tasks read the factors in thin strips, which leaves room for panels twice as long in the same memory and halves the copies. Panels are dealt to tasks by range, so that they do not pile up. Tiles find their panels in a list of panel numbers per strip, which is broadcast only within the lookup budget.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 372 -> 473 s, shuffle 7.33 -> 3.67 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 135 -> 34 MB; at 6 GB of input CPU 1529 -> 1297 s, shuffle 39.17 -> 21.30 GB, spill 0.00 -> 0.00 GB, read 2.98 -> 2.98 GB, longest task 33 -> 16 s, peak JVM execution memory of a task 675 -> 202 MB; with hot keys, at 1 GB of input CPU 571 -> 440 s, shuffle 7.34 -> 3.67 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 135 -> 34 MB.

@@ -16,12 +16,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
+def spread_by(rows: DataFrame, *keys: str, evenly: bool = False) -> DataFrame:
     """Hash ``rows`` into all shuffle partitions, which adaptive execution will not merge again.
 
-    For work that is far heavier than its input bytes suggest, and for partitionings that are reused.
+    For work that is far heavier than its input bytes suggest, and for partitionings that are reused. A few heavy
+    keys would collide under a hash; ``evenly`` deals them in ranges instead, for which ``rows`` are sampled first.
     """
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+    deal = rows.repartitionByRange if evenly else rows.repartition
+    return deal(shuffle_partitions(rows.sparkSession), *keys)
 
 
 @contextmanager

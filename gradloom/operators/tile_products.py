@@ -7,8 +7,11 @@ from itertools import groupby, pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from gradloom.arithmetic import ceil_div
 from gradloom.execution import shuffle_partitions, spread_by
+from gradloom.operators.lookup import Lookup
 from gradloom.operators.tile_pairs import with_partners
 from gradloom.operators.tiles import TILE_SIZE, sound_tiles
 from gradloom.sources.buffers import running_bounds
@@ -16,9 +19,11 @@ from gradloom.sources.scratch import cut_lineage
 
 _PRODUCT_SCHEMA = "bi bigint, bj bigint, n_rows int, n_cols int, cells array<double>"
 
-# The longest side of the square of cells that a task multiplies at once: 8 MB per factor.
+# A task may take the memory that multiplying two squares of cells with this side takes: 8 MB per factor.
 PANEL_SIDE = 1024
 
+_STRIPS_PER_PANEL = 8
+
 
 def pair_products(pairs: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
     """Multiply each sound tile of ``mirror_pairs`` by its sound partner, padded with zeros if need be."""
@@ -39,35 +44,57 @@ def pair_products(pairs: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
 def square(tiles: DataFrame, tile_size: int = TILE_SIZE, panel_side: int = PANEL_SIDE) -> DataFrame:
     """The matrix times itself, as tiles of doubles.
 
-    Tiles are grouped into square panels, and each is copied once per product panel that needs it
-    instead of once per product tile, which cuts the shuffle by up to the panel's side. A task reads
-    the factors of a product panel in order and holds only one pair of them at a time. Doubling
-    ``panel_side`` halves the shuffle and takes four times the memory.
+    The product is cut into square panels, and a tile is copied once per panel that needs it, so larger
+    panels mean a smaller shuffle. A task therefore spends its memory on the panel, and reads the factors
+    in order, one pair of thin strips at a time. Doubling ``panel_side`` halves the shuffle and takes
+    four times the memory.
     """
     sound = cut_lineage(sound_tiles(tiles, tile_size))
-    # A small matrix gets smaller panels, so that there are enough of them to keep all tasks busy.
-    tiles_per_task = sound.count() // (2 * shuffle_partitions(tiles.sparkSession))
-    span = max(1, min(panel_side // tile_size, math.isqrt(tiles_per_task)))
-
-    # Panel (pi, pj) of the product is the sum over pk of panel (pi, pk) times panel (pk, pj).
-    left = sound.selectExpr(f"bi div {span} AS pi", f"bj div {span} AS pk", "true AS is_left", "*")
-    right = sound.selectExpr(f"bi div {span} AS pk", f"bj div {span} AS pj", "false AS is_left", "*")
-    work = left.select("pi", "pk").distinct().join(right.select("pk", "pj").distinct(), "pk")
-    factors = left.join(work, ["pi", "pk"]).unionByName(right.join(work, ["pk", "pj"]))
+    span = _panel_span(sound, panel_side // tile_size)
+    depth = _strip_depth(span)
+
+    # Panel (pi, pj) of the product is the sum over pk of strip (pi, pk) times strip (pk, pj).
+    left = sound.selectExpr(f"bi div {span} AS pi", f"bj div {depth} AS pk", "true AS is_left", "*")
+    right = sound.selectExpr(f"bi div {depth} AS pk", f"bj div {span} AS pj", "false AS is_left", "*")
+    strips = left.unionByName(right, allowMissingColumns=True).groupBy("pk")
+    occupied = strips.agg(F.expr("collect_set(pi) AS panel_rows"), F.expr("collect_set(pj) AS panel_columns"))
+    targets = Lookup(cut_lineage(occupied), "pk")
+    lefts = targets.attach(left).withColumn("pj", F.explode("panel_columns"))
+    rights = targets.attach(right).withColumn("pi", F.explode("panel_rows"))
+    factors = lefts.unionByName(rights).drop("panel_rows", "panel_columns")
 
     def multiply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         terms = _sorted_groups(batches, ["pi", "pj", "pk"])
         for (pi, pj), group in groupby(terms, key=lambda term: term[0][:2]):
-            yield _product_panel(pi, pj, (table for _, table in group), span, tile_size)
+            yield from _product_panel(pi, pj, (table for _, table in group), span, tile_size)
 
-    ordered = spread_by(factors, "pi", "pj").sortWithinPartitions("pi", "pj", "pk")
+    ordered = spread_by(factors, "pi", "pj", evenly=True).sortWithinPartitions("pi", "pj", "pk")
     return ordered.mapInArrow(multiply, _PRODUCT_SCHEMA)
 
 
-def _product_panel(pi: int, pj: int, terms: Iterable[pa.RecordBatch], span: int, size: int) -> pa.RecordBatch:
-    """The tiles of one product panel. A tile exists where factors meet, and is as large as the largest of them."""
+def _panel_span(sound: DataFrame, at_once: int) -> int:
+    """A product panel's side in tiles, for tasks with the memory to multiply two squares of side ``at_once``."""
+    [(n_tiles, last)] = sound.selectExpr("count(*)", "coalesce(max(greatest(bi, bj)), 0)").collect()
+    # Thin factors leave room for twice that side, unless the tiles are too large for thin strips.
+    longest = 2 * at_once if 2 * at_once >= _STRIPS_PER_PANEL else at_once
+    # A small matrix gets smaller panels, at least one for every two shuffle partitions.
+    span = max(1, min(longest, math.isqrt(2 * n_tiles // shuffle_partitions(sound.sparkSession))))
+    # As many panels of equal size need no more copies, and less memory.
+    return ceil_div(last + 1, ceil_div(last + 1, span))
+
+
+def _strip_depth(span: int) -> int:
+    return max(1, span // _STRIPS_PER_PANEL)
+
+
+def _product_panel(pi: int, pj: int, terms: Iterable[pa.RecordBatch], span: int, size: int) -> Iterator[pa.RecordBatch]:
+    """The tiles of one product panel. A tile exists where factors meet, and is as large as the largest of them.
+
+    The panel is added to and handed on in bands of tile rows, so that no second array is as large as it is.
+    """
     total = np.zeros((span, span, size, size))
     n_rows, n_cols = np.zeros((2, span, span), np.int32)
+    band = _strip_depth(span)
     for factors in terms:
         is_left = factors["is_left"].to_numpy(zero_copy_only=False)
         lefts, rights = factors.filter(is_left), factors.filter(~is_left)
@@ -76,13 +103,20 @@ def _product_panel(pi: int, pj: int, terms: Iterable[pa.RecordBatch], span: int,
         left, heights = _panel(lefts, rows, inner, "n_rows", size)
         right, widths = _panel(rights, inner, columns, "n_cols", size)
 
+        for first in range(0, len(rows), band):
+            product = (left[first * size : (first + band) * size] @ right).reshape(-1, size, len(columns), size)
+            total[np.ix_(rows[first : first + band] % span, columns % span)] += product.swapaxes(1, 2)
+        # Make room for the next strips before they are read.
+        del lefts, rights, left, right, product
+
         targets = np.ix_(rows % span, columns % span)
-        total[targets] += (left @ right).reshape(len(rows), size, len(columns), size).swapaxes(1, 2)
         meet = (heights[:, :, None] > 0) & (widths[None, :, :] > 0)
         n_rows[targets] = np.maximum(n_rows[targets], (meet * heights[:, :, None]).max(axis=1))
         n_cols[targets] = np.maximum(n_cols[targets], (meet * widths[None, :, :]).max(axis=1))
-    a, b = np.nonzero(n_rows)
-    return _cropped(pi * span + a, pj * span + b, n_rows[a, b], n_cols[a, b], total[a, b])
+    places = np.argwhere(n_rows)
+    for first in range(0, len(places), band * span):
+        a, b = places[first : first + band * span].T
+        yield _cropped(pi * span + a, pj * span + b, n_rows[a, b], n_cols[a, b], total[a, b])
 
 
 def _panel(
