@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradloom.arithmetic import ceil_div
-from gradloom.execution import shuffle_partitions
+from gradloom.execution import keeping_partitioning, shuffle_partitions
 from gradloom.operators.lookup import Lookup, Traffic
 from gradloom.sources.scratch import cut_lineage, scratch_table
 
@@ -35,7 +35,10 @@ class Users:
 
     @cached_property
     def _lookup(self) -> Lookup:
-        return Lookup(cut_lineage(self.listed), "vertex_id")
+        # Choosing the winners has partitioned the users by id, which serves both ends of every edge table.
+        with keeping_partitioning(self.listed.sparkSession):
+            stored = cut_lineage(self.listed)
+        return Lookup(stored, "vertex_id", is_partitioned=True)
 
     def describe(self, vertices: DataFrame) -> DataFrame:
         """Add ``user_name``, ``user_role`` and ``is_default`` to rows with distinct ``vertex_id``."""
