@@ -51,12 +51,24 @@ def number_rows(rows: DataFrame, order: Sequence[str], group: str | None = None)
 
 
 def running_total(
-    rows: DataFrame, value: str, name: str, order: Sequence[str], groups: Sequence[str] = ()
+    rows: DataFrame,
+    value: str,
+    name: str,
+    order: Sequence[str],
+    groups: Sequence[str] = (),
+    large_groups: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``name``: the sum of ``value`` by ``order`` up to and including each row, within its group.
 
-    There may be any number of groups; their keys must not be null.
+    There may be any number of groups; their keys must not be null. If ``large_groups`` lists the few that
+    would crowd a task, only they are cut into ranges, and the others take one shuffle instead of two.
+    The rows are then read more than once, so they should be stored.
     """
+    if large_groups is not None:
+        large, small = (rows.join(F.broadcast(large_groups), list(groups), how) for how in ("left_semi", "left_anti"))
+        so_far = Window.partitionBy(*groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        totals = small.select(*rows.columns, F.sum(value).over(so_far).alias(name))
+        return totals.unionByName(running_total(large, value, name, order, groups))
     parts = _running(rows, F.sum, value, order, groups, Window.currentRow)
     return parts.selectExpr(*rows.columns, f"_within + coalesce(_carry, 0) AS {name}")
 

@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gradloom.execution import keeping_partitioning, shuffle_partitions, spread_by
 from gradloom.functions.validity import NUM_FEATURES, VALID, push_verdict
 from gradloom.operators.examples import explode_entries
 from gradloom.operators.gradients import merge_gradients
+from gradloom.operators.lookup import Traffic
 from gradloom.operators.ordering import previous_value, running_total
+from gradloom.sources.scratch import cut_lineage, scratch_table
 
 CHECKPOINT_INTERVAL = 2000
 
@@ -57,15 +60,32 @@ def checkpoint_weights(pushes: DataFrame, every: int = CHECKPOINT_INTERVAL) -> D
     A checkpoint has a row for each feature that changed since the one before, so the whole model
     at a checkpoint is each feature's latest row up to it. Pushes after the last checkpoint wait.
     """
-    counted = running_total(pushes, "n_updates", "iteration", _PUSH_ORDER)
-    [(total,)] = counted.selectExpr("coalesce(sum(n_updates), 0)").collect()
-    placed = counted.selectExpr("*", f"((iteration - n_updates) div {every} + 1) * {every} AS checkpoint")
-    changes = (
-        push_deltas(placed.where(f"checkpoint <= {total}"), "checkpoint")
-        .groupBy("checkpoint", "feature")
-        .agg(F.expr("sum(-delta) AS change"))
+    # A checkpoint has at most ``every`` pushes. They travel as lists, and their entries are summed where they meet.
+    placed = spread_by(_with_checkpoints(pushes, every), "checkpoint")
+    changes = scratch_table(
+        push_deltas(placed, "checkpoint").groupBy("checkpoint", "feature").agg(F.expr("sum(-delta) AS change"))
     )
-    return running_total(changes, "change", "weight", ["checkpoint"], ["feature"]).drop("change")
+    common = Traffic(changes, "feature").hot_keys(4 * shuffle_partitions(pushes.sparkSession))
+    return running_total(changes, "change", "weight", ["checkpoint"], ["feature"], large_groups=common).drop("change")
+
+
+def _with_checkpoints(pushes: DataFrame, every: int) -> DataFrame:
+    """The lists of the pushes whose ``checkpoint`` is reached.
+
+    Dropping the retries has partitioned the pushes by id. Their lists wait there while the updates are counted.
+    """
+    needed = pushes.select(*_PUSH_ORDER, "n_updates", "feat_index", "delta")
+    with keeping_partitioning(pushes.sparkSession):
+        stored = cut_lineage(needed.withColumn("row", F.monotonically_increasing_id()))
+    ids = stored.groupBy("push_id").agg(F.expr("sum(n_updates) AS n_updates"), F.expr("count(push_id) != 1 AS is_odd"))
+    [(total, has_odd_ids)] = ids.selectExpr("coalesce(sum(n_updates), 0)", "any(is_odd)").collect()
+    # A null or repeated id does not find its push again. The row number does, but joining on it moves the lists.
+    key = "row" if has_odd_ids else "push_id"
+    log = stored.select(*_PUSH_ORDER, "n_updates", *(["row"] if has_odd_ids else []))
+    counted = running_total(log, "n_updates", "iteration", _PUSH_ORDER)
+    marks = counted.selectExpr(key, f"((iteration - n_updates) div {every} + 1) * {every} AS checkpoint")
+    reached = marks.where(f"checkpoint <= {total}").hint("merge")
+    return stored.join(reached, key).select("checkpoint", "feat_index", "delta")
 
 
 def staleness_report(pushes: DataFrame) -> DataFrame:
