@@ -60,6 +60,12 @@ def test_a_feature_in_every_checkpoint_stays_spread(spark, cluster_plans):
     assert len({row.task for row in rows if row.feature == 7}) > 2
 
 
+def test_pushes_of_one_instant_go_by_id_however_often_one_is_retried(spark, cluster_plans):
+    pushes = [push(k, 0, 1 + k % 3, [k % 5, 100 + k], [0.25, 1.0]) for k in range(1000)]
+    log = as_log(spark, pushes[::-1] + 250 * [pushes[7]])
+    assert_rows(checkpoint_weights(usable_pushes(log), 30), replayed(pushes, 30))
+
+
 @pytest.mark.parametrize("odd_id", [1, None])
 def test_null_keys_retries_and_empty_or_invalid_pushes(spark, odd_id):
     in_order = [
