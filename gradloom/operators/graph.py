@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from gradloom.arithmetic import ceil_div
 from gradloom.execution import keeping_partitioning, shuffle_partitions
+from gradloom.operators.codebook import Codebook
 from gradloom.operators.lookup import Lookup, Traffic
 from gradloom.sources.scratch import cut_lineage, scratch_table
 
@@ -47,13 +48,23 @@ class Users:
             *vertices.columns, "name AS user_name", "role AS user_role", "listed IS NULL AS is_default"
         )
 
-    def triplets(self, edges: DataFrame) -> DataFrame:
-        """Add ``src_name``, ``src_role``, ``dst_name`` and ``dst_role`` to every edge."""
-        triplets = edges
-        for end in ("src", "dst"):
-            attached = self._lookup.attach(triplets, on=end, prefix=f"{end}_", traffic=Traffic(edges, end))
-            triplets = self._with_default(attached, f"{end}_").drop(f"{end}_listed")
-        return triplets
+    def triplets(self, edges: DataFrame, use_codes: bool = False) -> DataFrame:
+        """Add ``src_name``, ``src_role``, ``dst_name`` and ``dst_role`` to every edge.
+
+        With ``use_codes``, edges that must be shuffled carry common relations and roles as numbers on the way.
+        Their ``relation`` is then read once more, so they should be stored.
+        """
+
+        def with_user(rows: DataFrame, end: str) -> DataFrame:
+            attached = self._lookup.attach(rows, on=end, prefix=f"{end}_", traffic=Traffic(edges, end))
+            return self._with_default(attached, f"{end}_").drop(f"{end}_listed")
+
+        if self._lookup.fits or not use_codes:
+            return with_user(with_user(edges, "src"), "dst")
+        relations, roles = Codebook(edges, "relation"), Codebook(self._lookup.table, "role")
+        with_source = with_user(relations.encode(edges, "relation"), "src")
+        triplets = with_user(roles.encode(with_source, "src_role"), "dst")
+        return relations.decode(roles.decode(triplets, "src_role"), "relation")
 
     def facts(self, edges: DataFrame) -> DataFrame:
         """Add ``fact`` to every edge: "<source> is the <relation> of <target>", with null read as 'null'."""

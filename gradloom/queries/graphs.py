@@ -23,7 +23,7 @@ def build_graph(spark: SparkSession, data_dir: str) -> DataFrame:
 def graph_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every edge with the name and role of both its endpoints."""
     vertices, edges = _tables(spark, data_dir)
-    triplets = graph.Users(vertices).triplets(edges)
+    triplets = graph.Users(vertices).triplets(edges, use_codes=True)
     return triplets.select("src", "src_name", "src_role", "relation", "dst", "dst_name", "dst_role")
 
 
